@@ -1 +1 @@
-"""Column expressions: cleaning rules, lists, keys, numbers and days. All of them run in the JVM."""
+"""Column expressions: cleaning rules, CSV and JSON text, lists, keys, numbers and days. All run in the JVM."""

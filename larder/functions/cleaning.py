@@ -39,6 +39,8 @@ LEGACY_FOLD: Fold = {**FOLD, **LEGACY_MISFOLDS}
 
 # The nutrition grades, best first.
 GRADES = ("A", "B", "C", "D", "E")
+GOOD_GRADES = GRADES[:2]
+POOR_GRADES = GRADES[3:]
 
 
 def fold_letters(text: Column, fold: Fold) -> Column:

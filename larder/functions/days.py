@@ -1,4 +1,4 @@
-"""UTC days and fixed periods, whatever time zone the session has."""
+"""UTC days, months and fixed periods, whatever time zone the session has."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,17 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_micros(F.unix_date(day).cast("long") * MICROS_PER_DAY)
 
 
+def utc_month(moment: Column | str) -> Column:
+    """The UTC month of a timestamp as a number that rises by one each month."""
+    day = utc_day(moment)
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def month_start(month: Column) -> Column:
+    """The first date of a ``utc_month``."""
+    return F.make_date(F.floor(month / 12), F.pmod(month, F.lit(12)) + 1, F.lit(1))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed microseconds from ``start`` to ``end``."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,12 @@ def version_key(natural_key: Column | str, valid_from: Column | str) -> Column:
     return F.md5(F.concat_ws("@", natural_key, F.unix_micros(valid_from)))
 
 
-def fingerprint(names: Sequence[str]) -> Column:
-    """A SHA-256 digest of the named columns, so that a comparison need not shuffle long texts."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*names)), 256))
+def fingerprint(columns: Sequence[Column | str]) -> Column:
+    """A SHA-256 digest of the columns, so that a comparison need not shuffle long texts."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
+def fresh_ids(taken: DataFrame, id_column: str) -> Column:
+    """Numbers that differ from each other and exceed all in ``taken``. Store them before reading them twice."""
+    greatest = taken.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
+    return greatest + 1 + F.monotonically_increasing_id()

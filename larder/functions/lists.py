@@ -28,7 +28,7 @@ def slots(values: Column | str) -> Column:
 def ingredients(label: Column | str) -> Column:
     """The distinct ingredients of a cleaned label, in order of first appearance.
 
-    The label is cut at commas, semicolons and round brackets. Pieces are trimmed of spaces, periods
+    The label is cut at commas, semicolons and parentheses. Pieces are trimmed of spaces, periods
     and underscores, and count only if they hold a letter, which leaves out bare percentages.
     """
     return F.array_distinct(F.regexp_extract_all(label, F.lit(_LABEL_PIECE), 1))

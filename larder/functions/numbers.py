@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The most that 100 g of any food can hold: pure fat and pure sugar.
+MAX_ENERGY = 900.0
+MAX_SUGARS = 100.0
+
 _DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 

@@ -4,7 +4,6 @@ A window function sorts a whole group in one task. Here ordinary groups still ge
 hot groups are cut into ranges that are scanned in parallel and then joined up at their ends.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -13,9 +12,6 @@ from pyspark.sql import functions as F
 
 from larder.operators.skew import find_hot_keys
 from larder.scratch import materialize
-from larder.session import parallelism
-
-MAX_PREFIX_DIGITS = 5
 
 
 @dataclass(frozen=True)
@@ -24,34 +20,43 @@ class Scan:
 
     ``previous`` and ``following`` give the nearest non-null value strictly before and after the row;
     wrap a value in a struct to get the direct neighbour's. ``running`` sums up to and including the
-    row, and ``totals`` over its whole group; their values must not be null.
+    row, and ``totals`` over its whole group; their values must not be null. Afterwards only the rows
+    that satisfy ``keep`` remain.
     """
 
     previous: Mapping[str, Column] = field(default_factory=dict)
     following: Mapping[str, Column] = field(default_factory=dict)
     running: Mapping[str, Column] = field(default_factory=dict)
     totals: Mapping[str, Column] = field(default_factory=dict)
+    keep: Column | str = "true"
 
     @property
     def values(self) -> dict[str, Column]:
         return {**self.previous, **self.following, **self.running, **self.totals}
 
 
-def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scan: Scan) -> DataFrame:
-    """Add the columns of ``scan``, taking each group of ``keys`` in ascending ``order``.
+def scan_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *scans: Scan, sized_like: DataFrame | None = None
+) -> DataFrame:
+    """Apply the scans one after the other, taking each group of ``keys`` in ascending ``order``.
 
     ``order`` must tell the rows of a group apart. Without keys, all rows form one group. The rows are
-    read more than once, so pass a stored table or a materialized frame.
+    read more than once, so pass a stored table or a materialized frame, or else a stored frame
+    ``sized_like`` whose groups are about as large, in which to look for the hot ones.
     """
-    hot = find_hot_keys(rows, keys)
-    rows = rows.withColumns(scan.values)
+    hot = find_hot_keys(rows if sized_like is None else sized_like, keys)
+    ordinary = rows if hot is None else rows.where(~hot.matches)
+    for scan in scans:
+        ordinary = _windowed(ordinary.withColumns(scan.values), keys, order, scan).where(scan.keep)
     if hot is None:
-        return _windowed(rows, keys, order, scan)
-    ranges = rows.where(hot.matches).repartitionByRange(hot.tasks, *keys, *order)
-    # Range bounds are drawn at random, so the cut is stored before anything reads it twice.
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    ordinary = _windowed(rows.where(~hot.matches), keys, order, scan)
-    return ordinary.unionByName(_scan_slices(sliced, keys, order, scan))
+        return ordinary
+
+    ranges = rows.where(hot.matches).repartitionByRange(hot.pieces, *keys, *order)
+    sliced = ranges.withColumn("_slice", F.spark_partition_id())
+    for scan in scans:
+        # Range bounds are drawn at random, so the cut is stored before anything reads it twice.
+        sliced = _scan_slices(materialize(sliced.withColumns(scan.values)), keys, order, scan).where(scan.keep)
+    return ordinary.unionByName(sliced.drop("_slice"))
 
 
 def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scan: Scan) -> DataFrame:
@@ -87,25 +92,4 @@ def _scan_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], s
         {name: F.coalesce(name, across[name]) for name in [*scan.previous, *scan.following]}
         | {name: F.col(name) + across[name] - across["_own"][name] for name in scan.running}
         | {name: across[name] for name in scan.totals}
-    ).drop("_slice", "_part", "_all")
-
-
-def offsets_by_digest(rows: DataFrame, digest: str, weight: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``weight`` over all rows with a smaller hexadecimal ``digest``.
-
-    Distinct digests fall evenly into ranges by their first digits, so no sampling is needed. There are
-    about sixteen ranges per task and never more than 16 ** MAX_PREFIX_DIGITS, which bounds the only
-    step that runs in one task, the sum over the ranges' totals, and the broadcast of its result.
-    """
-    digits = min(MAX_PREFIX_DIGITS, 1 + math.ceil(math.log(parallelism(rows.sparkSession), 16)))
-    ranged = rows.withColumn("_range", F.substring(digest, 1, digits))
-    totals = ranged.groupBy("_range").agg(F.sum(weight).alias("_total"))
-    through_range = F.sum("_total").over(Window.orderBy("_range"))
-    starts = totals.select("_range", (through_range - F.col("_total")).alias("_start"))
-    so_far = Window.partitionBy("_range").orderBy(digest).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ranged.withColumn(name, F.sum(weight).over(so_far) - F.col(weight))
-        .join(F.broadcast(starts), "_range")
-        .withColumn(name, F.col(name) + F.col("_start"))
-        .drop("_range", "_start")
-    )
+    ).drop("_part", "_all")

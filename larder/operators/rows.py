@@ -1,6 +1,6 @@
 """Choosing, stacking and matching whole rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,42 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def count_rows(frames: Mapping[tuple[str, ...], DataFrame], labels: Sequence[str], name: str) -> DataFrame:
+    """One row per frame, with its key in the columns ``labels`` and its number of rows, 0 included, in ``name``.
+
+    A row that has a column ``name`` stands for that many rows. All frames share one shuffle.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    numbers = spark.range(len(frames), numPartitions=1).select(F.col("id").cast("int"), F.lit(0).alias(name))
+    weights = [
+        rows.selectExpr(f"{number} AS id", name if name in rows.columns else f"1 AS {name}")
+        for number, rows in enumerate(frames.values())
+    ]
+    counts = union_all([numbers, *weights]).groupBy("id").agg(F.sum(name).alias(name))
+    keys = [F.get(F.lit(list(values)), "id").alias(label) for label, values in zip(labels, zip(*frames))]
+    return counts.select(*keys, name)
+
+
+def stacked(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Column:
+    """For ``select``: one row per variant, with its name in the column ``label``, followed by its values.
+
+    This lets one scan and one shuffle serve several columns, where a union would read the table for each.
+    """
+    rows = [
+        F.struct(F.lit(variant).alias(label), *[value.alias(name) for name, value in values.items()])
+        for variant, values in variants.items()
+    ]
+    return F.inline(F.array(*rows))
+
+
+def once(value: Column) -> Column:
+    """For ``select`` or ``withColumn``: a costly value that later filters read instead of recomputing.
+
+    Catalyst copies a column's expression into every filter that mentions it, but not past a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, position: str
 ) -> DataFrame:

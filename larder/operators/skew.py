@@ -16,6 +16,9 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # and takes the ordinary, equally exact path.
 MAX_HOT_KEYS = 10_000
 
+# Pieces reach their tasks by a hash, so it takes several per task to load the tasks evenly.
+PIECES_PER_TASK = 8
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which one key is split over several tasks."""
@@ -24,10 +27,10 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A predicate for the rows of the hot keys, and over how many tasks to spread them."""
+    """A predicate for the rows of the hot keys, and into how many pieces to split them."""
 
     matches: Column
-    tasks: int
+    pieces: int
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys | None:
@@ -43,8 +46,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None
     if not hottest:
         return None
     hashes = ", ".join(f"{key.hash}L" for key in hottest)
-    tasks = min(parallelism(spark), 2 * math.ceil(sum(key.rows for key in hottest) / limit))
-    return HotKeys(F.expr(f"{key_hash} IN ({hashes})"), tasks)
+    tasks = min(parallelism(spark), math.ceil(sum(key.rows for key in hottest) / limit))
+    return HotKeys(F.expr(f"{key_hash} IN ({hashes})"), PIECES_PER_TASK * tasks)
 
 
 def salted_join(
@@ -57,13 +60,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the ``hot`` keys of ``rows`` are spread over tasks.
 
-    A hot row goes to the task that a hash of its columns ``spread_by`` picks, and its partners in
+    A hot row goes to the piece that a hash of its columns ``spread_by`` picks, and its partners in
     ``other`` are copied to each. The hash sends a row to the same task again if a stage is retried.
     """
     if hot is None:
         return rows.join(other, list(keys), how)
-    salt = F.when(hot.matches, F.pmod(F.hash(*spread_by), F.lit(hot.tasks))).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(hot.matches, hot.tasks - 1).otherwise(0))
+    salt = F.when(hot.matches, F.pmod(F.hash(*spread_by), F.lit(hot.pieces))).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(hot.matches, hot.pieces - 1).otherwise(0))
     copies = other.withColumn("_salt", F.explode(salts))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -71,9 +74,17 @@ def salted_join(
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a table with few rows per key, salting whichever keys turn out to be hot.
+    """Join ``rows`` to a table with few rows per key: broadcast if it is small, else salted on the hot keys.
 
     Adaptive execution alone is not enough: it leaves a skewed join as it is when one side comes
     straight from an aggregation on the key. The key columns must have the same types on both sides.
     """
+    if fits_broadcast(table):
+        return rows.join(table, list(keys), how)
     return salted_join(rows, table, keys, how, spread_by, find_hot_keys(rows, keys))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast the frame, judging by the size of the files behind it."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

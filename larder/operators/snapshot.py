@@ -1,16 +1,14 @@
 """Slowly changing dimensions of type 2: histories whose rows carry ``valid_from`` and ``valid_to``."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.keys import fingerprint
+from larder.functions.keys import fingerprint, fresh_ids
 from larder.operators.ordered import Scan, scan_groups
 from larder.operators.skew import lookup
-from larder.scratch import materialize
 
 
 class RepeatedKeyError(ValueError):
@@ -39,17 +37,9 @@ def require_unique(rows: DataFrame, key: str) -> None:
         raise RepeatedKeyError(f"{key} {repeated[key]!r} occurs {repeated['count']} times in the incoming rows")
 
 
-@dataclass(frozen=True)
-class Merge:
-    """A history after a snapshot, and the part of it that the snapshot closed or opened."""
-
-    history: DataFrame
-    changes: DataFrame
-
-
 def merge_snapshot(
     history: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str], run_time: datetime
-) -> Merge:
+) -> DataFrame:
     """Close the open versions that ``incoming`` contradicts, and open one for each key left without.
 
     ``incoming`` has one row per key and the columns of ``history`` except ``version_id`` and the
@@ -59,26 +49,24 @@ def merge_snapshot(
     state = fingerprint(tracked)
     current = history.where(is_open())
     compared = lookup(current, incoming.select(key, state.alias("_incoming")), [key], spread_by=["version_id"])
-    reviewed = compared.withColumn("valid_to", F.when(F.col("_incoming") != state, F.lit(run_time)))
-    reviewed = reviewed.drop("_incoming")
+    settled = compared.withColumn("valid_to", F.when(F.col("_incoming") != state, F.lit(run_time))).drop("_incoming")
 
     known = current.select(key, state.alias("_state")).distinct()
-    unseen = incoming.withColumn("_state", state).join(known, [key, "_state"], "left_anti").drop("_state")
-    last_id = history.agg(F.coalesce(F.max("version_id"), F.lit(0))).scalar()
-    opened = opened_at(unseen, run_time).withColumn("version_id", last_id + 1 + F.monotonically_increasing_id())
-    return Merge(
-        history=history.where(~is_open()).unionByName(reviewed).unionByName(opened),
-        changes=reviewed.where(~is_open()).unionByName(opened),
-    )
+    unseen = incoming.withColumn("_state", state).join(known, [key, "_state"], "left_anti")
+    opened = opened_at(unseen, run_time).withColumn("version_id", fresh_ids(history, "version_id"))
+    return history.where(~is_open()).unionByName(settled).unionByName(opened.select(*history.columns))
 
 
-def chain_versions(observations: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Turn observations, unique in ``key`` and ``valid_from``, into an unbroken chain of versions.
+def chain_versions(observations: DataFrame, key: str, tracked: Sequence[str], tiebreak: str) -> DataFrame:
+    """Turn observations made at ``valid_from`` into an unbroken chain of versions per key.
 
-    An observation opens a version if it is the key's first or differs from the one before in a tracked
-    column. ``valid_to`` is the start of the next version. Pass a stored or materialized frame.
+    Of observations made at one time, the greatest in ``tiebreak`` counts. It opens a version if it is the
+    key's first or differs from the one before in a tracked column. ``valid_to`` becomes the start of the
+    next version. Pass a stored or materialized frame.
     """
-    state = fingerprint(tracked)
-    compared = scan_groups(observations, [key], ["valid_from"], Scan(previous={"_before": state}))
-    changes = compared.where(~F.col("_before").eqNullSafe(state)).drop("_before")
-    return scan_groups(materialize(changes), [key], ["valid_from"], Scan(following={"valid_to": F.col("valid_from")}))
+    start, state = F.col("valid_from"), F.struct(*tracked)
+    last_of_its_time = Scan(following={"_next": start}, keep=~F.col("_next").eqNullSafe(start))
+    real_changes = Scan(previous={"_before": state}, keep=~F.col("_before").eqNullSafe(state))
+    ends = Scan(following={"valid_to": start})
+    chained = scan_groups(observations, [key], ["valid_from", tiebreak], last_of_its_time, real_changes, ends)
+    return chained.drop("_next", "_before")

@@ -25,20 +25,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/larder-{purpose}-{uuid.uuid4().hex}"
+    """Make a fresh folder inside the shared one. It lasts until the application ends."""
+    return Folder(spark, shared_folder(spark)).make_temporary(f"larder-{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them without lineage, read by ``spark`` if given.
 
     A Parquet copy is used rather than ``checkpoint()`` because it is compressed, lets each reader
-    prune columns and tells the optimizer the true size. The copy goes when the application ends.
+    prune columns and tells the optimizer the true size.
     """
     spark = spark or rows.sparkSession
-    path = new_folder(spark, "step")
+    path = f"{new_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""Folder listings on any file system that Spark is configured for."""
+"""Folders on any file system that Spark is configured for."""
 
 from pyspark.sql import SparkSession
 
@@ -9,22 +9,38 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._path)
+
     def children(self) -> list[str]:
         """The names directly inside the folder."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
     def contains(self, name: str) -> bool:
         """Whether the relative path ``name`` exists inside the folder."""
-        return self._files.exists(self._path_type(self._path, name))
-
-    def remove_at_exit(self) -> None:
-        """Remove the folder when the application ends. Only for scratch that this run made."""
-        self._files.deleteOnExit(self._path)
+        return self._files.exists(self._child(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file of this folder a name that nothing has yet."""
+        if self.contains(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.uri()}")
+
+    def make_temporary(self, name: str) -> str:
+        """Make a subfolder that goes when the application ends, and return its path. It must be new."""
+        child = self._child(name)
+        if self.contains(name) or not self._files.mkdirs(child):
+            raise OSError(f"Cannot make a new folder {name} in {self.uri()}")
+        self._files.deleteOnExit(child)
+        return child.toString()
+
+    def _child(self, name: str):
+        return self._path_type(self._path, name)

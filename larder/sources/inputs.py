@@ -1,10 +1,15 @@
-"""Reading the input tables. Each is a Parquet file or folder ``NAME.parquet`` in one data folder."""
+"""Reading the inputs. Each input table is a Parquet file or folder ``NAME.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.session import parallelism
 from larder.sources.folders import Folder
-from larder.sources.schemas import INPUT_SCHEMAS, require_schema
+from larder.sources.schemas import INPUT_SCHEMAS, LANDED_FILES, require_schema
+
+# A stream takes at most this many bytes of files per task into one batch, so a stop loses little work.
+BATCH_BYTES_PER_TASK = 2**30
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,19 +18,38 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_checked_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose files must show the declared schema, or no rows if there is no such table."""
-    declared = INPUT_SCHEMAS[name]
-    if not Folder(spark, data_dir).contains(f"{name}.parquet"):
-        return no_rows(spark, declared)
-    require_schema(spark.read.parquet(f"{data_dir}/{name}.parquet").schema, declared, name)
+    """An input table whose files must show the declared schema, so that no lost column reads as null."""
+    require_schema(spark.read.parquet(f"{data_dir}/{name}.parquet").schema, INPUT_SCHEMAS[name], name)
     return read_input(spark, data_dir, name)
 
 
+def read_optional_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_checked_input``, or no rows if the data folder has no such table."""
+    if not Folder(spark, data_dir).contains(f"{name}.parquet"):
+        return no_rows(spark, INPUT_SCHEMAS[name])
+    return read_checked_input(spark, data_dir, name)
+
+
+def read_landing_folder(spark: SparkSession, *folders: str, recursive: bool = True) -> DataFrame:
+    """The non-empty files of real folders, in the shape of the table ``landed_files``."""
+    filled = [folder for folder in folders if Folder(spark, folder).exists()]
+    if not filled:
+        return no_rows(spark, LANDED_FILES)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(filled)
+    return files.select(
+        F.col("path").alias("file_path"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("file_text"),
+    )
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the files that arrive in it."""
+    """An input table as a stream of the files that arrive in it, however old they are."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * parallelism(spark))
     # A stream wants a folder or a pattern; the braces make a pattern, which fits a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

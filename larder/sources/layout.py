@@ -41,7 +41,7 @@ STG_MEMBERS = {
     for kind in KINDS
 }
 
-SNAP_PRODUCTS = TableSpec("snapshots", "snap_products", PRODUCT_HISTORY, key=("version_id",))
+SNAP_PRODUCTS = TableSpec("snapshots", "snap_products", PRODUCT_HISTORY)
 SNAP_MEMBERS = {kind: TableSpec("snapshots", f"snap_{kind.list_column}", kind.history) for kind in KINDS}
 
 DIM_PRODUCT = TableSpec(

@@ -48,7 +48,10 @@ TRACKED_COLUMNS = ("code", "product_name", "ingredients_text", "nutriscore_grade
 # Of two raw rows, the one that is greater in these columns is the newer.
 LOAD_ORDER = ("loaded_at", "load_seq")
 
-LOAD_SEQ = column("load_seq", LONG, "Unique number that the loader gave the row")
+# The order of one product's stored versions.
+VERSION_ORDER = ("valid_from", "version_id")
+
+LOAD_SEQ = column("load_seq", LONG, "Number that the loader gave the row")
 LOADED_AT = column("loaded_at", TIME, "When the row's load ran")
 VERSION_ID = column("version_id", LONG, "Unique number of the version")
 VALID_FROM = column("valid_from", TIME, "Start of validity")

@@ -24,7 +24,7 @@ _FOLDER_NAME = re.compile(r"(\d+)-(full|upsert|batch)(\d*)")
 _REMOVED = StructField("_removed", FLAG)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """Where a table lives and what it holds. Tables with a ``key`` are upserted, others appended to."""
 
@@ -66,9 +66,15 @@ class Table:
         upserts = [self._changes(write) for write in writes if write.kind == "upsert"]
         return self._apply(rows, union_all(upserts)) if upserts else rows
 
-    def read_batches(self, first: int, last: int) -> DataFrame:
-        """The appended batches from ``first`` to ``last`` inclusive."""
-        return self._scan([write for write in self._live_writes() if first <= write.batch <= last], self.spec.schema)
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that were appended as ``batch``."""
+        return self._scan([write for write in self._live_writes() if write.batch == batch], self.spec.schema)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced and abandoned writes, which a retention job may clear."""
+        live = self._live_writes()
+        unused = [write for write in self._attempts() if live and write < live[-1] and write not in live]
+        return [f"{self.path}/{write.folder}" for write in unused]
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table."""

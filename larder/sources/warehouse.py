@@ -1,10 +1,13 @@
 """A warehouse: one folder with a subfolder per layer and table."""
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.scratch import new_folder
+from larder.session import side_by_side
 from larder.sources.folders import Folder
 from larder.sources.table import Table, TableSpec
 
@@ -38,7 +41,6 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def publish_view(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` available to the session's SQL as the view ``LAYER_NAME``, and return the view."""
-        rows.createOrReplaceTempView(f"{layer}_{name}")
-        return self.spark.table(f"{layer}_{name}")
+    def replace_all(self, tables: Mapping[TableSpec, DataFrame]) -> list[DataFrame]:
+        """``replace`` for several tables side by side."""
+        return side_by_side(self.spark, [partial(self.replace, spec, rows) for spec, rows in tables.items()])

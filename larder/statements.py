@@ -1,13 +1,15 @@
 """Plain SQL statements of what the queries return, for checking them on DuckDB.
 
-Each statement is a file ``sql/NAME.sql`` beside the query's code. It reads the input tables by name,
-and other statements that it lists in a line ``-- uses: first, second``.
+Each statement is a file ``sql/NAME.sql`` beside the query's code and reads the input tables by name. A line
+``-- uses: first, second`` makes other statements available as tables, and a line ``-- include: name``
+stands for that file's text. The statements are written to be evidently right, not to be fast.
 """
 
 import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"-- include: (\w+)")
 
 
 def statement_files() -> dict[str, Path]:
@@ -17,17 +19,14 @@ def statement_files() -> dict[str, Path]:
 
 def statement(name: str) -> str:
     """The named statement as one self-contained SELECT."""
-    files = statement_files()
-    parts: dict[str, str] = {}
-
-    def include(part: str) -> None:
-        if part not in parts:
-            text = files[part].read_text(encoding="utf-8")
-            for line in _USES.findall(text):
-                for used in line.split(", "):
-                    include(used)
-            parts[part] = text
-
-    include(name)
-    clauses = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-    return f"WITH {clauses}\nSELECT * FROM {name}"
+    texts = {part: path.read_text(encoding="utf-8") for part, path in statement_files().items()}
+    clauses: dict[str, str] = {}
+
+    def add(part: str) -> None:
+        for line in _USES.findall(texts[part]):
+            for used in line.split(", "):
+                add(used)
+        clauses.setdefault(part, f"{part} AS (\n{_INCLUDE.sub(lambda found: texts[found[1]], texts[part])})")
+
+    add(name)
+    return "WITH " + ",\n".join(clauses.values()) + f"\nSELECT * FROM {name}"
