@@ -1,7 +1,11 @@
 """The rules that turn each raw product column into its cleaned form."""
 
+import re
+import string
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,9 +53,31 @@ def fold_letters(text: Column, fold: Fold) -> Column:
     return F.translate(text, "".join(deletions_last), "".join(fold[letter] for letter in deletions_last))
 
 
+def any_of(characters: Iterable[str]) -> str:
+    """A pattern for one of the characters, which are spelled out one by one.
+
+    Java tests such a class with one table lookup. A class that combines ranges or ``\\s`` becomes a chain
+    of calls per character and is more than ten times slower.
+    """
+    return f"[{re.escape(''.join(characters))}]"
+
+
+def none_of(characters: Iterable[str]) -> str:
+    """The opposite of ``any_of``."""
+    return f"[^{re.escape(''.join(characters))}]"
+
+
+def has_loose_space(text: Column) -> Column:
+    """Whether collapsing white space would change the text."""
+    return reduce(or_, (text.contains(loose) for loose in ["  ", *string.whitespace.replace(" ", "")]))
+
+
 @dataclass(frozen=True)
 class TextRule:
-    """Cleaning steps in the order of the fields, followed by a trim of spaces; null becomes ''."""
+    """Cleaning steps in the order of the fields, followed by a trim of spaces; null becomes ''.
+
+    ``keep`` lists the characters that stay, and ``collapses`` turns runs of white space into one space.
+    """
 
     case: Callable[[Column], Column] | None = None
     folds: bool = False
@@ -73,25 +99,33 @@ class TextRule:
         """The cleaned text."""
         text = self.folded(raw, fold)
         if self.keep:
-            text = F.regexp_replace(text, f"[^{self.keep}]+", "")
+            text = F.regexp_replace(text, none_of(self.keep), "")
         if self.collapses:
-            text = F.regexp_replace(text, r"\s{2,}|[\s&&[^ ]]", " ")
+            collapsed = F.regexp_replace(text, r"\s+", " ")
+            # Unless a deletion can bring spaces together, the raw text tells whether there is anything to do.
+            deletes = self.keep or not all(fold.values())
+            text = collapsed if deletes else F.when(has_loose_space(raw), collapsed).otherwise(text)
         return F.coalesce(F.trim(text), F.lit(""))
 
     def survives(self, raw: Column) -> Column:
         """Whether the cleaned text is non-empty. Stops at the first lasting character and cleans nothing."""
-        kept = self.keep + ("".join(FOLD) if self.folds else "") if self.keep else r"\s\S"
-        trimmed = r"\s" if self.collapses else " "
-        return raw.isNotNull() & self.cased(raw).rlike(f"[{kept}&&[^{trimmed}]]")
+        trimmed = string.whitespace if self.collapses else " "
+        if not self.keep:
+            return raw.isNotNull() & raw.rlike(none_of(trimmed))
+        lasting = any_of(character for character in self.keep if character not in trimmed)
+        return raw.isNotNull() & self.cased(raw).rlike(f"{lasting}|{any_of(FOLD)}" if self.folds else lasting)
+
 
+_NAME_MARKS = string.digits + string.whitespace + "-"
+_LIST_MARKS = _NAME_MARKS + ","
 
 TEXT_RULES = {
     "id": TextRule(),
     "code": TextRule(F.lower),
-    "product_name": TextRule(folds=True, keep=r"a-zA-Z0-9\s\-", collapses=True),
-    "brands": TextRule(F.lower, folds=True, keep=r"a-z0-9,\s\-"),
-    "countries": TextRule(F.upper, keep=r"A-Z0-9,\s\-"),
-    "categories": TextRule(F.lower, folds=True, keep=r"a-z0-9,\s\-"),
+    "product_name": TextRule(folds=True, keep=string.ascii_letters + _NAME_MARKS, collapses=True),
+    "brands": TextRule(F.lower, folds=True, keep=string.ascii_lowercase + _LIST_MARKS),
+    "countries": TextRule(F.upper, keep=string.ascii_uppercase + _LIST_MARKS),
+    "categories": TextRule(F.lower, folds=True, keep=string.ascii_lowercase + _LIST_MARKS),
     "ingredients_text": TextRule(F.lower, folds=True, collapses=True),
 }
 

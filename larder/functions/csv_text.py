@@ -8,12 +8,12 @@ however long a file or field is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf"(?:{_QUOTED})?+{_BARE}"
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+# A quote opens a quoted field only at the start of a field, so a stray one cannot swallow later records.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"|"|\r(?!\n))*+'
 _HEADER = rf"\A{_RECORD}"
 _LINE_ENDS = r"(?:\r?\n)++"
+_FIELD_AFTER_COMMA = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)'
 
 
 def records(file_text: Column | str) -> Column:
@@ -22,11 +22,10 @@ def records(file_text: Column | str) -> Column:
 
 
 def fields(record: Column | str) -> Column:
-    """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    """The fields of a record without their enclosing quotes. Read them with ``field_value``."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
 
 
-def unquoted(field: Column) -> Column:
-    """A field without its enclosing quotes, doubled quotes made single."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+def field_value(all_fields: Column | str, place: int) -> Column:
+    """The field at ``place``, counted from 0, with doubled quotes made single; null if the record is shorter."""
+    return F.replace(F.get(all_fields, place), F.lit('""'), F.lit('"'))

@@ -18,7 +18,10 @@ def version_key(natural_key: Column | str, valid_from: Column | str) -> Column:
 
 def fingerprint(columns: Sequence[Column | str]) -> Column:
     """A SHA-256 digest of the columns, so that a comparison need not shuffle long texts."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    texts = [(F.col(value) if isinstance(value, str) else value).cast("string") for value in columns]
+    # Each text is led by its length, so that no two different rows are spelled alike.
+    spelled = [F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("null")) for text in texts]
+    return F.unhex(F.sha2(F.concat(*spelled), 256))
 
 
 def fresh_ids(taken: DataFrame, id_column: str) -> Column:

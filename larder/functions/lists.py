@@ -3,11 +3,13 @@
 One regular expression splits, trims and drops blanks at once, which keeps the work in generated code.
 """
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LIST_ITEM = r"[^, ](?:[^,]*[^, ])?"
-_LABEL_PIECE = r"(?:^|[,;()])[ ._]*+(?=[^,;()]*[a-z])([^,;()]*[^,;() ._])"
+_LABEL_PIECE = rf"(?<![^,;()])[ ._]*+([^,;(){ascii_lowercase}]*+[a-z](?:[^,;()]*[^,;() ._])?)"
 
 
 def items(text: Column | str) -> Column:

@@ -32,7 +32,7 @@ def file_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
         "file_path", "landed_at", split(csv_text.records("file_text")).alias("index", "record")
     )
     fields = lines.withColumn("fields", once(csv_text.fields("record")))
-    texts = [csv_text.unquoted(F.get("fields", place)).alias(name) for place, name in enumerate(PRODUCT_COLUMNS)]
+    texts = [csv_text.field_value("fields", place).alias(name) for place, name in enumerate(PRODUCT_COLUMNS)]
     records = fields.select(
         "file_path",
         (F.col("index") + 1).cast("long").alias("record_no"),

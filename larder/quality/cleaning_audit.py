@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.cleaning import LEGACY_FOLD, LEGACY_MISFOLDS, TEXT_RULES, cleaned, cleaned_columns, has_value
+from larder.functions.cleaning import (
+    LEGACY_FOLD,
+    LEGACY_MISFOLDS,
+    TEXT_RULES,
+    any_of,
+    cleaned,
+    cleaned_columns,
+    has_value,
+)
 from larder.operators.rows import newest_per_key, stacked
 from larder.operators.skew import lookup
 from larder.scratch import materialize
@@ -70,11 +78,13 @@ def fold_differences(raw: DataFrame) -> DataFrame:
 
     Only values that hold one of the misfolded letters are cleaned at all.
     """
-    misfolded = "".join(LEGACY_MISFOLDS)
+    letters = [*LEGACY_MISFOLDS, *map(str.upper, LEGACY_MISFOLDS)]
+    # One range rules out most characters far faster than the list could.
+    misfolded = f"[{min(letters)}-{max(letters)}](?<={any_of(letters)})"
 
     def both_ways(name: str) -> Column:
         versions = F.struct(cleaned(name).alias("corrected_value"), cleaned(name, LEGACY_FOLD).alias("legacy_value"))
-        return F.when(F.col(name).rlike(f"[{misfolded}{misfolded.upper()}]"), versions)
+        return F.when(F.col(name).rlike(misfolded), versions)
 
     folded = {name: {"versions": both_ways(name)} for name, rule in TEXT_RULES.items() if rule.folds}
     values = raw.select("load_seq", stacked("column_name", folded)).select("load_seq", "column_name", "versions.*")
@@ -84,7 +94,7 @@ def fold_differences(raw: DataFrame) -> DataFrame:
 def deleted_characters(raw: DataFrame) -> DataFrame:
     """Per column and code point, how often cleaning deletes the character and from how many rows."""
     leftovers = {
-        name: {"deleted": F.regexp_replace(rule.folded(F.col(name)), f"[{rule.keep}]+", "")}
+        name: {"deleted": F.regexp_replace(rule.folded(F.col(name)), f"{any_of(rule.keep)}+", "")}
         for name, rule in TEXT_RULES.items()
         if rule.keep
     }

@@ -14,7 +14,7 @@ from larder.silver.products import read_staged
 _TEXT = r"(?:[^,;()\[\]{}]++|(?<=\d),(?=\d++ ?%))"
 _PIECE = rf"(?!\z){_TEXT}*+[,;()\[\]{{}} ]*+"
 _SEPARATORS = ",;()[]{} "
-_PERCENTAGE = r"(?<![\w.,])(\d++(?:[.,]\d++)?+) ?%"
+_PERCENTAGE = r"(\d(?<!\w\d)\d*+(?:[.,]\d++)?+) ?%"
 _ADDITIVE_CODE = r"(?:(?<=\badditive )[a-z]|\be) ?-?\d{3,4}[a-z]?\b"
 _ALLERGEN_MARK = r"_[^_]*\pL[^_]*_"
 

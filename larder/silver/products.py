@@ -40,7 +40,7 @@ def stage(raw: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
 
 def product_fingerprint() -> Column:
     """A digest of the ten product columns. Adding 0 turns -0 into the 0 that it equals."""
-    return fingerprint([*TEXT_COLUMNS, *((F.col(name) + 0.0).alias(name) for name in NUTRIENTS)])
+    return fingerprint([*TEXT_COLUMNS, *(F.col(name) + 0.0 for name in NUTRIENTS)])
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
