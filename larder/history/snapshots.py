@@ -1,5 +1,6 @@
 """Taking the nightly snapshots of products, brands, categories and countries."""
 
+from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
@@ -22,10 +23,14 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "product_history")
 
 
+def open_members(histories: Iterable[DataFrame]) -> DataFrame:
+    """The distinct ``kind`` and ``member_name`` with an open row in the brand, category and country histories."""
+    return union_of_kinds(histories).where(is_open()).select("kind", "member_name").distinct()
+
+
 def read_open_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct ``kind`` and ``member_name`` that have an open row in the histories of a data folder."""
-    histories = union_of_kinds(read_input(spark, data_dir, kind.history_name) for kind in KINDS)
-    return histories.where(is_open()).select("kind", "member_name").distinct()
+    """The ``open_members`` of a data folder."""
+    return open_members(read_input(spark, data_dir, kind.history_name) for kind in KINDS)
 
 
 def merge_products(history: DataFrame, products: DataFrame, run_time: datetime) -> DataFrame:

@@ -7,32 +7,33 @@ from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from larder.scratch import materialize
+from pyspark.sql.types import ArrayType
 
 # Clues are hashed into this many counters per class, which fixes the model's size whatever the data.
 HASHED_CLUES = 2**15
 SMOOTHING = 0.02
 
 
-def likeliest(chances: Column) -> Column:
-    """The index of the most probable class."""
-    return F.array_position(chances, F.array_max(chances)) - 1
+def likeliest(labels: Column, chances: Column) -> Column:
+    """The label with the greatest chance."""
+    return F.element_at(labels, F.array_position(chances, F.array_max(chances)).cast("int"))
 
 
-def classify(examples: DataFrame, choose: Callable[[Column], Column] = likeliest) -> DataFrame:
-    """Add ``predicted`` to rows that have ``clues``, a ``split`` and a ``label`` from a small, fixed set.
+def classify(examples: DataFrame, choose: Callable[[Column, Column], Column] = likeliest) -> DataFrame:
+    """Add ``predicted`` to stored rows that have ``clues``, a ``split`` and a ``label``.
 
-    Naive Bayes learns from the rows whose split is 'train'. It only counts, so its result depends neither
-    on the order of the rows nor on their partitioning. ``choose`` picks a class by its index, given the
-    chances of all classes in ascending order of their labels. Without such rows the prediction is null.
+    Naive Bayes learns from the rows whose split is 'train'; their labels must come from a small, fixed
+    set. It only counts, so its result depends neither on the order of the rows nor on their partitioning.
+    ``choose`` makes the prediction from the labels and their chances. With nothing to learn from, it is null.
     """
-    hashed = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_CLUES).transform(materialize(examples))
+    hashed = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_CLUES).transform(examples)
     training = hashed.where(F.col("split") == "train")
-    labels = sorted(row.label for row in training.select("label").distinct().collect())
-    if not labels:
-        return hashed.withColumn("predicted", F.lit(None).cast(examples.schema["label"].dataType))
-    indexed = training.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(indexed)
-    scored = model.transform(hashed).withColumn("chances", vector_to_array("probability"))
-    return scored.withColumn("predicted", F.get(F.lit(labels), choose(F.col("chances")).cast("int")))
+    known = sorted(row.label for row in training.select("label").distinct().collect())
+    labels = F.lit(known).cast(ArrayType(examples.schema["label"].dataType))
+    if not known:
+        return examples.withColumn("predicted", choose(labels, F.lit(None).cast("array<double>")))
+    indexed = training.withColumn("label", F.array_position(labels, F.col("label")) - 1)
+    scored = NaiveBayes(smoothing=SMOOTHING).fit(indexed).transform(hashed)
+    return scored.withColumn("chances", vector_to_array("probability")).withColumn(
+        "predicted", choose(labels, F.col("chances"))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larder.functions.keys import surrogate_key
-from larder.functions.lists import ingredients, members
+from larder.functions.lists import ingredients, items, members
 
 # Products whose hashed id starts with one of these digits are held out from learning.
 TEST_DIGITS = ("0", "1", "2")
@@ -15,26 +15,41 @@ def train_or_test() -> Column:
     return F.when(F.substring(surrogate_key("id"), 1, 1).isin(*TEST_DIGITS), "test").otherwise("train")
 
 
-def tagged(tag: str, values: Column) -> Column:
-    """The non-null values of an array, marked so that equal words from different columns stay apart."""
-    return F.transform(F.array_compact(values), lambda value: F.concat(F.lit(f"{tag}:"), value))
+def main_category() -> Column:
+    """The first and most general category, if any."""
+    return F.get(items("categories"), 0)
+
+
+def band(amount: Column | str, per_doubling: int) -> Column:
+    """The number of an amount's band on a logarithmic scale; null for null and NaN."""
+    return F.floor(per_doubling * F.log2(F.nanvl(amount, F.lit(None)) + 1))
+
+
+def band_middle(number: Column, per_doubling: int) -> Column:
+    """The amount in the middle of a ``band``."""
+    return F.pow(F.lit(2.0), (number + 0.5) / per_doubling) - 1
 
 
 def name_clues() -> Column:
     """The distinct words of the name."""
-    return tagged("name", F.array_distinct(F.split(F.lower("product_name"), " ")))
+    return _tagged("name", F.array_distinct(F.split(F.lower("product_name"), " ")))
 
 
 def label_clues() -> Column:
     """The ingredients."""
-    return tagged("label", ingredients("ingredients_text"))
+    return _tagged("ingredient", ingredients("ingredients_text"))
 
 
-def list_clues(name: str) -> Column:
-    """The members of a list column."""
-    return tagged(name, members(name))
+def category_clues() -> Column:
+    """The categories."""
+    return _tagged("category", members("categories"))
 
 
-def band(amount: Column | str, per_doubling: int) -> Column:
-    """The number of an amount's band on a logarithmic scale; null for null and NaN."""
-    return F.floor(per_doubling * F.log2(F.nanvl(amount, F.lit(None)) + 1))
+def joint_clue(**values: Column) -> Column:
+    """One clue for a combination of values, which lets the classifier see how they act together."""
+    parts = [F.concat_ws("=", F.lit(name), value) for name, value in values.items()]
+    return F.array(F.concat_ws("&", *parts))
+
+
+def _tagged(tag: str, values: Column) -> Column:
+    return F.transform(values, lambda value: F.concat(F.lit(f"{tag}="), value))

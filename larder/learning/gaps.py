@@ -4,66 +4,70 @@ Every product gets a prediction. Those marked 'test' have a known value that was
 comparing the two there shows how far the predictions for the others can be trusted.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.lists import items
 from larder.functions.numbers import MAX_ENERGY
+from larder.learning import clues
 from larder.learning.classifier import classify
-from larder.learning.clues import band, label_clues, list_clues, name_clues, tagged, train_or_test
+from larder.scratch import materialize
 from larder.silver.products import read_staged
 
 CATEGORY_CLASSES = 12
-ENERGY_BANDS_PER_DOUBLING = 4
+
+# How finely amounts are banded, in bands per doubling.
+COARSE, MEDIUM, FINE = 1, 3, 4
 
 
 def predict_grades(products: DataFrame) -> DataFrame:
-    """A grade for every product, from its energy and sugars, alone and within its kind of food."""
-    energy, sugars = band("energy_100g", 3), band("sugars_100g", 3)
-    main = F.get(items("categories"), 0)
-    crossed = F.array(
-        F.concat_ws("/", F.lit("a"), energy, F.lit("s"), sugars),
-        F.concat_ws("/", F.lit("b"), main, sugars),
-        F.concat_ws("/", F.lit("c"), main, energy),
-    )
-    grade = F.col("nutriscore_grade")
-    examples = products.select(
-        "id",
-        F.when(grade.isNull(), "unlabelled").otherwise(train_or_test()).alias("split"),
-        grade.alias("label"),
-        F.concat(tagged("amounts", crossed), name_clues(), list_clues("categories")).alias("clues"),
+    """A grade for every product, from its name and categories and from its amounts within its kind of food."""
+    grade, kind = F.col("nutriscore_grade"), clues.main_category()
+    energy, sugars = clues.band("energy_100g", MEDIUM), clues.band("sugars_100g", MEDIUM)
+    evidence = F.concat(
+        clues.joint_clue(energy=energy, sugars=sugars),
+        clues.joint_clue(kind=kind, energy=energy),
+        clues.joint_clue(kind=kind, sugars=sugars),
+        clues.name_clues(),
+        clues.category_clues(),
     )
+    split = F.when(grade.isNull(), "unlabelled").otherwise(clues.train_or_test())
+    examples = materialize(products.select("id", split.alias("split"), grade.alias("label"), evidence.alias("clues")))
     predictions = classify(examples).select("id", "split", "label", "predicted")
     return predictions.toDF("product_id", "split", "nutriscore_grade", "predicted_grade")
 
 
 def predict_energy(products: DataFrame) -> DataFrame:
-    """An energy for every product: the middle of the band that products like it fall into."""
-    energy = F.col("energy_100g")
-    measures = F.array(band("sugars_100g", 1).cast("string"), "nutriscore_grade")
-    examples = products.select(
-        "id",
-        F.when(energy <= MAX_ENERGY, train_or_test()).otherwise("unlabelled").alias("split"),
-        energy,
-        band(energy, ENERGY_BANDS_PER_DOUBLING).alias("label"),
-        F.concat(tagged("measures", measures), name_clues(), list_clues("categories")).alias("clues"),
+    """An energy for every product: the middles of the energy bands, weighted by its chance of lying in each."""
+
+    def expected(bands: Column, chances: Column) -> Column:
+        shares = F.zip_with(bands, chances, lambda number, chance: chance * clues.band_middle(number, FINE))
+        estimate = F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)
+        return F.when(estimate > MAX_ENERGY, MAX_ENERGY).otherwise(estimate)
+
+    energy, grade, sugars = F.col("energy_100g"), F.col("nutriscore_grade"), clues.band("sugars_100g", COARSE)
+    evidence = F.concat(
+        clues.joint_clue(sugars=sugars),
+        clues.joint_clue(sugars=sugars, grade=grade),
+        clues.joint_clue(sugars=sugars, grade=grade, kind=clues.main_category()),
+        clues.name_clues(),
+        clues.category_clues(),
     )
-    middle = F.pow(F.lit(2.0), (F.col("predicted") + 0.5) / ENERGY_BANDS_PER_DOUBLING) - 1
-    estimate = F.when(middle > MAX_ENERGY, MAX_ENERGY).otherwise(middle)
-    predictions = classify(examples).select("id", "split", energy, estimate)
+    split = F.when(energy <= MAX_ENERGY, clues.train_or_test()).otherwise("unlabelled")
+    label = clues.band(energy, FINE).alias("label")
+    examples = materialize(products.select("id", split.alias("split"), energy, label, evidence.alias("clues")))
+    predictions = classify(examples, expected).select("id", "split", energy, "predicted")
     return predictions.toDF("product_id", "split", "energy_100g", "predicted_energy")
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
     """One of the commonest main categories for every product, from its name and ingredients alone."""
-    main = F.get(items("categories"), 0)
-    sizes = products.groupBy(main.alias("name")).count().dropna()
-    classes = [row.name for row in sizes.orderBy(F.desc("count"), "name").take(CATEGORY_CLASSES)]
-    split = F.when(main.isNull(), "unlabelled").when(main.isin(classes), train_or_test()).otherwise("other")
-    examples = products.select(
-        "id", split.alias("split"), main.alias("label"), F.concat(name_clues(), label_clues()).alias("clues")
-    )
-    predictions = classify(examples).select("id", "split", "label", "predicted")
+    # The few words of the name say more than the many ingredients, so they count twice.
+    evidence = F.concat(F.flatten(F.array_repeat(clues.name_clues(), 2)), clues.label_clues())
+    examples = materialize(products.select("id", clues.main_category().alias("label"), evidence.alias("clues")))
+    commonest = examples.groupBy("label").count().dropna().orderBy(F.desc("count"), "label").take(CATEGORY_CLASSES)
+    is_class = F.col("label").isin([row.label for row in commonest])
+    split = F.when(F.isnull("label"), "unlabelled").when(is_class, clues.train_or_test()).otherwise("other")
+    predictions = classify(examples.withColumn("split", split)).select("id", "split", "label", "predicted")
     return predictions.toDF("product_id", "split", "main_category", "predicted_category")
 
 

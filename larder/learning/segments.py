@@ -32,7 +32,8 @@ def segment_products(products: DataFrame, segments: int = SEGMENTS) -> DataFrame
     cells, cell_count = materialize_counted(grid.repartition(1).sortWithinPartitions("across", "up"))
     centres = [(0.0, 0.0)]
     if cell_count:
-        model = KMeans(k=segments, weightCol="products", seed=SEED, tol=1 / GRID_STEPS / 2).fit(cells)
+        # The block solver fails when there are fewer distinct points than segments.
+        model = KMeans(k=segments, weightCol="products", seed=SEED, tol=0.5 / GRID_STEPS, solver="row").fit(cells)
         centres = sorted({tuple(centre.tolist()) for centre in model.clusterCenters()})
 
     choices = [

@@ -17,6 +17,9 @@ from larder.sources.schemas import BRAND
 # Shorter names differ by one character too often by chance.
 MIN_TYPO_LENGTH = 6
 
+# A name counts as a typo of a neighbour that has at least this many times its products.
+TYPO_RATIO = 3
+
 # Two brands are linked once this many products list both.
 MIN_LINK_PRODUCTS = 2
 
@@ -61,7 +64,7 @@ def typo_pairs(sizes: DataFrame) -> DataFrame:
     main, variant = F.col("main"), F.col("variant")
     return (
         holes.toDF("hole", "main")
-        .join(holes.toDF("hole", "variant"), "hole")
+        .join(holes.toDF("hole", "variant").hint("merge"), "hole")
         .where((main < variant) & (F.levenshtein(main["brand_name"], variant["brand_name"], 1) == 1))
         .select(
             main["brand_name"].alias("main_name"),
@@ -73,6 +76,22 @@ def typo_pairs(sizes: DataFrame) -> DataFrame:
     )
 
 
+def merge_map(sizes: DataFrame) -> DataFrame:
+    """Each of ``brand_sizes`` with the name that it should be merged into, its own if it is no typo.
+
+    A typo follows only its largest neighbour, so one that lies between two real brands does not unite them.
+    """
+    pairs = typo_pairs(sizes).where(F.col("main_products") >= TYPO_RATIO * F.col("variant_products"))
+    largest = F.min_by("main_name", F.struct(-F.col("main_products"), "main_name"))
+    links = pairs.groupBy(F.col("variant_name").alias("source")).agg(largest.alias("target"))
+    linked = sizes.join(connected_components(links).toDF("brand_name", "group"), "brand_name", "left")
+    brands = linked.withColumn("group", F.coalesce("group", "brand_name"))
+    merged = brands.groupBy("group").agg(
+        F.max_by("brand_name", "products").alias("merged_name"), F.count("*").alias("merged_spellings")
+    )
+    return lookup(brands, merged, ["group"], spread_by=["brand_name"]).drop("group")
+
+
 def families(products: DataFrame) -> DataFrame:
     """Per brand, the name, brands and distinct products of the family that joint listings put it in."""
     lists = materialize(distinct_lists(products, members("brands")))
@@ -106,6 +125,11 @@ def brand_typo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return typo_pairs(brand_sizes(read_staged(spark, data_dir)))
 
 
+def brand_merge_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map every brand to the name that it is a typo of, following typos of typos, or else to itself."""
+    return merge_map(brand_sizes(read_staged(spark, data_dir)))
+
+
 def brand_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group brands into families, such as an owner and its labels, from how products list them together."""
     return families(read_staged(spark, data_dir))

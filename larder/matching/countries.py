@@ -14,11 +14,13 @@ from pyspark.sql.types import StructType
 
 from larder.functions.cleaning import TEXT_RULES
 from larder.functions.keys import surrogate_key
-from larder.functions.lists import items
+from larder.functions.lists import items, members
+from larder.operators.rows import newest_per_key
 from larder.operators.skew import lookup
+from larder.operators.together import distinct_lists
 from larder.scratch import materialize
-from larder.silver.products import read_raw
-from larder.sources.schemas import DOUBLE, LONG, TEXT, column
+from larder.silver.products import candidate_rows, read_raw
+from larder.sources.schemas import DOUBLE, LOAD_ORDER, LONG, TEXT, column
 from larder.sources.table import TableSpec
 from larder.sources.warehouse import Warehouse
 
@@ -133,6 +135,31 @@ def _short_forms(groups: DataFrame) -> DataFrame:
     )
 
 
+def harmonized_members(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each merged country that a staged product lists, with its products and the staged members it replaces."""
+    winners = newest_per_key(candidate_rows(raw), ["id"], LOAD_ORDER)
+    mentions = distinct_lists(winners, members("countries")).withColumn("spelling", F.explode("members"))
+    readable = aliases.where(F.col("country_code").isNotNull())
+    products = (
+        lookup(mentions, readable.select("spelling", "country_code"), ["spelling"], spread_by=["members"], how="inner")
+        .select("country_code", "members", "row_count")
+        .distinct()
+        .groupBy("country_code")
+        .agg(F.sum("row_count").alias("product_count"))
+    )
+    countries = readable.groupBy("country_sk", "country_code").agg(
+        F.min_by("country_name", F.struct(-F.col("mentions"), "country_name")).alias("country_name"),
+        F.count("*").alias("spellings"),
+        F.count_distinct("staged_code").alias("staged_members"),
+    )
+    return countries.join(products, "country_code").select(*countries.columns, "product_count")
+
+
 def harmonize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold table that merges every spelling, tag and abbreviation of a country into one member."""
     return Warehouse.for_trial(spark).replace(COUNTRY_ALIASES, country_aliases(read_raw(spark, data_dir)))
+
+
+def dim_country_harmonized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country dimension after merging: one row per country, with each product counted once in it."""
+    return harmonized_members(read_raw(spark, data_dir), harmonize_countries(spark, data_dir))

@@ -32,9 +32,10 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     lengths = F.array_distinct(F.array(_length(least_partner), _length(size)))
     as_larger = _signatures(sets, lengths, size - least_partner, "b")
 
+    # The hint keeps Spark from broadcasting signatures, whose number it takes to be that of the sets.
     needed = _at_least(overlap_share, size_a + size_b)
     candidates = (
-        as_smaller.join(as_larger, "signature")
+        as_smaller.join(as_larger.hint("merge"), "signature")
         .where(F.struct(size_a, "set_a") < F.struct(size_b, "set_b"))
         .where((size_a - F.col("skipped_a") >= needed) & (size_b - F.col("skipped_b") >= needed))
         .select("set_a", "set_b", "size_a", "size_b")

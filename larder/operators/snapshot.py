@@ -37,6 +37,13 @@ def require_unique(rows: DataFrame, key: str) -> None:
         raise RepeatedKeyError(f"{key} {repeated[key]!r} occurs {repeated['count']} times in the incoming rows")
 
 
+def with_confirmed(incoming: DataFrame, history: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Add ``confirmed``: the open versions that equal the row. They stay open; with none, a version opens."""
+    state = fingerprint(tracked).alias("_state")
+    counts = history.where(is_open()).groupBy(key, state).agg(F.count("*").alias("confirmed"))
+    return incoming.select("*", state).join(counts, [key, "_state"], "left").drop("_state").fillna(0, ["confirmed"])
+
+
 def merge_snapshot(
     history: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str], run_time: datetime
 ) -> DataFrame:
@@ -51,8 +58,7 @@ def merge_snapshot(
     compared = lookup(current, incoming.select(key, state.alias("_incoming")), [key], spread_by=["version_id"])
     settled = compared.withColumn("valid_to", F.when(F.col("_incoming") != state, F.lit(run_time))).drop("_incoming")
 
-    known = current.select(key, state.alias("_state")).distinct()
-    unseen = incoming.withColumn("_state", state).join(known, [key, "_state"], "left_anti")
+    unseen = with_confirmed(incoming, history, key, tracked).where(F.col("confirmed") == 0)
     opened = opened_at(unseen, run_time).withColumn("version_id", fresh_ids(history, "version_id"))
     return history.where(~is_open()).unionByName(settled).unionByName(opened.select(*history.columns))
 

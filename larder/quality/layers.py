@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.gold.fact import fan_out
-from larder.history.snapshots import merge_products, read_history
+from larder.history.snapshots import read_history
 from larder.operators.rows import count_rows
+from larder.operators.snapshot import with_confirmed
 from larder.scratch import materialize
 from larder.silver.products import read_raw, read_staged
 from larder.sources.schemas import TRACKED_COLUMNS
-from larder.sources.warehouse import TRIAL_RUN_TIME
 
 # The labels of the counted tables, from raw to gold.
 LAYERS = ("RAW", "SILVER - Products", "GOLD - Fact", "GOLD - Dim Product")
@@ -22,8 +22,15 @@ def count_layers(raw: DataFrame, products: DataFrame, fact: DataFrame, dim_produ
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that a run leaves in each layer, without making the fact rows."""
-    products = materialize(read_staged(spark, data_dir).select("id", *TRACKED_COLUMNS, fan_out().alias("fact_rows")))
-    history = merge_products(read_history(spark, data_dir), products, TRIAL_RUN_TIME)
-    fact_sizes = products.select(F.col("fact_rows").alias("row_count"))
-    return count_layers(read_raw(spark, data_dir), products, fact_sizes, history)
+    """Count the rows that a run leaves in each layer, without making the gold rows."""
+    history = read_history(spark, data_dir)
+    totals = materialize(
+        with_confirmed(read_staged(spark, data_dir).withColumn("fact_rows", fan_out()), history, "id", TRACKED_COLUMNS)
+        .agg(
+            F.count("*").alias("products"),
+            F.sum("fact_rows").alias("facts"),
+            F.count_if(F.col("confirmed") == 0).alias("new_versions"),
+        )
+    )
+    products, facts, new_versions = (totals.select(F.col(name).alias("row_count")) for name in totals.columns)
+    return count_layers(read_raw(spark, data_dir), products, facts, new_versions.union(history.select(F.lit(1))))

@@ -1,33 +1,31 @@
 """How single products weigh on the fact table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.keys import surrogate_key
 from larder.functions.lists import members
-from larder.gold.dimensions import product_dimension
 from larder.gold.fact import fan_out
-from larder.history.snapshots import merge_products, read_history
+from larder.history.snapshots import read_history
+from larder.operators.snapshot import with_confirmed
 from larder.scratch import materialize
 from larder.silver.products import read_staged
 from larder.sources.schemas import KINDS, TRACKED_COLUMNS
-from larder.sources.warehouse import TRIAL_RUN_TIME
 
 PROFILED_PRODUCTS = 100
 
 
-def names_by_grade(dim_product: DataFrame, fact_sizes: DataFrame) -> DataFrame:
-    """Fact rows per current product name and grade, given ``product_sk`` and ``fact_rows`` per product.
+def names_by_grade_of_fact(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Fact rows per current product name and grade of a stored star. Both sides shrink before the join."""
+    current = dim_product.where("is_current").groupBy("product_sk", "product_name", "nutriscore_grade").count()
+    sizes = fact.groupBy("product_sk").agg(F.count("*").alias("fact_rows"))
+    return _names_by_grade(current.join(sizes, "product_sk"), F.col("count"))
 
-    The count keeps its established name ``brand_count``, although it counts fact rows.
-    """
+
+def _names_by_grade(products: DataFrame, current_rows: Column) -> DataFrame:
+    """The count keeps its established name ``brand_count``, although it counts fact rows."""
     return (
-        dim_product.where("is_current")
-        .groupBy("product_sk", "product_name", "nutriscore_grade")
-        .count()
-        .join(fact_sizes, "product_sk")
-        .groupBy("product_name", "nutriscore_grade")
-        .agg(F.sum(F.col("count") * F.col("fact_rows")).alias("brand_count"))
+        products.groupBy("product_name", "nutriscore_grade")
+        .agg(F.sum(current_rows * F.col("fact_rows")).alias("brand_count"))
         .orderBy(F.asc_nulls_last("nutriscore_grade"), "product_name")
     )
 
@@ -50,10 +48,10 @@ def largest_fan_outs(products: DataFrame, count: int = PROFILED_PRODUCTS) -> Dat
 
 def report_products_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """List current product names with their grade and the number of fact rows behind each, best grade first."""
-    products = materialize(read_staged(spark, data_dir).select("id", *TRACKED_COLUMNS, fan_out().alias("fact_rows")))
-    history = merge_products(read_history(spark, data_dir), products, TRIAL_RUN_TIME)
-    fact_sizes = products.select(surrogate_key("id").alias("product_sk"), "fact_rows")
-    return names_by_grade(product_dimension(history), fact_sizes)
+    # After a snapshot, a staged product's current rows are those it confirmed, or else one new one.
+    products = read_staged(spark, data_dir).withColumn("fact_rows", fan_out())
+    matched = with_confirmed(products, read_history(spark, data_dir), "id", TRACKED_COLUMNS)
+    return _names_by_grade(matched, F.greatest("confirmed", F.lit(1)))
 
 
 def fact_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:

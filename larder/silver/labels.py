@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from larder.silver.products import read_staged
 
 # A comma between digits that lead to a percent sign is a decimal comma, not a separator.
-_TEXT = r"(?:[^,;()\[\]{}]++|(?<=\d),(?=\d++ ?%))"
-_PIECE = rf"(?!\z){_TEXT}*+[,;()\[\]{{}} ]*+"
+_TEXT = r"(?:[^,;()\[\]{}]++|(?<=\d),(?=\d++\h?%))"
+_PIECE = rf"(?!\z){_TEXT}*+[,; ]*+(?:[)\]}}][)\]}},; ]*+|[(\[{{,; ]*+)"
 _SEPARATORS = ",;()[]{} "
-_PERCENTAGE = r"(\d(?<!\w\d)\d*+(?:[.,]\d++)?+) ?%"
+_PERCENT_NUMBER = r"\d(?<!\w\d)\d*+(?:[.,]\d++)?+(?=\h?%)"
+_PERCENTAGE = rf"{_PERCENT_NUMBER}\h?%"
+_ANY_MARK = r'[%_*"()\[\]{}\xa0]'
 _ADDITIVE_CODE = r"(?:(?<=\badditive )[a-z]|\be) ?-?\d{3,4}[a-z]?\b"
 _ALLERGEN_MARK = r"_[^_]*\pL[^_]*_"
 
@@ -30,18 +32,21 @@ def ingredient_tree(products: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("product_id").orderBy("piece_no")
     pieces = _with_levels(_pieces(products), in_order)
     is_named, level = F.col("ingredient").isNotNull(), F.col("level")
-    numbered = pieces.withColumn("position", F.when(is_named, F.count("ingredient").over(in_order).cast("int")))
+    position = F.when(is_named, F.count("ingredient").over(in_order).cast("int"))
 
-    # A piece that opens brackets also heads each list inside them, so it is entered on those levels too.
-    on_levels = numbered.withColumn("list_level", F.explode(F.sequence(level, F.greatest(level, "next_level"))))
-    heads_list = F.col("list_level") > level
+    # A piece is also entered on the levels of the lists that it opens, or that a nameless piece after it may.
+    deepest = F.greatest(level, "next_level", F.when(~F.lead(is_named).over(in_order) & is_named, level + 1))
+    numbered = pieces.withColumns({"position": position, "deepest": deepest})
+    on_levels = numbered.withColumn("list_level", F.explode(F.sequence(level, "deepest")))
+    starts_list = F.col("list_level") > level
     in_list = Window.partitionBy("product_id", "list_level").orderBy("piece_no")
-    head = F.last(F.when(heads_list, F.struct("position", "ingredient")), ignorenulls=True).over(in_list)
-    nearest = F.last(F.when(heads_list | is_named, F.struct("position")), ignorenulls=True).over(in_list)
-    linked = on_levels.withColumns({"parent": head, "nearest": nearest}).where(~heads_list)
+    parent = F.last(F.when(starts_list & is_named, F.struct("position", "ingredient")), ignorenulls=True).over(in_list)
+    nearest = F.last(F.when(starts_list, 0).otherwise(F.col("position")), ignorenulls=True).over(in_list)
+    linked = on_levels.withColumns({"parent": parent, "nearest": nearest}).where(~starts_list)
 
-    # A bare percentage describes the ingredient before it in its list, or else the head of that list.
-    about_one = Window.partitionBy("product_id", F.col("nearest")["position"]).orderBy("piece_no")
+    # A bare percentage describes the ingredient before it in its list, or else the list's parent.
+    subject = F.coalesce(F.nullifzero("nearest"), F.col("parent")["position"])
+    about_one = Window.partitionBy("product_id", subject).orderBy("piece_no")
     whole = about_one.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     nodes = linked.withColumn("percent", F.first("percent", ignorenulls=True).over(whole)).where(is_named)
 
@@ -62,19 +67,24 @@ def ingredient_tree(products: DataFrame) -> DataFrame:
 
 
 def _pieces(products: DataFrame) -> DataFrame:
-    """The pieces of each label with what they say, and how many brackets close and open after each."""
-    cut = F.posexplode(F.regexp_extract_all("ingredients_text", F.lit(_PIECE), 0)).alias("piece_no", "piece")
+    """The pieces of each label with what they say, and the brackets that open (+) or close (-) after each."""
+    label = F.ltrim("ingredients_text", F.lit(_SEPARATORS))
+    cut = F.posexplode(F.regexp_extract_all(label, F.lit(_PIECE), 0)).alias("piece_no", "piece")
     piece = F.col("piece")
-    words = F.regexp_replace(F.regexp_replace(piece, rf'{_PERCENTAGE}|[_*"]', ""), r"\h+", " ")
-    name = F.btrim(words, F.lit(_SEPARATORS + ".:"))
-    share = F.when(piece.contains("%"), F.translate(F.regexp_extract(piece, _PERCENTAGE, 1), ",", "."))
-    return products.select(F.col("id").alias("product_id"), cut).select(
+    # Most pieces are a bare name, and skip the patterns for percentages, marks and brackets.
+    is_marked = F.col("is_marked")
+    unmarked = F.regexp_replace(F.regexp_replace(piece, rf'{_PERCENTAGE}|[_*"]', ""), r"\h+", " ")
+    name = F.btrim(F.when(is_marked, unmarked).otherwise(piece), F.lit(_SEPARATORS + ".:"))
+    share = F.when(is_marked, F.replace(F.regexp_substr(piece, F.lit(_PERCENT_NUMBER)), F.lit(","), F.lit(".")))
+    step = F.when(is_marked, _brackets(piece, r"(\[{") - _brackets(piece, r")\]}")).otherwise(0)
+    pieces = products.select(F.col("id").alias("product_id"), cut).withColumn("is_marked", piece.rlike(_ANY_MARK))
+    return pieces.select(
         "product_id",
         "piece_no",
         F.when(piece.rlike(r"\pL"), name).alias("ingredient"),
-        share.try_cast("double").alias("percent"),
-        piece.rlike(_ALLERGEN_MARK).alias("is_allergen"),
-        (_brackets(piece, r"(\[{") - _brackets(piece, r")\]}")).alias("step"),
+        share.cast("double").alias("percent"),
+        (is_marked & piece.rlike(_ALLERGEN_MARK)).alias("is_allergen"),
+        step.alias("step"),
     )
 
 

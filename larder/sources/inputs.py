@@ -1,5 +1,7 @@
 """Reading the inputs. Each input table is a Parquet file or folder ``NAME.parquet`` in one data folder."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,7 +34,7 @@ def read_optional_input(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
 def read_landing_folder(spark: SparkSession, *folders: str, recursive: bool = True) -> DataFrame:
     """The non-empty files of real folders, in the shape of the table ``landed_files``."""
-    filled = [folder for folder in folders if Folder(spark, folder).exists()]
+    filled = [_literal(folder) for folder in folders if Folder(spark, folder).exists()]
     if not filled:
         return no_rows(spark, LANDED_FILES)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(filled)
@@ -54,6 +56,11 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def _literal(path: str) -> str:
+    """The path with the characters escaped that Spark would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

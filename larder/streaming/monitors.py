@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from larder.functions.days import utc_day
 from larder.history.snapshots import read_open_members
+from larder.operators.skew import fits_broadcast
 from larder.quality.duplicates import raw_keys, repeated
 from larder.silver.members import per_kind_and_member
 from larder.silver.products import cleaned_rows
@@ -13,7 +14,7 @@ from larder.sources.inputs import stream_input
 from larder.sources.schemas import DAY, LOAD_ORDER, LONG, TEXT, TIME, column
 from larder.sources.table import TableSpec
 from larder.sources.warehouse import Warehouse
-from larder.streaming.runner import drain
+from larder.streaming.runner import drain, keep_current
 
 _DAILY_KEY = StructType(
     [
@@ -79,19 +80,19 @@ def follow_duplicates(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def follow_unknown_members(warehouse: Warehouse, raw: DataFrame, known: DataFrame) -> DataFrame:
     """Keep the list members that are not among the ``known`` kinds and names, and return them.
 
-    Mentions are counted first and compared afterwards, so the join sees even the hottest member once.
+    Known members that are few enough to broadcast are dropped at once. Otherwise mentions are counted
+    first and compared afterwards, so that the join sees even the hottest member only once.
     """
-    table, key = warehouse.table(UNKNOWN_MEMBERS), list(UNKNOWN_MEMBERS.key)
-    earliest = F.min(F.struct(*LOAD_ORDER, "id"))
-    seen = (
-        per_kind_and_member(cleaned_rows(raw), "id", *LOAD_ORDER)
-        .groupBy(*key)
-        .agg(
-            earliest["loaded_at"].alias("first_seen"),
-            earliest["id"].alias("first_product_id"),
-            F.count("*").alias("row_count"),
-        )
-    )
+    key, earliest = list(UNKNOWN_MEMBERS.key), F.min(F.struct(*LOAD_ORDER, "id"))
+    summary = [
+        earliest["loaded_at"].alias("first_seen"),
+        earliest["id"].alias("first_product_id"),
+        F.count("*").alias("row_count"),
+    ]
+    mentions = per_kind_and_member(cleaned_rows(raw), "id", *LOAD_ORDER)
+    if fits_broadcast(known):
+        return keep_current(warehouse, UNKNOWN_MEMBERS, mentions.join(known, key, "left_anti").groupBy(key).agg(*summary))
+    table, seen = warehouse.table(UNKNOWN_MEMBERS), mentions.groupBy(key).agg(*summary)
     drain(warehouse, UNKNOWN_MEMBERS.name, seen, lambda changed, _: table.upsert(changed.join(known, key, "left_anti")))
     return table.read()
 
