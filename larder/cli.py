@@ -11,7 +11,7 @@ from larder.history.repair import repair_history
 from larder.plans.build import Build, run_build
 from larder.plans.daily import run_daily
 from larder.plans.serving import STORED_REPORTS, register_views
-from larder.plans.streams import STREAMS, run_stream
+from larder.plans.streams import STREAMS, load_arrivals, run_stream
 from larder.queries import BY_AREA, QUERIES
 from larder.session import create_session
 from larder.sources.warehouse import Warehouse
@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     job.add_argument("--run-time", type=_moment, default=datetime.now(timezone.utc), help="ISO time, UTC unless stated")
     job.add_argument("--strict", action="store_true", help="exit with status 1 if a table test fails")
-    output.add_argument("--out", help="new folder for the whole result as Parquet; without it, the first rows are shown")
+    output.add_argument("--out", help="new folder for the result as Parquet; without it, the first rows are shown")
 
     parser = argparse.ArgumentParser(prog="larder", description="A food-product catalogue warehouse on PySpark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
         "--csv", action="append", default=[], help="folder of CSV files to load as well; may be repeated"
     )
     command("build", _build, data, warehouse, job)
+    command("load", _load, warehouse, output).add_argument("folder")
     command("follow", _follow, data, warehouse, output).add_argument("name", choices=STREAMS)
     command("report", _report, warehouse, output).add_argument("name", choices=STORED_REPORTS)
     command("sql", _sql, warehouse, output).add_argument("statement")
@@ -89,6 +90,11 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> Build:
     return run_build(spark, options.data, options.warehouse, options.run_time)
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the CSV files that have arrived below a folder into the raw table."""
+    return load_arrivals(Warehouse(spark, options.warehouse), options.folder)
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Let a stream take in what has arrived since it last ran."""
     return run_stream(Warehouse(spark, options.warehouse), options.name, options.data)

@@ -10,6 +10,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from larder.session import built_once
+
 Fold = Mapping[str, str]
 
 # The accented letters of the Vietnamese alphabet, under the plain letter that each folds to.
@@ -149,10 +151,11 @@ def valid_sugars(raw: Column) -> Column:
 VALUE_RULES = {"nutriscore_grade": valid_grade, "energy_100g": valid_energy, "sugars_100g": valid_sugars}
 
 
-def cleaned(name: str, fold: Fold = FOLD) -> Column:
+@built_once
+def cleaned(name: str) -> Column:
     """The cleaned form of the raw product column ``name``."""
     raw = F.col(name)
-    return TEXT_RULES[name].clean(raw, fold) if name in TEXT_RULES else VALUE_RULES[name](raw)
+    return TEXT_RULES[name].clean(raw) if name in TEXT_RULES else VALUE_RULES[name](raw)
 
 
 def cleaned_columns(names: Iterable[str]) -> dict[str, Column]:
@@ -160,6 +163,7 @@ def cleaned_columns(names: Iterable[str]) -> dict[str, Column]:
     return {name: cleaned(name) for name in names if name in TEXT_RULES or name in VALUE_RULES}
 
 
+@built_once
 def has_value(name: str) -> Column:
     """Whether the raw product column ``name`` cleans to something other than '' or null."""
     return TEXT_RULES[name].survives(F.col(name)) if name in TEXT_RULES else cleaned(name).isNotNull()

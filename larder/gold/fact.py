@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from larder.functions.keys import surrogate_key
 from larder.functions.lists import members, slots
 from larder.operators.numbering import offsets_by_digest
+from larder.operators.skew import hot_key_rows
 from larder.quality.column_tests import record_tests
 from larder.scratch import materialize
+from larder.session import parallelism
 from larder.silver.products import read_staged
 from larder.sources.layout import FACT_NUTRITION
 from larder.sources.schemas import FACT_MEASURES, KINDS, LIST_COLUMNS, ListKind
@@ -40,29 +42,45 @@ def fact_products(products: DataFrame) -> DataFrame:
     )
 
 
-def combinations(listed: DataFrame) -> DataFrame:
-    """Multiply ``fact_products`` out. ``combination`` counts a product's rows from 0 in key order, nulls last."""
+def listed_fan_out() -> Column:
+    """How many fact rows a row of ``fact_products`` gives."""
+    return math.prod(map(slots, LIST_COLUMNS))
 
+
+def combinations(listed: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Multiply ``fact_products`` out. ``combination`` counts a product's rows from 0 in key order, nulls last.
+
+    A product with more rows than one task should make is dealt out over all tasks on the way. Such products
+    are looked for first, in ``sized_like`` if ``listed`` is not stored.
+    """
+    is_giant = listed_fan_out() > hot_key_rows(listed.sparkSession)
+    if not (listed if sized_like is None else sized_like).where(is_giant).count():
+        return _multiplied(listed)
+    return _multiplied(listed.where(~is_giant)).unionByName(_multiplied(listed.where(is_giant), deal_out=True))
+
+
+def _multiplied(listed: DataFrame, deal_out: bool = False) -> DataFrame:
     def sorted_keys(names: str) -> Column:
         return F.sort_array(F.transform(names, lambda name: F.coalesce(surrogate_key(name), F.lit(_NULL_LAST))))
 
-    rows = listed.withColumns({name: sorted_keys(name) for name in LIST_COLUMNS})
-    rows = rows.withColumns({f"{name}_slots": slots(name) for name in LIST_COLUMNS})
-    combination = F.lit(0)
+    rows = listed.withColumns({name: sorted_keys(name) for name in LIST_COLUMNS} | {"combination": F.lit(0)})
     for kind in KINDS:
-        name = kind.list_column
-        rows = rows.select("*", F.posexplode_outer(name).alias(f"{name}_slot", kind.key_column))
-        combination = combination * F.col(f"{name}_slots") + F.coalesce(f"{name}_slot", F.lit(0))
-    keys = [F.nullif(kind.key_column, F.lit(_NULL_LAST)).alias(kind.key_column) for kind in KINDS]
-    others = [name for name in listed.columns if name not in LIST_COLUMNS]
-    return rows.select(*others, *keys, combination.alias("combination"))
+        if deal_out:
+            rows = rows.repartition(parallelism(rows.sparkSession), "product_sk", "combination")
+        combination = F.col("combination") * slots(kind.list_column) + F.coalesce("slot", F.lit(0))
+        rows = (
+            rows.select("*", F.posexplode_outer(kind.list_column).alias("slot", "key"))
+            .withColumns({"combination": combination, kind.key_column: F.nullif("key", F.lit(_NULL_LAST))})
+            .drop(kind.list_column, "slot", "key")
+        )
+    return rows
 
 
 def numbered_facts(listed: DataFrame) -> DataFrame:
     """The fact rows of stored ``fact_products``, numbered from 1 without gaps in the order of the four keys."""
-    placed = offsets_by_digest(listed, "product_sk", math.prod(map(slots, LIST_COLUMNS)), "rows_before")
-    facts = combinations(placed).withColumn("fact_id", F.col("rows_before") + F.col("combination") + 1)
-    return facts.select(*FACT_NUTRITION.schema.names)
+    facts = combinations(offsets_by_digest(listed, "product_sk", listed_fan_out(), "rows_before"), sized_like=listed)
+    fact_id = F.col("rows_before") + F.col("combination") + 1
+    return facts.withColumn("fact_id", fact_id).select(*FACT_NUTRITION.schema.names)
 
 
 def fact_nutrition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ def fact_changes(fact: DataFrame, listed: DataFrame) -> DataFrame:
     return (
         matched.where(~old["measures"].eqNullSafe(new["measures"]))
         .withColumns({"shown": F.coalesce(new, old), "fact_id": F.coalesce("fact_id", fresh_ids(fact, "fact_id"))})
-        .select("fact_id", "product_sk", "members.*", change_type.alias("change_type"), "shown.measures.*", "shown.load_time")
+        .withColumn("change_type", change_type)
+        .select("fact_id", "product_sk", "members.*", "change_type", "shown.measures.*", "shown.load_time")
     )
 
 

@@ -5,7 +5,6 @@ then equal fall together. This shows what a run loses when the snapshots are ski
 """
 
 import logging
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.keys import surrogate_key
-from larder.functions.lists import members, slots
-from larder.gold.fact import combinations, numbered_facts
+from larder.functions.lists import members
+from larder.gold.fact import combinations, listed_fan_out, numbered_facts
 from larder.history.snapshots import read_history, read_open_members
 from larder.operators.numbering import number_rows
 from larder.operators.rows import newest_per_key, stacked
@@ -54,7 +53,7 @@ def facts_on_known_keys(products: DataFrame, known_ids: DataFrame, known_members
             partial(number_rows, pooled, [F.asc_nulls_last(key) for key in member_keys], "fact_id"),
         ],
     )
-    head_rows = known.agg(F.coalesce(F.sum(math.prod(map(slots, LIST_COLUMNS))), F.lit(0))).scalar()
+    head_rows = known.agg(F.coalesce(F.sum(listed_fan_out()), F.lit(0))).scalar()
     return head.unionByName(tail.withColumn("fact_id", F.col("fact_id") + head_rows).select(*head.columns))
 
 

@@ -46,9 +46,8 @@ def monthly_grade_mix(history: DataFrame) -> DataFrame:
     monthly = by_product.withColumn("month", F.explode(F.sequence("first", "last")))
     counts = newest_per_key(monthly, ["id", "month"], VERSION_ORDER).groupBy("month", "grade").count()
     share = F.col("count") / F.sum("count").over(Window.partitionBy("month"))
-    return counts.select(
-        month_start(F.col("month")).alias("month_start"), "grade", F.col("count").alias("products"), share.alias("share")
-    )
+    mix = counts.select(month_start(F.col("month")), "grade", "count", share)
+    return mix.toDF("month_start", "grade", "products", "share")
 
 
 def products_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:

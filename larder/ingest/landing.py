@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.numbers import decimal_value
+from larder.ingest.ledger import not_yet_done
 from larder.ingest.pages import (
     API_PRODUCT,
     distinct_fetches,
@@ -59,9 +60,8 @@ def land_pages(warehouse: Warehouse, pages: DataFrame, records_per_file: int = R
     run = progress.last_batch() + 1
     _name_files(warehouse, run - 1)
 
-    entries, entry_count = materialize_counted(
-        _page_entries(distinct_fetches(pages).join(progress.read(), "fetch_id", "left_anti"))
-    )
+    fetches = not_yet_done(distinct_fetches(pages), progress, "fetch_id")
+    entries, entry_count = materialize_counted(_page_entries(fetches))
     products = entries.where(F.col("product").isNotNull()).select(
         "fetched_at", "fetch_id", "position", *product_texts(F.col("product"))
     )
@@ -84,11 +84,9 @@ def _page_entries(fetches: DataFrame) -> DataFrame:
     """One row per entry of a page, and one in position 1 for a fetch that failed or brought nothing."""
     judged = fetches.withColumn("failure", F.when(~is_good_fetch(), F.struct(*API_PAGES.names)))
     entries = F.posexplode_outer(F.when(F.col("failure").isNull(), product_entries())).alias("index", "entry")
-    product = F.when(is_product(F.col("entry")), F.from_json("entry", API_PRODUCT))
-    return judged.select("fetch_id", "fetched_at", "failure", entries).select(
-        "fetch_id", "fetched_at", "failure", F.coalesce(F.col("index") + 1, F.lit(1)).alias("position"),
-        product.alias("product"),
-    )
+    position = F.coalesce(F.col("index") + 1, F.lit(1)).alias("position")
+    product = F.when(is_product(F.col("entry")), F.from_json("entry", API_PRODUCT)).alias("product")
+    return judged.select("*", entries).select("fetch_id", "fetched_at", "failure", position, product)
 
 
 def _write_files(products: DataFrame, folder: str, records_per_file: int) -> None:

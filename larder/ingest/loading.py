@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.ingest.ledger import not_yet_done
 from larder.ingest.records import accepted, file_records, is_loadable, rejected
 from larder.session import side_by_side
 from larder.sources.inputs import read_input, read_landing_folder
@@ -87,7 +88,7 @@ def load_folder(warehouse: Warehouse, folder: str, run_time: datetime, in_path_o
 
 
 def _pending(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    return files.where(is_loadable()).join(warehouse.read(LOADED_FILES), "file_path", "left_anti")
+    return not_yet_done(files.where(is_loadable()), warehouse.table(LOADED_FILES), "file_path")
 
 
 def load_bronze_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:

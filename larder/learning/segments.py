@@ -45,7 +45,8 @@ def segment_products(products: DataFrame, segments: int = SEGMENTS) -> DataFrame
         )
         for number, (centre_x, centre_y) in enumerate(centres, start=1)
     ]
-    return points.withColumn("nearest", F.array_min(F.array(*choices))).select(*points.columns, "nearest.*").drop("distance")
+    assigned = points.withColumn("nearest", F.array_min(F.array(*choices)))
+    return assigned.select(*points.columns, "nearest.*").drop("distance")
 
 
 def nutrition_segments(spark: SparkSession, data_dir: str) -> DataFrame:

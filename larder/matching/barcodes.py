@@ -49,11 +49,9 @@ def identity_clusters(sightings: DataFrame) -> DataFrame:
 
     clusters = components.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("size"))
     linked = lookup(components, clusters, ["component"], spread_by=["node"]).withColumnRenamed("node", "id")
-    return (
-        held.select("id")
-        .distinct()
-        .join(linked, "id", "left")
-        .select("id", F.coalesce("cluster_id", "id").alias("cluster_id"), F.coalesce("size", F.lit(1)).alias("cluster_size"))
+    all_ids = held.select("id").distinct().join(linked, "id", "left")
+    return all_ids.select(
+        "id", F.coalesce("cluster_id", "id").alias("cluster_id"), F.coalesce("size", F.lit(1)).alias("cluster_size")
     )
 
 

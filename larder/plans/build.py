@@ -16,30 +16,29 @@ from larder.gold.dimensions import bridge, member_dimension, product_dimension
 from larder.gold.fact import fact_products, numbered_facts
 from larder.history.snapshots import snapshot_members, snapshot_products
 from larder.operators.rows import count_rows
+from larder.plans.serving import publish_monitors
 from larder.quality.column_tests import all_passed, record_tests
-from larder.quality.duplicates import publish_duplicate_report
-from larder.quality.layers import count_layers
-from larder.scratch import new_folder
+from larder.scratch import materialize, new_folder
 from larder.session import side_by_side
 from larder.silver.members import list_items
 from larder.silver.products import stage
 from larder.sources import layout
 from larder.sources.inputs import read_checked_input, read_optional_input
 from larder.sources.schemas import KINDS, LOAD_ORDER, ListKind
+from larder.sources.table import TableSpec
 from larder.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 
 logger = logging.getLogger(__name__)
 
-LAYER_COUNTS_VIEW = "monitoring_layer_counts"
-
 
 @dataclass(frozen=True)
 class Build:
-    """A finished build: its warehouse, the results of its tests and whether all of them passed."""
+    """A finished build: its warehouse, its test results, whether all passed, and its monitoring views."""
 
     warehouse: Warehouse
     tests: DataFrame
     passed: bool
+    monitors: dict[TableSpec, DataFrame]
 
     def table_sizes(self) -> DataFrame:
         """``layer``, ``table_name`` and ``row_count`` of the sixteen built tables."""
@@ -64,13 +63,13 @@ def build_layers(
     spark = warehouse.spark
     products = warehouse.replace(layout.STG_PRODUCTS, stage(raw, order))
 
-    def product_side() -> DataFrame:
+    def product_side() -> None:
         seed = read_optional_input(spark, seed_dir, "product_history")
         history = snapshot_products(warehouse, products, run_time, seed)
-        return warehouse.replace(layout.DIM_PRODUCT, product_dimension(history))
+        warehouse.table(layout.DIM_PRODUCT).replace(product_dimension(history))
 
-    def fact_side() -> DataFrame:
-        return warehouse.replace(layout.FACT_NUTRITION, numbered_facts(fact_products(products)))
+    def fact_side() -> None:
+        warehouse.table(layout.FACT_NUTRITION).replace(numbered_facts(materialize(fact_products(products))))
 
     def member_side(kind: ListKind) -> None:
         warehouse.table(layout.STG_MEMBERS[kind]).replace(list_items(products, kind, run_time))
@@ -79,13 +78,10 @@ def build_layers(
         history = snapshot_members(warehouse, kind, links, run_time, seed)
         warehouse.table(layout.DIM_MEMBERS[kind]).replace(member_dimension(history, kind))
 
-    sides = [product_side, fact_side, *(partial(member_side, kind) for kind in KINDS)]
-    dim_product, fact, *_ = side_by_side(spark, sides)
+    side_by_side(spark, [product_side, fact_side, *(partial(member_side, kind) for kind in KINDS)])
 
-    publish_duplicate_report(raw, products, dim_product)
-    count_layers(raw, products, fact, dim_product).createOrReplaceTempView(LAYER_COUNTS_VIEW)
     tests = record_tests(warehouse, layout.BUILT_TABLES, run_time)
-    build = Build(warehouse, tests, all_passed(tests))
+    build = Build(warehouse, tests, all_passed(tests), publish_monitors(warehouse, raw))
     logger.info("Built %s; %s", warehouse.root, "all tests passed" if build.passed else "some tests failed")
     return build
 

@@ -37,7 +37,8 @@ def run_daily(
     An input table that is not there counts as empty. The crawl is loaded last and so is the newest.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    pages, files, earlier = (read_optional_input(spark, data_dir, n) for n in ["api_pages", "landed_files", "products_raw"])
+    read = partial(read_optional_input, spark, data_dir)
+    pages, files, earlier = read("api_pages"), read("landed_files"), read("products_raw")
     side_by_side(spark, [partial(land_pages, warehouse, pages), partial(load_files, warehouse, files, run_time)])
     for folder in csv_dirs:
         load_folder(warehouse, folder, run_time)
@@ -45,7 +46,8 @@ def run_daily(
 
     build = build_layers(warehouse, all_raw_rows(warehouse, earlier), RAW_ORDER, data_dir, run_time)
     report = brand_means_of_fact(warehouse.read(FACT_NUTRITION), warehouse.read(DIM_MEMBERS[BRAND]))
-    warehouse.table(NUTRITION_BY_BRAND).replace(report)
+    # Views end with the session, so a scheduled run also stores what they show.
+    warehouse.replace_all({NUTRITION_BY_BRAND: report, **build.monitors})
     return build
 
 

@@ -3,18 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.ingest.landing import FAILED_FETCHES
+from larder.ingest.loading import RAW_RECORDS, REJECTED_RECORDS
+from larder.quality.column_tests import TEST_RESULTS
+from larder.quality.duplicates import DUPLICATE_REPORT, duplicate_report
+from larder.quality.layers import LAYER_COUNTS, count_layers
 from larder.quality.relationships import check_relationships, key_usage
 from larder.reports.brands import brand_means_of_fact
 from larder.reports.products import names_by_grade_of_fact
-from larder.sources.layout import BUILT_TABLES, DIM_MEMBERS, DIM_PRODUCT, FACT_NUTRITION
+from larder.sources.layout import BUILT_TABLES, DIM_MEMBERS, DIM_PRODUCT, FACT_NUTRITION, STG_PRODUCTS
 from larder.sources.schemas import BRAND
-from larder.sources.warehouse import Warehouse
+from larder.sources.table import TableSpec
+from larder.sources.warehouse import Warehouse, publish_view
+
+SERVED_TABLES = (
+    RAW_RECORDS,
+    FAILED_FETCHES,
+    REJECTED_RECORDS,
+    *BUILT_TABLES,
+    TEST_RESULTS,
+    DUPLICATE_REPORT,
+    LAYER_COUNTS,
+)
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Make each silver, snapshot and gold table available to the session's SQL under its own name."""
-    for spec in BUILT_TABLES:
-        warehouse.read(spec).createOrReplaceTempView(spec.name)
+    """Make the stored tables available to the session's SQL, under names such as ``gold_fact_nutrition``."""
+    for table in map(warehouse.table, SERVED_TABLES):
+        if table.exists():
+            publish_view(table.spec, table.read())
+
+
+def publish_monitors(warehouse: Warehouse, raw: DataFrame) -> dict[TableSpec, DataFrame]:
+    """Define the duplicate report and the layer counts as views on the built tables, and return them."""
+    products, fact, dim_product = map(warehouse.read, [STG_PRODUCTS, FACT_NUTRITION, DIM_PRODUCT])
+    monitors = {
+        DUPLICATE_REPORT: duplicate_report(raw, products, dim_product),
+        LAYER_COUNTS: count_layers(raw, products, fact, dim_product),
+    }
+    return {spec: publish_view(spec, rows) for spec, rows in monitors.items()}
 
 
 def nutrition_by_brand(warehouse: Warehouse) -> DataFrame:

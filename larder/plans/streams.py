@@ -1,11 +1,12 @@
 """Running the streams against a lasting warehouse, where each picks up from its last run."""
 
 from datetime import datetime, timezone
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
 from larder.history.snapshots import open_members
-from larder.sources.inputs import stream_input
+from larder.sources.inputs import stream_input, stream_landing_folder
 from larder.sources.layout import SNAP_MEMBERS
 from larder.sources.warehouse import Warehouse
 from larder.streaming.brands import follow_brand_nutrition
@@ -40,3 +41,10 @@ def run_stream(warehouse: Warehouse, name: str, data_dir: str, files_per_batch:
     """Take the files that are new in the stream's input table into the warehouse, and return the table it keeps."""
     follow, source = STREAMS[name]
     return follow(warehouse, stream_input(warehouse.spark, data_dir, source, files_per_batch))
+
+
+def load_arrivals(warehouse: Warehouse, csv_dir: str) -> DataFrame:
+    """Stream the CSV files that are new below a real folder into the raw table, and return that."""
+    files = stream_landing_folder(warehouse.spark, csv_dir)
+    name = f"folder_{sha256(csv_dir.encode()).hexdigest()[:16]}"
+    return follow_landed_files(warehouse, files, datetime.now(timezone.utc), name)

@@ -83,7 +83,8 @@ def fold_differences(raw: DataFrame) -> DataFrame:
     misfolded = f"[{min(letters)}-{max(letters)}](?<={any_of(letters)})"
 
     def both_ways(name: str) -> Column:
-        versions = F.struct(cleaned(name).alias("corrected_value"), cleaned(name, LEGACY_FOLD).alias("legacy_value"))
+        legacy = TEXT_RULES[name].clean(F.col(name), LEGACY_FOLD)
+        versions = F.struct(cleaned(name).alias("corrected_value"), legacy.alias("legacy_value"))
         return F.when(F.col(name).rlike(misfolded), versions)
 
     folded = {name: {"versions": both_ways(name)} for name, rule in TEXT_RULES.items() if rule.folds}

@@ -32,7 +32,17 @@ TEST_RESULTS = TableSpec(
 
 def unique(rows: DataFrame, name: str) -> DataFrame:
     """Fails once for each non-null value that occurs more than once."""
-    return rows.where(F.col(name).isNotNull()).groupBy(name).count().where(F.col("count") > 1)
+    values = rows.where(F.col(name).isNotNull())
+    if rows.schema[name].dataType == LONG and _all_different(values, name):
+        values = values.limit(0)
+    return values.groupBy(name).count().where(F.col("count") > 1)
+
+
+def _all_different(rows: DataFrame, number: str) -> bool:
+    """Mark each number in a word of 64 bits, which shrinks the shuffle of consecutive ids by that factor."""
+    marks = F.bit_or(F.expr(f"shiftleft(1L, int(`{number}` & 63))"))
+    words = rows.groupBy(F.shiftright(number, 6)).agg((F.count("*") > F.bit_count(marks)).alias("has_repeats"))
+    return words.where("has_repeats").count() == 0
 
 
 def unique_current(rows: DataFrame, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.functions.cleaning import cleaned
 from larder.gold.dimensions import product_dimension
@@ -12,10 +13,22 @@ from larder.operators.snapshot import is_open
 from larder.quality.column_tests import unique
 from larder.scratch import materialize
 from larder.silver.products import read_raw, stage
-from larder.sources.schemas import TRACKED_COLUMNS
-from larder.sources.warehouse import TRIAL_RUN_TIME
+from larder.sources.schemas import LONG, TEXT, TRACKED_COLUMNS, column
+from larder.sources.table import TableSpec
+from larder.sources.warehouse import TRIAL_RUN_TIME, publish_view
 
-DUPLICATE_VIEW = "monitoring_duplicate_check_report"
+DUPLICATE_REPORT = TableSpec(
+    "monitoring",
+    "duplicate_check_report",
+    StructType(
+        [
+            column("check_type", TEXT, "The layer and key that were checked"),
+            column("key_value", TEXT, "The key as it stands there"),
+            column("occurrence_count", LONG, "Rows with the key"),
+            column("duplicate_count", LONG, "Rows beyond the first"),
+        ]
+    ),
+)
 
 # The labels of the four checks.
 RAW_BY_ID = "RAW - By ID"
@@ -37,8 +50,8 @@ def repeated(counts: DataFrame) -> DataFrame:
     return counts.where(occurrences > 1).withColumn("duplicate_count", occurrences - 1)
 
 
-def publish_duplicate_report(raw: DataFrame, products: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Define the view ``DUPLICATE_VIEW``, worst keys first, and return it."""
+def duplicate_report(raw: DataFrame, products: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The repeated keys of all four checks, worst first."""
 
     def keys(rows: DataFrame, check_type: str, name: str) -> DataFrame:
         return rows.select(F.lit(check_type).alias("check_type"), F.col(name).alias("key_value"))
@@ -46,8 +59,7 @@ def publish_duplicate_report(raw: DataFrame, products: DataFrame, dim_product: D
     current = dim_product.where("is_current")
     checked = union_all([raw_keys(raw), keys(products, SILVER_BY_ID, "id"), keys(current, GOLD_BY_KEY, "product_sk")])
     counts = checked.groupBy("check_type", "key_value").agg(F.count("*").alias("occurrence_count"))
-    repeated(counts).orderBy(F.desc("duplicate_count"), "key_value").createOrReplaceTempView(DUPLICATE_VIEW)
-    return raw.sparkSession.table(DUPLICATE_VIEW)
+    return repeated(counts).orderBy(F.desc("duplicate_count"), "key_value")
 
 
 def duplicate_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +71,4 @@ def duplicate_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = lookup(current, doubled, ["id"], spread_by=["version_id"], how="left_semi")
     sightings = lookup(raw.withColumn("id", cleaned("id")), doubled, ["id"], spread_by=["load_seq"], how="left_semi")
     merged = merge_products(versions, materialize(stage(sightings).select("id", *TRACKED_COLUMNS)), TRIAL_RUN_TIME)
-    return publish_duplicate_report(raw, stage(raw), product_dimension(merged))
+    return publish_view(DUPLICATE_REPORT, duplicate_report(raw, stage(raw), product_dimension(merged)))

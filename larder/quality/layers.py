@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.gold.fact import fan_out
 from larder.history.snapshots import read_history
@@ -9,7 +10,14 @@ from larder.operators.rows import count_rows
 from larder.operators.snapshot import with_confirmed
 from larder.scratch import materialize
 from larder.silver.products import read_raw, read_staged
-from larder.sources.schemas import TRACKED_COLUMNS
+from larder.sources.schemas import LONG, TEXT, TRACKED_COLUMNS, column
+from larder.sources.table import TableSpec
+
+LAYER_COUNTS = TableSpec(
+    "monitoring",
+    "layer_counts",
+    StructType([column("layer", TEXT, "The counted table"), column("row_count", LONG, "Its number of rows")]),
+)
 
 # The labels of the counted tables, from raw to gold.
 LAYERS = ("RAW", "SILVER - Products", "GOLD - Fact", "GOLD - Dim Product")
@@ -24,9 +32,9 @@ def count_layers(raw: DataFrame, products: DataFrame, fact: DataFrame, dim_produ
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that a run leaves in each layer, without making the gold rows."""
     history = read_history(spark, data_dir)
+    staged = read_staged(spark, data_dir).withColumn("fact_rows", fan_out())
     totals = materialize(
-        with_confirmed(read_staged(spark, data_dir).withColumn("fact_rows", fan_out()), history, "id", TRACKED_COLUMNS)
-        .agg(
+        with_confirmed(staged, history, "id", TRACKED_COLUMNS).agg(
             F.count("*").alias("products"),
             F.sum("fact_rows").alias("facts"),
             F.count_if(F.col("confirmed") == 0).alias("new_versions"),

@@ -41,12 +41,11 @@ def closest_better(products: DataFrame) -> DataFrame:
         keep=offer.isNull(),
     )
 
-    def with_distance(name: str) -> Column:
-        other = F.col(name)
+    def nearest(side: str) -> Column:
+        other = F.coalesce(*[F.when(grade == poor, F.col(f"{side}_{poor}")) for poor in POOR_GRADES])
         return F.when(other.isNotNull(), F.struct(F.abs(other["energy_100g"] - energy), other.alias("offer")))
 
-    closest = [F.when(grade == poor, F.least(*map(with_distance, [f"below_{poor}", f"above_{poor}"]))) for poor in POOR_GRADES]
-    chosen = F.coalesce(*closest)["offer"]
+    chosen = F.least(nearest("below"), nearest("above"))["offer"]
     return scan_groups(line, SHELF, ["energy_100g", "id"], neighbours, sized_like=shelved).select(
         F.col("id").alias("product_id"),
         *SHELF,

@@ -14,7 +14,7 @@ from larder.operators.together import distinct_lists, listed_together, member_co
 from larder.scratch import materialize
 from larder.silver.members import per_member
 from larder.silver.products import read_cleaned, read_staged
-from larder.sources.schemas import COUNTRY, DAY, LONG, column
+from larder.sources.schemas import COUNTRY, LOAD_DAY, LONG, column
 from larder.sources.table import TableSpec
 from larder.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ DAILY_SKETCHES = TableSpec(
     StructType(
         [
             COUNTRY.member,
-            column("load_day", DAY, "UTC day of the loads"),
+            LOAD_DAY,
             column("row_count", LONG, "Sightings that list the country"),
             column("products", BinaryType(), "HyperLogLog sketch of their ids"),
         ]
@@ -84,7 +84,8 @@ def products_by_period(sketches: DataFrame) -> DataFrame:
     """Sightings and estimated distinct products per country by day, week and overall, from the summaries alone."""
     day = F.col("load_day")
     starts = {"day": day, "week": F.date_sub(day, F.weekday(day)), "all": F.lit(None).cast("date")}
-    periods = sketches.select("*", stacked("grain", {grain: {"period_start": start} for grain, start in starts.items()}))
+    grains = stacked("grain", {grain: {"period_start": start} for grain, start in starts.items()})
+    periods = sketches.select("*", grains)
     merged = F.hll_union_agg("products")
     # A union with itself makes a sketch estimate from its registers alone, not from the order of its input.
     estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))

@@ -19,7 +19,8 @@ PAIR_ONE_IN = 1_000
 
 def ingredient_usage(products: DataFrame) -> DataFrame:
     """Per ingredient: its products, their share of all labelled ones, how many it leads, and their mean sugars."""
-    mentions = products.select(F.posexplode(ingredients("ingredients_text")).alias("place", "ingredient"), "sugars_100g")
+    listed = F.posexplode(ingredients("ingredients_text")).alias("place", "ingredient")
+    mentions = products.select(listed, "sugars_100g")
     usage = materialize(
         mentions.groupBy("ingredient").agg(
             F.count("*").alias("product_count"),
@@ -44,7 +45,7 @@ def frequent_pairs(products: DataFrame) -> DataFrame:
     lists = distinct_lists(encode(labels, ["id"], "names", frequent), "codes")
     pairs = listed_together(lists).where(F.col("row_count") >= support)
     for end in ["first", "second"]:
-        pairs = pairs.join(frequent.select(F.col("code").alias(end), F.struct("word", "row_count").alias(f"{end}_word")), end)
+        pairs = pairs.join(frequent.select("code", F.struct("word", "row_count")).toDF(end, f"{end}_word"), end)
 
     a, b = F.least("first_word", "second_word"), F.greatest("first_word", "second_word")
     lift = F.col("row_count") * float(labelled) / (a["row_count"].cast("double") * b["row_count"])

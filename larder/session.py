@@ -1,11 +1,13 @@
 """Spark session defaults, and helpers that size or overlap work on a session."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import SparkContext, inheritable_thread_target
+from pyspark.sql import Column, SparkSession
 
 T = TypeVar("T")
 
@@ -15,6 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Cleaning text costs far more per byte than Spark assumes, so small inputs are worth splitting too.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,9 +38,32 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a stage should have: the configured shuffle width, else one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
-    return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
+    """How many tasks to plan for: the shuffle width, or on one machine at most one per core."""
+    width, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    tasks = int(width) if width.isdigit() else cores
+    return min(tasks, cores) if is_local(spark) else tasks
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def built_once(build: Callable[[str], Column]) -> Callable[[str], Column]:
+    """Keep the expression made for each column name, since a large one takes hundreds of calls to the JVM."""
+    for_context = cache(lambda _, name: build(name))
+    return wraps(build)(lambda name: for_context(SparkContext.getOrCreate(), name))
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

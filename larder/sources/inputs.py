@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from larder.session import parallelism
@@ -37,30 +38,40 @@ def read_landing_folder(spark: SparkSession, *folders: str, recursive: bool = Tr
     filled = [_literal(folder) for folder in folders if Folder(spark, folder).exists()]
     if not filled:
         return no_rows(spark, LANDED_FILES)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(filled)
-    return files.select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("file_text"),
-    )
+    return _as_landed_files(spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(filled))
+
+
+def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_landing_folder`` as a stream of the files that arrive anywhere below a folder."""
+    reader = _file_stream(spark).format("binaryFile").option("recursiveFileLookup", True)
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return _as_landed_files(reader.schema(schema).load(_literal(folder)))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the files that arrive in it, however old they are."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * parallelism(spark))
+    """An input table as a stream of the files that arrive in it."""
+    reader = _file_stream(spark, files_per_batch).schema(INPUT_SCHEMAS[name])
     # A stream wants a folder or a pattern; the braces make a pattern, which fits a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def _literal(path: str) -> str:
-    """The path with the characters escaped that Spark would take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def _file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes files in bounded batches, however old they are."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * parallelism(spark))
+
+
+def _as_landed_files(files: DataFrame) -> DataFrame:
+    return files.select("path", "modificationTime", F.col("content").cast("string")).toDF(*LANDED_FILES.names)
+
+
+def _literal(path: str) -> str:
+    """The path with the characters escaped that Spark would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

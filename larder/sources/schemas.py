@@ -53,6 +53,7 @@ VERSION_ORDER = ("valid_from", "version_id")
 
 LOAD_SEQ = column("load_seq", LONG, "Number that the loader gave the row")
 LOADED_AT = column("loaded_at", TIME, "When the row's load ran")
+LOAD_DAY = column("load_day", DAY, "UTC day of the loads")
 VERSION_ID = column("version_id", LONG, "Unique number of the version")
 VALID_FROM = column("valid_from", TIME, "Start of validity")
 VALID_TO = column("valid_to", TIME, "End of validity, exclusive; null while the version is open")

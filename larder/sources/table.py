@@ -114,7 +114,7 @@ class Table:
     def _write(self, rows: DataFrame, schema: StructType, label: str) -> int:
         number = 1 + max((write.number for write in self._attempts()), default=0)
         counter = Observation()
-        columns = [F.col(field.name).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in schema]
+        columns = [F.col(each.name).cast(each.dataType).alias(each.name, metadata=each.metadata) for each in schema]
         described = rows.select(columns).observe(counter, F.count("*").alias("rows"))
         writer = described.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{number:08d}-{label}")

@@ -15,6 +15,12 @@ from larder.sources.table import Table, TableSpec
 TRIAL_RUN_TIME = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
+def publish_view(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` available to the session's SQL as the view ``LAYER_NAME``, and return them."""
+    rows.createOrReplaceTempView(f"{spec.layer}_{spec.name}")
+    return rows
+
+
 class Warehouse:
     """Hands out the tables below ``root``, which may be on any file system that Spark can write."""
 

@@ -4,25 +4,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.functions.days import MICROS_PER_MINUTE, micros_between, period_start
-from larder.ingest.pages import (
-    HTTP_TOO_MANY_REQUESTS,
-    distinct_fetches,
-    has_ok_status,
-    is_good_fetch,
-    is_product,
-    product_entries,
-)
-from larder.scratch import materialize
+from larder.functions.days import MICROS_PER_MINUTE, micros_between, period_start, utc_day
+from larder.ingest.pages import HTTP_TOO_MANY_REQUESTS, has_ok_status, is_good_fetch, is_product, product_entries
 from larder.sources.inputs import stream_input
-from larder.sources.schemas import CRAWL_ID, INT, LONG, TIME, column
-from larder.sources.table import TableSpec
+from larder.sources.schemas import API_PAGES, CRAWL_ID, DAY, INT, LONG, TIME, column
+from larder.sources.table import Table, TableSpec
 from larder.sources.warehouse import Warehouse
-from larder.streaming.runner import drain, keep_current
+from larder.streaming.runner import drain, log_and_reread
 
 HEALTH_WINDOW_MINUTES = 5
 SESSION_GAP_MINUTES = 30
 
+_LOGGED_FETCH = [
+    *(API_PAGES[name] for name in ["fetch_id", "fetched_at", "http_status"]),
+    column("fetch_day", DAY, "UTC day of the request"),
+]
 _FETCHES = column("fetches", LONG, "Distinct fetches")
 _ACTIVITY = [
     column("started_at", TIME, "Time of the first fetch"),
@@ -33,6 +29,12 @@ _ACTIVITY = [
     column("last_page", INT, "Greatest page asked for"),
 ]
 
+FETCH_OUTCOMES = TableSpec(
+    "monitoring",
+    "fetch_outcomes",
+    StructType([*_LOGGED_FETCH, API_PAGES["attempt"], column("products", INT, "Products brought; null if it failed")]),
+)
+FETCHED_PAGES = TableSpec("monitoring", "fetched_pages", StructType([*_LOGGED_FETCH, CRAWL_ID, API_PAGES["page_no"]]))
 CRAWL_HEALTH = TableSpec(
     "monitoring",
     "crawl_health",
@@ -63,26 +65,15 @@ CRAWL_SESSIONS = TableSpec(
 
 def follow_health(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Keep the counts of outcomes per five minutes, and return them. Bodies are judged before any shuffle."""
-    status = F.col("http_status")
+    log, health = warehouse.table(FETCH_OUTCOMES), warehouse.table(CRAWL_HEALTH)
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        health.upsert(_windows(_fetches_of_days(log, batch, number)))
+
     product_count = F.coalesce(F.array_size(F.filter(product_entries(), is_product)), F.lit(0))
     judged = pages.withColumn("products", F.when(is_good_fetch(), product_count)).drop("body")
-    outcomes = {
-        "good_fetches": F.count("products"),
-        "rate_limited": F.count_if(status == HTTP_TOO_MANY_REQUESTS),
-        "no_response": F.count_if(status.isNull()),
-    }
-    windows = (
-        distinct_fetches(judged)
-        .groupBy(period_start("fetched_at", HEALTH_WINDOW_MINUTES).alias("window_start"))
-        .agg(
-            F.count("*").alias("fetches"),
-            *[count.alias(name) for name, count in outcomes.items()],
-            (F.count("*") - sum(outcomes.values())).alias("other_failures"),
-            F.count_if(F.col("attempt") > 1).alias("retries"),
-            F.coalesce(F.sum("products"), F.lit(0)).alias("products"),
-        )
-    )
-    return keep_current(warehouse, CRAWL_HEALTH, windows)
+    drain(warehouse, CRAWL_HEALTH.name, judged, take_in)
+    return health.read()
 
 
 def follow_sessions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
@@ -91,30 +82,51 @@ def follow_sessions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     Fetches are summed per slot as long as the gap, within which no session can end. A crawl has one slot
     per half hour however many fetches it makes, and its sessions are rebuilt from them when one changes.
     """
-    slots, sessions = warehouse.table(CRAWL_SLOTS), warehouse.table(CRAWL_SESSIONS)
+    log, slots, sessions = map(warehouse.table, [FETCHED_PAGES, CRAWL_SLOTS, CRAWL_SESSIONS])
 
-    def take_in(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch, warehouse.spark)
-        slots.upsert(changed)
-        rebuilt = _sessions(slots.read().join(changed, "crawl_id", "left_semi"))
-        sessions.upsert(rebuilt, removed=sessions.read().join(changed, "crawl_id", "left_semi"))
+    def take_in(batch: DataFrame, number: int) -> None:
+        slots.upsert(_slots(_fetches_of_days(log, batch, number)))
+        crawls = log.read_batch(number).select("crawl_id").distinct()
+        rebuilt = _sessions(slots.read().join(crawls, "crawl_id", "left_semi"))
+        sessions.upsert(rebuilt, removed=sessions.read().join(crawls, "crawl_id", "left_semi"))
 
-    activity = (
-        distinct_fetches(pages.drop("body"))
-        .groupBy("crawl_id", period_start("fetched_at", SESSION_GAP_MINUTES).alias("slot"))
-        .agg(
-            F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("ended_at"),
-            F.count("*").alias("fetches"),
-            F.count_if(~has_ok_status()).alias("failed_fetches"),
-            F.min("page_no").alias("first_page"),
-            F.max("page_no").alias("last_page"),
-        )
-    )
-    drain(warehouse, CRAWL_SESSIONS.name, activity, take_in)
+    drain(warehouse, CRAWL_SESSIONS.name, pages.drop("body"), take_in)
     return sessions.read()
 
 
+def _fetches_of_days(log: Table, batch: DataFrame, number: int) -> DataFrame:
+    """Each fetch of the days that a batch touches, once. Copies share their time, and so their day."""
+    fetches = batch.withColumn("fetch_day", utc_day("fetched_at")).select(*log.spec.schema.names)
+    return log_and_reread(log, fetches.distinct(), number, "fetch_day").distinct()
+
+
+def _windows(fetches: DataFrame) -> DataFrame:
+    status = F.col("http_status")
+    outcomes = {
+        "good_fetches": F.count("products"),
+        "rate_limited": F.count_if(status == HTTP_TOO_MANY_REQUESTS),
+        "no_response": F.count_if(status.isNull()),
+    }
+    return fetches.groupBy(period_start("fetched_at", HEALTH_WINDOW_MINUTES).alias("window_start")).agg(
+        F.count("*").alias("fetches"),
+        *[count.alias(name) for name, count in outcomes.items()],
+        (F.count("*") - sum(outcomes.values())).alias("other_failures"),
+        F.count_if(F.col("attempt") > 1).alias("retries"),
+        F.coalesce(F.sum("products"), F.lit(0)).alias("products"),
+    )
+
+
+def _slots(fetches: DataFrame) -> DataFrame:
+    return fetches.groupBy("crawl_id", period_start("fetched_at", SESSION_GAP_MINUTES).alias("slot")).agg(
+        F.min("fetched_at").alias("started_at"),
+        F.max("fetched_at").alias("ended_at"),
+        F.count("*").alias("fetches"),
+        F.count_if(~has_ok_status()).alias("failed_fetches"),
+        F.min("page_no").alias("first_page"),
+        F.max("page_no").alias("last_page"),
+    )
+
+
 def _sessions(slots: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("crawl_id").orderBy("slot")
     pause = micros_between(F.lag("ended_at").over(timeline), "started_at")

@@ -11,13 +11,15 @@ from larder.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 from larder.streaming.runner import drain
 
 
-def follow_landed_files(warehouse: Warehouse, files: DataFrame, run_time: datetime) -> DataFrame:
-    """Load a stream of files and return the raw table.
+def follow_landed_files(
+    warehouse: Warehouse, files: DataFrame, run_time: datetime, name: str = "landed_files"
+) -> DataFrame:
+    """Load a stream of files, keeping its progress under ``name``, and return the raw table.
 
     Each batch is an ordinary bulk load. Its ledger makes a replayed batch harmless, and lets bulk and
     streaming loads take turns on one warehouse.
     """
-    drain(warehouse, "landed_files", files, lambda batch, _: load_files(warehouse, batch, run_time))
+    drain(warehouse, name, files, lambda batch, _: load_files(warehouse, batch, run_time))
     return warehouse.read(RAW_RECORDS)
 
 

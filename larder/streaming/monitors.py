@@ -7,31 +7,22 @@ from pyspark.sql.types import StructType
 from larder.functions.days import utc_day
 from larder.history.snapshots import read_open_members
 from larder.operators.skew import fits_broadcast
-from larder.quality.duplicates import raw_keys, repeated
+from larder.quality.duplicates import DUPLICATE_REPORT, raw_keys, repeated
 from larder.silver.members import per_kind_and_member
 from larder.silver.products import cleaned_rows
 from larder.sources.inputs import stream_input
-from larder.sources.schemas import DAY, LOAD_ORDER, LONG, TEXT, TIME, column
+from larder.sources.schemas import LOAD_DAY, LOAD_ORDER, LONG, TEXT, TIME, column
 from larder.sources.table import TableSpec
 from larder.sources.warehouse import Warehouse
-from larder.streaming.runner import drain, keep_current
+from larder.streaming.runner import drain, keep_current, log_and_reread
 
-_DAILY_KEY = StructType(
-    [
-        column("load_day", DAY, "UTC day of the loads"),
-        column("check_type", TEXT, "Whether the key is an id or a code"),
-        column("key_value", TEXT, "The key as it stands in the raw rows"),
-    ]
-)
-_OCCURRENCES = column("occurrence_count", LONG, "Rows with the key")
-
-KEY_COUNTS = TableSpec("monitoring", "key_counts_by_batch", StructType([*_DAILY_KEY, _OCCURRENCES]))
 DAILY_DUPLICATES = TableSpec(
     "monitoring",
     "daily_duplicates",
-    StructType([*_DAILY_KEY, _OCCURRENCES, column("duplicate_count", LONG, "Rows beyond the first")]),
-    key=tuple(_DAILY_KEY.names),
+    StructType([LOAD_DAY, *DUPLICATE_REPORT.schema]),
+    key=("load_day", "check_type", "key_value"),
 )
+KEY_COUNTS = TableSpec("monitoring", "key_counts_by_batch", DAILY_DUPLICATES.schema[:-1])
 UNKNOWN_MEMBERS = TableSpec(
     "monitoring",
     "unknown_members",
@@ -49,29 +40,13 @@ UNKNOWN_MEMBERS = TableSpec(
 
 
 def follow_duplicates(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Keep the ids and codes that were loaded twice within a day, and return them.
-
-    State for every key of every day would only ever grow, so each batch stores its own counts instead.
-    It then sums them over just the days that it touches, and Parquet statistics skip the other files.
-    """
-    counts, report = warehouse.table(KEY_COUNTS), warehouse.table(DAILY_DUPLICATES)
-    key = DAILY_DUPLICATES.key
+    """Keep the ids and codes that were loaded twice within a day, and return them."""
+    log, report, key = warehouse.table(KEY_COUNTS), warehouse.table(DAILY_DUPLICATES), DAILY_DUPLICATES.key
 
     def take_in(batch: DataFrame, number: int) -> None:
-        counts.append(batch.groupBy(*key).agg(F.count("*").alias("occurrence_count")), number)
-        fresh = counts.read_batch(number)
-        if number > 1:
-            days = [row.load_day for row in fresh.select("load_day").distinct().collect()]
-            marks = fresh.select(*key, F.lit(True).alias("is_touched"))
-            fresh = (
-                counts.read()
-                .where(F.col("load_day").isin(days))
-                .unionByName(marks, allowMissingColumns=True)
-                .groupBy(*key)
-                .agg(F.sum("occurrence_count").alias("occurrence_count"), F.bool_or("is_touched").alias("is_touched"))
-                .where("is_touched")
-            )
-        report.upsert(repeated(fresh))
+        counts = batch.groupBy(*key).agg(F.count("*").alias("occurrence_count"))
+        days = log_and_reread(log, counts, number, "load_day")
+        report.upsert(repeated(days.groupBy(*key).agg(F.sum("occurrence_count").alias("occurrence_count"))))
 
     drain(warehouse, DAILY_DUPLICATES.name, raw_keys(raw, utc_day("loaded_at").alias("load_day")), take_in)
     return report.read()
@@ -91,7 +66,8 @@ def follow_unknown_members(warehouse: Warehouse, raw: DataFrame, known: DataFram
     ]
     mentions = per_kind_and_member(cleaned_rows(raw), "id", *LOAD_ORDER)
     if fits_broadcast(known):
-        return keep_current(warehouse, UNKNOWN_MEMBERS, mentions.join(known, key, "left_anti").groupBy(key).agg(*summary))
+        unknown = mentions.join(known, key, "left_anti")
+        return keep_current(warehouse, UNKNOWN_MEMBERS, unknown.groupBy(key).agg(*summary))
     table, seen = warehouse.table(UNKNOWN_MEMBERS), mentions.groupBy(key).agg(*summary)
     drain(warehouse, UNKNOWN_MEMBERS.name, seen, lambda changed, _: table.upsert(changed.join(known, key, "left_anti")))
     return table.read()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.operators.rows import newest_per_key
 from larder.operators.skew import lookup
 from larder.operators.snapshot import chain_versions
 from larder.scratch import materialize
@@ -33,7 +32,9 @@ _TRACKED = [PRODUCT[name] for name in TRACKED_COLUMNS]
 COUNTED_PRODUCTS = replace(
     STG_PRODUCTS, schema=StructType([*STG_PRODUCTS.schema, column("sightings", LONG, "Named raw rows with this id")])
 )
-OBSERVATIONS = TableSpec("snapshots", "product_observations", StructType([PRODUCT["id"], VALID_FROM, LOAD_SEQ, *_TRACKED]))
+OBSERVATIONS = TableSpec(
+    "snapshots", "product_observations", StructType([PRODUCT["id"], VALID_FROM, LOAD_SEQ, *_TRACKED])
+)
 CRAWL_TIME_HISTORY = TableSpec(
     "snapshots",
     "products_by_crawl_time",
@@ -58,33 +59,44 @@ def follow_versions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Keep product versions by crawl time, and return them.
 
     A late row can split a version, so every observation is kept, also those that changed nothing. They lie
-    in a table rather than in per-key state, which a hot id would outgrow. For each of its ids, a batch
-    rebuilds the chain only from the last version that began before its earliest row.
+    in a table rather than in per-key state, which a hot id would outgrow.
     """
     observations, versions = warehouse.table(OBSERVATIONS), warehouse.table(CRAWL_TIME_HISTORY)
-    start = F.col("valid_from")
-
-    def of_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-        return lookup(rows, ids, ["id"], spread_by=["valid_from"], how="inner")
 
     def take_in(batch: DataFrame, number: int) -> None:
-        observations.append(clean(newest_per_key(batch, CRAWL_TIME_HISTORY.key, ["load_seq"])), number)
-        if not versions.exists():
-            versions.replace(chain_versions(observations.read(), "id", TRACKED_COLUMNS, "load_seq"))
-            return
-        touched = observations.read_batch(number).groupBy("id").agg(F.min(start).alias("earliest"))
-        stored = materialize(of_ids(versions.read().select("id", start), touched))
-        anchors = stored.where(start < F.col("earliest")).groupBy("id").agg(F.max(start).alias("anchor"))
-        reach = materialize(touched.join(anchors, "id", "left").select("id", F.coalesce("anchor", "earliest").alias("since")))
-        affected = materialize(of_ids(observations.read(), reach).where(start >= F.col("since")))
-        rebuilt = chain_versions(affected, "id", TRACKED_COLUMNS, "load_seq")
-        versions.upsert(rebuilt, removed=stored.where(start >= F.col("earliest")))
+        observations.append(clean(batch), number)
+        if versions.exists():
+            versions.upsert(*_rechained(versions.read(), observations.read(), observations.read_batch(number)))
+        else:
+            versions.replace(_chained(observations.read()))
 
     timed = candidate_rows(raw).withColumn("valid_from", F.coalesce("crawled_at", "loaded_at"))
     drain(warehouse, CRAWL_TIME_HISTORY.name, timed.select(*OBSERVATIONS.schema.names), take_in)
     return versions.read()
 
 
+def _chained(observations: DataFrame) -> DataFrame:
+    return chain_versions(observations, "id", TRACKED_COLUMNS, "load_seq")
+
+
+def _rechained(versions: DataFrame, observations: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The versions to write and to remove once ``fresh`` has joined the observations.
+
+    An id's chain is rebuilt only from the last version that began before its earliest fresh observation.
+    """
+
+    def of_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return lookup(rows, ids, ["id"], spread_by=["valid_from"], how="inner")
+
+    start, earliest = F.col("valid_from"), F.col("earliest")
+    touched = fresh.groupBy("id").agg(F.min(start).alias("earliest"))
+    stored = materialize(of_ids(versions.select("id", start), touched))
+    anchors = stored.where(start < earliest).groupBy("id").agg(F.max(start).alias("anchor"))
+    reach = touched.join(anchors, "id", "left").select("id", F.coalesce("anchor", earliest).alias("since"))
+    affected = of_ids(observations, materialize(reach)).where(start >= F.col("since"))
+    return _chained(materialize(affected)), stored.where(start >= earliest)
+
+
 def stream_staged_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the silver product table up to date as raw rows arrive in any order."""
     return follow_products(Warehouse.for_trial(spark), stream_input(spark, data_dir, "products_raw"))

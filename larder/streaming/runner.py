@@ -1,18 +1,20 @@
 """Running a stream until it has taken in everything that has arrived.
 
-No stream here has a watermark, because a late row must count however late it is. State therefore lives
-in RocksDB or in stored tables, and not on the executors' heaps.
+No stream here has a watermark, because a late row must count however late it is. State that grows only
+with the catalogue is kept by Spark, in RocksDB. State that would grow with time is kept in a log table
+instead, of which a batch reads just the days that it touches.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from larder.session import parallelism
-from larder.sources.table import TableSpec
+from larder.session import overridden, parallelism
+from larder.sources.table import Table, TableSpec
 from larder.sources.warehouse import Warehouse
 
+# These apply unless the session sets them itself.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,7 +36,10 @@ def drain(warehouse: Warehouse, name: str, rows: DataFrame, handle: Callable[[Da
         .foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
         .trigger(availableNow=True)
     )
-    with _stream_defaults(warehouse.spark):
+    spark = warehouse.spark
+    settings = {setting: spark.conf.get(setting, default) for setting, default in STATE_SETTINGS.items()}
+    # A stream copies the session's settings as it starts, so they need not outlast that moment.
+    with overridden(spark, settings | {"spark.sql.shuffle.partitions": str(parallelism(spark))}):
         query = writer.start()
     query.awaitTermination()
 
@@ -46,15 +51,13 @@ def keep_current(warehouse: Warehouse, spec: TableSpec, aggregate: DataFrame) ->
     return table.read()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session leaves open, for just as long as a stream needs to copy them."""
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-    supplied = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in supplied.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in supplied:
-            spark.conf.unset(name)
+def log_and_reread(log: Table, rows: DataFrame, batch: int, day: str) -> DataFrame:
+    """Append a batch to a log, and return all logged rows of the days that it touches.
+
+    Batches arrive roughly in order of time, so Parquet statistics skip most files of the other days.
+    """
+    log.append(rows, batch)
+    if batch == 1:
+        return log.read()
+    days = [row[day] for row in log.read_batch(batch).select(day).distinct().collect()]
+    return log.read().where(F.col(day).isin(days))

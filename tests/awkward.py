@@ -22,10 +22,11 @@ MEMBERS = {
     "categories": ["Snacks", "Sweets", "Bars", "Nut bars", "en:bars", "Phở", "?", ""],
     "countries": ["Großland", "GROSSLAND", "en:großland", "Mark", "\tMark", "Isles", "ÜB", " "],
 }
-INGREDIENTS = ["Sugar", "salt.", "_milk_", "nuts (12,5%)", "oil (palm; rape)", "ĐƯỜNG", "a đ b", "\r\nwater", "e330", "9"]
+INGREDIENTS = ["Sugar", "salt.", "_milk_", "nut (2,5%)", "oil (palm; soy)", "ĐƯỜNG", "a đ b", "\r\nwater", "e330", "9"]
 AMOUNT_TEXTS = [*["1", "2.5"] * 6, "", "NULL", " +1e2 ", "-.5", "7.", "null", "NaN", "12,5", "1d", "0x1", " ", "1\t"]
 BROKEN_BODIES = [None, "", "<html>", '{"products":[{"id":"1"', "{} {}", "[{}]", "null", "{'products':[]}"]
 BARE_BODIES = ["{}", ' {"products":null}\n', '{"products":{"id":"p1"}}', '{"products":7}']
+ODD_ENTRIES = [None, 7, "text", [{"id": "p1"}], {}, {"id": "NULL", "code": 2**60, "product_name": "X"}]
 PAYLOADS = [None, "", "{}", '{"last_crawled_page": 5', '{"last_crawled_page": "5"}', '{"last_crawled_page": 5.5}']
 
 
@@ -110,7 +111,8 @@ def _files(random: Random) -> list[dict]:
         records = [random.choice([[], PRODUCT_COLUMNS]) if random.random() < 0.1 else record() for _ in range(9)]
         text = random.choice([csv_text(records), csv_text(records, "\n", csv.QUOTE_ALL)])
         texts.append(random.choice(["", "\ufeff"]) + random.choice([text, text.rstrip("\r\n")]))
-    files = [landed(number, text, landed_at=at(random.randrange(2))) for number, text in enumerate(texts + texts[-1:] * 7)]
+    texts += texts[-1:] * 7
+    files = [landed(number, text, landed_at=at(random.randrange(2))) for number, text in enumerate(texts)]
     strays = ["product_part_1.csv.tmp", "PRODUCT_PART_1.CSV", "product_part_/other.csv", "productXpartX1.csv"]
     return files + [landed(0, random.choice(texts[5:]), file_path=path) for path in strays]
 
@@ -118,7 +120,7 @@ def _files(random: Random) -> list[dict]:
 def _pages(random: Random) -> list[dict]:
     def entry() -> object:
         if random.random() < 0.1:
-            return random.choice([None, 7, "text", [{"id": "p1"}], {}, {"id": "NULL", "code": 2**60, "product_name": "X"}])
+            return random.choice(ODD_ENTRIES)
         product = {name: value for name, value in _product(random).items() if name in TEXT_COLUMNS}
         amounts = {"energy_100g": random.choice([*AMOUNT_TEXTS, 3, 1e22, None, True]), "sugars_100g": 4.25, "salt": [1]}
         return product | {"nutriments": random.choice([None, {}, "", [1], *[amounts] * 8]), "Code": "12", "ok": False}

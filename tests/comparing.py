@@ -35,8 +35,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
 
 def _sort_key(row: tuple) -> tuple[list[str], list[str]]:
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)]
-    return [repr(value) for value in exact], [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
+    exact = [value for value in row if not isinstance(value, float)]
+    spelled = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in exact]
+    return spelled, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
 
 
 def _is_close(one: object, other: object) -> bool:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from larder.operators.skew import HOT_KEY_SETTING
-from larder.session import create_session
+from larder.session import create_session, overridden
 from larder.sources.table import Table, TableSpec
 from larder.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -38,12 +38,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in AS_IF_HUGE}
-    for name, value in AS_IF_HUGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    with overridden(spark, AS_IF_HUGE):
+        yield
 
 
 @pytest.fixture(scope="session")

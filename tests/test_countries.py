@@ -23,8 +23,8 @@ def raw(spark):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_spellings_tags_and_abbreviations_fall_together(raw):
-    found = {row.spelling: (row.country_name, row.match_type) for row in country_aliases(raw, {"DE": "Germany"}).collect()}
-    assert found == {
+    aliases = country_aliases(raw, {"DE": "Germany"}).collect()
+    assert {row.spelling: (row.country_name, row.match_type) for row in aliases} == {
         "France": ("France", "name"),
         "FRANCE": ("France", "variant"),
         "\nFrance": ("France", "variant"),
@@ -49,7 +49,7 @@ def test_spellings_tags_and_abbreviations_fall_together(raw):
 
 def test_product_counts_once_in_a_merged_country(raw):
     members = harmonized_members(raw, country_aliases(raw)).where("country_code = 'FRANCE'")
-    assert rows_of(members.select("country_name", "spellings", "staged_members", "product_count")) == [("France", 6, 5, 4)]
+    assert rows_of(members.drop("country_sk")) == [("FRANCE", "France", 6, 5, 4)]
 
 
 def test_sample_spellings_all_get_one_member(spark, sample_dir):
@@ -59,5 +59,6 @@ def test_sample_spellings_all_get_one_member(spark, sample_dir):
     assert len(aliases) == len(member_of)
     assert set(member_of) == {item.strip(" ") for listed in lists for item in listed.split(",")} - {""}
     for name in {row.country_name for row in aliases if row.match_type == "name"}:
-        assert {member_of.get(other, member_of[name]) for other in [name.upper(), f"en:{name.lower()}"]} == {member_of[name]}
+        others = {name.upper(), f"en:{name.lower()}"} & set(member_of)
+        assert all(member_of[other] == member_of[name] for other in others)
     assert dim_country_harmonized(spark, sample_dir).count() < 0.8 * len({row.staged_code for row in aliases})

@@ -38,7 +38,8 @@ def data_dir(request):
 
 
 def test_distinct_products(spark, data_dir):
-    found, exact = rows_of(approx_distinct_products(spark, data_dir)), rows_of(stated("exact_distinct_products", data_dir))
+    found = rows_of(approx_distinct_products(spark, data_dir))
+    exact = rows_of(stated("exact_distinct_products", data_dir))
     assert [row[:-1] for row in found] == [row[:-1] for row in exact]
     assert all(abs(one[-1] - other[-1]) <= max(2, 0.05 * other[-1]) for one, other in zip(found, exact))
 

@@ -145,5 +145,6 @@ def test_fingerprints_tell_confusable_rows_apart(spark):
 @pytest.mark.usefixtures("as_if_huge")
 def test_days_and_months_are_utc_in_any_session_zone(spark):
     moments = [datetime(year, 12, 31, 23, 59, 59, 999_999, timezone.utc) for year in (1969, 2025)]
-    found = evaluate(spark, lambda at: F.struct(days.utc_day(at), days.month_start(days.utc_month(at) + 1)), moments, "timestamp")
-    assert found == [(date(1969, 12, 31), date(1970, 1, 1)), (date(2025, 12, 31), date(2026, 1, 1))]
+    assert evaluate(spark, days.utc_day, moments, "timestamp") == [date(1969, 12, 31), date(2025, 12, 31)]
+    next_months = evaluate(spark, lambda moment: days.month_start(days.utc_month(moment) + 1), moments, "timestamp")
+    assert next_months == [date(1970, 1, 1), date(2026, 1, 1)]

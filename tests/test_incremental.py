@@ -21,7 +21,8 @@ from tests.comparing import assert_same, rows_of, stated
 
 def test_snapshots_version_only_tracked_changes(spark, warehouse):
     first = raw_frame(spark, {"id": "graded"}, {"id": "rebranded", "brands": "old"}, {"id": "missing"})
-    second = raw_frame(spark, {"id": "graded", "nutriscore_grade": "a"}, {"id": "rebranded", "brands": "new"}, {"id": "new"})
+    changed = [{"id": "graded", "nutriscore_grade": "a"}, {"id": "rebranded", "brands": "new"}]
+    second = raw_frame(spark, *changed, {"id": "new"})
     for day, raw in enumerate([first, second, second]):
         history = snapshot_products(warehouse, stage(raw), at(day))
     assert rows_of(history.select("id", "valid_from", "valid_to", "nutriscore_grade", "brands")) == [

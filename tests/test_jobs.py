@@ -5,11 +5,13 @@ import pytest
 
 from larder.cli import main
 from larder.ingest.loading import RAW_RECORDS
-from larder.plans.build import LAYER_COUNTS_VIEW, run_build
+from larder.plans.build import run_build
 from larder.plans.daily import NUTRITION_BY_BRAND, run_daily
 from larder.plans.serving import nutrition_by_brand, products_by_grade, relationships
-from larder.quality.duplicates import DUPLICATE_VIEW
+from larder.quality.duplicates import DUPLICATE_REPORT
+from larder.quality.layers import LAYER_COUNTS
 from larder.queries import QUERIES
+from larder.silver.products import read_raw
 from larder.sources.layout import DIM_PRODUCT, SNAP_PRODUCTS
 from larder.sources.schemas import SchemaMismatchError
 from larder.sources.warehouse import TRIAL_RUN_TIME
@@ -26,8 +28,8 @@ def test_build_survives_a_stop_and_serves_the_reports(spark, warehouse, awkward_
     assert not build.passed
     assert_same(build.table_sizes(), stated("warehouse_build", awkward_dir))
     assert_same(warehouse.read(DIM_PRODUCT), stated("dim_product", awkward_dir))
-    assert_same(spark.table(DUPLICATE_VIEW), stated("duplicate_check_report", awkward_dir))
-    assert_same(spark.table(LAYER_COUNTS_VIEW), stated("layer_counts", awkward_dir))
+    assert_same(spark.table("monitoring_duplicate_check_report"), stated("duplicate_check_report", awkward_dir))
+    assert_same(spark.table("monitoring_layer_counts"), stated("layer_counts", awkward_dir))
     assert_same(nutrition_by_brand(warehouse).drop("fact_rows"), stated("report_nutrition_by_brand", awkward_dir))
     assert_same(products_by_grade(warehouse), stated("report_products_by_grade", awkward_dir))
     assert [row.passed for row in relationships(warehouse).collect()] == [True] * 4
@@ -43,6 +45,8 @@ def test_daily_job_survives_a_stop(spark, warehouse, awkward_dir, stop_at):
     assert_same(warehouse.read(RAW_RECORDS), records)
     assert_same(warehouse.read(SNAP_PRODUCTS), history)
     assert_same(warehouse.read(NUTRITION_BY_BRAND), stated("daily_catalogue_run", awkward_dir))
+    assert dict(warehouse.read(LAYER_COUNTS).collect())["RAW"] == read_raw(spark, awkward_dir).count() + records.count()
+    assert not warehouse.read(DUPLICATE_REPORT).isEmpty()
 
 
 def test_build_refuses_a_raw_table_of_the_wrong_shape(spark, warehouse, tmp_path):
@@ -63,7 +67,8 @@ def test_two_days_from_the_command_line(spark, warehouse, tmp_path):
     write_rows(data / "landed_files.parquet", "landed_files", [landed(1, csv_text([["1", "", "Fig jam"]]))])
     assert main([*daily, "2025-03-03"]) == 1
 
-    statement = "SELECT product_name, valid_from, is_current FROM dim_product JOIN fact_nutrition USING (product_sk)"
+    statement = """SELECT product_name, valid_from, is_current
+                   FROM gold_dim_product JOIN gold_fact_nutrition USING (product_sk)"""
     assert main(["sql", "--warehouse", warehouse.root, "--out", out, statement]) == 0
     assert rows_of(spark.read.parquet(out)) == [("Fig jam", at(2), True), ("Jam", at(1), False)]
 

@@ -30,8 +30,8 @@ def test_nesting_percentages_additives_and_allergens(spark):
 def test_odd_brackets_and_empty_labels(spark):
     # Deliberately damaged labels, made up for the test.
     labels = [None, " , 5%.", "a), b (c", "a (9%) (b), c (d) 7%", "(a, b), c", "a) (b)", "a (b (c)) (d)", "a, (b)"]
-    found = [(row.product_id, row.ingredient, row.parent_ingredient, row.depth, row.percent) for row in parse(spark, *labels)]
-    assert found == [
+    nodes = parse(spark, *labels)
+    assert [(row.product_id, row.ingredient, row.parent_ingredient, row.depth, row.percent) for row in nodes] == [
         *[("p3", "a", None, 0, None), ("p3", "b", None, 0, None), ("p3", "c", "b", 1, None)],
         *[("p4", "a", None, 0, 9.0), ("p4", "b", "a", 1, None), ("p4", "c", None, 0, 7.0), ("p4", "d", "c", 1, None)],
         *[("p5", "a", None, 0, None), ("p5", "b", None, 0, None), ("p5", "c", None, 0, None)],

@@ -64,7 +64,8 @@ def test_every_awkward_product_gets_a_split_and_a_prediction(spark, awkward_dir,
 
 
 @pytest.mark.parametrize(
-    ("predict", "name", "value"), [(gaps.predict_grades, "nutriscore_grade", "E"), (gaps.predict_energy, "energy_100g", 7.0)]
+    ("predict", "name", "value"),
+    [(gaps.predict_grades, "nutriscore_grade", "E"), (gaps.predict_energy, "energy_100g", 7.0)],
 )
 def test_held_out_values_change_no_prediction(spark, awkward_dir, predict, name, value):
     products = read_staged(spark, awkward_dir)

@@ -71,7 +71,8 @@ def test_only_a_table_of_known_small_size_fits_a_broadcast(spark, skewed):
 
 @huge
 def test_values_at_positions(skewed, skewed_rows):
-    found = values_at(skewed, ["key"], "value", {"middle": lambda count: F.ceil(count / 2), "last": lambda count: count})
+    positions = {"middle": lambda count: F.ceil(count / 2), "last": lambda count: count}
+    found = values_at(skewed, ["key"], "value", positions)
     groups = {key: sorted(v for k, _, v in skewed_rows if k == key and v is not None) for key, _, _ in skewed_rows}
     expected = {(key, len(vs), vs[(len(vs) - 1) // 2], vs[-1]) for key, vs in groups.items() if vs}
     assert set(found.collect()) == expected

@@ -49,7 +49,8 @@ def test_label_windows_reuse_the_staging_shuffle(spark, sample_dir, plan_of):
 
 
 def test_moment_reaches_the_history_scan(spark, sample_dir, plan_of):
-    assert re.search(r"PushedFilters:.*LessThanOrEqual\(valid_from", plan_of(QUERIES["products_as_of"](spark, sample_dir)))
+    plan = plan_of(QUERIES["products_as_of"](spark, sample_dir))
+    assert re.search(r"PushedFilters:.*LessThanOrEqual\(valid_from", plan)
 
 
 @pytest.mark.parametrize(

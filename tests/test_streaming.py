@@ -6,8 +6,8 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from larder.ingest.loading import LOADED_FILES
-from larder.plans.streams import STREAMS, run_stream
+from larder.ingest.loading import LOADED_FILES, load_folder
+from larder.plans.streams import STREAMS, load_arrivals, run_stream
 from larder.sources.inputs import read_input
 from larder.sources.layout import SNAP_MEMBERS
 from larder.streaming.brands import CONTRIBUTIONS
@@ -16,7 +16,7 @@ from larder.streaming.monitors import KEY_COUNTS, UNKNOWN_MEMBERS
 from larder.streaming.products import COUNTED_PRODUCTS, CRAWL_TIME_HISTORY
 from larder.streaming.runner import STATE_SETTINGS
 from tests.awkward import awkward_tables
-from tests.building import at, fetch, sightings, write_rows
+from tests.building import START, at, csv_text, fetch, sightings, write_rows
 from tests.comparing import assert_same, rows_of, stated
 
 
@@ -47,7 +47,8 @@ def test_shuffled_batches_with_a_replay(
     rows = awkward_tables()[source]
     Random(2).shuffle(rows)
     if stream == "unknown_members":
-        warehouse.replace_all({spec: read_input(spark, awkward_dir, k.history_name) for k, spec in SNAP_MEMBERS.items()})
+        for kind, spec in SNAP_MEMBERS.items():
+            warehouse.replace(spec, read_input(spark, awkward_dir, kind.history_name))
 
     data_dir = deliver(tmp_path, source, rows[0::3])
     run_stream(warehouse, stream, data_dir)
@@ -63,6 +64,17 @@ def test_shuffled_batches_with_a_replay(
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_bulk_and_streaming_loads_take_turns_on_a_real_folder(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    for day in "abc":
+        (landing / day).mkdir(parents=True)
+        (landing / day / "product_part_1.csv").write_text(csv_text([[day]]))
+        if day == "b":
+            load_folder(warehouse, str(landing), START)
+        records = load_arrivals(warehouse, str(landing))
+    assert rows_of(records.select("id")) == [("a",), ("b",), ("c",)]
+
+
 def test_late_rows_split_move_and_merge_versions(warehouse, tmp_path):
     seen = [("Jam", 2), ("Jam", 6), ("Tea", 8), ("Jam", 9), ("Jam", 1), ("Fig", 4), ("Jam", 8)]
     rows = sightings(*({"id": "1", "product_name": name, "crawled_at": at(day)} for name, day in seen))
