@@ -149,18 +149,13 @@ def valid_sugars(raw: Column) -> Column:
 
 
 VALUE_RULES = {"nutriscore_grade": valid_grade, "energy_100g": valid_energy, "sugars_100g": valid_sugars}
+RULES = {name: rule.clean for name, rule in TEXT_RULES.items()} | VALUE_RULES
 
 
 @built_once
 def cleaned(name: str) -> Column:
     """The cleaned form of the raw product column ``name``."""
-    raw = F.col(name)
-    return TEXT_RULES[name].clean(raw) if name in TEXT_RULES else VALUE_RULES[name](raw)
-
-
-def cleaned_columns(names: Iterable[str]) -> dict[str, Column]:
-    """For ``withColumns``: the cleaned form of each product column among ``names``."""
-    return {name: cleaned(name) for name in names if name in TEXT_RULES or name in VALUE_RULES}
+    return RULES[name](F.col(name))
 
 
 @built_once

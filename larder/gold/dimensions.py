@@ -40,13 +40,13 @@ def bridge(products: DataFrame, kind: ListKind) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the product snapshot and publish it as the product dimension."""
+    """The gold product dimension after a snapshot, one row per version."""
     warehouse = Warehouse.for_trial(spark)
     return warehouse.replace(DIM_PRODUCT, product_dimension(trial_product_snapshot(warehouse, data_dir)))
 
 
 def dim_list_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the three member snapshots, publish them as dimensions and return those together."""
+    """The three gold member dimensions after a snapshot, as one result."""
     warehouse = Warehouse.for_trial(spark)
     histories = zip(KINDS, trial_member_snapshots(warehouse, data_dir))
     return union_of_kinds(
@@ -55,7 +55,7 @@ def dim_list_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bridge_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the bridges from products to brands, categories and countries, and return them together."""
+    """The gold links between products and their brands, categories and countries, as one result."""
     products = materialize(read_staged(spark, data_dir).select("id", *LIST_COLUMNS))
     bridges = {BRIDGES[kind]: bridge(products, kind) for kind in KINDS}
     return union_of_kinds(Warehouse.for_trial(spark).replace_all(bridges))

@@ -84,7 +84,7 @@ def numbered_facts(listed: DataFrame) -> DataFrame:
 
 
 def fact_nutrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and test the fact table: one numbered row per product, brand, category and country."""
+    """The gold fact table, stored and tested: a product's amounts for every combination of its members."""
     warehouse = Warehouse.for_trial(spark)
     listed = materialize(fact_products(read_staged(spark, data_dir)))
     fact = warehouse.replace(FACT_NUTRITION, numbered_facts(listed))

@@ -45,7 +45,7 @@ def refresh_fact(warehouse: Warehouse, products: DataFrame) -> DataFrame:
 
 
 def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the last day's loads to the fact table of the days before, and return the rows that change."""
+    """The inserts, updates and deletes that the final day of loads makes to the fact table."""
     raw = read_raw(spark, data_dir)
     last_day = raw.agg(utc_day(F.max("loaded_at"))).first()[0]
     is_earlier = F.col("loaded_at") < utc_midnight(F.lit(last_day).cast("date"))

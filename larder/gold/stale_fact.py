@@ -7,7 +7,7 @@ then equal fall together. This shows what a run loses when the snapshots are ski
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +16,10 @@ from larder.functions.lists import members
 from larder.gold.fact import combinations, listed_fan_out, numbered_facts
 from larder.history.snapshots import read_history, read_open_members
 from larder.operators.numbering import number_rows
-from larder.operators.rows import newest_per_key, stacked
+from larder.operators.rows import count_rows, newest_per_key
 from larder.operators.skew import lookup
 from larder.operators.snapshot import is_open
+from larder.quality.column_tests import not_null
 from larder.scratch import materialize
 from larder.session import side_by_side
 from larder.silver.members import per_kind_and_member
@@ -79,18 +80,15 @@ def _with_unknowns_nulled(products: DataFrame, known_ids: DataFrame, known_membe
 
 
 def publish_with_null_counts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """Replace the fact table, counting its null keys on the way for the log and the monitoring layer."""
-    nulls = Observation()
-    counted = facts.observe(nulls, *[F.count_if(F.isnull(key)).alias(key) for key in FACT_KEYS])
-    stored = warehouse.replace(FACT_NUTRITION, counted)
-    logger.info("Fact rows with a null key: %s", nulls.get)
-    counts = {key: {"null_rows": F.lit(count)} for key, count in nulls.get.items()}
-    warehouse.replace(NULL_KEYS, warehouse.spark.range(1, numPartitions=1).select(stacked("column_name", counts)))
+    """Replace the fact table, and report its null keys to the log and the monitoring layer."""
+    stored = warehouse.replace(FACT_NUTRITION, facts)
+    nulls = count_rows({(key,): not_null(stored, key) for key in FACT_KEYS}, ["column_name"], "null_rows")
+    logger.info("Fact rows with a null key: %s", dict(warehouse.replace(NULL_KEYS, nulls).collect()))
     return stored
 
 
 def fact_on_stored_dims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact table against the histories as stored, without taking a snapshot first."""
+    """What the fact table becomes when the snapshots are skipped and unknown keys turn null."""
     products = materialize(read_staged(spark, data_dir).select("id", *LIST_COLUMNS, *FACT_MEASURES, *LOAD_ORDER))
     known_ids = read_history(spark, data_dir).where(is_open()).select("id").distinct()
     facts = facts_on_known_keys(products, known_ids, read_open_members(spark, data_dir))

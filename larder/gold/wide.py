@@ -45,6 +45,6 @@ def wide_products(products: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def product_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the gold table that holds each product once, with its brands, categories and countries as arrays."""
+    """A gold table with each product exactly once and its members in arrays."""
     rows = wide_products(read_staged(spark, data_dir), read_history(spark, data_dir))
     return Warehouse.for_trial(spark).replace(PRODUCT_WIDE, rows)

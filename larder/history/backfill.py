@@ -6,7 +6,7 @@ has no more rows than the calendar has days, so plain windows over an id are saf
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,18 +33,29 @@ def _seen_each_night(sightings: DataFrame) -> DataFrame:
     return newest_per_key(dated, ["id", "valid_from"], LOAD_ORDER)
 
 
-def _versions(nightly: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    timeline = Window.partitionBy("id").orderBy("valid_from")
+def _timeline() -> WindowSpec:
+    return Window.partitionBy("id").orderBy("valid_from")
+
+
+def _changes(nightly: DataFrame, tracked: Sequence[str]) -> DataFrame:
     state = F.struct(*tracked)
-    changes = nightly.withColumn("is_change", ~F.lag(state).over(timeline).eqNullSafe(state)).where("is_change")
-    return changes.drop("is_change").withColumns(
-        {"version_no": F.row_number().over(timeline), "valid_to": F.lead("valid_from").over(timeline)}
+    compared = nightly.withColumn("is_same", F.lag(state).over(_timeline()).eqNullSafe(state))
+    return compared.where(~F.col("is_same")).drop("is_same")
+
+
+def _versions(nightly: DataFrame, tracked: Sequence[str]) -> DataFrame:
+    return _changes(nightly, tracked).withColumns(
+        {"version_no": F.row_number().over(_timeline()), "valid_to": F.lead("valid_from").over(_timeline())}
     )
 
 
 def rebuild_history(raw: DataFrame) -> DataFrame:
-    """The product versions, as if a snapshot had run at the end of every day of loads."""
-    return _versions(clean(_seen_each_night(candidate_rows(raw))), TRACKED_COLUMNS)
+    """The product versions, as if a snapshot had run at the end of every day of loads.
+
+    A row that repeats the one before it letter for letter cannot open a version, and is not even cleaned.
+    """
+    rewritten = _changes(_seen_each_night(candidate_rows(raw)), TRACKED_COLUMNS)
+    return _versions(clean(rewritten), TRACKED_COLUMNS)
 
 
 def known_when_crawled(sightings: DataFrame) -> DataFrame:
@@ -86,10 +97,10 @@ def known_when_crawled(sightings: DataFrame) -> DataFrame:
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and write the product history from the raw table, as if a snapshot had run every night."""
+    """A product history made from the raw loads alone, for days on which no snapshot ran."""
     return Warehouse.for_trial(spark).replace(REBUILT_HISTORY, rebuild_history(read_raw(spark, data_dir)))
 
 
 def sightings_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every sighting the product version that the warehouse held when it was crawled."""
+    """Each sighting beside what the warehouse knew at its crawl time, and whether it was news."""
     return known_when_crawled(read_cleaned(spark, data_dir))

@@ -71,15 +71,15 @@ def label_changes(history: DataFrame) -> DataFrame:
 
 
 def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which products are new, changed, missing or unchanged since the last snapshot."""
+    """How each product stands against its current version, so that consumers can fetch only changes."""
     return compare_with_history(read_staged(spark, data_dir), read_history(spark, data_dir))
 
 
 def grade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how products move between nutrition grades, and how long the earlier grade had lasted."""
+    """A matrix of changes between grades, with the mean time spent in the grade that was left."""
     return count_grade_moves(read_history(spark, data_dir))
 
 
 def ingredient_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ingredients added to or removed from products between consecutive versions."""
+    """Recipe changes: what each new version put on or took off the label."""
     return label_changes(read_history(spark, data_dir))

@@ -36,11 +36,11 @@ def repair_history(warehouse: Warehouse, damaged: DataFrame | None = None) -> Da
 
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find overlaps, gaps, empty intervals, needless versions and closed ends in the stored history."""
+    """The stored versions that break the history's rules, each with the rule it breaks."""
     return find_faults(read_history(spark, data_dir))
 
 
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored history anew, so that each product has only real changes and one open version."""
+    """The stored history mended: no twins, no needless versions, and intervals that meet."""
     repaired = repair_history(Warehouse.for_trial(spark), read_history(spark, data_dir))
     return repaired.select("version_id", "id", *TRACKED_COLUMNS, "valid_from", "valid_to")

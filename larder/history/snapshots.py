@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.snapshot import is_open, merge_snapshot, opened_at, require_unique
+from larder.operators.snapshot import Merge, is_open, merge_snapshot, opened_at, require_unique
 from larder.scratch import materialize
 from larder.session import side_by_side
 from larder.silver.members import per_kind_and_member, union_of_kinds
@@ -33,8 +33,8 @@ def read_open_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_members(read_input(spark, data_dir, kind.history_name) for kind in KINDS)
 
 
-def merge_products(history: DataFrame, products: DataFrame, run_time: datetime) -> DataFrame:
-    """The product history after a snapshot of ``products``, in the columns that those have."""
+def merge_products(history: DataFrame, products: DataFrame, run_time: datetime) -> Merge:
+    """A snapshot of ``products`` into the product history, in the columns that those have."""
     shared = [name for name in history.columns if name in products.columns]
     kept = history.select("version_id", *shared, "valid_from", "valid_to")
     return merge_snapshot(kept, products, "id", TRACKED_COLUMNS, run_time)
@@ -43,11 +43,17 @@ def merge_products(history: DataFrame, products: DataFrame, run_time: datetime)
 def snapshot_products(
     warehouse: Warehouse, products: DataFrame, run_time: datetime, seed: DataFrame | None = None
 ) -> DataFrame:
-    """Merge staged products into the warehouse's history and return it. A first run starts from ``seed``."""
+    """Merge staged products into the warehouse's history and return it.
+
+    A first run starts from ``seed``. Later ones write only the versions that they close or open.
+    """
     require_unique(products, "id")
     table = warehouse.table(SNAP_PRODUCTS)
-    history = table.read() if seed is None or table.exists() else seed
-    return warehouse.replace(SNAP_PRODUCTS, merge_products(history, products, run_time))
+    if seed is None or table.exists():
+        table.upsert(merge_products(table.read(), products, run_time).changes)
+    else:
+        table.replace(merge_products(seed, products, run_time).history)
+    return table.read()
 
 
 def snapshot_members(
@@ -83,10 +89,10 @@ def trial_member_snapshots(warehouse: Warehouse, data_dir: str) -> list[DataFram
 
 
 def snap_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot the staged products: close the versions that changed, open new ones, and return the history."""
+    """The product history after one more nightly snapshot."""
     return trial_product_snapshot(Warehouse.for_trial(spark), data_dir).drop("version_id")
 
 
 def snap_list_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add newly seen brands, categories and countries to their histories, and return the three together."""
+    """The brand, category and country histories after one more nightly snapshot."""
     return union_of_kinds(trial_member_snapshots(Warehouse.for_trial(spark), data_dir))

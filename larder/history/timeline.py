@@ -51,11 +51,11 @@ def monthly_grade_mix(history: DataFrame) -> DataFrame:
 
 
 def products_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
-    """Show the product dimension as it stood at ``moment``."""
+    """Time travel: the version of each product that was valid at ``moment``."""
     versions = versions_at(read_history(spark, data_dir), moment)
     return versions.select("id", "version_id", *TRACKED_COLUMNS, "valid_from", "valid_to")
 
 
 def grade_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the size and grade mix of the catalogue at the start of each month."""
+    """A monthly series of products per grade, to see whether the catalogue is getting healthier."""
     return monthly_grade_mix(read_history(spark, data_dir))

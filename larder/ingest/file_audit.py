@@ -56,10 +56,10 @@ def audit_load(files: DataFrame) -> DataFrame:
 
 
 def list_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the landed files with sizes and checksums, marking those that load and those sent twice."""
+    """An inventory of the waiting files, to catch strays and double uploads before a load."""
     return describe_files(read_input(spark, data_dir, "landed_files"))
 
 
 def load_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for each landed file how many of its records load and how many are rejected."""
+    """Each loadable file's record counts and status, to find the files that need attention."""
     return audit_load(read_input(spark, data_dir, "landed_files"))

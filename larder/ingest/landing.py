@@ -22,7 +22,7 @@ from larder.ingest.pages import (
     product_entries,
     product_texts,
 )
-from larder.scratch import materialize_counted
+from larder.scratch import materialize
 from larder.session import side_by_side
 from larder.sources.folders import Folder
 from larder.sources.inputs import read_input
@@ -61,11 +61,11 @@ def land_pages(warehouse: Warehouse, pages: DataFrame, records_per_file: int = R
     _name_files(warehouse, run - 1)
 
     fetches = not_yet_done(distinct_fetches(pages), progress, "fetch_id")
-    entries, entry_count = materialize_counted(_page_entries(fetches))
+    entries = materialize(_page_entries(fetches))
     products = entries.where(F.col("product").isNotNull()).select(
         "fetched_at", "fetch_id", "position", *product_texts(F.col("product"))
     )
-    if entry_count:
+    if not entries.isEmpty():
         failures = entries.where(F.col("failure").isNotNull()).select("failure.*")
         folder = f"{landing_folder(warehouse)}/run_{run:08d}_{len(_attempts(warehouse, run)) + 1:04d}"
         side_by_side(
@@ -115,6 +115,6 @@ def _name_files(warehouse: Warehouse, run: int) -> None:
 
 
 def crawl_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the crawled pages as CSV files and return the landed products with their fetch and position."""
+    """Write the crawl's products to CSV files; returns them with the fetch and position they came from."""
     products = land_pages(Warehouse.for_trial(spark), read_input(spark, data_dir, "api_pages"))
     return products.drop("fetched_at").withColumns({name: decimal_value(F.col(name)) for name in NUTRIENTS})

@@ -55,19 +55,17 @@ class LoadCounts:
 
 def load_files(warehouse: Warehouse, files: DataFrame, run_time: datetime) -> LoadCounts:
     """Load those of ``files`` that the ledger lacks; bad records go to quarantine and stop nothing."""
-    ledger = warehouse.table(LOADED_FILES)
-    load_no = ledger.last_batch() + 1
-    stamp = {"load_no": F.lit(load_no), "loaded_at": F.lit(run_time)}
+    load_no = warehouse.table(LOADED_FILES).last_batch() + 1
+
+    def store(spec: TableSpec, rows: DataFrame) -> int:
+        stamped = rows.withColumns({"load_no": F.lit(load_no), "loaded_at": F.lit(run_time)})
+        return warehouse.table(spec).append(stamped, load_no).count()
+
     pending = _pending(warehouse, files)
     records = file_records(pending)
-    loaded_count, rejected_count = side_by_side(
-        warehouse.spark,
-        [
-            partial(warehouse.table(RAW_RECORDS).append, accepted(records).withColumns(stamp), load_no),
-            partial(warehouse.table(REJECTED_RECORDS).append, rejected(records), load_no),
-        ],
-    )
-    counts = LoadCounts(ledger.append(pending.withColumns(stamp), load_no), loaded_count, rejected_count)
+    writes = [partial(store, RAW_RECORDS, accepted(records)), partial(store, REJECTED_RECORDS, rejected(records))]
+    record_counts = side_by_side(warehouse.spark, writes)
+    counts = LoadCounts(store(LOADED_FILES, pending), *record_counts)
     logger.info("Load %d: %s", load_no, counts)
     return counts
 
@@ -83,7 +81,7 @@ def load_folder(warehouse: Warehouse, folder: str, run_time: datetime, in_path_o
     unfinished = [row[0] for row in listing.select(parent).distinct().collect()]
     if not unfinished:
         return LoadCounts()
-    files = read_landing_folder(warehouse.spark, *unfinished, recursive=False)
+    files = read_landing_folder(warehouse.spark, *unfinished)
     return load_files(warehouse, files.withColumn("landed_at", F.lit(run_time)) if in_path_order else files, run_time)
 
 
@@ -92,14 +90,14 @@ def _pending(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def load_bronze_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed files and return the raw table: one typed row per accepted record."""
+    """Fill the raw table from the waiting CSV files; returns one typed row per accepted record."""
     warehouse = Warehouse.for_trial(spark)
     load_files(warehouse, read_input(spark, data_dir, "landed_files"), TRIAL_RUN_TIME)
     return warehouse.read(RAW_RECORDS).select("file_path", "record_no", *PRODUCT_COLUMNS)
 
 
 def load_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the records that a load skips, and return each with its offending column and value."""
+    """The quarantine: every record kept out of the raw table and the value that kept it out."""
     records = file_records(read_input(spark, data_dir, "landed_files"))
     quarantined = Warehouse.for_trial(spark).replace(REJECTED_RECORDS, rejected(records))
     return quarantined.select("file_path", "record_no", "id", "bad_column", "bad_value")

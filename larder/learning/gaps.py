@@ -72,15 +72,15 @@ def predict_categories(products: DataFrame) -> DataFrame:
 
 
 def predict_missing_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn nutrition grades from the graded products and propose one for each product that lacks it."""
+    """A predicted grade for every product, with held-out rows to judge the model by."""
     return predict_grades(read_staged(spark, data_dir))
 
 
 def impute_missing_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the energy of products whose value is missing or impossible, from what else is known of them."""
+    """A predicted energy for every product, to stand in where the stated one is absent or absurd."""
     return predict_energy(read_staged(spark, data_dir))
 
 
 def suggest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a main category for uncategorised products from their names and ingredients."""
+    """A predicted top-level category for every product, to file the ones that have none."""
     return predict_categories(read_staged(spark, data_dir))

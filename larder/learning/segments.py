@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import MAX_ENERGY, MAX_SUGARS
-from larder.scratch import materialize, materialize_counted
+from larder.scratch import materialize
 from larder.silver.products import read_staged
 from larder.sources.schemas import NUTRIENTS
 
@@ -28,10 +28,10 @@ def segment_products(products: DataFrame, segments: int = SEGMENTS) -> DataFrame
     grid = points.groupBy(F.floor(x * GRID_STEPS).alias("across"), F.floor(y * GRID_STEPS).alias("up")).agg(
         array_to_vector(F.array(F.avg(x), F.avg(y))).alias("features"), F.count("*").alias("products")
     )
-    # In a fixed order, the cells lead to the same centres on any cluster.
-    cells, cell_count = materialize_counted(grid.repartition(1).sortWithinPartitions("across", "up"))
+    # The grid has at most 101 by 101 cells. In a fixed order, they lead to the same centres on any cluster.
+    cells = materialize(grid.repartition(1).sortWithinPartitions("across", "up"))
     centres = [(0.0, 0.0)]
-    if cell_count:
+    if not cells.isEmpty():
         # The block solver fails when there are fewer distinct points than segments.
         model = KMeans(k=segments, weightCol="products", seed=SEED, tol=0.5 / GRID_STEPS, solver="row").fit(cells)
         centres = sorted({tuple(centre.tolist()) for centre in model.clusterCenters()})
@@ -50,5 +50,5 @@ def segment_products(products: DataFrame, segments: int = SEGMENTS) -> DataFrame
 
 
 def nutrition_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the products into eight segments of similar energy and sugars."""
+    """Each product's k-means segment in the plane of energy and sugars."""
     return segment_products(read_staged(spark, data_dir))

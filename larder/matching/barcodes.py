@@ -56,10 +56,10 @@ def identity_clusters(sightings: DataFrame) -> DataFrame:
 
 
 def barcode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the barcodes that several staged products share."""
+    """Codes claimed by more than one staged product, which staging by id cannot catch."""
     return shared_barcodes(read_staged(spark, data_dir))
 
 
 def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the product ids that barcodes link, directly or in chains, into one article."""
+    """One cluster id for all the product ids that shared barcodes tie together."""
     return identity_clusters(read_cleaned(spark, data_dir))

@@ -116,12 +116,12 @@ def families(products: DataFrame) -> DataFrame:
 
 
 def brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each cleaned brand a readable display name and count the raw spellings merged into it."""
+    """A name to show for each cleaned brand: the way it is most often written."""
     return display_names(read_raw(spark, data_dir))
 
 
 def brand_typo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find brand names that differ by one character, as candidates for merging."""
+    """Brands one keystroke apart, the more used name first."""
     return typo_pairs(brand_sizes(read_staged(spark, data_dir)))
 
 
@@ -131,5 +131,5 @@ def brand_merge_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group brands into families, such as an owner and its labels, from how products list them together."""
+    """Brands tied together by being listed on the same products, named after the largest of each family."""
     return families(read_staged(spark, data_dir))

@@ -33,5 +33,5 @@ def ancestors(products: DataFrame) -> DataFrame:
 
 
 def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the category hierarchy and give every category all its ancestors."""
+    """The closure table of the category tree that the order of the lists implies."""
     return ancestors(read_staged(spark, data_dir))

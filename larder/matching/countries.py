@@ -15,16 +15,16 @@ from pyspark.sql.types import StructType
 from larder.functions.cleaning import TEXT_RULES
 from larder.functions.keys import surrogate_key
 from larder.functions.lists import items, members
-from larder.operators.rows import newest_per_key
+from larder.operators.rows import stacked
 from larder.operators.skew import lookup
 from larder.operators.together import distinct_lists
 from larder.scratch import materialize
-from larder.silver.products import candidate_rows, read_raw
-from larder.sources.schemas import DOUBLE, LOAD_ORDER, LONG, TEXT, column
+from larder.silver.products import newest_rows, read_raw
+from larder.sources.schemas import DOUBLE, LONG, TEXT, column
 from larder.sources.table import TableSpec
 from larder.sources.warehouse import Warehouse
 
-# An abbreviation is merged if its likeliest country has this share of the mentions of all that fit.
+# An abbreviation is merged if its likeliest country has this share of the claims of all that fit.
 MIN_CONFIDENCE = 2 / 3
 
 _LANGUAGE_TAG = r"^[A-Za-z]{2,3}: ?"
@@ -42,7 +42,7 @@ COUNTRY_ALIASES = TableSpec(
             column("country_name", TEXT, "Readable name of that member: its commonest full spelling"),
             column("match_type", TEXT, "name, variant, language_tag, abbreviation, ambiguous, override or unreadable"),
             column("likeliest_name", TEXT, "For an abbreviation, the country that it most likely stands for"),
-            column("confidence", DOUBLE, "That country's share of the mentions of all countries that fit"),
+            column("confidence", DOUBLE, "That country's share of the claims of all countries that fit"),
             column("mentions", LONG, "Raw list items with this spelling"),
         ]
     ),
@@ -120,25 +120,34 @@ def _spellings(raw: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
 
 
 def _short_forms(groups: DataFrame) -> DataFrame:
-    """For each way of shortening a full name, the country it most likely means and the confidence in that."""
-    name = F.upper("own_name")
+    """For each shortened name, the country that it most likely means and the confidence in that.
+
+    A country's claim is its mentions times how customary that style of shortening is in the data, that is,
+    for what share of the countries it gives an abbreviation that really occurs.
+    """
+    name = F.upper(F.replace("own_name", F.lit(".")))
     initials = F.array_join(F.regexp_extract_all(name, F.lit(r"(?<![\pL\pM])\pL"), 0), "")
-    forms = F.array_distinct(F.array(F.substring(name, 1, 2), F.substring(name, 1, 3), initials))
+    styles = {"two_letters": F.substring(name, 1, 2), "three_letters": F.substring(name, 1, 3), "initials": initials}
+    shortened = stacked("style", {style: {"short_form": form} for style, form in styles.items()})
+    forms = groups.where(~F.col("is_abbreviation")).select(shortened, "own_name", "weight")
+    in_use = groups.where("is_abbreviation").select(name.alias("short_form"), F.lit(1).alias("is_used"))
+    tried = forms.where(F.length("short_form") > 1).join(in_use, "short_form", "left")
+    customs = tried.groupBy("style").agg((F.count("is_used") / F.count("*")).alias("custom"))
+    claim = F.col("weight") * F.col("custom")
     return (
-        groups.where(~F.col("is_abbreviation"))
-        .select(F.explode(forms).alias("short_form"), "own_name", "weight")
+        tried.dropna(subset=["is_used"])
+        .join(customs, "style")
         .groupBy("short_form")
         .agg(
-            F.min_by("own_name", F.struct(-F.col("weight"), "own_name")).alias("likeliest_name"),
-            (F.max("weight") / F.sum("weight")).alias("confidence"),
+            F.min_by("own_name", F.struct(-claim, "own_name")).alias("likeliest_name"),
+            (F.max(claim) / F.sum(claim)).alias("confidence"),
         )
     )
 
 
 def harmonized_members(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each merged country that a staged product lists, with its products and the staged members it replaces."""
-    winners = newest_per_key(candidate_rows(raw), ["id"], LOAD_ORDER)
-    mentions = distinct_lists(winners, members("countries")).withColumn("spelling", F.explode("members"))
+    mentions = distinct_lists(newest_rows(raw), members("countries")).withColumn("spelling", F.explode("members"))
     readable = aliases.where(F.col("country_code").isNotNull())
     products = (
         lookup(mentions, readable.select("spelling", "country_code"), ["spelling"], spread_by=["members"], how="inner")
@@ -156,7 +165,7 @@ def harmonized_members(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def harmonize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the gold table that merges every spelling, tag and abbreviation of a country into one member."""
+    """The gold alias table that leads every way of writing a country to one dimension member."""
     return Warehouse.for_trial(spark).replace(COUNTRY_ALIASES, country_aliases(read_raw(spark, data_dir)))
 
 

@@ -63,5 +63,5 @@ def _listings(products: DataFrame) -> DataFrame:
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of products of one brand whose ingredients are nearly the same."""
+    """Likely double listings: same brand, different ids and almost the same recipe."""
     return similar_pairs(read_staged(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.rows import union_all
 from larder.operators.skew import lookup
-from larder.scratch import materialize, materialize_counted
+from larder.scratch import materialize
 
 EDGES_PER_TASK = 200_000
 
@@ -22,15 +22,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     the leader that ranks first among those it met. Nodes with one leader become one node. Ranks are
     drawn afresh from a hash in every pass, so even a single long chain shrinks by a steady factor.
     """
-    edges, remaining = materialize_counted(edges.select("source", "target"))
+    edges = materialize(edges.select("source", "target"))
     passes: list[DataFrame] = []
-    while remaining > edges_per_task:
+    while (remaining := edges.count()) > edges_per_task:
         shares = edges.repartition(math.ceil(remaining / edges_per_task), "source", "target")
         met = _local_components(shares, seed=len(passes))
         leaders = materialize(met.groupBy("node").agg(F.min_by("component", "rank").alias("component")))
         passes.append(leaders)
-        edges, remaining = materialize_counted(_contracted(edges, leaders))
+        edges = materialize(_contracted(edges, leaders))
 
+    # What is left is no more than one task's share.
     components = _local_components(edges.coalesce(1), seed=len(passes)).drop("rank")
     for leaders in reversed(passes):
         later = components.select(F.col("node").alias("component"), F.col("component").alias("merged"))

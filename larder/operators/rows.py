@@ -40,6 +40,12 @@ def stacked(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def with_zeros(counts: DataFrame, label: str, names: Iterable[str], count: str) -> DataFrame:
+    """Add a row with a ``count`` of 0 for each name, so that grouping by ``label`` gives them all, even on no data."""
+    zeros = stacked(label, {name: {count: F.lit(0)} for name in names})
+    return counts.unionByName(counts.sparkSession.range(1, numPartitions=1).select(zeros), allowMissingColumns=True)
+
+
 def once(value: Column) -> Column:
     """For ``select`` or ``withColumn``: a costly value that later filters read instead of recomputing.
 

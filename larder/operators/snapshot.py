@@ -1,6 +1,7 @@
 """Slowly changing dimensions of type 2: histories whose rows carry ``valid_from`` and ``valid_to``."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -44,9 +45,17 @@ def with_confirmed(incoming: DataFrame, history: DataFrame, key: str, tracked: S
     return incoming.select("*", state).join(counts, [key, "_state"], "left").drop("_state").fillna(0, ["confirmed"])
 
 
+@dataclass(frozen=True)
+class Merge:
+    """A history after a snapshot, and just the versions that the snapshot closed or opened."""
+
+    history: DataFrame
+    changes: DataFrame
+
+
 def merge_snapshot(
     history: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str], run_time: datetime
-) -> DataFrame:
+) -> Merge:
     """Close the open versions that ``incoming`` contradicts, and open one for each key left without.
 
     ``incoming`` has one row per key and the columns of ``history`` except ``version_id`` and the
@@ -60,7 +69,11 @@ def merge_snapshot(
 
     unseen = with_confirmed(incoming, history, key, tracked).where(F.col("confirmed") == 0)
     opened = opened_at(unseen, run_time).withColumn("version_id", fresh_ids(history, "version_id"))
-    return history.where(~is_open()).unionByName(settled).unionByName(opened.select(*history.columns))
+    opened = opened.select(*history.columns)
+    return Merge(
+        history=history.where(~is_open()).unionByName(settled).unionByName(opened),
+        changes=settled.where(~is_open()).unionByName(opened),
+    )
 
 
 def chain_versions(observations: DataFrame, key: str, tracked: Sequence[str], tiebreak: str) -> DataFrame:

@@ -87,10 +87,10 @@ def build_layers(
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and test every silver, snapshot and gold table, and report their sizes."""
+    """Rebuild and test the sixteen warehouse tables; returns how many rows each has."""
     return run_build(spark, data_dir, new_folder(spark, "warehouse"), TRIAL_RUN_TIME).table_sizes()
 
 
 def schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse and report the failures of each uniqueness and not-null test."""
+    """Results of the unique and not-null tests after a build, passed ones included."""
     return run_build(spark, data_dir, new_folder(spark, "warehouse"), TRIAL_RUN_TIME).tests.drop("tested_at")

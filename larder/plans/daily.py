@@ -60,5 +60,5 @@ def all_raw_rows(warehouse: Warehouse, earlier: DataFrame) -> DataFrame:
 
 
 def daily_catalogue_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole daily job, from crawled pages to the star schema, and return nutrition by brand."""
+    """Take a day's crawl and files all the way to the star schema; returns the brand report."""
     return run_daily(spark, data_dir, new_folder(spark, "warehouse"), TRIAL_RUN_TIME).warehouse.read(NUTRITION_BY_BRAND)

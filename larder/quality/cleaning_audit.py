@@ -1,22 +1,25 @@
 """What staging does to the raw rows: which it drops, and which values and characters it changes."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.cleaning import (
     LEGACY_FOLD,
     LEGACY_MISFOLDS,
+    RULES,
     TEXT_RULES,
+    VALUE_RULES,
     any_of,
     cleaned,
-    cleaned_columns,
     has_value,
 )
-from larder.operators.rows import newest_per_key, stacked
+from larder.operators.rows import stacked, with_zeros
 from larder.operators.skew import lookup
-from larder.scratch import materialize
-from larder.silver.products import product_fingerprint, read_raw
-from larder.sources.schemas import LOAD_ORDER, NUTRIENTS, PRODUCT_COLUMNS
+from larder.silver.products import newest_rows, read_raw
+from larder.sources.schemas import NUTRIENTS, PRODUCT_COLUMNS
 
 EFFECTS = ("missing", "wiped", "changed", "unchanged")
 
@@ -24,33 +27,26 @@ EFFECTS = ("missing", "wiped", "changed", "unchanged")
 def row_outcomes(raw: DataFrame) -> DataFrame:
     """For every raw row: its cleaned id, what staging did with it, and the row that was kept for that id.
 
-    Rows are cleaned once and from then on travel as fingerprints.
+    A row is compared with the kept one column by column, cheapest first. A column is cleaned only if all
+    before it agree and its raw values do not, which is rare.
     """
-    has_raw_name = F.coalesce(F.trim("product_name") != "", F.lit(False))
-    rows = materialize(
-        raw.withColumn("has_raw_name", has_raw_name)
-        .withColumns(cleaned_columns(PRODUCT_COLUMNS))
-        .select(
-            "id",
-            *LOAD_ORDER,
-            "has_raw_name",
-            (F.col("product_name") != "").alias("has_name"),
-            product_fingerprint().alias("content"),
-        )
-    )
-    winners = newest_per_key(rows.where("has_name"), ["id"], LOAD_ORDER).select(
-        "id", F.col("load_seq").alias("kept_load_seq"), F.col("content").alias("kept_content")
-    )
+    kept = F.col("kept")
+
+    def agrees(name: str) -> Column:
+        return F.col(name).eqNullSafe(kept[name]) | cleaned(name).eqNullSafe(RULES[name](kept[name]))
+
+    cheapest_first = [*VALUE_RULES, *(name for name in TEXT_RULES if name != "id")]
     outcome = (
-        F.when(~F.col("has_raw_name"), "blank_name")
-        .when(~F.col("has_name"), "name_cleans_to_empty")
-        .when(F.col("load_seq") == F.col("kept_load_seq"), "kept")
+        F.when(F.coalesce(F.trim("product_name"), F.lit("")) == "", "blank_name")
+        .when(~has_value("product_name"), "name_cleans_to_empty")
+        .when(F.col("load_seq") == kept["load_seq"], "kept")
         .when(F.col("id") == "", "blank_id_collapsed")
-        .when(F.col("content") == F.col("kept_content"), "repeat")
+        .when(reduce(and_, map(agrees, cheapest_first)), "repeat")
         .otherwise("superseded")
     )
-    return lookup(rows, winners, ["id"], spread_by=["load_seq"]).select(
-        "load_seq", F.col("id").alias("product_id"), outcome.alias("outcome"), "kept_load_seq"
+    winners = newest_rows(raw).select("id", F.struct("load_seq", *cheapest_first).alias("kept"))
+    return lookup(raw.withColumn("id", cleaned("id")), winners, ["id"], spread_by=["load_seq"]).select(
+        "load_seq", F.col("id").alias("product_id"), outcome.alias("outcome"), kept["load_seq"].alias("kept_load_seq")
     )
 
 
@@ -65,7 +61,7 @@ def value_effects(raw: DataFrame) -> DataFrame:
     # Rows show few different patterns of effects, so those are counted before the columns are stacked.
     patterns = raw.groupBy(*[effect(name).alias(name) for name in PRODUCT_COLUMNS]).count()
     effects = patterns.select(stacked("column_name", {n: {"effect": F.col(n)} for n in PRODUCT_COLUMNS}), "count")
-    return effects.groupBy("column_name").agg(
+    return with_zeros(effects, "column_name", PRODUCT_COLUMNS, "count").groupBy("column_name").agg(
         *[
             F.sum(F.when(F.col("effect") == number, F.col("count")).otherwise(0)).alias(f"{name}_rows")
             for number, name in enumerate(EFFECTS)
@@ -111,20 +107,20 @@ def deleted_characters(raw: DataFrame) -> DataFrame:
 
 
 def staging_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw row: whether staging kept it, and if not, why and which row won."""
+    """The fate of each raw row in staging, to answer why a row is not in silver."""
     return row_outcomes(read_raw(spark, data_dir))
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per column how many raw values cleaning leaves alone, rewrites or wipes out."""
+    """How hard the cleaning rules hit each column."""
     return value_effects(read_raw(spark, data_dir))
 
 
 def accent_map_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the values whose keys and history would change on moving from the legacy accent map."""
+    """The values whose keys and history would change on moving from the legacy accent map."""
     return fold_differences(read_raw(spark, data_dir))
 
 
 def dropped_characters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the characters that cleaning deletes, to show which languages and symbols are lost."""
+    """Every character that the allow-lists throw away, by column, as a guide to widening them."""
     return deleted_characters(read_raw(spark, data_dir))

@@ -87,9 +87,8 @@ def record_tests(warehouse: Warehouse, tables: Collection[TableSpec], run_time:
         if test.table in stored
     }
     counted = count_rows(failures, ["table_name", "column_name", "test_name"], "failures")
-    results = warehouse.table(TEST_RESULTS)
-    results.append(counted.withColumns({"passed": F.col("failures") == 0, "tested_at": F.lit(run_time)}))
-    return results.read_batch(results.last_batch())
+    results = counted.withColumns({"passed": F.col("failures") == 0, "tested_at": F.lit(run_time)})
+    return warehouse.table(TEST_RESULTS).append(results)
 
 
 def all_passed(results: DataFrame) -> bool:

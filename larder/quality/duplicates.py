@@ -63,7 +63,7 @@ def duplicate_report(raw: DataFrame, products: DataFrame, dim_product: DataFrame
 
 
 def duplicate_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the ids, codes and current product keys that occur more than once in their layer."""
+    """Ids, codes and current product keys that occur more than once in their layer, worst first."""
     raw, current = read_raw(spark, data_dir), read_history(spark, data_dir).where(is_open())
 
     # A snapshot never adds a second current row, so only the ids that have several already need merging.
@@ -71,4 +71,4 @@ def duplicate_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = lookup(current, doubled, ["id"], spread_by=["version_id"], how="left_semi")
     sightings = lookup(raw.withColumn("id", cleaned("id")), doubled, ["id"], spread_by=["load_seq"], how="left_semi")
     merged = merge_products(versions, materialize(stage(sightings).select("id", *TRACKED_COLUMNS)), TRIAL_RUN_TIME)
-    return publish_view(DUPLICATE_REPORT, duplicate_report(raw, stage(raw), product_dimension(merged)))
+    return publish_view(DUPLICATE_REPORT, duplicate_report(raw, stage(raw), product_dimension(merged.history)))

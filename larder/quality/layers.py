@@ -30,7 +30,7 @@ def count_layers(raw: DataFrame, products: DataFrame, fact: DataFrame, dim_produ
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that a run leaves in each layer, without making the gold rows."""
+    """The rows that a run leaves in each layer, worked out without making the gold rows."""
     history = read_history(spark, data_dir)
     staged = read_staged(spark, data_dir).withColumn("fact_rows", fan_out())
     totals = materialize(

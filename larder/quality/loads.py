@@ -95,15 +95,15 @@ def daily_growth(raw: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def load_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each day's volume and missing values with the week before, to reveal outages and faulty crawls."""
+    """Daily completeness of each column against the week before, where a bad crawl stands out."""
     return daily_completeness(read_raw(spark, data_dir))
 
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per load day how late rows arrive and how often an older crawl displaces a fresher one."""
+    """Daily delay between crawl and load, and the products that a delayed row has set back."""
     return daily_lateness(read_raw(spark, data_dir))
 
 
 def catalogue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report daily how many products were seen and new, and how much of the catalogue the last week covered."""
+    """Daily counts of seen, first-seen and known products, with a rolling week of coverage."""
     return daily_growth(read_raw(spark, data_dir), read_history(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.cleaning import cleaned
 from larder.functions.lists import members
-from larder.operators.rows import stacked
+from larder.operators.rows import stacked, with_zeros
 from larder.silver.products import read_raw
 from larder.sources.schemas import NUTRIENTS, PRODUCT_COLUMNS
 
@@ -40,16 +40,13 @@ def profile_columns(raw: DataFrame) -> DataFrame:
             F.bool_or(F.trim(text) == "").alias("is_blank"),
         )
     )
-    every_column = raw.sparkSession.range(1, numPartitions=1).select(
-        stacked("column_name", {name: {"count": F.lit(0)} for name in PRODUCT_COLUMNS})
-    )
 
     def rows_where(condition: Column) -> Column:
         return F.when(condition, rows).otherwise(0)
 
     is_value = text.isNotNull() | number.isNotNull()
     return (
-        values.unionByName(every_column, allowMissingColumns=True)
+        with_zeros(values, "column_name", PRODUCT_COLUMNS, "count")
         .groupBy("column_name")
         .agg(
             F.sum(rows).alias("row_count"),
@@ -88,10 +85,10 @@ def heavy_keys(raw: DataFrame) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the ten raw product columns: nulls, blanks, distinct values, skew, lengths and ranges."""
+    """Summary statistics of each raw product column, exact and before any cleaning."""
     return profile_columns(read_raw(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the ids, barcodes and brands that hold a large share of the raw rows."""
+    """The few ids, codes and brands that dominate the raw table, from a sketch."""
     return heavy_keys(read_raw(spark, data_dir))

@@ -9,7 +9,7 @@ from larder.functions.keys import surrogate_key
 from larder.functions.lists import members, slots
 from larder.gold.dimensions import member_dimension, product_dimension
 from larder.history.snapshots import read_history
-from larder.operators.rows import stacked, union_all
+from larder.operators.rows import stacked, union_all, with_zeros
 from larder.silver.products import read_staged
 from larder.sources.inputs import read_input
 from larder.sources.schemas import FACT_KEYS, KINDS, LIST_COLUMNS
@@ -40,10 +40,7 @@ def check_relationships(usage: DataFrame, dimensions: list[DataFrame]) -> DataFr
         dimension.where("is_current").select(F.lit(name).alias("column_name"), F.col(name).alias("key"), "is_current")
         for name, dimension in zip(FACT_KEYS, dimensions, strict=True)
     ).dropDuplicates(["column_name", "key"])
-    every_column = usage.sparkSession.range(1, numPartitions=1).select(
-        stacked("column_name", {name: {"fact_rows": F.lit(0)} for name in FACT_KEYS})
-    )
-    matched = usage.join(current, ["column_name", "key"], "left").unionByName(every_column, allowMissingColumns=True)
+    matched = with_zeros(usage.join(current, ["column_name", "key"], "left"), "column_name", FACT_KEYS, "fact_rows")
     rows, is_null = F.col("fact_rows"), F.isnull("key")
     is_orphan = ~is_null & F.isnull("is_current")
     return matched.groupBy("column_name").agg(
@@ -56,7 +53,7 @@ def check_relationships(usage: DataFrame, dimensions: list[DataFrame]) -> DataFr
 
 
 def relationship_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fact rows whose keys have no current row in the dimensions as stored."""
+    """Per foreign key of the fact table, how many rows the stored dimensions would leave orphaned."""
     dimensions = [
         product_dimension(read_history(spark, data_dir)),
         *(member_dimension(read_input(spark, data_dir, kind.history_name), kind) for kind in KINDS),

@@ -57,5 +57,5 @@ def closest_better(products: DataFrame) -> DataFrame:
 
 
 def healthier_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product graded D or E and each of its countries, suggest a comparable, better-graded one."""
+    """A swap for each product graded D or E: better grade, same shelf, closest energy."""
     return closest_better(read_staged(spark, data_dir))

@@ -94,5 +94,5 @@ def report_nutrition_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_nutrition_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each brand with every product counted once, free of the fact table's weighting."""
+    """A scorecard per brand in which all products weigh the same."""
     return brand_scorecards(read_staged(spark, data_dir))

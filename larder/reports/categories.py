@@ -92,20 +92,20 @@ def outliers(products: DataFrame) -> DataFrame:
 
 
 def nutrition_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise nutrition by category, country and grade with all subtotals, each product once per cell."""
+    """Product counts and mean amounts for every roll-up of category, country and grade."""
     return cube_of(read_staged(spark, data_dir))
 
 
 def lowest_sugar_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten products with the least sugar in every category."""
+    """Each category's ten least sweet products."""
     return least_sweet(read_staged(spark, data_dir))
 
 
 def approx_nutrition_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of energy and sugars in every category, as usual ranges to compare products with."""
+    """The usual range of energy and sugars in each category, as estimated percentiles."""
     return usual_ranges(read_staged(spark, data_dir))
 
 
 def nutrition_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag valid amounts that lie far outside their category, such as kilojoules entered as kilocalories."""
+    """Amounts beyond their category's outer fences, which are often unit or typing errors."""
     return outliers(read_staged(spark, data_dir))

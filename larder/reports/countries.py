@@ -95,15 +95,15 @@ def products_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def grade_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare countries by the nutrition grades of the products sold there."""
+    """A league table of countries by their share of products graded A or B."""
     return grade_mix(read_staged(spark, data_dir))
 
 
 def country_assortment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of their product range each pair of countries shares."""
+    """How alike the shelves of two countries are, as the Jaccard index of their products."""
     return shared_ranges(read_staged(spark, data_dir))
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sketches per country and estimate distinct products by day, week and overall from them."""
+    """Distinct products per country and day, week or all time, from stored daily sketches."""
     return products_by_period(store_daily_sketches(Warehouse.for_trial(spark), read_cleaned(spark, data_dir)))

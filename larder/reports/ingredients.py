@@ -9,7 +9,7 @@ from larder.functions.lists import ingredients
 from larder.operators.rows import once
 from larder.operators.together import distinct_lists, listed_together
 from larder.operators.vocabulary import build_vocabulary, encode
-from larder.scratch import materialize, materialize_counted
+from larder.scratch import materialize
 from larder.silver.products import read_staged
 
 # A pair is frequent if at least this many products have it, and at least one product in so many.
@@ -39,7 +39,8 @@ def frequent_pairs(products: DataFrame) -> DataFrame:
     A pair cannot be more frequent than its parts, so rare ingredients are left out before any pair is made.
     """
     listed = products.select("id", once(ingredients("ingredients_text")).alias("names"))
-    labels, labelled = materialize_counted(listed.where(F.size("names") > 0))
+    labels = materialize(listed.where(F.size("names") > 0))
+    labelled = labels.count()
     support = max(MIN_PAIR_PRODUCTS, math.ceil(labelled / PAIR_ONE_IN))
     frequent = build_vocabulary(labels, "names", support)
     lists = distinct_lists(encode(labels, ["id"], "names", frequent), "codes")
@@ -60,10 +61,10 @@ def frequent_pairs(products: DataFrame) -> DataFrame:
 
 
 def ingredient_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the products that use each ingredient, how often it leads the label, and how sweet they are."""
+    """Each ingredient's reach across the catalogue, and the mean sugars of what contains it."""
     return ingredient_usage(read_staged(spark, data_dir))
 
 
 def ingredient_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ingredients that are often used together, and how much more often than by chance."""
+    """Market-basket analysis of labels: the frequent pairs of ingredients and their lift."""
     return frequent_pairs(read_staged(spark, data_dir))

@@ -47,7 +47,7 @@ def largest_fan_outs(products: DataFrame, count: int = PROFILED_PRODUCTS) -> Dat
 
 
 def report_products_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List current product names with their grade and the number of fact rows behind each, best grade first."""
+    """Fact rows per current product name and grade, best grade first."""
     # After a snapshot, a staged product's current rows are those it confirmed, or else one new one.
     products = read_staged(spark, data_dir).withColumn("fact_rows", fan_out())
     matched = with_confirmed(products, read_history(spark, data_dir), "id", TRACKED_COLUMNS)
@@ -55,5 +55,5 @@ def report_products_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the hundred products that blow up the fact table most and so dominate its averages."""
+    """The hundred products with the most fact rows, which pull hardest on every average."""
     return largest_fan_outs(read_staged(spark, data_dir))

@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from larder.session import is_local
 from larder.sources.folders import Folder
@@ -33,16 +32,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once and return them without lineage, read by ``spark`` if given.
 
     A Parquet copy is used rather than ``checkpoint()`` because it is compressed, lets each reader
-    prune columns and tells the optimizer the true size.
+    prune columns, can be counted from its footers and tells the optimizer the true size.
     """
     spark = spark or rows.sparkSession
     path = f"{new_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, counted on the way."""
-    counter = Observation()
-    stored = materialize(rows.observe(counter, F.count("*").alias("rows")))
-    return stored, counter.get["rows"]

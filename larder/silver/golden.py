@@ -27,12 +27,12 @@ def golden_records(raw: DataFrame) -> DataFrame:
         .agg(*newest_values, F.count("*").alias("sightings"))
     )
     # Every sighting has a name, so the name's row is the newest of all.
-    is_older = [F.col(name)["load_seq"] != F.col("product_name")["load_seq"] for name in ATTRIBUTES]
-    filled = sum(F.when(older, 1).otherwise(0) for older in is_older)
+    sources = [F.col(name)["load_seq"] for name in ATTRIBUTES if name != "product_name"]
+    filled = sum(F.when(source != F.col("product_name")["load_seq"], 1).otherwise(0) for source in sources)
     values = [F.col(name)["value"].alias(name) for name in ATTRIBUTES]
     return clean(chosen.select("id", *values, "sightings", filled.alias("filled_columns")))
 
 
 def product_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one record per product, filling the gaps of its newest row from older sightings."""
+    """Each product's latest known value in every column, for when its newest row has holes."""
     return golden_records(read_raw(spark, data_dir))

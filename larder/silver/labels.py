@@ -68,7 +68,7 @@ def ingredient_tree(products: DataFrame) -> DataFrame:
 
 def _pieces(products: DataFrame) -> DataFrame:
     """The pieces of each label with what they say, and the brackets that open (+) or close (-) after each."""
-    label = F.ltrim("ingredients_text", F.lit(_SEPARATORS))
+    label = F.btrim("ingredients_text", F.lit(_SEPARATORS))
     cut = F.posexplode(F.regexp_extract_all(label, F.lit(_PIECE), 0)).alias("piece_no", "piece")
     piece = F.col("piece")
     # Most pieces are a bare name, and skip the patterns for percentages, marks and brackets.
@@ -101,5 +101,5 @@ def _with_levels(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 
 def parse_ingredient_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse each staged product's label into nested ingredients with percentages, additives and allergens."""
+    """Labels as trees of ingredients, with stated shares, additive codes and allergen marks."""
     return ingredient_tree(read_staged(spark, data_dir))

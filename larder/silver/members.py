@@ -51,7 +51,7 @@ def list_items(products: DataFrame, kind: ListKind, run_time: datetime) -> DataF
 
 
 def stg_list_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and test the three silver list tables, and return their items together."""
+    """The silver brand, category and country tables, one row per list item, stored and tested."""
     warehouse = Warehouse.for_trial(spark)
     products = materialize(read_staged(spark, data_dir).select("id", "code", *LIST_COLUMNS))
     tables = warehouse.replace_all({STG_MEMBERS[kind]: list_items(products, kind, TRIAL_RUN_TIME) for kind in KINDS})

@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from larder.functions.cleaning import cleaned, cleaned_columns, has_value
-from larder.functions.keys import fingerprint
+from larder.functions.cleaning import RULES, cleaned, has_value
 from larder.operators.rows import newest_per_key
 from larder.quality.column_tests import record_tests
 from larder.sources.inputs import read_input
 from larder.sources.layout import STG_PRODUCTS
-from larder.sources.schemas import LOAD_ORDER, NUTRIENTS, TEXT_COLUMNS
+from larder.sources.schemas import LOAD_ORDER
 from larder.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 
 
@@ -22,7 +20,7 @@ def candidate_rows(raw: DataFrame) -> DataFrame:
 
 def clean(candidates: DataFrame) -> DataFrame:
     """Clean the other columns of ``candidate_rows``. The id is left alone, so a partitioning by it lasts."""
-    return candidates.withColumns(cleaned_columns(name for name in candidates.columns if name != "id"))
+    return candidates.withColumns({name: cleaned(name) for name in RULES.keys() & candidates.columns if name != "id"})
 
 
 def cleaned_rows(raw: DataFrame) -> DataFrame:
@@ -30,17 +28,17 @@ def cleaned_rows(raw: DataFrame) -> DataFrame:
     return clean(candidate_rows(raw))
 
 
+def newest_rows(raw: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+    """Per id, the one of ``candidate_rows`` that is greatest in ``order``."""
+    return newest_per_key(candidate_rows(raw), ["id"], order)
+
+
 def stage(raw: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
-    """The staged products: per id the cleaned row that is greatest in ``order``.
+    """The staged products: the newest row of each id, cleaned.
 
     The winners are chosen first, so the costly text rules run once per product and not per sighting.
     """
-    return clean(newest_per_key(candidate_rows(raw), ["id"], order))
-
-
-def product_fingerprint() -> Column:
-    """A digest of the ten product columns. Adding 0 turns -0 into the 0 that it equals."""
-    return fingerprint([*TEXT_COLUMNS, *(F.col(name) + 0.0 for name in NUTRIENTS)])
+    return clean(newest_rows(raw, order))
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +57,7 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and test the silver product table: the newest raw row of each id, cleaned and validated."""
+    """The silver product table: each id's newest raw row, cleaned, stored and tested."""
     warehouse = Warehouse.for_trial(spark)
     products = warehouse.replace(STG_PRODUCTS, read_staged(spark, data_dir))
     record_tests(warehouse, [STG_PRODUCTS], TRIAL_RUN_TIME)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.keys import fingerprint
 from larder.ingest.records import RECORD_ORDER, accepted, file_records
 from larder.scratch import materialize
-from larder.silver.products import product_fingerprint, read_staged, stage
+from larder.silver.products import read_staged, stage
 from larder.sources.inputs import read_input
 from larder.sources.layout import STG_PRODUCTS
-from larder.sources.schemas import PRODUCT_COLUMNS
+from larder.sources.schemas import NUTRIENTS, PRODUCT_COLUMNS, TEXT_COLUMNS
 from larder.sources.warehouse import Warehouse
 
 
@@ -19,10 +20,12 @@ def upsert_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """
     table = warehouse.table(STG_PRODUCTS)
     incoming = stage(accepted(file_records(files)), RECORD_ORDER)
-    stored = table.read().select("id", product_fingerprint().alias("stored"))
+    # Adding 0 turns -0 into the 0 that it equals.
+    content = fingerprint([*TEXT_COLUMNS, *(F.col(name) + 0.0 for name in NUTRIENTS)])
+    stored = table.read().select("id", content.alias("stored"))
     action = (
         F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("stored") == product_fingerprint(), "confirmed")
+        .when(F.col("stored") == content, "confirmed")
         .otherwise("updated")
     )
     judged = materialize(
@@ -38,7 +41,7 @@ def upsert_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def upsert_staged_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the landed files into the staged products, and return the table with what happened to each row."""
+    """The silver products after merging in the waiting files, each marked with what the merge did."""
     warehouse = Warehouse.for_trial(spark)
     warehouse.replace(STG_PRODUCTS, read_staged(spark, data_dir))
     actions = upsert_files(warehouse, read_input(spark, data_dir, "landed_files"))

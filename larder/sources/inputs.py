@@ -11,8 +11,8 @@ from larder.session import parallelism
 from larder.sources.folders import Folder
 from larder.sources.schemas import INPUT_SCHEMAS, LANDED_FILES, require_schema
 
-# A stream takes at most this many bytes of files per task into one batch, so a stop loses little work.
-BATCH_BYTES_PER_TASK = 2**30
+# A stream takes at most this many files per task into one batch, so a stop loses little work.
+BATCH_FILES_PER_TASK = 32
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,12 +33,12 @@ def read_optional_input(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return read_checked_input(spark, data_dir, name)
 
 
-def read_landing_folder(spark: SparkSession, *folders: str, recursive: bool = True) -> DataFrame:
+def read_landing_folder(spark: SparkSession, *folders: str) -> DataFrame:
     """The non-empty files of real folders, in the shape of the table ``landed_files``."""
     filled = [_literal(folder) for folder in folders if Folder(spark, folder).exists()]
     if not filled:
         return no_rows(spark, LANDED_FILES)
-    return _as_landed_files(spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(filled))
+    return _as_landed_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(filled))
 
 
 def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,10 +62,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def _file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes files in bounded batches, however old they are."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * parallelism(spark))
+    batch_size = files_per_batch or BATCH_FILES_PER_TASK * parallelism(spark)
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=batch_size)
 
 
 def _as_landed_files(files: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ readers of an earlier state are never disturbed. A table has one writer at a tim
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -43,7 +43,7 @@ class _Write:
 
 
 class Table:
-    """The stored rows of one ``TableSpec``. The writing methods return the number of rows written."""
+    """The stored rows of one ``TableSpec``."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
@@ -76,27 +76,27 @@ class Table:
         unused = [write for write in self._attempts() if live and write < live[-1] and write not in live]
         return [f"{self.path}/{write.folder}" for write in unused]
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        return self._write(rows, self.spec.schema, "full")
+        self._write(rows, self.spec.schema, "full")
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Add ``rows`` as a numbered batch. Writing a number again supersedes the earlier attempt."""
+    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Add ``rows`` as a numbered batch and return them as stored. A number written again replaces its batch."""
         return self._write(rows, self.spec.schema, f"batch{batch or self.last_batch() + 1}")
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> int:
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Delete the keys in ``removed``, then insert or replace ``rows``; only the changes are written."""
         writes = self._live_writes()
         if not writes:
-            return self.replace(rows)
+            self.replace(rows)
+            return
         changes = rows.select(*self.spec.schema.names, F.lit(False).alias(_REMOVED.name))
         if removed is not None:
             deletions = removed.select(*self.spec.key, F.lit(True).alias(_REMOVED.name))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        written = self._write(changes, StructType([*self.spec.schema, _REMOVED]), "upsert")
+        self._write(changes, StructType([*self.spec.schema, _REMOVED]), "upsert")
         if len(writes) > MAX_PENDING_UPSERTS:
             self.replace(self.read())
-        return written
 
     def _changes(self, write: _Write) -> DataFrame:
         rows = self._scan([write], StructType([*self.spec.schema, _REMOVED]))
@@ -111,14 +111,12 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{write.folder}" for write in writes])
 
-    def _write(self, rows: DataFrame, schema: StructType, label: str) -> int:
+    def _write(self, rows: DataFrame, schema: StructType, label: str) -> DataFrame:
         number = 1 + max((write.number for write in self._attempts()), default=0)
-        counter = Observation()
+        folder = f"{self.path}/{number:08d}-{label}"
         columns = [F.col(each.name).cast(each.dataType).alias(each.name, metadata=each.metadata) for each in schema]
-        described = rows.select(columns).observe(counter, F.count("*").alias("rows"))
-        writer = described.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:08d}-{label}")
-        return counter.get["rows"]
+        rows.select(columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        return self.spark.read.schema(schema).parquet(folder)
 
     def _attempts(self) -> list[_Write]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.children()))

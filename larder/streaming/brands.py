@@ -62,5 +62,5 @@ def follow_brand_nutrition(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def stream_brand_nutrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the nutrition-by-brand report current as raw rows arrive and products change."""
+    """The brand report as a stream maintains it while products change."""
     return follow_brand_nutrition(Warehouse.for_trial(spark), stream_input(spark, data_dir, "products_raw"))

@@ -143,10 +143,10 @@ def _sessions(slots: DataFrame) -> DataFrame:
 
 
 def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor crawl throughput, rate limiting and failures in five-minute windows as responses arrive."""
+    """Live five-minute counts of the crawler's successes, throttling and errors."""
     return follow_health(Warehouse.for_trial(spark), stream_input(spark, data_dir, "api_pages"))
 
 
 def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect the stops and restarts of each crawl as responses arrive, and the pages covered in between."""
+    """A live list of each crawl's bursts of activity, split at pauses of over half an hour."""
     return follow_sessions(Warehouse.for_trial(spark), stream_input(spark, data_dir, "api_pages"))

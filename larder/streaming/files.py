@@ -24,7 +24,7 @@ def follow_landed_files(
 
 
 def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed files as a stream, each exactly once, and return the raw table."""
+    """The raw table, filled by a stream that takes every landed file exactly once."""
     files = stream_input(spark, data_dir, "landed_files")
     records = follow_landed_files(Warehouse.for_trial(spark), files, TRIAL_RUN_TIME)
     return records.select("file_path", "record_no", *PRODUCT_COLUMNS, "landed_at")

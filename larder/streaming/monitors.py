@@ -74,11 +74,11 @@ def follow_unknown_members(warehouse: Warehouse, raw: DataFrame, known: DataFram
 
 
 def stream_duplicate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch arriving raw rows for ids and barcodes that are loaded more than once in a day."""
+    """A live list of the ids and codes loaded twice within one day."""
     return follow_duplicates(Warehouse.for_trial(spark), stream_input(spark, data_dir, "products_raw"))
 
 
 def stream_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announce the brands, categories and countries that the stored dimensions lack, as raw rows arrive."""
+    """A live list of the brands, categories and countries that no snapshot has recorded yet."""
     raw = stream_input(spark, data_dir, "products_raw")
     return follow_unknown_members(Warehouse.for_trial(spark), raw, read_open_members(spark, data_dir))

@@ -64,9 +64,9 @@ def follow_versions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     observations, versions = warehouse.table(OBSERVATIONS), warehouse.table(CRAWL_TIME_HISTORY)
 
     def take_in(batch: DataFrame, number: int) -> None:
-        observations.append(clean(batch), number)
+        fresh = observations.append(clean(batch), number)
         if versions.exists():
-            versions.upsert(*_rechained(versions.read(), observations.read(), observations.read_batch(number)))
+            versions.upsert(*_rechained(versions.read(), observations.read(), fresh))
         else:
             versions.replace(_chained(observations.read()))
 
@@ -98,10 +98,10 @@ def _rechained(versions: DataFrame, observations: DataFrame, fresh: DataFrame) -
 
 
 def stream_staged_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the silver product table up to date as raw rows arrive in any order."""
+    """The silver product table as a stream maintains it, whatever order the rows come in."""
     return follow_products(Warehouse.for_trial(spark), stream_input(spark, data_dir, "products_raw"))
 
 
 def stream_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain product versions by crawl time from a stream, fitting late rows into the past."""
+    """Versions dated by crawl time, which a stream rewrites when a row turns up late."""
     return follow_versions(Warehouse.for_trial(spark), stream_input(spark, data_dir, "products_raw"))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.skew import HOT_KEY_SETTING
 from larder.session import create_session, overridden
@@ -63,7 +63,7 @@ def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     armed: dict[TableSpec, bool] = {}
     write = Table._write
 
-    def write_or_stop(table: Table, *arguments) -> int:
+    def write_or_stop(table: Table, *arguments) -> DataFrame:
         if table.spec not in armed:
             return write(table, *arguments)
         if armed.pop(table.spec):

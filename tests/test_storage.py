@@ -25,7 +25,7 @@ def stock(spark, *rows):
 def test_table_is_empty_until_written_and_then_keeps_descriptions(spark, warehouse):
     table = warehouse.table(STOCK)
     assert not table.exists() and table.read().isEmpty()
-    assert table.replace(stock(spark, ("a", 1), ("b", 2))) == 2
+    assert table.append(stock(spark, ("a", 1), ("b", 2))).count() == 2
     assert spark.read.parquet(*table.read().inputFiles()).schema["amount"].metadata == {"comment": "How many"}
 
 
@@ -75,8 +75,8 @@ def test_scratch_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
-    stored, count = scratch.materialize_counted(session.range(5))
-    assert count == 5 and all(str(tmp_path) in path for path in stored.inputFiles())
+    stored = scratch.materialize(session.range(5))
+    assert stored.count() == 5 and all(str(tmp_path) in path for path in stored.inputFiles())
 
 
 def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
