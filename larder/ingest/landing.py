@@ -82,11 +82,11 @@ def land_pages(warehouse: Warehouse, pages: DataFrame, records_per_file: int = R
 
 def _page_entries(fetches: DataFrame) -> DataFrame:
     """One row per entry of a page, and one in position 1 for a fetch that failed or brought nothing."""
-    judged = fetches.withColumn("failure", F.when(~is_good_fetch(), F.struct(*API_PAGES.names)))
+    assessed = fetches.withColumn("failure", F.when(~is_good_fetch(), F.struct(*API_PAGES.names)))
     entries = F.posexplode_outer(F.when(F.col("failure").isNull(), product_entries())).alias("index", "entry")
     position = F.coalesce(F.col("index") + 1, F.lit(1)).alias("position")
     product = F.when(is_product(F.col("entry")), F.from_json("entry", API_PRODUCT)).alias("product")
-    return judged.select("*", entries).select("fetch_id", "fetched_at", "failure", position, product)
+    return assessed.select("*", entries).select("fetch_id", "fetched_at", "failure", position, product)
 
 
 def _write_files(products: DataFrame, folder: str, records_per_file: int) -> None:

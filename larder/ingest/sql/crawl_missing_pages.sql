@@ -1,10 +1,10 @@
--- uses: judged_fetches
+-- uses: assessed_fetches
 WITH expected AS (
     SELECT crawl_id, unnest(generate_series(1, max(page_no))) AS page_no FROM api_pages GROUP BY crawl_id
 ), missing AS (
     SELECT crawl_id, page_no, count(fetch_id) AS fetches,
            page_no - row_number() OVER (PARTITION BY crawl_id ORDER BY page_no) AS run
-    FROM expected LEFT JOIN judged_fetches USING (crawl_id, page_no)
+    FROM expected LEFT JOIN assessed_fetches USING (crawl_id, page_no)
     GROUP BY crawl_id, page_no
     HAVING NOT coalesce(bool_or(is_good), false)
 )

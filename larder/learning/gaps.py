@@ -72,7 +72,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
 
 
 def predict_missing_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted grade for every product, with held-out rows to judge the model by."""
+    """A predicted grade for every product, with held-out rows to measure the model on."""
     return predict_grades(read_staged(spark, data_dir))
 
 

@@ -85,6 +85,6 @@ def lookup(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark will broadcast the frame, judging by the size of the files behind it."""
+    """Whether Spark will broadcast the frame, going by the size of the files behind it."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -32,9 +32,9 @@ def check_barcodes(products: DataFrame) -> DataFrame:
         .when(checksum % 10 != 0, "wrong_check_digit")
         .otherwise("valid")
     )
-    judged = products.withColumn("padded", F.lpad(code, width, "0")).withColumn("status", status)
+    assessed = products.withColumn("padded", F.lpad(code, width, "0")).withColumn("status", status)
     gtin = F.when(F.col("status") == "valid", padded)
-    return judged.select(F.col("id").alias("product_id"), code, "status", gtin.alias("gtin"))
+    return assessed.select(F.col("id").alias("product_id"), code, "status", gtin.alias("gtin"))
 
 
 def check_amounts(products: DataFrame) -> DataFrame:

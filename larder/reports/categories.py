@@ -87,8 +87,8 @@ def outliers(products: DataFrame) -> DataFrame:
     quartiles = materialize(values_at(amounts, group, "amount", places).where(F.col("value_count") >= MIN_GROUP_SIZE))
     amount, q1, q3 = map(F.col, ["amount", "q1", "q3"])
     side = F.when(amount < q1 - FENCE_WIDTH * (q3 - q1), "low").when(amount > q3 + FENCE_WIDTH * (q3 - q1), "high")
-    judged = lookup(amounts, quartiles, group, spread_by=["product_id"], how="inner")
-    return judged.where(side.isNotNull()).select(*group, "product_id", amount, q1, q3, side.alias("side"))
+    assessed = lookup(amounts, quartiles, group, spread_by=["product_id"], how="inner")
+    return assessed.where(side.isNotNull()).select(*group, "product_id", amount, q1, q3, side.alias("side"))
 
 
 def nutrition_cube(spark: SparkSession, data_dir: str) -> DataFrame:

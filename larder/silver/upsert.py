@@ -28,7 +28,7 @@ def upsert_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         .when(F.col("stored") == content, "confirmed")
         .otherwise("updated")
     )
-    judged = materialize(
+    assessed = materialize(
         incoming.join(stored, "id", "left").select(
             *PRODUCT_COLUMNS,
             F.col("landed_at").alias("loaded_at"),
@@ -36,8 +36,8 @@ def upsert_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
             action.alias("action"),
         )
     )
-    table.upsert(judged.where(F.col("action") != "confirmed"))
-    return judged.select("id", "action")
+    table.upsert(assessed.where(F.col("action") != "confirmed"))
+    return assessed.select("id", "action")
 
 
 def upsert_staged_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,15 +64,15 @@ CRAWL_SESSIONS = TableSpec(
 
 
 def follow_health(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Keep the counts of outcomes per five minutes, and return them. Bodies are judged before any shuffle."""
+    """Keep the counts of outcomes per five minutes, and return them. Bodies are assessed before any shuffle."""
     log, health = warehouse.table(FETCH_OUTCOMES), warehouse.table(CRAWL_HEALTH)
 
     def take_in(batch: DataFrame, number: int) -> None:
         health.upsert(_windows(_fetches_of_days(log, batch, number)))
 
     product_count = F.coalesce(F.array_size(F.filter(product_entries(), is_product)), F.lit(0))
-    judged = pages.withColumn("products", F.when(is_good_fetch(), product_count)).drop("body")
-    drain(warehouse, CRAWL_HEALTH.name, judged, take_in)
+    assessed = pages.withColumn("products", F.when(is_good_fetch(), product_count)).drop("body")
+    drain(warehouse, CRAWL_HEALTH.name, assessed, take_in)
     return health.read()
 
 

@@ -6,6 +6,7 @@ instead, of which a batch reads just the days that it touches.
 """
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 def drain(warehouse: Warehouse, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
     """Pass each batch of new or changed ``rows`` to ``handle``, with its number from 1, and then stop.
@@ -39,7 +42,7 @@ def drain(warehouse: Warehouse, name: str, rows: DataFrame, handle: Callable[[Da
     spark = warehouse.spark
     settings = {setting: spark.conf.get(setting, default) for setting, default in STATE_SETTINGS.items()}
     # A stream copies the session's settings as it starts, so they need not outlast that moment.
-    with overridden(spark, settings | {"spark.sql.shuffle.partitions": str(parallelism(spark))}):
+    with _STARTING, overridden(spark, settings | {"spark.sql.shuffle.partitions": str(parallelism(spark))}):
         query = writer.start()
     query.awaitTermination()
 

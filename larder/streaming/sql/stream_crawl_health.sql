@@ -4,5 +4,5 @@ SELECT to_timestamp(epoch_us(fetched_at) // 300000000 * 300) AS window_start, co
        count(*) FILTER (http_status IS NULL) AS no_response,
        count(*) FILTER (NOT is_good AND http_status <> 429) AS other_failures,
        count(*) FILTER (attempt > 1) AS retries, coalesce(sum(objects), 0)::BIGINT AS products
-FROM judged_fetches LEFT JOIN (SELECT fetch_id, count(*) AS objects FROM page_objects GROUP BY fetch_id) USING (fetch_id)
+FROM assessed_fetches LEFT JOIN (SELECT fetch_id, count(*) AS objects FROM page_objects GROUP BY fetch_id) USING (fetch_id)
 GROUP BY window_start

@@ -1,7 +1,7 @@
--- uses: judged_fetches
+-- uses: assessed_fetches
 WITH paused AS (
     SELECT *, epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER (PARTITION BY crawl_id ORDER BY fetched_at)) AS pause
-    FROM judged_fetches
+    FROM assessed_fetches
 ), numbered AS (
     SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY crawl_id ORDER BY fetched_at) AS session_no FROM paused
 )

@@ -7,21 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators.skew import HOT_KEY_SETTING
 from larder.session import create_session, overridden
 from larder.sources.table import Table, TableSpec
 from larder.sources.warehouse import Warehouse
-from tests.awkward import awkward_tables
+from tests.awkward import AS_IF_HUGE, awkward_tables
 from tests.building import Stopped, write_tables
 
-# Makes tiny inputs take the paths meant for huge ones, and exposes any reliance on the session's zone.
-AS_IF_HUGE = {
-    HOT_KEY_SETTING: "6",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.session.timeZone": "Asia/Kathmandu",
-}
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -30,7 +21,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = create_session("local[4]", settings)
+    session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

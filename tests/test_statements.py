@@ -1,22 +1,48 @@
 """Every query with an exact result returns what its SQL statement does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from larder.queries import QUERIES
+from larder.session import overridden
 from larder.statements import statement_files
+from tests.awkward import AS_IF_HUGE
 from tests.comparing import assert_same, stated
 
 STATED = [name for name in QUERIES if name in statement_files()]
 
 
+def run_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the queries of the selected tests that use a fixture, several at a time because each mostly waits."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with overridden(spark, AS_IF_HUGE):
+        return run_selected(request, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_same(QUERIES[name](spark, sample_dir), stated(name, sample_dir))
+def test_on_sample_tables(sample_results, sample_dir, name):
+    assert_same(sample_results[name].result(), stated(name, sample_dir))
 
 
-@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_hot_keys_split(spark, awkward_dir, name):
+def test_on_awkward_rows_with_hot_keys_split(awkward_results, awkward_dir, name):
     expected = stated(name, awkward_dir)
     assert expected.num_rows
-    assert_same(QUERIES[name](spark, awkward_dir), expected)
+    assert_same(awkward_results[name].result(), expected)
