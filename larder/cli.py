@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("larder").setLevel(logging.INFO)
     result = options.run(create_session(), options)
     if isinstance(result, Build):
-        result.tests.drop("tested_at").show(truncate=False)
+        result.tests.drop("tested_at").orderBy("passed", "table_name", "test_name").show(truncate=False)
         return int(options.strict and not result.passed)
     if options.out:
         result.write.parquet(options.out)

@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LIST_ITEM = r"[^, ](?:[^,]*[^, ])?"
+
+# From the start of a piece: skip the padding, pass its first letter, and end on its last unpadded character.
 _LABEL_PIECE = rf"(?<![^,;()])[ ._]*+([^,;(){ascii_lowercase}]*+[a-z](?:[^,;()]*[^,;() ._])?)"
 
 

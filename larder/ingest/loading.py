@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from larder.ingest.ledger import not_yet_done
 from larder.ingest.records import accepted, file_records, is_loadable, rejected
+from larder.scratch import materialize
 from larder.session import side_by_side
 from larder.sources.inputs import read_input, read_landing_folder
 from larder.sources.schemas import FILE_PATH, LANDED_AT, LOADED_AT, LONG, PRODUCT, PRODUCT_COLUMNS, TEXT, column
@@ -62,7 +63,7 @@ def load_files(warehouse: Warehouse, files: DataFrame, run_time: datetime) -> Lo
         return warehouse.table(spec).append(stamped, load_no).count()
 
     pending = _pending(warehouse, files)
-    records = file_records(pending)
+    records = materialize(file_records(pending))
     writes = [partial(store, RAW_RECORDS, accepted(records)), partial(store, REJECTED_RECORDS, rejected(records))]
     record_counts = side_by_side(warehouse.spark, writes)
     counts = LoadCounts(store(LOADED_FILES, pending), *record_counts)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from larder.functions import csv_text
 from larder.functions.numbers import decimal_value
 from larder.operators.rows import once
+from larder.operators.skew import hot_key_rows
 from larder.sources.schemas import NUTRIENTS, PRODUCT_COLUMNS
 
 # The field values that stand for null, quoted or not.
@@ -14,6 +15,9 @@ NULL_MARKERS = ("", "NULL")
 # Of two file records, the one that is greater in these columns is the newer.
 RECORD_ORDER = ("landed_at", "file_path", "record_no")
 
+# A file is huge if it has room for a hot key's worth of records of this size.
+SHORT_RECORD_BYTES = 100
+
 
 def is_loadable() -> Column:
     """Whether a file's path marks it as a finished product file."""
@@ -27,10 +31,7 @@ def file_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     ``bad_column`` names the first amount that is not a number, and ``field_count`` tells how many fields
     the record had. With ``keep_empty_files``, a file without records has a row with a null ``record_no``.
     """
-    split = F.posexplode_outer if keep_empty_files else F.posexplode
-    lines = files.where(is_loadable()).select(
-        "file_path", "landed_at", split(csv_text.records("file_text")).alias("index", "record")
-    )
+    lines = _lines(files.where(is_loadable()), keep_empty_files)
     fields = lines.withColumn("fields", once(csv_text.fields("record")))
     texts = [csv_text.field_value("fields", place).alias(name) for place, name in enumerate(PRODUCT_COLUMNS)]
     records = fields.select(
@@ -44,6 +45,15 @@ def file_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     return records.withColumn("bad_column", F.coalesce(*faults))
 
 
+def _lines(files: DataFrame, keep_empty_files: bool) -> DataFrame:
+    """The unparsed records. Those of a huge file are dealt out, since its task need only find where they end."""
+    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    columns = ["file_path", "landed_at", explode(csv_text.records("file_text")).alias("index", "record")]
+    is_huge = F.octet_length("file_text") > hot_key_rows(files.sparkSession) * SHORT_RECORD_BYTES
+    dealt_out = files.where(is_huge).select(columns).repartition("file_path", "index")
+    return files.where(~is_huge).select(columns).unionByName(dealt_out)
+
+
 def accepted(records: DataFrame) -> DataFrame:
     """The records that load, with their amounts as numbers."""
     sound = records.where(F.col("bad_column").isNull()).drop("bad_column", "field_count")

@@ -8,7 +8,7 @@ from larder.functions.lists import items, members
 from larder.operators.graph import connected_components
 from larder.operators.rows import once
 from larder.operators.skew import lookup
-from larder.operators.together import distinct_lists, listed_together, member_counts
+from larder.operators.together import distinct_lists, group_counts, listed_together, member_counts
 from larder.scratch import materialize
 from larder.silver.members import per_member
 from larder.silver.products import read_raw, read_staged
@@ -103,14 +103,7 @@ def families(products: DataFrame) -> DataFrame:
         F.min_by("member", F.struct(-F.col("row_count"), "member")).alias("family_name"),
         F.count("*").alias("family_brands"),
     )
-    mentions = lists.withColumn("member", F.explode("members"))
-    sizes = (
-        lookup(mentions, brands.select("member", "family"), ["member"], spread_by=["members"])
-        .select("family", "members", "row_count")
-        .distinct()
-        .groupBy("family")
-        .agg(F.sum("row_count").alias("family_products"))
-    )
+    sizes = group_counts(lists, brands.select("member", "family")).toDF("family", "family_products")
     described = lookup(brands, names.join(sizes, "family"), ["family"], spread_by=["member"])
     return described.select(F.col("member").alias("brand_name"), "family_name", "family_brands", "family_products")
 

@@ -17,7 +17,7 @@ from larder.functions.keys import surrogate_key
 from larder.functions.lists import items, members
 from larder.operators.rows import stacked
 from larder.operators.skew import lookup
-from larder.operators.together import distinct_lists
+from larder.operators.together import distinct_lists, group_counts
 from larder.scratch import materialize
 from larder.silver.products import newest_rows, read_raw
 from larder.sources.schemas import DOUBLE, LONG, TEXT, column
@@ -147,15 +147,9 @@ def _short_forms(groups: DataFrame) -> DataFrame:
 
 def harmonized_members(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each merged country that a staged product lists, with its products and the staged members it replaces."""
-    mentions = distinct_lists(newest_rows(raw), members("countries")).withColumn("spelling", F.explode("members"))
+    lists = materialize(distinct_lists(newest_rows(raw), members("countries")))
     readable = aliases.where(F.col("country_code").isNotNull())
-    products = (
-        lookup(mentions, readable.select("spelling", "country_code"), ["spelling"], spread_by=["members"], how="inner")
-        .select("country_code", "members", "row_count")
-        .distinct()
-        .groupBy("country_code")
-        .agg(F.sum("row_count").alias("product_count"))
-    )
+    products = group_counts(lists, readable.select("spelling", "country_code")).toDF("country_code", "product_count")
     countries = readable.groupBy("country_sk", "country_code").agg(
         F.min_by("country_name", F.struct(-F.col("mentions"), "country_name")).alias("country_name"),
         F.count("*").alias("spellings"),

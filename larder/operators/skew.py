@@ -1,10 +1,11 @@
 """Finding hot keys, and joining so that no task receives all rows of one."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from larder.session import parallelism
@@ -27,9 +28,10 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A predicate for the rows of the hot keys, and into how many pieces to split them."""
+    """Which rows have a hot key, and into how many pieces to split each row's key and all hot rows together."""
 
     matches: Column
+    key_pieces: Column
     pieces: int
 
 
@@ -38,16 +40,22 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None
 
     Keys are recognised by their hash. A collision treats an ordinary key as hot, which is harmless.
     """
-    spark = rows.sparkSession
-    limit = limit or hot_key_rows(spark)
+    limit, tasks = limit or hot_key_rows(rows.sparkSession), parallelism(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys) or '0'})"
     sizes = rows.groupBy(F.expr(key_hash).alias("hash")).agg(F.count("*").alias("rows"))
     hottest = sizes.where(F.col("rows") > limit).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
     if not hottest:
         return None
-    hashes = ", ".join(f"{key.hash}L" for key in hottest)
-    tasks = min(parallelism(spark), math.ceil(sum(key.rows for key in hottest) / limit))
-    return HotKeys(F.expr(f"{key_hash} IN ({hashes})"), PIECES_PER_TASK * tasks)
+
+    def among(chosen: Iterable[Row]) -> Column:
+        return F.expr(f"{key_hash} IN ({', '.join(f'{key.hash}L' for key in chosen)})")
+
+    def pieces_for(row_count: int) -> int:
+        return PIECES_PER_TASK * min(tasks, 2 ** math.ceil(math.log2(row_count / limit)))
+
+    # Sizes go by powers of two, so a few set lookups tell each key's number of pieces.
+    tiers = [F.when(among(tier), pieces) for pieces, tier in groupby(hottest, lambda key: pieces_for(key.rows))]
+    return HotKeys(among(hottest), F.coalesce(*tiers, F.lit(1)), pieces_for(sum(key.rows for key in hottest)))
 
 
 def salted_join(
@@ -65,9 +73,8 @@ def salted_join(
     """
     if hot is None:
         return rows.join(other, list(keys), how)
-    salt = F.when(hot.matches, F.pmod(F.hash(*spread_by), F.lit(hot.pieces))).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(hot.matches, hot.pieces - 1).otherwise(0))
-    copies = other.withColumn("_salt", F.explode(salts))
+    salt = F.pmod(F.hash(*spread_by), hot.key_pieces)
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.key_pieces - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -1,8 +1,10 @@
-"""How often members stand in a list, alone and two together."""
+"""How often members stand in a list, alone, by group and two together."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.keys import fingerprint
+from larder.operators.skew import lookup
 from larder.session import parallelism
 
 PAIRS_PER_STRIPE = 20_000
@@ -19,6 +21,14 @@ def member_counts(lists: DataFrame) -> DataFrame:
     return mentions.groupBy("member").agg(F.sum("row_count").alias("row_count"))
 
 
+def group_counts(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """From stored ``distinct_lists`` and pairs of member and group: each ``group`` and the rows that touch it."""
+    mentions = lists.withColumn("list", fingerprint([F.to_json("members")])).withColumn("member", F.explode("members"))
+    grouped = lookup(mentions, groups.toDF("member", "group"), ["member"], spread_by=["list"], how="inner")
+    once_per_list = grouped.select("group", "list", "row_count").distinct()
+    return once_per_list.groupBy("group").agg(F.sum("row_count").alias("row_count"))
+
+
 def listed_together(lists: DataFrame) -> DataFrame:
     """From ``distinct_lists``: members ``first`` < ``second`` and the ``row_count`` of the rows that hold both.
 

@@ -10,15 +10,23 @@ from pyspark.sql import functions as F
 
 from larder.silver.products import read_staged
 
-# A comma between digits that lead to a percent sign is a decimal comma, not a separator.
-_TEXT = r"(?:[^,;()\[\]{}]++|(?<=\d),(?=\d++\h?%))"
-_PIECE = rf"(?!\z){_TEXT}*+[,; ]*+(?:[)\]}}][)\]}},; ]*+|[(\[{{,; ]*+)"
 _SEPARATORS = ",;()[]{} "
+
+# A comma between digits that lead to a percent sign is a decimal comma, not a separator.
+_TEXT = r"(?:[^,;()\[\]{}]++|(?<=\d),(?=\d++\h?%))*+"
+
+# A piece ends in closing or in opening brackets, never in both, so that ") (" starts a new list.
+_CLOSING = r"[)\]}][)\]},; ]*+"
+_OPENING = r"[(\[{,; ]*+"
+_PIECE = rf"(?!\z){_TEXT}[,; ]*+(?:{_CLOSING}|{_OPENING})"
+
 _PERCENT_NUMBER = r"\d(?<!\w\d)\d*+(?:[.,]\d++)?+(?=\h?%)"
 _PERCENTAGE = rf"{_PERCENT_NUMBER}\h?%"
+_ALLERGEN_MARK = r"_(?=[^_]*\pL)[^_]*+_"
 _ANY_MARK = r'[%_*"()\[\]{}\xa0]'
+
+# An E number, or any letter and number after the word "additive".
 _ADDITIVE_CODE = r"(?:(?<=\badditive )[a-z]|\be) ?-?\d{3,4}[a-z]?\b"
-_ALLERGEN_MARK = r"_[^_]*\pL[^_]*_"
 
 
 def ingredient_tree(products: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from larder.operators.similarity import similar_sets
 from larder.operators.skew import find_hot_keys, fits_broadcast, lookup
 from larder.operators.together import distinct_lists, listed_together
 from larder.scratch import materialize
+from larder.session import overridden
 from tests.building import frame
 from tests.comparing import assert_same
 
@@ -64,6 +65,14 @@ def test_hot_key_reaches_every_task(spark, skewed):
     assert find_hot_keys(skewed, ["place"]) is None
 
 
+def test_only_hot_keys_are_split_and_the_hottest_most(spark):
+    rows = frame(spark, "key string", list(zip("a" * 40 + "b" * 11 + "c" * 10)))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "4"}):
+        hot = find_hot_keys(rows, ["key"], limit=10)
+    pieces = dict(rows.select("key", hot.key_pieces).collect())
+    assert pieces["a"] >= pieces["b"] > pieces["c"] == 1
+
+
 def test_only_a_table_of_known_small_size_fits_a_broadcast(spark, skewed):
     assert fits_broadcast(materialize(skewed))
     assert not fits_broadcast(spark.range(10**10))
