@@ -68,7 +68,8 @@ def country_aliases(raw: DataFrame, overrides: Mapping[str, str] | None = None)
     )
     named = lookup(spellings, groups, ["letters"], spread_by=["spelling"])
     abbreviated = named.withColumn("short_form", F.when(F.col("is_abbreviation"), F.upper(F.replace(text, F.lit(".")))))
-    resolved = lookup(abbreviated, _short_forms(groups), ["short_form"], spread_by=["spelling"])
+    meanings = _meanings(abbreviated.select("short_form").distinct(), groups.where(~F.col("is_abbreviation")))
+    resolved = lookup(abbreviated, materialize(meanings), ["short_form"], spread_by=["spelling"])
 
     is_merged = F.col("confidence") >= MIN_CONFIDENCE
     name = F.when(is_merged, F.col("likeliest_name")).otherwise(F.coalesce("short_form", "own_name"))
@@ -119,19 +120,18 @@ def _spellings(raw: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _short_forms(groups: DataFrame) -> DataFrame:
-    """For each shortened name, the country that it most likely means and the confidence in that.
+def _meanings(short_forms: DataFrame, countries: DataFrame) -> DataFrame:
+    """For each short form that fits any, the country that it most likely means and the confidence in that.
 
     A country's claim is its mentions times how customary that style of shortening is in the data, that is,
     for what share of the countries it gives an abbreviation that really occurs.
     """
-    name = F.upper(F.replace("own_name", F.lit(".")))
+    name = F.upper("own_name")
     initials = F.array_join(F.regexp_extract_all(name, F.lit(r"(?<![\pL\pM])\pL"), 0), "")
     styles = {"two_letters": F.substring(name, 1, 2), "three_letters": F.substring(name, 1, 3), "initials": initials}
     shortened = stacked("style", {style: {"short_form": form} for style, form in styles.items()})
-    forms = groups.where(~F.col("is_abbreviation")).select(shortened, "own_name", "weight")
-    in_use = groups.where("is_abbreviation").select(name.alias("short_form"), F.lit(1).alias("is_used"))
-    tried = forms.where(F.length("short_form") > 1).join(in_use, "short_form", "left")
+    forms = countries.select(shortened, "own_name", "weight").where(F.length("short_form") > 1)
+    tried = forms.join(short_forms.withColumn("is_used", F.lit(True)), "short_form", "left")
     customs = tried.groupBy("style").agg((F.count("is_used") / F.count("*")).alias("custom"))
     claim = F.col("weight") * F.col("custom")
     return (

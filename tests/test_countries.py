@@ -47,6 +47,12 @@ def test_spellings_tags_and_abbreviations_fall_together(raw):
     }
 
 
+def test_accents_tell_abbreviations_apart(spark):
+    aliases = country_aliases(raw_frame(spark, {"countries": "Réunion, Redland, RÉ, RE"}))
+    merged = aliases.where("match_type = 'abbreviation'").select("spelling", "country_name")
+    assert rows_of(merged) == [("RE", "Redland"), ("RÉ", "Réunion")]
+
+
 def test_product_counts_once_in_a_merged_country(raw):
     members = harmonized_members(raw, country_aliases(raw)).where("country_code = 'FRANCE'")
     assert rows_of(members.drop("country_sk")) == [("FRANCE", "France", 6, 5, 4)]
