@@ -30,6 +30,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     return placed.withColumn(name, start + F.col(name) % 2**ROW_INDEX_BITS + 1)
 
 
+def offsets_in_order(rows: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows that come earlier in ascending ``order``."""
+    placed = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    return _offsets_in_ranges(placed, order, weight, name)
+
+
 def offsets_by_digest(rows: DataFrame, digest: str, weight: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over all rows with a smaller hexadecimal ``digest``.
 
@@ -39,7 +45,11 @@ def offsets_by_digest(rows: DataFrame, digest: str, weight: Column, name: str) -
     ranges = RANGES_PER_TASK * parallelism(rows.sparkSession)
     prefix = F.conv(F.substring(digest, 1, PREFIX_DIGITS), 16, 10).cast("long")
     ranged = rows.withColumn("_range", F.shiftright(prefix * ranges, 4 * PREFIX_DIGITS).cast("int"))
-    so_far = Window.partitionBy("_range").orderBy(digest).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _offsets_in_ranges(ranged, [digest], weight, name)
+
+
+def _offsets_in_ranges(ranged: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start = _range_start(ranged, F.col("_range"), weight)
     return ranged.withColumn(name, start + F.sum(weight).over(so_far) - weight).drop("_range")
 

@@ -93,5 +93,10 @@ def lookup(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark will broadcast the frame, going by the size of the files behind it."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the frame's size, which costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -34,6 +34,15 @@ class Folder:
         if self.contains(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Cannot rename {name} to {new_name} in {self.uri()}")
 
+    def write(self, name: str, content: bytes) -> str:
+        """Write a small, new file into the folder and return its path."""
+        stream = self._files.create(self._child(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return self._files.makeQualified(self._child(name)).toString()
+
     def make_temporary(self, name: str) -> str:
         """Make a subfolder that goes when the application ends, and return its path. It must be new."""
         child = self._child(name)
