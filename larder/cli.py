@@ -8,34 +8,51 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.history.repair import repair_history
-from larder.plans.build import Build, run_build
+from larder.ingest.raw_table import raw_rows
+from larder.ingest.replay import replay
+from larder.matching.countries import COUNTRY_ALIASES, country_aliases
+from larder.plans.build import BackdatedRunError, Build, run_build
 from larder.plans.daily import run_daily
 from larder.plans.serving import STORED_REPORTS, register_views
 from larder.plans.streams import STREAMS, load_arrivals, run_stream
+from larder.quality.inspection import Inspection, inspect_warehouse
 from larder.queries import BY_AREA, QUERIES
 from larder.session import create_session
 from larder.sources.warehouse import Warehouse
 
+logger = logging.getLogger("larder")
+
 SHOWN_ROWS = 50
 
+# The exit status of a run that was not started; failed tests give 1.
+REFUSED = 2
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         _print_queries()
         return 0
+    if getattr(options, "retire_missing", False) and not options.data:
+        parser.error("--retire-missing needs the sweeps in --data")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("larder").setLevel(logging.INFO)
-    result = options.run(create_session(), options)
+    logger.setLevel(logging.INFO)
+    try:
+        result = options.run(create_session(), options)
+    except BackdatedRunError as refusal:
+        logger.error("%s", refusal)
+        return REFUSED
     if isinstance(result, Build):
         result.tests.drop("tested_at").orderBy("passed", "table_name", "test_name").show(truncate=False)
         return int(options.strict and not result.passed)
+    rows, passed = (result.findings, result.passed) if isinstance(result, Inspection) else (result, True)
     if options.out:
-        result.write.parquet(options.out)
+        rows.write.parquet(options.out)
     else:
-        result.show(SHOWN_ROWS)
-    return 0
+        rows.show(SHOWN_ROWS)
+    return int(not passed)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     job.add_argument("--run-time", type=_moment, default=datetime.now(timezone.utc), help="ISO time, UTC unless stated")
     job.add_argument("--strict", action="store_true", help="exit with status 1 if a table test fails")
+    job.add_argument("--retire-missing", action="store_true", help="retire products that a complete sweep lacks")
     output.add_argument("--out", help="new folder for the result as Parquet; without it, the first rows are shown")
 
     parser = argparse.ArgumentParser(prog="larder", description="A food-product catalogue warehouse on PySpark.")
@@ -58,12 +76,17 @@ def _parser() -> argparse.ArgumentParser:
     command("daily", _daily, data, warehouse, job).add_argument(
         "--csv", action="append", default=[], help="folder of CSV files to load as well; may be repeated"
     )
-    command("build", _build, data, warehouse, job)
+    command("build", _build, warehouse, job).add_argument("--data", help="folder of earlier raw rows and histories")
+    command("test", _test, warehouse, output)
     command("load", _load, warehouse, output).add_argument("folder")
     command("follow", _follow, data, warehouse, output).add_argument("name", choices=STREAMS)
     command("report", _report, warehouse, output).add_argument("name", choices=STORED_REPORTS)
     command("sql", _sql, warehouse, output).add_argument("statement")
     command("repair-history", _repair, warehouse, output)
+    command("replay-quarantine", _replay, warehouse, output)
+    command("countries", _countries, warehouse, output).add_argument(
+        "--register", help="Parquet table of country_name and its aliases in abbreviations"
+    )
     command("query", _query, data, output).add_argument("name", choices=QUERIES, metavar="name")
     return parser
 
@@ -82,12 +105,17 @@ def _print_queries() -> None:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> Build:
     """Land the crawl, load the files, build the warehouse and report."""
-    return run_daily(spark, options.data, options.warehouse, options.run_time, options.csv)
+    return run_daily(spark, options.data, options.warehouse, options.run_time, options.csv, options.retire_missing)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> Build:
     """Build and test the silver, snapshot and gold layers from the raw table."""
-    return run_build(spark, options.data, options.warehouse, options.run_time)
+    return run_build(spark, options.data, options.warehouse, options.run_time, options.retire_missing)
+
+
+def _test(spark: SparkSession, options: argparse.Namespace) -> Inspection:
+    """Test the stored tables without changing any; the exit status is 1 unless every test passes."""
+    return inspect_warehouse(spark, options.warehouse)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -116,6 +144,18 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return repair_history(Warehouse(spark, options.warehouse))
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Move the quarantined records that can be corrected into the raw table."""
+    return replay(Warehouse(spark, options.warehouse), datetime.now(timezone.utc))
+
+
+def _countries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the table that leads each spelling of a country in the raw table to one member."""
+    warehouse = Warehouse(spark, options.warehouse)
+    register = spark.read.parquet(options.register) if options.register else None
+    return warehouse.replace(COUNTRY_ALIASES, country_aliases(raw_rows(warehouse), register=register))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one query on the input tables, leaving every warehouse alone."""
     return QUERIES[options.name](spark, options.data)

@@ -33,26 +33,33 @@ def read_open_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_members(read_input(spark, data_dir, kind.history_name) for kind in KINDS)
 
 
-def merge_products(history: DataFrame, products: DataFrame, run_time: datetime) -> Merge:
+def merge_products(
+    history: DataFrame, products: DataFrame, run_time: datetime, present: DataFrame | None = None
+) -> Merge:
     """A snapshot of ``products`` into the product history, in the columns that those have."""
     shared = [name for name in history.columns if name in products.columns]
     kept = history.select("version_id", *shared, "valid_from", "valid_to")
-    return merge_snapshot(kept, products, "id", TRACKED_COLUMNS, run_time)
+    return merge_snapshot(kept, products, "id", TRACKED_COLUMNS, run_time, present)
 
 
 def snapshot_products(
-    warehouse: Warehouse, products: DataFrame, run_time: datetime, seed: DataFrame | None = None
+    warehouse: Warehouse,
+    products: DataFrame,
+    run_time: datetime,
+    seed: DataFrame | None = None,
+    present: DataFrame | None = None,
 ) -> DataFrame:
     """Merge staged products into the warehouse's history and return it.
 
-    A first run starts from ``seed``. Later ones write only the versions that they close or open.
+    A first run starts from ``seed``. Later ones write only the versions that they close or open. If the ids that
+    are ``present`` are given, those of the products among them, the versions of all others close in the same write.
     """
     require_unique(products, "id")
     table = warehouse.table(SNAP_PRODUCTS)
     if seed is None or table.exists():
-        table.upsert(merge_products(table.read(), products, run_time).changes)
+        table.upsert(merge_products(table.read(), products, run_time, present).changes)
     else:
-        table.replace(merge_products(seed, products, run_time).history)
+        table.replace(merge_products(seed, products, run_time, present).history)
     return table.read()
 
 

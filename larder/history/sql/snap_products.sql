@@ -1,14 +1,7 @@
 -- uses: stg_products
-WITH kept AS (
-    SELECT h.* EXCLUDE (version_id, valid_to),
-           CASE WHEN h.valid_to IS NULL AND s.id IS NOT NULL
-                     AND (h.code, h.product_name, h.ingredients_text, h.nutriscore_grade)
-                         IS DISTINCT FROM (s.code, s.product_name, s.ingredients_text, s.nutriscore_grade)
-                THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE h.valid_to END AS valid_to
-    FROM product_history h LEFT JOIN stg_products s ON h.id = s.id
+WITH run AS (SELECT TIMESTAMPTZ '2026-01-01 00:00:00+00' AS run_time),
+versions AS (SELECT * EXCLUDE (version_id) FROM product_history),
+incoming AS (FROM stg_products)
+FROM (
+    -- include: merged_versions
 )
-FROM kept
-UNION ALL BY NAME
-SELECT * EXCLUDE (load_seq), TIMESTAMPTZ '2026-01-01 00:00:00+00' AS valid_from
-FROM stg_products
-WHERE id NOT IN (SELECT id FROM kept WHERE valid_to IS NULL)

@@ -1,13 +1,16 @@
 """Landing crawled pages as CSV files, each fetch exactly once.
 
-A run writes its files into a folder of its own, under names that the load ignores. Then it records its
-fetches as done, and only then names the files ``product_part_N.csv``. A run that stops before the
-record leaves nothing loadable and is simply repeated; one that stops after it is finished by the next.
+The tasks of a run write and name its files, in a folder that no load looks at. Then the run records its
+fetches as done, and only then moves that folder among the landed ones. A run that stops before the record
+leaves nothing loadable and is simply repeated; one that stops after it is finished by the next.
 """
 
-import re
+from collections.abc import Iterator
 from functools import partial
+from itertools import count, islice
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,18 +38,7 @@ RECORDS_PER_FILE = 10_000
 LANDED_FETCHES = TableSpec("bronze", "landed_fetches", StructType([API_PAGES["fetch_id"]]))
 FAILED_FETCHES = TableSpec("quarantine", "failed_fetches", API_PAGES)
 
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "emptyValue": "",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "compression": "none",
-}
-
-_UNNAMED_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.csv")
-_NAMED_FILE = re.compile(r"product_part_(\d+)\.csv")
+CSV_OPTIONS = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def landing_folder(warehouse: Warehouse) -> str:
@@ -54,12 +46,21 @@ def landing_folder(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/bronze/files"
 
 
+def run_folder(warehouse: Warehouse, run: int) -> str:
+    """Where the files of one finished run lie."""
+    return f"{landing_folder(warehouse)}/{_run_name(run)}"
+
+
+def last_run(warehouse: Warehouse) -> int:
+    """The number of the last recorded run, 0 if none. If it stopped just before its end, it is finished here."""
+    run = warehouse.table(LANDED_FETCHES).last_batch()
+    _publish(warehouse, run)
+    return run
+
+
 def land_pages(warehouse: Warehouse, pages: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
     """Land the fetches that no earlier run has handled, and return their products as written, in text."""
-    progress = warehouse.table(LANDED_FETCHES)
-    run = progress.last_batch() + 1
-    _name_files(warehouse, run - 1)
-
+    progress, run = warehouse.table(LANDED_FETCHES), last_run(warehouse) + 1
     fetches = not_yet_done(distinct_fetches(pages), progress, "fetch_id")
     entries = materialize(_page_entries(fetches))
     products = entries.where(F.col("product").isNotNull()).select(
@@ -67,7 +68,7 @@ def land_pages(warehouse: Warehouse, pages: DataFrame, records_per_file: int = R
     )
     if not entries.isEmpty():
         failures = entries.where(F.col("failure").isNotNull()).select("failure.*")
-        folder = f"{landing_folder(warehouse)}/run_{run:08d}_{len(_attempts(warehouse, run)) + 1:04d}"
+        folder = f"{warehouse.root}/bronze/attempts/{_run_name(run)}/{len(_attempts(warehouse, run)) + 1:04d}"
         side_by_side(
             warehouse.spark,
             [
@@ -76,7 +77,7 @@ def land_pages(warehouse: Warehouse, pages: DataFrame, records_per_file: int = R
             ],
         )
         progress.append(entries.where(F.col("position") == 1), run)
-        _name_files(warehouse, run)
+        _publish(warehouse, run)
     return products
 
 
@@ -89,29 +90,46 @@ def _page_entries(fetches: DataFrame) -> DataFrame:
     return assessed.select("*", entries).select("fetch_id", "fetched_at", "failure", position, product)
 
 
-def _write_files(products: DataFrame, folder: str, records_per_file: int) -> None:
-    """Write in crawl order, because the load takes a later file or record to be the newer."""
-    in_order = products.orderBy("fetched_at", "fetch_id", "position").select(*PRODUCT_COLUMNS)
-    in_order.write.options(**CSV_OPTIONS, maxRecordsPerFile=records_per_file).csv(folder)
+def _write_files(products: DataFrame, path: str, records_per_file: int) -> None:
+    """Write in crawl order, because the load takes a later file or record to be the newer.
+
+    A file's number is that of its task followed by its place in the task. It gets its name only when it is whole,
+    and a repeated task gives the same name to the same records.
+    """
+    folder = Folder(products.sparkSession, path)
+    folder.create()
+    files, folder_path = folder.for_tasks()
+    header = ",".join(PRODUCT_COLUMNS)
+
+    # Nested, so that it travels to the executors by value and they need not have this package.
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, records = TaskContext.get(), (record for batch in batches for record in batch[0].to_pylist())
+        for place in count(1):
+            if not (lines := list(islice(records, records_per_file))):
+                return iter([])
+            unfinished = f"{folder_path}/.attempt_{task.taskAttemptId()}"
+            with files.open_output_stream(unfinished) as file:
+                file.write("\n".join([header, *lines, ""]).encode())
+            files.move(unfinished, f"{folder_path}/product_part_{task.partitionId():07d}{place:06d}.csv")
+
+    in_order = products.orderBy("fetched_at", "fetch_id", "position")
+    in_order.select(F.to_csv(F.struct(*PRODUCT_COLUMNS), CSV_OPTIONS)).mapInArrow(write, "nothing int").collect()
+
+
+def _run_name(run: int) -> str:
+    return f"run_{run:08d}"
 
 
 def _attempts(warehouse: Warehouse, run: int) -> list[str]:
-    names = Folder(warehouse.spark, landing_folder(warehouse)).children()
-    return sorted(name for name in names if name.startswith(f"run_{run:08d}_"))
-
-
-def _name_files(warehouse: Warehouse, run: int) -> None:
-    """Make the files of a recorded run loadable. Its last attempt is the one that was recorded."""
-    for attempt in _attempts(warehouse, run)[-1:]:
-        folder = Folder(warehouse.spark, f"{landing_folder(warehouse)}/{attempt}")
-        names = folder.children()
-        waiting = sorted((int(m[1]), int(m[2]), m[0]) for m in map(_UNNAMED_FILE.fullmatch, names) if m)
-        taken = {int(m[1]) for m in map(_NAMED_FILE.fullmatch, names) if m}
-        free = [number for number in range(1, len(waiting) + len(taken) + 1) if number not in taken]
-        renames = [
-            partial(folder.rename, name, f"product_part_{number:08d}.csv") for (*_, name), number in zip(waiting, free)
-        ]
-        side_by_side(warehouse.spark, renames)
+    return sorted(Folder(warehouse.spark, f"{warehouse.root}/bronze/attempts/{_run_name(run)}").children())
+
+
+def _publish(warehouse: Warehouse, run: int) -> None:
+    """Make the files of a recorded run loadable, unless they are. Its last attempt is the one that was recorded."""
+    bronze, name = Folder(warehouse.spark, f"{warehouse.root}/bronze"), _run_name(run)
+    if (attempts := _attempts(warehouse, run)) and not bronze.contains(f"files/{name}"):
+        Folder(warehouse.spark, landing_folder(warehouse)).create()
+        bronze.rename(f"attempts/{name}/{attempts[-1]}", f"files/{name}")
 
 
 def crawl_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,20 +14,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.ingest.landing import last_run, run_folder
 from larder.ingest.ledger import not_yet_done
 from larder.ingest.records import accepted, file_records, is_loadable, rejected
 from larder.scratch import materialize
 from larder.session import side_by_side
 from larder.sources.inputs import read_input, read_landing_folder
-from larder.sources.schemas import FILE_PATH, LANDED_AT, LOADED_AT, LONG, PRODUCT, PRODUCT_COLUMNS, TEXT, column
+from larder.sources.schemas import (
+    FILE_PATH,
+    LANDED_AT,
+    LOAD_NO,
+    LOADED_AT,
+    LONG,
+    PRODUCT,
+    PRODUCT_COLUMNS,
+    TEXT,
+    column,
+)
 from larder.sources.table import TableSpec
 from larder.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 
 logger = logging.getLogger(__name__)
 
 RECORD_NO = column("record_no", LONG, "Number of the record in its file, from 1")
-LOAD_NO = column("load_no", LONG, "Number of the load, from 1")
 
+LOADED_RUNS = TableSpec("raw", "loaded_runs", StructType([column("run", LONG, "Landing run whose files are loaded")]))
 LOADED_FILES = TableSpec("raw", "loaded_files", StructType([FILE_PATH, LANDED_AT, LOAD_NO, LOADED_AT]))
 RAW_RECORDS = TableSpec("raw", "products", StructType([FILE_PATH, RECORD_NO, *PRODUCT, LANDED_AT, LOAD_NO, LOADED_AT]))
 REJECTED_RECORDS = TableSpec(
@@ -40,6 +51,8 @@ REJECTED_RECORDS = TableSpec(
             *(column(field.name, TEXT, field.metadata["comment"]) for field in PRODUCT),
             column("bad_column", TEXT, "First amount that is not a decimal number"),
             column("bad_value", TEXT, "Text found in that column"),
+            LANDED_AT,
+            LOAD_NO,
         ]
     ),
 )
@@ -54,36 +67,61 @@ class LoadCounts:
     rejected: int = 0
 
 
+def next_load_no(warehouse: Warehouse) -> int:
+    """The number that the next load takes. Stored records with this number are leftovers of a stopped one."""
+    return warehouse.table(LOADED_FILES).last_batch() + 1
+
+
 def load_files(warehouse: Warehouse, files: DataFrame, run_time: datetime) -> LoadCounts:
     """Load those of ``files`` that the ledger lacks; bad records go to quarantine and stop nothing."""
-    load_no = warehouse.table(LOADED_FILES).last_batch() + 1
+    pending = _pending(warehouse, files)
+    records = materialize(file_records(pending))
+    return store_load(warehouse, pending, accepted(records), rejected(records), run_time)
+
+
+def store_load(
+    warehouse: Warehouse, files: DataFrame, sound: DataFrame, faulty: DataFrame, run_time: datetime
+) -> LoadCounts:
+    """Write the next load. A record that has a ``load_no`` keeps it, and with it its place among the others."""
+    load_no = next_load_no(warehouse)
 
     def store(spec: TableSpec, rows: DataFrame) -> int:
-        stamped = rows.withColumns({"load_no": F.lit(load_no), "loaded_at": F.lit(run_time)})
-        return warehouse.table(spec).append(stamped, load_no).count()
+        numbered = rows if "load_no" in rows.columns else rows.withColumn("load_no", F.lit(load_no))
+        return warehouse.table(spec).append(numbered.withColumn("loaded_at", F.lit(run_time)), load_no).count()
 
-    pending = _pending(warehouse, files)
-    records = materialize(file_records(pending))
-    writes = [partial(store, RAW_RECORDS, accepted(records)), partial(store, REJECTED_RECORDS, rejected(records))]
+    writes = [partial(store, RAW_RECORDS, sound), partial(store, REJECTED_RECORDS, faulty)]
     record_counts = side_by_side(warehouse.spark, writes)
-    counts = LoadCounts(store(LOADED_FILES, pending), *record_counts)
+    counts = LoadCounts(store(LOADED_FILES, files), *record_counts)
     logger.info("Load %d: %s", load_no, counts)
     return counts
 
 
-def load_folder(warehouse: Warehouse, folder: str, run_time: datetime, in_path_order: bool = False) -> LoadCounts:
-    """Load the new files below a folder. Subfolders whose files are all loaded are listed but not read.
+def load_folder(warehouse: Warehouse, folder: str, run_time: datetime) -> LoadCounts:
+    """Load the new files below a folder, each as landed when it was last modified.
 
-    A file counts as landed when it was last modified. With ``in_path_order`` all count as landed at
-    ``run_time``, so that their paths alone decide which is the newer.
+    Subfolders whose files are all loaded are listed but not read.
     """
     listing = _pending(warehouse, read_landing_folder(warehouse.spark, folder))
     parent = F.regexp_replace("file_path", "/[^/]*$", "")
     unfinished = [row[0] for row in listing.select(parent).distinct().collect()]
     if not unfinished:
         return LoadCounts()
-    files = read_landing_folder(warehouse.spark, *unfinished)
-    return load_files(warehouse, files.withColumn("landed_at", F.lit(run_time)) if in_path_order else files, run_time)
+    return load_files(warehouse, read_landing_folder(warehouse.spark, *unfinished), run_time)
+
+
+def load_landed_runs(warehouse: Warehouse, run_time: datetime) -> LoadCounts:
+    """Load the crawl's landing runs that are not loaded yet; the files of earlier ones are not even listed.
+
+    All count as landed at ``run_time``, so that their paths alone decide which is the newer.
+    """
+    loaded = warehouse.table(LOADED_RUNS)
+    runs = range(loaded.last_batch() + 1, last_run(warehouse) + 1)
+    if not runs:
+        return LoadCounts()
+    files = read_landing_folder(warehouse.spark, *(run_folder(warehouse, run) for run in runs))
+    counts = load_files(warehouse, files.withColumn("landed_at", F.lit(run_time)), run_time)
+    loaded.append(warehouse.spark.range(runs.start, runs.stop, numPartitions=1).toDF("run"), runs[-1])
+    return counts
 
 
 def _pending(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -99,6 +137,6 @@ def load_bronze_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: every record kept out of the raw table and the value that kept it out."""
-    records = file_records(read_input(spark, data_dir, "landed_files"))
+    records = file_records(read_input(spark, data_dir, "landed_files")).withColumn("load_no", F.lit(1))
     quarantined = Warehouse.for_trial(spark).replace(REJECTED_RECORDS, rejected(records))
     return quarantined.select("file_path", "record_no", "id", "bad_column", "bad_value")

@@ -15,9 +15,6 @@ NULL_MARKERS = ("", "NULL")
 # Of two file records, the one that is greater in these columns is the newer.
 RECORD_ORDER = ("landed_at", "file_path", "record_no")
 
-# A file is huge if it has room for a hot key's worth of records of this size.
-SHORT_RECORD_BYTES = 100
-
 
 def is_loadable() -> Column:
     """Whether a file's path marks it as a finished product file."""
@@ -46,12 +43,10 @@ def file_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
 
 
 def _lines(files: DataFrame, keep_empty_files: bool) -> DataFrame:
-    """The unparsed records. Those of a huge file are dealt out, since its task need only find where they end."""
+    """The unparsed records, from one scan. A huge file's task only finds where they end, and deals them out."""
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    columns = ["file_path", "landed_at", explode(csv_text.records("file_text")).alias("index", "record")]
-    is_huge = F.octet_length("file_text") > hot_key_rows(files.sparkSession) * SHORT_RECORD_BYTES
-    dealt_out = files.where(is_huge).select(columns).repartition("file_path", "index")
-    return files.where(~is_huge).select(columns).unionByName(dealt_out)
+    lines = files.select("file_path", "landed_at", explode(csv_text.records("file_text")).alias("index", "record"))
+    return lines.repartition("file_path", F.floor(F.col("index") / hot_key_rows(files.sparkSession)))
 
 
 def accepted(records: DataFrame) -> DataFrame:

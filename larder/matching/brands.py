@@ -45,15 +45,16 @@ def brand_sizes(products: DataFrame) -> DataFrame:
     return materialize(per_member(products, BRAND).groupBy("brand_name").agg(F.count("*").alias("products")))
 
 
-def typo_pairs(sizes: DataFrame) -> DataFrame:
-    """The pairs of ``brand_sizes`` that one inserted, deleted or replaced character turns into each other.
+def typo_pairs(sizes: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
+    """The pairs of counted names that one inserted, deleted or replaced character turns into each other.
 
     Each name is filed under every way of opening a one-character hole in it, over a character or between
     two. Names meet only in the same hole, which holds at most one name per character of the alphabet.
     """
     name, place, length = F.col("brand_name"), F.col("place"), F.length("brand_name")
     holes = (
-        sizes.where(length >= MIN_TYPO_LENGTH)
+        sizes.toDF("brand_name", "products")
+        .where(length >= min_length)
         .withColumn("width", F.explode(F.lit([0, 1])))
         .withColumn("place", F.explode(F.sequence(F.lit(0), length - F.col("width"))))
         .select(

@@ -1,9 +1,15 @@
 """One member of the country dimension for all the ways in which a country is written.
 
-Staging keeps ``France``, ``en:france`` and ``FR`` apart. Here spellings fall together if they have the
-same letters, whatever their language tag, case, accents and punctuation. An abbreviation joins the country
-whose name it begins or whose initials it is, provided that one country clearly outweighs the others
-that fit. Everything is learned from the data, so no list of countries has to be kept.
+Staging keeps ``France``, ``en:france``, ``FR`` and ``Frence`` apart. Here spellings fall together if they have the
+same letters, whatever their language tag, case, accents and punctuation. Beyond that, in order of trust:
+
+1. An alias that a given register, or else ISO 3166, lists for a country that occurs in the data joins it.
+2. A rare name joins the far commoner one that is one letter away, unless it is a registered country itself.
+3. An abbreviation joins the country whose name it begins or whose initials it is, unless an authority that knows
+   the country gives the abbreviation to another.
+
+Where several countries fit, one must clearly outweigh the others. Nothing is dropped: what cannot be placed stays
+a member of its own, marked ``ambiguous`` or ``unresolved``.
 """
 
 from collections.abc import Mapping
@@ -12,14 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.functions.cleaning import TEXT_RULES
+from larder.functions.cleaning import FOLD, TEXT_RULES, fold_letters
 from larder.functions.keys import surrogate_key
 from larder.functions.lists import items, members
-from larder.operators.rows import stacked
+from larder.matching.brands import typo_pairs
+from larder.matching.country_register import registered_countries
+from larder.operators.rows import stacked, top_per_key, union_all
 from larder.operators.skew import lookup
 from larder.operators.together import distinct_lists, group_counts
 from larder.scratch import materialize
 from larder.silver.products import newest_rows, read_raw
+from larder.sources.inputs import read_optional_input
 from larder.sources.schemas import DOUBLE, LONG, TEXT, column
 from larder.sources.table import TableSpec
 from larder.sources.warehouse import Warehouse
@@ -27,6 +36,17 @@ from larder.sources.warehouse import Warehouse
 # An abbreviation is merged if its likeliest country has this share of the claims of all that fit.
 MIN_CONFIDENCE = 2 / 3
 
+# A name of at least this many letters is a typo of a neighbour with this many times its mentions.
+MIN_TYPO_LETTERS = 5
+TYPO_RATIO = 10
+
+# A name that no authority knows counts as a country if it has this many mentions and this share of all.
+MIN_MENTIONS = 3
+MIN_SHARE = 1 / 2000
+
+# Claims from the registers have the ranks 0 and 1. A guess that an authority disputes is reported but never merged.
+_TYPO_RANK, _GUESS_RANK, _DISPUTED_RANK = 2, 3, 4
+
 _LANGUAGE_TAG = r"^[A-Za-z]{2,3}: ?"
 _ABBREVIATION = r"^(?:(?:\pL\.?){2}|(?:\p{Lu}\.?){3})$"
 
@@ -40,8 +60,8 @@ COUNTRY_ALIASES = TableSpec(
             column("country_sk", TEXT, "MD5 of country_code"),
             column("country_code", TEXT, "Member that the spelling is merged into; null if it has no letters"),
             column("country_name", TEXT, "Readable name of that member: its commonest full spelling"),
-            column("match_type", TEXT, "name, variant, language_tag, abbreviation, ambiguous, override or unreadable"),
-            column("likeliest_name", TEXT, "For an abbreviation, the country that it most likely stands for"),
+            column("match_type", TEXT, "On what grounds it is merged, or else ambiguous, unresolved or unreadable"),
+            column("likeliest_name", TEXT, "For an alias or typo, the country that it most likely stands for"),
             column("confidence", DOUBLE, "That country's share of the claims of all countries that fit"),
             column("mentions", LONG, "Raw list items with this spelling"),
         ]
@@ -49,10 +69,13 @@ COUNTRY_ALIASES = TableSpec(
 )
 
 
-def country_aliases(raw: DataFrame, overrides: Mapping[str, str] | None = None) -> DataFrame:
+def country_aliases(
+    raw: DataFrame, overrides: Mapping[str, str] | None = None, register: DataFrame | None = None
+) -> DataFrame:
     """One row per raw spelling, with the country that it is merged into and on what grounds.
 
-    ``overrides`` maps spellings to full names, for what the letters cannot tell, such as ``DE`` for Germany.
+    ``register`` is a table of ``country_name`` and ``abbreviations``, which may be aliases of any length.
+    ``overrides`` maps single spellings to names and beats everything else.
     """
     spellings = _spellings(raw, overrides or {})
     text, is_short = F.col("text"), F.col("is_short")
@@ -66,18 +89,27 @@ def country_aliases(raw: DataFrame, overrides: Mapping[str, str] | None = None)
             F.bool_and(is_short).alias("is_abbreviation"),
         )
     )
-    named = lookup(spellings, groups, ["letters"], spread_by=["spelling"])
-    abbreviated = named.withColumn("short_form", F.when(F.col("is_abbreviation"), F.upper(F.replace(text, F.lit(".")))))
-    meanings = _meanings(abbreviated.select("short_form").distinct(), groups.where(~F.col("is_abbreviation")))
-    resolved = lookup(abbreviated, materialize(meanings), ["short_form"], spread_by=["spelling"])
-
-    is_merged = F.col("confidence") >= MIN_CONFIDENCE
-    name = F.when(is_merged, F.col("likeliest_name")).otherwise(F.coalesce("short_form", "own_name"))
+    countries = groups.where(~F.col("is_abbreviation")).withColumn("plain", _plain(F.col("own_name")))
+    entries = _entries(registered_countries(raw.sparkSession, register), countries)
+    official = entries.select("own_name", F.lit(True).alias("is_registered")).dropna().distinct()
+
+    named = lookup(spellings, groups.join(official, "own_name", "left"), ["letters"], spread_by=["spelling"])
+    form = F.when(F.col("is_abbreviation"), F.upper(F.replace(text, F.lit(".")))).otherwise(F.col("own_name"))
+    formed = materialize(named.withColumn("form", form))
+    open_forms = formed.where(F.isnull("is_registered")).select("form", "letters", "is_abbreviation").distinct()
+    resolved = lookup(formed, materialize(_meanings(open_forms, countries, entries)), ["form"], spread_by=["spelling"])
+
+    enough = max(MIN_MENTIONS, MIN_SHARE * (groups.agg(F.sum("weight")).first()[0] or 0))
+    is_supported = F.col("is_registered").isNotNull() | (~F.col("is_abbreviation") & (F.col("weight") >= enough))
+    is_merged = ~F.col("is_overridden") & (F.col("confidence") >= MIN_CONFIDENCE)
+    name = F.when(is_merged, F.col("likeliest_name")).otherwise(F.col("form"))
     match_type = (
         F.when(F.isnull("letters"), "unreadable")
         .when(F.col("is_overridden"), "override")
-        .when(is_merged, "abbreviation")
+        .when(is_merged & (F.col("rank") == _TYPO_RANK), "typo")
+        .when(is_merged, F.when(F.col("is_abbreviation"), "abbreviation").otherwise("alias"))
         .when(~is_merged, "ambiguous")
+        .when(~is_supported, "unresolved")
         .when(F.col("is_tagged"), "language_tag")
         .when(F.col("spelling") == name, "name")
         .otherwise("variant")
@@ -99,6 +131,16 @@ def _staged_code(text: Column) -> Column:
     return F.nullif(TEXT_RULES["countries"].clean(text), F.lit(""))
 
 
+def _letters(text: Column) -> Column:
+    """A key that is blind to case, accents and punctuation; null without a letter."""
+    return F.collate(F.when(text.rlike(r"\pL"), F.regexp_replace(text, r"[^\pL\pN]+", "")), "UNICODE_CI_AI")
+
+
+def _plain(text: Column) -> Column:
+    """Nearly the same key as an ordinary string, in which edits can be counted."""
+    return F.regexp_replace(fold_letters(F.lower(F.upper(text)), FOLD), r"[^\pL\pN]+", "")
+
+
 def _spellings(raw: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
     """The distinct spellings, each with its ``text`` free of tag and stray space, and its ``letters`` as a key."""
     counted = raw.select(F.explode(items("countries")).alias("spelling")).groupBy("spelling").count()
@@ -106,13 +148,12 @@ def _spellings(raw: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
     known = F.create_map(*[F.lit(part) for entry in overrides.items() for part in entry]).cast("map<string, string>")
     override = F.try_element_at(known, tidy)
     text = F.coalesce(override, F.regexp_replace(tidy, _LANGUAGE_TAG, ""))
-    letters = F.when(text.rlike(r"\pL"), F.regexp_replace(text, r"[^\pL\pN]+", ""))
     return materialize(
         counted.select(
             "spelling",
             F.col("count").alias("mentions"),
             text.alias("text"),
-            F.collate(letters, "UNICODE_CI_AI").alias("letters"),
+            _letters(text).alias("letters"),
             tidy.rlike(_LANGUAGE_TAG).alias("is_tagged"),
             (text.rlike(_ABBREVIATION) & text.rlike(r"^\p{IsLatin}")).alias("is_short"),
             override.isNotNull().alias("is_overridden"),
@@ -120,29 +161,70 @@ def _spellings(raw: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _meanings(short_forms: DataFrame, countries: DataFrame) -> DataFrame:
-    """For each short form that fits any, the country that it most likely means and the confidence in that.
+def _entries(registered: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per authority, the ``letters`` of each alias, with its country's ``own_name`` and ``weight`` if that occurs.
+
+    An official name that is not in the data stands for a name one letter away that is not official itself.
+    """
+    name = F.col("country_name")
+    exact = materialize(registered.withColumn("letters", _letters(name)).join(countries, "letters", "left"))
+    absent = exact.where(F.isnull("own_name")).select("authority", "abbreviations", _plain(name).alias("variant_name"))
+    unofficial = countries.join(exact.select("own_name"), "own_name", "left_anti")
+    names = unofficial.select("plain", "weight").union(absent.select("variant_name", F.lit(0)).distinct())
+    pairs = typo_pairs(names, MIN_TYPO_LETTERS).withColumnRenamed("main_name", "plain")
+    near = absent.join(pairs, "variant_name").join(unofficial, "plain")
+    columns = ["authority", F.explode_outer("abbreviations").alias("alias"), "own_name", "weight"]
+    aliases = exact.select(columns).union(near.select(columns))
+    return materialize(aliases.withColumn("letters", _letters(F.col("alias"))).drop("alias").distinct())
+
+
+def _meanings(forms: DataFrame, countries: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each form that any country claims: the likeliest among the most trusted claims, and the confidence in it."""
+    listed = forms.join(entries, "letters")
+    claims = [
+        listed.select("form", F.col("authority").alias("rank"), "own_name", "weight").dropna(),
+        _typos(countries).join(forms, "form", "left_semi").withColumn("rank", F.lit(_TYPO_RANK)),
+        _guesses(forms, countries, listed, entries),
+    ]
+    weighed = (
+        union_all(claims)
+        .groupBy("form", "rank")
+        .agg(
+            F.min_by("own_name", F.struct(-F.col("weight"), "own_name")).alias("likeliest_name"),
+            F.when(F.col("rank") < _DISPUTED_RANK, F.max("weight") / F.sum("weight")).otherwise(0).alias("confidence"),
+        )
+    )
+    return top_per_key(weighed, ["form"], ["rank"], 1, "place").drop("place")
+
+
+def _typos(countries: DataFrame) -> DataFrame:
+    """Each rare name as ``form``, with the far commoner names that are one letter away."""
+    pairs = typo_pairs(countries.select("plain", "weight"), MIN_TYPO_LETTERS)
+    lopsided = pairs.where(F.col("main_products") >= TYPO_RATIO * F.col("variant_products"))
+    rare = countries.select(F.col("plain").alias("variant_name"), F.col("own_name").alias("form"))
+    common = countries.withColumnRenamed("plain", "main_name")
+    return lopsided.join(rare, "variant_name").join(common, "main_name").select("form", "own_name", "weight")
 
-    A country's claim is its mentions times how customary that style of shortening is in the data, that is,
+
+def _guesses(forms: DataFrame, countries: DataFrame, listed: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each abbreviation as ``form``, with the countries whose names it fits and the ``rank`` of that guess.
+
+    A country weighs its mentions times how customary that style of shortening is in the data, that is,
     for what share of the countries it gives an abbreviation that really occurs.
     """
     name = F.upper("own_name")
     initials = F.array_join(F.regexp_extract_all(name, F.lit(r"(?<![\pL\pM])\pL"), 0), "")
     styles = {"two_letters": F.substring(name, 1, 2), "three_letters": F.substring(name, 1, 3), "initials": initials}
-    shortened = stacked("style", {style: {"short_form": form} for style, form in styles.items()})
-    forms = countries.select(shortened, "own_name", "weight").where(F.length("short_form") > 1)
-    tried = forms.join(short_forms.withColumn("is_used", F.lit(True)), "short_form", "left")
-    customs = tried.groupBy("style").agg((F.count("is_used") / F.count("*")).alias("custom"))
-    claim = F.col("weight") * F.col("custom")
-    return (
-        tried.dropna(subset=["is_used"])
-        .join(customs, "style")
-        .groupBy("short_form")
-        .agg(
-            F.min_by("own_name", F.struct(-claim, "own_name")).alias("likeliest_name"),
-            (F.max(claim) / F.sum(claim)).alias("confidence"),
-        )
-    )
+    shortened = stacked("style", {style: {"form": form} for style, form in styles.items()})
+    possible = countries.select(shortened, "own_name", "weight").where(F.length("form") > 1)
+    tried = possible.join(forms.where("is_abbreviation").select("form", "is_abbreviation"), "form", "left")
+    customs = tried.groupBy("style").agg((F.count("is_abbreviation") / F.count("*")).alias("custom"))
+    fitting = tried.where("is_abbreviation").join(customs, "style")
+    fitting = materialize(fitting.select("form", "own_name", (F.col("weight") * F.col("custom")).alias("weight")))
+    judged = fitting.join(entries.select("own_name", "authority").distinct(), "own_name")
+    disputed = judged.join(listed.select("form", "authority"), ["form", "authority"], "left_semi")
+    ranks = disputed.select("form", "own_name", F.lit(_DISPUTED_RANK).alias("rank")).distinct()
+    return fitting.join(ranks, ["form", "own_name"], "left").fillna({"rank": _GUESS_RANK})
 
 
 def harmonized_members(raw: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -154,13 +236,16 @@ def harmonized_members(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         F.min_by("country_name", F.struct(-F.col("mentions"), "country_name")).alias("country_name"),
         F.count("*").alias("spellings"),
         F.count_distinct("staged_code").alias("staged_members"),
+        F.bool_or(~F.col("match_type").isin("ambiguous", "unresolved")).alias("is_resolved"),
     )
-    return countries.join(products, "country_code").select(*countries.columns, "product_count")
+    return countries.join(products, "country_code").select(*countries.columns[:-1], "product_count", "is_resolved")
 
 
 def harmonize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold alias table that leads every way of writing a country to one dimension member."""
-    return Warehouse.for_trial(spark).replace(COUNTRY_ALIASES, country_aliases(read_raw(spark, data_dir)))
+    register = read_optional_input(spark, data_dir, "country_register")
+    aliases = country_aliases(read_raw(spark, data_dir), register=register)
+    return Warehouse.for_trial(spark).replace(COUNTRY_ALIASES, aliases)
 
 
 def dim_country_harmonized(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,18 +54,29 @@ class Merge:
 
 
 def merge_snapshot(
-    history: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str], run_time: datetime
+    history: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    run_time: datetime,
+    present: DataFrame | None = None,
 ) -> Merge:
     """Close the open versions that ``incoming`` contradicts, and open one for each key left without.
 
     ``incoming`` has one row per key and the columns of ``history`` except ``version_id`` and the
     validity. Closed versions never enter a join, and the compared side of each join carries only
     a fingerprint of the tracked columns. New versions get unused, larger values of ``version_id``.
+
+    ``present``, if given, holds each key that still exists once, the incoming ones included; all others close.
     """
     state = fingerprint(tracked)
     current = history.where(is_open())
-    compared = lookup(current, incoming.select(key, state.alias("_incoming")), [key], spread_by=["version_id"])
-    settled = compared.withColumn("valid_to", F.when(F.col("_incoming") != state, F.lit(run_time))).drop("_incoming")
+    states, ends = incoming.select(key, state.alias("_incoming")), F.col("_incoming") != state
+    if present is not None:
+        states = present.select(key, F.lit(True).alias("_present")).join(states, key, "left")
+        ends |= F.isnull("_present")
+    compared = lookup(current, states, [key], spread_by=["version_id"])
+    settled = compared.withColumn("valid_to", F.when(ends, F.lit(run_time))).drop("_incoming", "_present")
 
     unseen = with_confirmed(incoming, history, key, tracked).where(F.col("confirmed") == 0)
     opened = opened_at(unseen, run_time).withColumn("version_id", fresh_ids(history, "version_id"))

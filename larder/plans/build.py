@@ -5,16 +5,19 @@ seen the staged products finds nothing to change.
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.gold.dimensions import bridge, member_dimension, product_dimension
 from larder.gold.fact import fact_products, numbered_facts
+from larder.history.retire import only_present, read_present_ids
 from larder.history.snapshots import snapshot_members, snapshot_products
+from larder.ingest.raw_table import RAW_ORDER, attach_raw_table, raw_rows
 from larder.operators.rows import count_rows
 from larder.plans.serving import publish_monitors
 from larder.quality.column_tests import all_passed, record_tests
@@ -23,22 +26,31 @@ from larder.session import side_by_side
 from larder.silver.members import list_items
 from larder.silver.products import stage
 from larder.sources import layout
-from larder.sources.inputs import read_checked_input, read_optional_input
-from larder.sources.schemas import KINDS, LOAD_ORDER, ListKind
+from larder.sources.folders import Folder
+from larder.sources.inputs import has_input, read_optional_input
+from larder.sources.schemas import KINDS, TIME, ListKind, column
 from larder.sources.table import TableSpec
 from larder.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 
 logger = logging.getLogger(__name__)
 
+LAST_BUILD = TableSpec("monitoring", "last_build", StructType([column("run_time", TIME, "Of the last build begun")]))
+
+
+class BackdatedRunError(ValueError):
+    """A run time lies before that of an earlier build, and would close versions before they opened."""
+
 
 @dataclass(frozen=True)
 class Build:
-    """A finished build: its warehouse, its test results, whether all passed, and its monitoring views."""
+    """A finished build: its warehouse, its test results and whether all passed."""
 
     warehouse: Warehouse
     tests: DataFrame
-    passed: bool
-    monitors: dict[TableSpec, DataFrame]
+
+    @property
+    def passed(self) -> bool:
+        return all_passed(self.tests)
 
     def table_sizes(self) -> DataFrame:
         """``layer``, ``table_name`` and ``row_count`` of the sixteen built tables."""
@@ -46,26 +58,40 @@ class Build:
         return count_rows(tables, ["layer", "table_name"], "row_count")
 
 
-def run_build(spark: SparkSession, data_dir: str, warehouse_dir: str, run_time: datetime) -> Build:
-    """Build the warehouse in ``warehouse_dir`` from the raw table in ``data_dir``."""
-    raw = read_checked_input(spark, data_dir, "products_raw")
-    return build_layers(Warehouse(spark, warehouse_dir), raw, LOAD_ORDER, data_dir, run_time)
+def require_in_order(warehouse: Warehouse, run_time: datetime) -> None:
+    """Raise ``BackdatedRunError`` if a build with a later run time has begun, even one that was stopped."""
+    last = warehouse.table(LAST_BUILD)
+    if last.exists() and not last.read().where(F.col("run_time") > F.lit(run_time)).isEmpty():
+        raise BackdatedRunError(f"{warehouse.root} was already built with a run time after {run_time.isoformat()}")
 
 
-def build_layers(
-    warehouse: Warehouse, raw: DataFrame, order: Sequence[str], seed_dir: str, run_time: datetime
+def run_build(
+    spark: SparkSession, data_dir: str | None, warehouse_dir: str, run_time: datetime, retire_missing: bool = False
 ) -> Build:
-    """Stage the newest of ``raw`` by ``order``, derive all other tables, test them and publish the monitors.
+    """Stage the warehouse's whole raw table, derive all other tables, test them and publish the monitors.
 
-    A history that the warehouse does not have yet starts from the one in ``seed_dir``, or else empty.
-    Failed tests are stored and logged, and stop nothing.
+    A ``products_raw`` in ``data_dir`` joins the raw table for good, and a history that the warehouse lacks starts
+    from the one there. With ``retire_missing``, the products that the folder's last complete sweep lacks are left
+    out and their versions closed. Failed tests are stored and logged, and stop nothing.
     """
-    spark = warehouse.spark
-    products = warehouse.replace(layout.STG_PRODUCTS, stage(raw, order))
+    warehouse = Warehouse(spark, warehouse_dir)
+    require_in_order(warehouse, run_time)
+    if data_dir and not Folder(spark, data_dir).exists():
+        raise FileNotFoundError(f"There is no data folder {data_dir}")
+    if data_dir and has_input(spark, data_dir, "products_raw"):
+        attach_raw_table(warehouse, data_dir)
+
+    raw = raw_rows(warehouse)
+    present = read_present_ids(spark, data_dir, raw) if retire_missing else None
+    begun = spark.range(1, numPartitions=1).withColumn("run_time", F.lit(run_time))
+    staged = only_present(stage(raw, RAW_ORDER), present)
+    _, products = warehouse.replace_all({LAST_BUILD: begun, layout.STG_PRODUCTS: staged})
+
+    def seed(name: str) -> DataFrame | None:
+        return read_optional_input(spark, data_dir, name) if data_dir else None
 
     def product_side() -> None:
-        seed = read_optional_input(spark, seed_dir, "product_history")
-        history = snapshot_products(warehouse, products, run_time, seed)
+        history = snapshot_products(warehouse, products, run_time, seed("product_history"), present)
         warehouse.table(layout.DIM_PRODUCT).replace(product_dimension(history))
 
     def fact_side() -> None:
@@ -74,16 +100,15 @@ def build_layers(
     def member_side(kind: ListKind) -> None:
         warehouse.table(layout.STG_MEMBERS[kind]).replace(list_items(products, kind, run_time))
         links = warehouse.replace(layout.BRIDGES[kind], bridge(products, kind))
-        seed = read_optional_input(spark, seed_dir, kind.history_name)
-        history = snapshot_members(warehouse, kind, links, run_time, seed)
+        history = snapshot_members(warehouse, kind, links, run_time, seed(kind.history_name))
         warehouse.table(layout.DIM_MEMBERS[kind]).replace(member_dimension(history, kind))
 
     side_by_side(spark, [product_side, fact_side, *(partial(member_side, kind) for kind in KINDS)])
 
-    tests = record_tests(warehouse, layout.BUILT_TABLES, run_time)
-    build = Build(warehouse, tests, all_passed(tests), publish_monitors(warehouse, raw))
-    logger.info("Built %s; %s", warehouse.root, "all tests passed" if build.passed else "some tests failed")
-    return build
+    checks = [partial(record_tests, warehouse, layout.BUILT_TABLES, run_time), partial(publish_monitors, warehouse)]
+    tests, _ = side_by_side(spark, checks)
+    logger.info("Built %s", warehouse.root)
+    return Build(warehouse, tests)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,57 +8,49 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.ingest.landing import land_pages, landing_folder
-from larder.ingest.loading import RAW_RECORDS, load_files, load_folder
-from larder.plans.build import Build, build_layers
+from larder.ingest.landing import land_pages
+from larder.ingest.loading import load_files, load_folder, load_landed_runs
+from larder.plans.build import Build, require_in_order, run_build
 from larder.reports.brands import BRAND_MEANS, brand_means_of_fact
 from larder.scratch import new_folder
 from larder.session import side_by_side
 from larder.sources.inputs import read_optional_input
 from larder.sources.layout import DIM_MEMBERS, FACT_NUTRITION
-from larder.sources.schemas import BRAND, PRODUCT_COLUMNS
+from larder.sources.schemas import BRAND
 from larder.sources.table import TableSpec
 from larder.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 
 NUTRITION_BY_BRAND = TableSpec("reports", "nutrition_by_brand", StructType([BRAND.member, *BRAND_MEANS]))
 
-# A later load beats an earlier one whatever the clocks say; the raw table of the inputs is load 0.
-RAW_ORDER = ("load_no", "landed_at", "file_path", "load_seq")
-
 
 def run_daily(
-    spark: SparkSession, data_dir: str, warehouse_dir: str, run_time: datetime, csv_dirs: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str,
+    run_time: datetime,
+    csv_dirs: Sequence[str] = (),
+    retire_missing: bool = False,
 ) -> Build:
     """Run the whole job on the input tables in ``data_dir`` and any folders of CSV files in ``csv_dirs``.
 
     An input table that is not there counts as empty. The crawl is loaded last and so is the newest.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    read = partial(read_optional_input, spark, data_dir)
-    pages, files, earlier = read("api_pages"), read("landed_files"), read("products_raw")
+    require_in_order(warehouse, run_time)
+    pages, files = (read_optional_input(spark, data_dir, name) for name in ["api_pages", "landed_files"])
     side_by_side(spark, [partial(land_pages, warehouse, pages), partial(load_files, warehouse, files, run_time)])
     for folder in csv_dirs:
         load_folder(warehouse, folder, run_time)
-    load_folder(warehouse, landing_folder(warehouse), run_time, in_path_order=True)
+    load_landed_runs(warehouse, run_time)
 
-    build = build_layers(warehouse, all_raw_rows(warehouse, earlier), RAW_ORDER, data_dir, run_time)
+    build = run_build(spark, data_dir, warehouse_dir, run_time, retire_missing)
     report = brand_means_of_fact(warehouse.read(FACT_NUTRITION), warehouse.read(DIM_MEMBERS[BRAND]))
-    # Views end with the session, so a scheduled run also stores what they show.
-    warehouse.replace_all({NUTRITION_BY_BRAND: report, **build.monitors})
+    warehouse.table(NUTRITION_BY_BRAND).replace(report)
     return build
 
 
-def all_raw_rows(warehouse: Warehouse, earlier: DataFrame) -> DataFrame:
-    """The raw rows from before the warehouse's own loads and from those, with the columns of ``RAW_ORDER``."""
-    first = earlier.withColumns({"load_no": F.lit(0), "landed_at": F.col("loaded_at"), "file_path": F.lit("")})
-    later = warehouse.read(RAW_RECORDS).withColumnRenamed("record_no", "load_seq")
-    columns = [*PRODUCT_COLUMNS, "loaded_at", *RAW_ORDER]
-    return first.select(*columns).unionByName(later.select(*columns))
-
-
 def daily_catalogue_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a day's crawl and files all the way to the star schema; returns the brand report."""
     return run_daily(spark, data_dir, new_folder(spark, "warehouse"), TRIAL_RUN_TIME).warehouse.read(NUTRITION_BY_BRAND)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.ingest.landing import FAILED_FETCHES
 from larder.ingest.loading import RAW_RECORDS, REJECTED_RECORDS
+from larder.ingest.raw_table import raw_rows
 from larder.quality.column_tests import TEST_RESULTS
 from larder.quality.duplicates import DUPLICATE_REPORT, duplicate_report
 from larder.quality.layers import LAYER_COUNTS, count_layers
@@ -16,26 +17,24 @@ from larder.sources.schemas import BRAND
 from larder.sources.table import TableSpec
 from larder.sources.warehouse import Warehouse, publish_view
 
-SERVED_TABLES = (
-    RAW_RECORDS,
-    FAILED_FETCHES,
-    REJECTED_RECORDS,
-    *BUILT_TABLES,
-    TEST_RESULTS,
-    DUPLICATE_REPORT,
-    LAYER_COUNTS,
-)
+SERVED_TABLES = (FAILED_FETCHES, REJECTED_RECORDS, *BUILT_TABLES, TEST_RESULTS)
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Make the stored tables available to the session's SQL, under names such as ``gold_fact_nutrition``."""
+    """Give the session's SQL the warehouse as it is stored now, under names such as ``gold_fact_nutrition``."""
+    publish_view(RAW_RECORDS, raw_rows(warehouse))
+    publish_monitors(warehouse)
     for table in map(warehouse.table, SERVED_TABLES):
         if table.exists():
             publish_view(table.spec, table.read())
 
 
-def publish_monitors(warehouse: Warehouse, raw: DataFrame) -> dict[TableSpec, DataFrame]:
-    """Define the duplicate report and the layer counts as views on the built tables, and return them."""
+def publish_monitors(warehouse: Warehouse) -> dict[TableSpec, DataFrame]:
+    """Define the duplicate report and the layer counts as views on the stored tables, and return them.
+
+    No copy of them is ever stored, so they cannot lag behind whichever command wrote last.
+    """
+    raw = raw_rows(warehouse)
     products, fact, dim_product = map(warehouse.read, [STG_PRODUCTS, FACT_NUTRITION, DIM_PRODUCT])
     monitors = {
         DUPLICATE_REPORT: duplicate_report(raw, products, dim_product),

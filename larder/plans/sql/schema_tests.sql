@@ -1,11 +1,5 @@
--- uses: built_tables
-WITH declared(table_name, column_name, test_names) AS (
-    VALUES ('stg_products', 'id', ['unique', 'not_null']), ('stg_brands', 'brand_name', ['not_null']),
-           ('stg_categories', 'category_name', ['not_null']), ('stg_countries', 'country_code', ['not_null']),
-           ('dim_product', 'product_sk', ['unique', 'unique_current', 'not_null']), ('dim_brand', 'brand_sk', ['unique']),
-           ('dim_category', 'category_sk', ['unique']), ('dim_country', 'country_sk', ['unique']),
-           ('fact_nutrition', 'fact_id', ['unique', 'not_null'])
-), counted AS (
+-- uses: built_tables, declared_tests
+WITH counted AS (
     SELECT table_name, value, count(*) AS times, count(*) FILTER (is_current) AS current_times FROM built_tables GROUP BY ALL
 )
 SELECT table_name, column_name, test_name,
@@ -13,5 +7,5 @@ SELECT table_name, column_name, test_name,
                          WHEN test_name = 'unique' THEN (times > 1)::INTEGER
                          WHEN test_name = 'unique_current' THEN (current_times > 1)::INTEGER END), 0)::BIGINT AS failures,
        failures = 0 AS passed
-FROM (SELECT table_name, column_name, unnest(test_names) AS test_name FROM declared) LEFT JOIN counted USING (table_name)
+FROM declared_tests LEFT JOIN counted USING (table_name)
 GROUP BY table_name, column_name, test_name

@@ -1,5 +1,6 @@
 """The uniqueness and not-null tests declared on the silver and gold tables."""
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,6 +15,9 @@ from larder.sources.schemas import FLAG, KINDS, LONG, TEXT, TIME, column
 from larder.sources.table import TableSpec
 from larder.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+TEST_KEY = ("table_name", "column_name", "test_name")
 TEST_RESULTS = TableSpec(
     "monitoring",
     "test_results",
@@ -63,6 +67,11 @@ class ColumnTest:
     column: str
     failures: Callable[[DataFrame, str], DataFrame]
 
+    @property
+    def key(self) -> tuple[str, str, str]:
+        """The test's values for ``TEST_KEY``."""
+        return self.table.name, self.column, self.failures.__name__
+
 
 COLUMN_TESTS = (
     ColumnTest(STG_PRODUCTS, "id", unique),
@@ -79,16 +88,16 @@ COLUMN_TESTS = (
 
 
 def record_tests(warehouse: Warehouse, tables: Collection[TableSpec], run_time: datetime) -> DataFrame:
-    """Run the tests of ``tables`` in one job, add the results to the monitoring layer and return them."""
+    """Run the tests of ``tables`` in one job, log the failed ones, and store and return all results."""
     stored = {table: warehouse.read(table) for table in {test.table for test in COLUMN_TESTS} & set(tables)}
-    failures = {
-        (test.table.name, test.column, test.failures.__name__): test.failures(stored[test.table], test.column)
-        for test in COLUMN_TESTS
-        if test.table in stored
-    }
-    counted = count_rows(failures, ["table_name", "column_name", "test_name"], "failures")
+    tests = [test for test in COLUMN_TESTS if test.table in stored]
+    failures = {test.key: test.failures(stored[test.table], test.column) for test in tests}
+    counted = count_rows(failures, TEST_KEY, "failures")
     results = counted.withColumns({"passed": F.col("failures") == 0, "tested_at": F.lit(run_time)})
-    return warehouse.table(TEST_RESULTS).append(results)
+    results = warehouse.table(TEST_RESULTS).append(results)
+    for failed in results.where(~F.col("passed")).select(*TEST_KEY, "failures").collect():
+        logger.warning("%s.%s failed the test %s %d times", *failed)
+    return results
 
 
 def all_passed(results: DataFrame) -> bool:

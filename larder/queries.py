@@ -8,12 +8,14 @@ from larder.gold.wide import product_wide_table
 from larder.history.backfill import sightings_point_in_time, snapshot_backfill
 from larder.history.changes import grade_transitions, ingredient_reformulations, snapshot_change_feed
 from larder.history.repair import history_integrity_check, history_repair
+from larder.history.retire import snapshot_retire_missing
 from larder.history.snapshots import snap_list_members, snap_products
 from larder.history.timeline import grade_mix_by_month, products_as_of
 from larder.ingest.crawl_audit import crawl_missing_pages, crawl_resume_points, page_field_drift
 from larder.ingest.file_audit import list_landed_files, load_file_audit
 from larder.ingest.landing import crawl_pages_to_bronze
 from larder.ingest.loading import load_bronze_to_raw, load_rejected_records
+from larder.ingest.replay import replay_quarantine
 from larder.ingest.retry_audit import crawl_retry_audit
 from larder.learning.gaps import impute_missing_energy, predict_missing_grades, suggest_categories
 from larder.learning.segments import nutrition_segments
@@ -24,8 +26,10 @@ from larder.matching.countries import dim_country_harmonized, harmonize_countrie
 from larder.matching.recipes import similar_products
 from larder.plans.build import schema_tests, warehouse_build
 from larder.plans.daily import daily_catalogue_run
+from larder.plans.steps import live_monitors, load_then_build
 from larder.quality.cleaning_audit import accent_map_parity, cleaning_impact, dropped_characters, staging_row_outcomes
 from larder.quality.duplicates import duplicate_check_report
+from larder.quality.inspection import test_stored_warehouse
 from larder.quality.layers import layer_counts
 from larder.quality.loads import catalogue_growth, late_rows_report, load_quality_by_day
 from larder.quality.plausibility import barcode_validation, impossible_nutrition
@@ -58,6 +62,8 @@ BY_AREA = {
         daily_catalogue_run,
         warehouse_build,
         schema_tests,
+        load_then_build,
+        live_monitors,
     ),
     "ingest": (
         crawl_pages_to_bronze,
@@ -65,6 +71,7 @@ BY_AREA = {
         list_landed_files,
         load_file_audit,
         load_rejected_records,
+        replay_quarantine,
         crawl_resume_points,
         crawl_missing_pages,
         page_field_drift,
@@ -81,6 +88,7 @@ BY_AREA = {
         snap_products,
         snap_list_members,
         snapshot_backfill,
+        snapshot_retire_missing,
         snapshot_change_feed,
         products_as_of,
         sightings_point_in_time,
@@ -103,6 +111,7 @@ BY_AREA = {
         duplicate_check_report,
         layer_counts,
         relationship_tests,
+        test_stored_warehouse,
         staging_row_outcomes,
         cleaning_impact,
         accent_map_parity,

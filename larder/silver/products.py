@@ -9,7 +9,7 @@ from larder.operators.rows import newest_per_key
 from larder.quality.column_tests import record_tests
 from larder.sources.inputs import read_input
 from larder.sources.layout import STG_PRODUCTS
-from larder.sources.schemas import LOAD_ORDER
+from larder.sources.schemas import LOAD_ORDER, PRODUCT_COLUMNS
 from larder.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 
 
@@ -53,7 +53,7 @@ def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged products of a data folder. Only the columns that the caller uses are read and cleaned."""
-    return stage(read_raw(spark, data_dir)).select(*STG_PRODUCTS.schema.names)
+    return stage(read_raw(spark, data_dir)).select(*PRODUCT_COLUMNS, *LOAD_ORDER)
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +61,4 @@ def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.for_trial(spark)
     products = warehouse.replace(STG_PRODUCTS, read_staged(spark, data_dir))
     record_tests(warehouse, [STG_PRODUCTS], TRIAL_RUN_TIME)
-    return products
+    return products.drop("load_no")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.keys import fingerprint
+from larder.ingest.loading import next_load_no
 from larder.ingest.records import RECORD_ORDER, accepted, file_records
 from larder.scratch import materialize
 from larder.silver.products import read_staged, stage
@@ -33,6 +34,7 @@ def upsert_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
             *PRODUCT_COLUMNS,
             F.col("landed_at").alias("loaded_at"),
             F.col("record_no").alias("load_seq"),
+            F.lit(next_load_no(warehouse)).alias("load_no"),
             action.alias("action"),
         )
     )

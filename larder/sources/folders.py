@@ -1,5 +1,8 @@
 """Folders on any file system that Spark is configured for."""
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +18,18 @@ class Folder:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def for_tasks(self) -> tuple[fs.FileSystem, str]:
+        """PyArrow's file system and path for the folder, by which Python tasks can reach it."""
+        uri = self.uri()
+        if uri.startswith("file:"):
+            return fs.LocalFileSystem(), re.sub("^file:/*", "/", uri)
+        return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+    def create(self) -> None:
+        """Make the folder, with its parents, unless it is there."""
+        if not self._files.mkdirs(self._path):
+            raise OSError(f"Cannot make the folder {self.uri()}")
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._path)
@@ -30,7 +45,7 @@ class Folder:
         return self._files.exists(self._child(name))
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file of this folder a name that nothing has yet."""
+        """Give a file or subfolder a relative path that nothing has yet."""
         if self.contains(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Cannot rename {name} to {new_name} in {self.uri()}")
 

@@ -26,9 +26,14 @@ def read_checked_input(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return read_input(spark, data_dir, name)
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds that table."""
+    return Folder(spark, data_dir).contains(f"{name}.parquet")
+
+
 def read_optional_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_checked_input``, or no rows if the data folder has no such table."""
-    if not Folder(spark, data_dir).contains(f"{name}.parquet"):
+    if not has_input(spark, data_dir, name):
         return no_rows(spark, INPUT_SCHEMAS[name])
     return read_checked_input(spark, data_dir, name)
 

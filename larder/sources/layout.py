@@ -1,5 +1,6 @@
 """The tables of the silver, snapshot and gold layers."""
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from larder.sources.schemas import (
@@ -7,6 +8,7 @@ from larder.sources.schemas import (
     FACT_MEASURES,
     FLAG,
     KINDS,
+    LOAD_NO,
     LOAD_SEQ,
     LOADED_AT,
     LONG,
@@ -20,7 +22,7 @@ from larder.sources.schemas import (
     ListKind,
     column,
 )
-from larder.sources.table import TableSpec
+from larder.sources.table import Partitioning, TableSpec
 
 PRODUCT_ID = column("product_id", TEXT, "Cleaned id of the product")
 PRODUCT_SK = column("product_sk", TEXT, "MD5 of the product id, shared by all its versions")
@@ -31,7 +33,9 @@ def _member_key(kind: ListKind) -> StructField:
     return column(kind.key_column, TEXT, f"MD5 of the {kind.name} name")
 
 
-STG_PRODUCTS = TableSpec("silver", "stg_products", StructType([*PRODUCT, LOADED_AT, LOAD_SEQ]), key=("id",))
+STG_PRODUCTS = TableSpec(
+    "silver", "stg_products", StructType([*PRODUCT, LOADED_AT, LOAD_SEQ, LOAD_NO]), key=("id",), defaults={"load_no": 0}
+)
 STG_MEMBERS = {
     kind: TableSpec(
         "silver",
@@ -41,7 +45,14 @@ STG_MEMBERS = {
     for kind in KINDS
 }
 
-SNAP_PRODUCTS = TableSpec("snapshots", "snap_products", PRODUCT_HISTORY, key=("version_id",))
+# Open and closed versions lie in different files, so Parquet statistics let a snapshot skip the closed ones.
+SNAP_PRODUCTS = TableSpec(
+    "snapshots",
+    "snap_products",
+    PRODUCT_HISTORY,
+    key=("version_id",),
+    partitioning=Partitioning(lambda: F.when(F.isnull("valid_to"), "open").otherwise("closed"), gathered=False),
+)
 SNAP_MEMBERS = {kind: TableSpec("snapshots", f"snap_{kind.list_column}", kind.history) for kind in KINDS}
 
 DIM_PRODUCT = TableSpec(

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -52,6 +53,7 @@ LOAD_ORDER = ("loaded_at", "load_seq")
 VERSION_ORDER = ("valid_from", "version_id")
 
 LOAD_SEQ = column("load_seq", LONG, "Number that the loader gave the row")
+LOAD_NO = column("load_no", LONG, "Number of the warehouse's load; 0 for rows of an attached raw table")
 LOADED_AT = column("loaded_at", TIME, "When the row's load ran")
 LOAD_DAY = column("load_day", DAY, "UTC day of the loads")
 VERSION_ID = column("version_id", LONG, "Unique number of the version")
@@ -83,6 +85,28 @@ CRAWL_CHECKPOINTS = StructType(
         column("payload", TEXT, "JSON object with last_crawled_page"),
     ]
 )
+SWEEP_CRAWLS = StructType(
+    [
+        CRAWL_ID,
+        column("sweep_at", TIME, "Start of the sweep over the whole catalogue that the crawl is part of"),
+        column("page_count", INT, "Pages announced for the crawl"),
+        column("finished_at", TIME, "When the crawler reported its end; null if it did not"),
+    ]
+)
+SWEEP_PAGES = StructType(
+    [
+        column("listing_id", LONG, "Unique number of the delivery"),
+        CRAWL_ID,
+        API_PAGES["page_no"],
+        column("product_ids", ArrayType(TEXT), "Raw ids on the page"),
+    ]
+)
+COUNTRY_REGISTER = StructType(
+    [
+        column("country_name", TEXT, "Official name"),
+        column("abbreviations", ArrayType(TEXT), "Codes and other aliases of the country"),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -124,6 +148,9 @@ INPUT_SCHEMAS = {
     "landed_files": LANDED_FILES,
     "api_pages": API_PAGES,
     "crawl_checkpoints": CRAWL_CHECKPOINTS,
+    "sweep_crawls": SWEEP_CRAWLS,
+    "sweep_pages": SWEEP_PAGES,
+    "country_register": COUNTRY_REGISTER,
     "product_history": PRODUCT_HISTORY,
     **{kind.history_name: kind.history for kind in KINDS},
 }

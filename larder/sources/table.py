@@ -6,9 +6,10 @@ readers of an earlier state are never disturbed. A table has one writer at a tim
 """
 
 import re
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -20,18 +21,39 @@ from larder.sources.schemas import FLAG
 # Readers merge the upserts since the last full write; after this many, the table is written afresh.
 MAX_PENDING_UPSERTS = 8
 
+# The label of the partition for null.
+NO_LABEL = "none"
+
+_PARTITION = "part"
 _FOLDER_NAME = re.compile(r"(\d+)-(full|upsert|batch)(\d*)")
 _REMOVED = StructField("_removed", FLAG)
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """The value by which rows are filed. If ``gathered``, a shuffle keeps each task from writing a file per value."""
+
+    value: Callable[[], Column]
+    gathered: bool = True
+
+    def label(self) -> Column:
+        """The name of a row's partition."""
+        return F.coalesce(self.value().cast("string"), F.lit(NO_LABEL))
+
+
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """Where a table lives and what it holds. Tables with a ``key`` are upserted, others appended to."""
+    """Where a table lives and what it holds. Tables with a ``key`` are upserted, others appended to.
+
+    ``defaults`` fill the columns that written rows lack.
+    """
 
     layer: str
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
+    partitioning: Partitioning | None = None
+    defaults: Mapping[str, object] = field(default_factory=dict)
 
 
 @dataclass(frozen=True, order=True)
@@ -59,13 +81,22 @@ class Table:
         """The greatest batch number appended, 0 if none."""
         return max((write.batch for write in self._live_writes()), default=0)
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; later writes do not change the returned frame."""
+    def read(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        """The table as it stands now; later writes do not change the returned frame.
+
+        Partitions whose label is not ``wanted`` are not opened, though freshly upserted rows of them may come along.
+        """
         writes = self._live_writes()
-        rows = self._scan([write for write in writes if write.kind != "upsert"], self.spec.schema)
+        rows = self._scan([write for write in writes if write.kind != "upsert"], self.spec.schema, wanted)
         upserts = [self._changes(write) for write in writes if write.kind == "upsert"]
         return self._apply(rows, union_all(upserts)) if upserts else rows
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions in which ``rows`` belong."""
+        label = self.spec.partitioning.label()
+        labels = {row[0] for row in rows.select(label).distinct().collect()} if self.exists() else set()
+        return self.read(labels.__contains__).where(label.isin(labels))
+
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that were appended as ``batch``."""
         return self._scan([write for write in self._live_writes() if write.batch == batch], self.spec.schema)
@@ -90,7 +121,7 @@ class Table:
         if not writes:
             self.replace(rows)
             return
-        changes = rows.select(*self.spec.schema.names, F.lit(False).alias(_REMOVED.name))
+        changes = self._with_defaults(rows).select(*self.spec.schema.names, F.lit(False).alias(_REMOVED.name))
         if removed is not None:
             deletions = removed.select(*self.spec.key, F.lit(True).alias(_REMOVED.name))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
@@ -106,17 +137,36 @@ class Table:
         latest = newest_per_key(changes, self.spec.key, ["_write", "_kept"]).where("_kept")
         return without_keys(rows, changes, self.spec.key).unionByName(latest.select(*rows.columns))
 
-    def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
-        if not writes:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{write.folder}" for write in writes])
+    def _scan(self, writes: list[_Write], schema: StructType, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        folders = [f"{self.path}/{write.folder}" for write in writes]
+        if wanted:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in Folder(self.spark, folder).children()
+                if name.startswith(f"{_PARTITION}=") and wanted(name.partition("=")[2])
+            ]
+        return self._files_below(folders, schema) if folders else no_rows(self.spark, schema)
+
+    def _files_below(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, schema: StructType, label: str) -> DataFrame:
         number = 1 + max((write.number for write in self._attempts()), default=0)
         folder = f"{self.path}/{number:08d}-{label}"
         columns = [F.col(each.name).cast(each.dataType).alias(each.name, metadata=each.metadata) for each in schema]
-        rows.select(columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self.spark.read.schema(schema).parquet(folder)
+        rows, partitioning = self._with_defaults(rows).select(columns), self.spec.partitioning
+        writer = rows.write
+        if partitioning and label != "upsert":
+            rows = rows.withColumn(_PARTITION, partitioning.label())
+            placed = rows.hint("rebalance", _PARTITION) if partitioning.gathered else rows
+            writer = placed.write.partitionBy(_PARTITION)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        return self._files_below([folder], schema)
+
+    def _with_defaults(self, rows: DataFrame) -> DataFrame:
+        lacking = {name: F.lit(value) for name, value in self.spec.defaults.items() if name not in rows.columns}
+        return rows.withColumns(lacking) if lacking else rows
 
     def _attempts(self) -> list[_Write]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.children()))

@@ -1,19 +1,29 @@
 """The nutrition-by-brand report, kept current from a stream of raw rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.operators.skew import lookup
-from larder.reports.brands import BRAND_MEANS, brand_shares, rows_per_brand, weigh_brands
+from larder.reports.brands import BRAND_MEANS, rows_per_brand
 from larder.scratch import materialize
 from larder.silver.members import per_member
 from larder.sources.inputs import stream_input
-from larder.sources.schemas import BRAND, LIST_COLUMNS, LONG, NUTRIENTS, PRODUCT, column
-from larder.sources.table import TableSpec
+from larder.sources.schemas import BRAND, DOUBLE, INT, LIST_COLUMNS, LONG, NUTRIENTS, PRODUCT, column
+from larder.sources.table import Partitioning, TableSpec
 from larder.sources.warehouse import Warehouse
 from larder.streaming.products import newest_so_far
 from larder.streaming.runner import drain
 
+# Part of the stored layout: a warehouse must keep the number that it began with.
+BUCKETS = 32
+
+
+def _bucket(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(BUCKETS)).cast("int")
+
+
+_PRODUCT_COUNT = column("product_count", LONG, "Products that list the brand")
+
 CONTRIBUTIONS = TableSpec(
     "reports",
     "brand_contributions",
@@ -24,35 +34,47 @@ CONTRIBUTIONS = TableSpec(
         ]
     ),
     key=("id",),
+    partitioning=Partitioning(lambda: _bucket("id")),
 )
-LIVE_BRAND_NUTRITION = TableSpec(
+SUBTOTALS = TableSpec(
     "reports",
-    "live_brand_nutrition",
-    StructType([BRAND.member, column("product_count", LONG, "Products that list the brand"), *BRAND_MEANS]),
-    key=("brand_name",),
+    "brand_subtotals",
+    StructType(
+        [
+            BRAND.member,
+            column("id_bucket", INT, "Bucket of the products that are summed"),
+            _PRODUCT_COUNT,
+            column("fact_rows", LONG, "Their fact rows"),
+            *(column(f"{name}_sum", DOUBLE, "Sum over those rows") for name in NUTRIENTS),
+            *(column(f"{name}_rows", LONG, "Those rows that have a value") for name in NUTRIENTS),
+        ]
+    ),
+    key=("brand_name", "id_bucket"),
+    partitioning=Partitioning(lambda: _bucket("brand_name")),
+)
+LIVE_BRAND_NUTRITION = TableSpec(
+    "reports", "live_brand_nutrition", StructType([BRAND.member, _PRODUCT_COUNT, *BRAND_MEANS]), key=("brand_name",)
 )
 
 
 def follow_brand_nutrition(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Keep the report current, and return it.
 
-    The brands that a batch's products list, or listed before, are summed afresh from a narrow table of
-    contributions. Subtracting old amounts from running sums would be cheaper, but one absurd or NaN amount
-    would then spoil its brand for good, even after the product was corrected.
+    Each brand has a subtotal per bucket of product ids. A batch sums afresh only the buckets of its products, and
+    then the subtotals of the brands that they list or have left. Subtracting old amounts from running sums would
+    be cheaper, but one absurd or NaN amount would spoil its brand for good, even after the product was corrected.
     """
-    contributions, report = warehouse.table(CONTRIBUTIONS), warehouse.table(LIVE_BRAND_NUTRITION)
+    contributions, subtotals, report = map(warehouse.table, [CONTRIBUTIONS, SUBTOTALS, LIVE_BRAND_NUTRITION])
 
     def take_in(batch: DataFrame, _: int) -> None:
         changed = materialize(batch, warehouse.spark)
-        if not contributions.exists():
-            report.replace(weigh_brands(brand_shares(changed)))
-        else:
-            stored = contributions.read()
-            old_and_new = stored.join(changed, "id", "left_semi").unionByName(changed)
-            touched = materialize(per_member(old_and_new, BRAND).distinct())
-            shares = brand_shares(stored.join(changed, "id", "left_anti").unionByName(changed))
-            of_touched = lookup(shares, touched, ["brand_name"], spread_by=["id"], how="left_semi")
-            report.upsert(weigh_brands(of_touched), removed=touched)
+        stored = contributions.read_beside(changed)
+        old_and_new = stored.join(changed, "id", "left_semi").unionByName(changed)
+        touched = materialize(_subtotals(old_and_new).select(*SUBTOTALS.key))
+        current = _subtotals(stored.join(changed, "id", "left_anti").unionByName(changed))
+        subtotals.upsert(current.join(touched, touched.columns, "left_semi"), removed=touched)
+        of_brands = subtotals.read_beside(touched).join(touched, "brand_name", "left_semi")
+        report.upsert(_totals(of_brands), removed=touched)
         # Written last, so that a repeated batch still finds the brands that its products have left.
         contributions.upsert(changed)
 
@@ -61,6 +83,23 @@ def follow_brand_nutrition(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return report.read()
 
 
+def _subtotals(contributions: DataFrame) -> DataFrame:
+    rows = F.col("rows_per_brand")
+    shares = per_member(contributions, BRAND, _bucket("id").alias("id_bucket"), *NUTRIENTS, rows)
+    return shares.groupBy(*SUBTOTALS.key).agg(
+        F.count("*").alias("product_count"),
+        F.sum(rows).alias("fact_rows"),
+        *[F.sum(F.col(name) * rows).alias(f"{name}_sum") for name in NUTRIENTS],
+        *[F.sum(F.when(F.col(name).isNotNull(), rows)).alias(f"{name}_rows") for name in NUTRIENTS],
+    )
+
+
+def _totals(subtotals: DataFrame) -> DataFrame:
+    means = [F.sum(f"{name}_sum") / F.sum(f"{name}_rows") for name in NUTRIENTS]
+    totals = subtotals.groupBy("brand_name").agg(F.sum("product_count"), F.sum("fact_rows"), *means)
+    return totals.toDF(*LIVE_BRAND_NUTRITION.schema.names)
+
+
 def stream_brand_nutrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand report as a stream maintains it while products change."""
     return follow_brand_nutrition(Warehouse.for_trial(spark), stream_input(spark, data_dir, "products_raw"))

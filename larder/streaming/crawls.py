@@ -8,7 +8,7 @@ from larder.functions.days import MICROS_PER_MINUTE, micros_between, period_star
 from larder.ingest.pages import HTTP_TOO_MANY_REQUESTS, has_ok_status, is_good_fetch, is_product, product_entries
 from larder.sources.inputs import stream_input
 from larder.sources.schemas import API_PAGES, CRAWL_ID, DAY, INT, LONG, TIME, column
-from larder.sources.table import Table, TableSpec
+from larder.sources.table import Partitioning, Table, TableSpec
 from larder.sources.warehouse import Warehouse
 from larder.streaming.runner import drain, log_and_reread
 
@@ -19,6 +19,7 @@ _LOGGED_FETCH = [
     *(API_PAGES[name] for name in ["fetch_id", "fetched_at", "http_status"]),
     column("fetch_day", DAY, "UTC day of the request"),
 ]
+_BY_DAY = Partitioning(lambda: F.col("fetch_day"))
 _FETCHES = column("fetches", LONG, "Distinct fetches")
 _ACTIVITY = [
     column("started_at", TIME, "Time of the first fetch"),
@@ -33,8 +34,11 @@ FETCH_OUTCOMES = TableSpec(
     "monitoring",
     "fetch_outcomes",
     StructType([*_LOGGED_FETCH, API_PAGES["attempt"], column("products", INT, "Products brought; null if it failed")]),
+    partitioning=_BY_DAY,
+)
+FETCHED_PAGES = TableSpec(
+    "monitoring", "fetched_pages", StructType([*_LOGGED_FETCH, CRAWL_ID, API_PAGES["page_no"]]), partitioning=_BY_DAY
 )
-FETCHED_PAGES = TableSpec("monitoring", "fetched_pages", StructType([*_LOGGED_FETCH, CRAWL_ID, API_PAGES["page_no"]]))
 CRAWL_HEALTH = TableSpec(
     "monitoring",
     "crawl_health",
@@ -97,7 +101,7 @@ def follow_sessions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 def _fetches_of_days(log: Table, batch: DataFrame, number: int) -> DataFrame:
     """Each fetch of the days that a batch touches, once. Copies share their time, and so their day."""
     fetches = batch.withColumn("fetch_day", utc_day("fetched_at")).select(*log.spec.schema.names)
-    return log_and_reread(log, fetches.distinct(), number, "fetch_day").distinct()
+    return log_and_reread(log, fetches.distinct(), number).distinct()
 
 
 def _windows(fetches: DataFrame) -> DataFrame:

@@ -6,15 +6,14 @@ from pyspark.sql.types import StructType
 
 from larder.functions.days import utc_day
 from larder.history.snapshots import read_open_members
-from larder.operators.skew import fits_broadcast
 from larder.quality.duplicates import DUPLICATE_REPORT, raw_keys, repeated
 from larder.silver.members import per_kind_and_member
 from larder.silver.products import cleaned_rows
 from larder.sources.inputs import stream_input
 from larder.sources.schemas import LOAD_DAY, LOAD_ORDER, LONG, TEXT, TIME, column
-from larder.sources.table import TableSpec
+from larder.sources.table import Partitioning, TableSpec
 from larder.sources.warehouse import Warehouse
-from larder.streaming.runner import drain, keep_current, log_and_reread
+from larder.streaming.runner import drain, log_and_reread
 
 DAILY_DUPLICATES = TableSpec(
     "monitoring",
@@ -22,7 +21,12 @@ DAILY_DUPLICATES = TableSpec(
     StructType([LOAD_DAY, *DUPLICATE_REPORT.schema]),
     key=("load_day", "check_type", "key_value"),
 )
-KEY_COUNTS = TableSpec("monitoring", "key_counts_by_batch", DAILY_DUPLICATES.schema[:-1])
+KEY_COUNTS = TableSpec(
+    "monitoring",
+    "key_counts_by_batch",
+    DAILY_DUPLICATES.schema[:-1],
+    partitioning=Partitioning(lambda: F.col("load_day")),
+)
 UNKNOWN_MEMBERS = TableSpec(
     "monitoring",
     "unknown_members",
@@ -45,7 +49,7 @@ def follow_duplicates(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
     def take_in(batch: DataFrame, number: int) -> None:
         counts = batch.groupBy(*key).agg(F.count("*").alias("occurrence_count"))
-        days = log_and_reread(log, counts, number, "load_day")
+        days = log_and_reread(log, counts, number)
         report.upsert(repeated(days.groupBy(*key).agg(F.sum("occurrence_count").alias("occurrence_count"))))
 
     drain(warehouse, DAILY_DUPLICATES.name, raw_keys(raw, utc_day("loaded_at").alias("load_day")), take_in)
@@ -55,8 +59,8 @@ def follow_duplicates(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def follow_unknown_members(warehouse: Warehouse, raw: DataFrame, known: DataFrame) -> DataFrame:
     """Keep the list members that are not among the ``known`` kinds and names, and return them.
 
-    Known members that are few enough to broadcast are dropped at once. Otherwise mentions are counted
-    first and compared afterwards, so that the join sees even the hottest member only once.
+    All mentions are counted first and compared afterwards. The stream's state thus does not depend on what was
+    known when, and the join sees even the hottest member only once. Members that have become known are withdrawn.
     """
     key, earliest = list(UNKNOWN_MEMBERS.key), F.min(F.struct(*LOAD_ORDER, "id"))
     summary = [
@@ -65,11 +69,11 @@ def follow_unknown_members(warehouse: Warehouse, raw: DataFrame, known: DataFram
         F.count("*").alias("row_count"),
     ]
     mentions = per_kind_and_member(cleaned_rows(raw), "id", *LOAD_ORDER)
-    if fits_broadcast(known):
-        unknown = mentions.join(known, key, "left_anti")
-        return keep_current(warehouse, UNKNOWN_MEMBERS, unknown.groupBy(key).agg(*summary))
     table, seen = warehouse.table(UNKNOWN_MEMBERS), mentions.groupBy(key).agg(*summary)
     drain(warehouse, UNKNOWN_MEMBERS.name, seen, lambda changed, _: table.upsert(changed.join(known, key, "left_anti")))
+    recorded = table.read().join(known, key, "left_semi")
+    if not recorded.isEmpty():
+        table.upsert(recorded.limit(0), removed=recorded)
     return table.read()
 
 

@@ -1,13 +1,12 @@
 """The silver products and their versions, kept current from a stream of raw rows."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.functions.days import utc_day
 from larder.operators.skew import lookup
-from larder.operators.snapshot import chain_versions
+from larder.operators.snapshot import chain_versions, is_open
 from larder.scratch import materialize
 from larder.silver.products import candidate_rows, clean
 from larder.sources.inputs import stream_input
@@ -23,23 +22,30 @@ from larder.sources.schemas import (
     VALID_TO,
     column,
 )
-from larder.sources.table import TableSpec
+from larder.sources.table import NO_LABEL, Partitioning, Table, TableSpec
 from larder.sources.warehouse import Warehouse
-from larder.streaming.runner import drain, keep_current
+from larder.streaming.runner import drain
 
 _TRACKED = [PRODUCT[name] for name in TRACKED_COLUMNS]
 
-COUNTED_PRODUCTS = replace(
-    STG_PRODUCTS, schema=StructType([*STG_PRODUCTS.schema, column("sightings", LONG, "Named raw rows with this id")])
+SIGHTINGS = TableSpec(
+    "silver",
+    "product_sightings",
+    StructType([PRODUCT["id"], column("sightings", LONG, "Named raw rows with this id that the stream has seen")]),
+    key=("id",),
 )
 OBSERVATIONS = TableSpec(
-    "snapshots", "product_observations", StructType([PRODUCT["id"], VALID_FROM, LOAD_SEQ, *_TRACKED])
+    "snapshots",
+    "product_observations",
+    StructType([PRODUCT["id"], VALID_FROM, LOAD_SEQ, *_TRACKED]),
+    partitioning=Partitioning(lambda: F.unix_date(utc_day("valid_from"))),
 )
 CRAWL_TIME_HISTORY = TableSpec(
     "snapshots",
     "products_by_crawl_time",
     StructType([PRODUCT["id"], VALID_FROM, VALID_TO, *_TRACKED]),
     key=("id", "valid_from"),
+    partitioning=Partitioning(lambda: F.unix_date(utc_day("valid_to"))),
 )
 
 
@@ -51,8 +57,22 @@ def newest_so_far(raw: DataFrame, *columns: str) -> DataFrame:
 
 
 def follow_products(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Keep the silver product table current, and return it. A late older row only raises the count."""
-    return keep_current(warehouse, COUNTED_PRODUCTS, newest_so_far(raw, *PRODUCT_COLUMNS[1:]))
+    """Keep the silver product table current, and return it with each id's ``sightings`` in the stream.
+
+    A late older row only raises the count. Builds write the same table, so a row must also be newer than the
+    stored one, and none is newer than a record from one of the warehouse's own loads.
+    """
+    products, sightings = warehouse.table(STG_PRODUCTS), warehouse.table(SIGHTINGS)
+
+    def take_in(batch: DataFrame, _: int) -> None:
+        changed = materialize(batch.withColumn("load_no", F.lit(0).cast("long")), warehouse.spark)
+        age = F.struct("load_no", *LOAD_ORDER)
+        compared = changed.join(products.read().select("id", age.alias("stored")), "id", "left")
+        products.upsert(compared.where(F.isnull("stored") | (age > F.col("stored"))))
+        sightings.upsert(changed)
+
+    drain(warehouse, STG_PRODUCTS.name, newest_so_far(raw, *PRODUCT_COLUMNS[1:]), take_in)
+    return products.read().drop("load_no").join(sightings.read(), "id", "left").fillna(0, ["sightings"])
 
 
 def follow_versions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -66,7 +86,7 @@ def follow_versions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     def take_in(batch: DataFrame, number: int) -> None:
         fresh = observations.append(clean(batch), number)
         if versions.exists():
-            versions.upsert(*_rechained(versions.read(), observations.read(), fresh))
+            versions.upsert(*_rechained(versions, observations, fresh))
         else:
             versions.replace(_chained(observations.read()))
 
@@ -79,21 +99,25 @@ def _chained(observations: DataFrame) -> DataFrame:
     return chain_versions(observations, "id", TRACKED_COLUMNS, "load_seq")
 
 
-def _rechained(versions: DataFrame, observations: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _rechained(versions: Table, observations: Table, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The versions to write and to remove once ``fresh`` has joined the observations.
 
-    An id's chain is rebuilt only from the last version that began before its earliest fresh observation.
+    An id's chain is rebuilt from its earliest fresh observation on, and the version that held just before stands
+    in for all that is older. So no observation or closed version from before the batch's first day is read.
     """
+    start, earliest = F.col("valid_from"), F.col("earliest")
+    touched = materialize(fresh.groupBy("id").agg(F.min(start).alias("earliest")))
+    first_day = touched.agg(F.min(F.unix_date(utc_day(earliest)))).first()[0]
 
-    def of_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-        return lookup(rows, ids, ["id"], spread_by=["valid_from"], how="inner")
+    def is_recent(day: str) -> bool:
+        return first_day is not None and (day == NO_LABEL or int(day) >= first_day)
 
-    start, earliest = F.col("valid_from"), F.col("earliest")
-    touched = fresh.groupBy("id").agg(F.min(start).alias("earliest"))
-    stored = materialize(of_ids(versions.select("id", start), touched))
-    anchors = stored.where(start < earliest).groupBy("id").agg(F.max(start).alias("anchor"))
-    reach = touched.join(anchors, "id", "left").select("id", F.coalesce("anchor", earliest).alias("since"))
-    affected = of_ids(observations, materialize(reach)).where(start >= F.col("since"))
+    def recent(table: Table) -> DataFrame:
+        return lookup(table.read(is_recent), touched, ["id"], spread_by=["valid_from"], how="inner")
+
+    stored = materialize(recent(versions).where(is_open() | (F.col("valid_to") >= earliest)))
+    anchors = stored.where(start < earliest).drop("valid_to").withColumn("load_seq", F.lit(0))
+    affected = recent(observations).where(start >= earliest).unionByName(anchors)
     return _chained(materialize(affected)), stored.where(start >= earliest)
 
 

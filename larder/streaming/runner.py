@@ -9,10 +9,9 @@ from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from larder.session import overridden, parallelism
-from larder.sources.table import Table, TableSpec
+from larder.sources.table import Table
 from larder.sources.warehouse import Warehouse
 
 # These apply unless the session sets them itself.
@@ -47,20 +46,7 @@ def drain(warehouse: Warehouse, name: str, rows: DataFrame, handle: Callable[[Da
     query.awaitTermination()
 
 
-def keep_current(warehouse: Warehouse, spec: TableSpec, aggregate: DataFrame) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into a table, and return the table."""
-    table = warehouse.table(spec)
-    drain(warehouse, spec.name, aggregate, lambda changed, _: table.upsert(changed))
-    return table.read()
-
-
-def log_and_reread(log: Table, rows: DataFrame, batch: int, day: str) -> DataFrame:
-    """Append a batch to a log, and return all logged rows of the days that it touches.
-
-    Batches arrive roughly in order of time, so Parquet statistics skip most files of the other days.
-    """
-    log.append(rows, batch)
-    if batch == 1:
-        return log.read()
-    days = [row[day] for row in log.read_batch(batch).select(day).distinct().collect()]
-    return log.read().where(F.col(day).isin(days))
+def log_and_reread(log: Table, rows: DataFrame, batch: int) -> DataFrame:
+    """Append a batch to a log that is partitioned by day, and return all logged rows of the days that it touches."""
+    appended = log.append(rows, batch)
+    return appended if batch == 1 else log.read_beside(appended)

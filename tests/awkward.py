@@ -24,7 +24,7 @@ IDS = [*["000"] * 30, None, "", " ", " p1 ", "p1\t", "é", "😀", "ｚ", *(f"p{
 CODES = [None, "", " ", "000", " LOT-1", "lot-1 ", *(f"c{number}" for number in range(4))]
 NAMES = [None, "", "  ", "\t\n", "日本", "đ", "Crème  Brûlée!", "Phở\x0bbò đ ệ", "ÉCLAIR 🍫", "a\xa0b", *["Jam"] * 14]
 GRADES = [None, "", "a", " b ", "C", "d", "e", "E", "D", "f", "unknown", "a\t"]
-ENERGIES = [None, 0.0, -5.0, 0.5, 100.0, 100.0, 101.0, 102.0, 103.0, 104.0, 105.0, 106.0, 900.0, 44000.0]
+ENERGIES = [None, 0.0, -5.0, 0.5, 100.0, 100.0, 101.0, 102.0, 103.0, 104.0, 105.0, 106.0, 900.0, 44000.0, 1e20]
 SUGARS = [None, 0.0, -0.0, -1.0, 2.0, 2.0, 2.0, 2.5, 3.0, 100.0, 850.0]
 MEMBERS = {
     "brands": ["Acme Foods", "acme foods", "Acme Food", "Acme  Foods", "Àcme Fooods", "Việt Đỏ", "\nZed", "®", "", " "],
@@ -36,6 +36,7 @@ AMOUNT_TEXTS = [*["1", "2.5"] * 6, "", "NULL", " +1e2 ", "-.5", "7.", "null", "N
 BROKEN_BODIES = [None, "", "<html>", '{"products":[{"id":"1"', "{} {}", "[{}]", "null", "{'products':[]}"]
 BARE_BODIES = ["{}", ' {"products":null}\n', '{"products":{"id":"p1"}}', '{"products":7}']
 ODD_ENTRIES = [None, 7, "text", [{"id": "p1"}], {}, {"id": "NULL", "code": 2**60, "product_name": "X"}]
+ODD_ENTRIES += ["{oops", json.dumps({"id": "ghost", "product_name": "Ghost", "brands": "Ghost"})]
 PAYLOADS = [None, "", "{}", '{"last_crawled_page": 5', '{"last_crawled_page": "5"}', '{"last_crawled_page": 5.5}']
 
 
@@ -49,6 +50,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "api_pages": _pages(random),
         "crawl_checkpoints": _saves(random),
         **{kind.history_name: _member_rows(random, kind.member_column) for kind in KINDS},
+        **_sweeps(random),
     }
 
 
@@ -147,7 +149,7 @@ def _pages(random: Random) -> list[dict]:
         )
         row["body"] = random.choice([random.choice(BROKEN_BODIES), random.choice(BARE_BODIES), *[row["body"]] * 4])
         rows += [row] * random.choice([1, 1, 1, 3])
-    return random.sample(rows, len(rows))
+    return random.sample([*rows, fetch(90, *ODD_ENTRIES, page_no=2)], len(rows) + 1)
 
 
 def _saves(random: Random) -> list[dict]:
@@ -155,3 +157,14 @@ def _saves(random: Random) -> list[dict]:
     newest = [{"crawl_id": crawl_id, "payload": payload} for crawl_id, payload in zip([1, 2, *range(4, 12)], payloads)]
     older = [{"crawl_id": save["crawl_id"], "payload": payloads[1]} for save in random.sample(newest, 6)]
     return [save | {"save_id": save_id, "saved_at": at(1)} for save_id, save in enumerate(older + newest)]
+
+
+def _sweeps(random: Random) -> dict[str, list[dict]]:
+    """Two complete sweeps, then one with a repeat and a stray in place of a lost page, then one that never ended."""
+    crawls, pages = [], []
+    deliveries = [(1, [1, 2]), (16, [2, 1, 1]), (16, [1, 2]), (17, [1, 1, 3]), (18, [1, 2])]
+    for crawl_id, (day, numbers) in enumerate(deliveries):
+        finished_at = at(day) if day < 18 else None
+        crawls.append({"crawl_id": crawl_id, "sweep_at": at(day), "page_count": 2, "finished_at": finished_at})
+        pages += [{"crawl_id": crawl_id, "page_no": page, "product_ids": random.sample(IDS, 2)} for page in numbers]
+    return {"sweep_crawls": crawls, "sweep_pages": [page | {"listing_id": number} for number, page in enumerate(pages)]}

@@ -5,9 +5,14 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from larder.ingest import loading
 from larder.ingest.landing import FAILED_FETCHES, LANDED_FETCHES, land_pages, landing_folder
 from larder.ingest.loading import LOADED_FILES, RAW_RECORDS, REJECTED_RECORDS, LoadCounts, load_files, load_folder
+from larder.ingest.records import file_records
+from larder.ingest.replay import replay
+from larder.sources.folders import Folder
 from larder.sources.schemas import API_PAGES, LANDED_FILES, PRODUCT_COLUMNS
 from tests.building import START, Stopped, csv_text, fetch, frame, landed
 from tests.comparing import rows_of
@@ -97,3 +102,42 @@ def test_folder_load_finds_new_files_under_any_name(spark, warehouse, tmp_path):
             (landing / folder / name).write_text(csv_text([[folder]]))
         assert load_folder(warehouse, str(landing), START) == LoadCounts(files=1, loaded=1)
     assert load_folder(warehouse, str(landing), START) == LoadCounts()
+
+
+def test_a_run_is_moved_in_one_call_and_listed_only_once(spark, warehouse, monkeypatch):
+    moved, listed, rename, read = [], [], Folder.rename, loading.read_landing_folder
+    monkeypatch.setattr(Folder, "rename", lambda folder, *names: moved.append(names) or rename(folder, *names))
+    monkeypatch.setattr(loading, "read_landing_folder", lambda _, *paths: listed.extend(paths) or read(spark, *paths))
+    for day in (1, 2):
+        land_pages(warehouse, pages(spark, day), records_per_file=1)
+        assert loading.load_landed_runs(warehouse, START) == LoadCounts(files=3, loaded=3)
+    assert loading.load_landed_runs(warehouse, START) == LoadCounts()
+    assert len(moved) == 2 and [Path(path).name for path in listed] == ["run_00000001", "run_00000002"]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_records_of_a_huge_file_reach_every_task(spark):
+    files = frame(spark, LANDED_FILES, [landed(1, csv_text([[number] for number in range(100)]))])
+    assert file_records(files).select(F.spark_partition_id()).distinct().count() == 2
+
+
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_stopped_loads_and_replays_leave_each_record_in_one_place(spark, warehouse, stop_at, after_writing):
+    text = csv_text([[name, *[""] * 7, amount] for name, amount in [("a", "1"), ("b", "2,5 kcal"), ("c", "traces")]])
+    one, both = (frame(spark, LANDED_FILES, [landed(number, text) for number in range(count)]) for count in (1, 2))
+    load_files(warehouse, one, START)
+    stop_at(LOADED_FILES)
+    with pytest.raises(Stopped):
+        load_files(warehouse, both, START)
+    stop_at(LOADED_FILES, after_writing)
+    with pytest.raises(Stopped):
+        replay(warehouse, START)
+    load_files(warehouse, both, START)
+    replay(warehouse, START)
+
+    raw, quarantine = warehouse.read(RAW_RECORDS), warehouse.read(REJECTED_RECORDS)
+    assert rows_of(raw.select("id", "energy_100g")) == [("a", 1.0)] * 2 + [("b", 2.5)] * 2
+    assert raw.select("file_path", "load_no").distinct().count() == 2
+    assert rows_of(quarantine.select("id", "energy_100g")) == [("c", "traces")] * 2
+    assert rows_of(replay(warehouse, START).select("outcome")) == [("quarantined",)] * 2
+    assert set(warehouse.read(RAW_RECORDS).inputFiles()) == set(raw.inputFiles())

@@ -7,18 +7,22 @@ from larder.cli import main
 from larder.ingest.loading import RAW_RECORDS
 from larder.plans.build import run_build
 from larder.plans.daily import NUTRITION_BY_BRAND, run_daily
-from larder.plans.serving import nutrition_by_brand, products_by_grade, relationships
-from larder.quality.duplicates import DUPLICATE_REPORT
-from larder.quality.layers import LAYER_COUNTS
+from larder.plans.serving import nutrition_by_brand, products_by_grade, register_views, relationships
 from larder.queries import QUERIES
 from larder.silver.products import read_raw
-from larder.sources.layout import DIM_PRODUCT, SNAP_PRODUCTS
+from larder.sources.layout import DIM_PRODUCT, SNAP_PRODUCTS, STG_PRODUCTS
 from larder.sources.schemas import SchemaMismatchError
-from larder.sources.warehouse import TRIAL_RUN_TIME
+from larder.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 from tests.building import Stopped, at, csv_text, fetch, landed, sightings, write_rows, write_tables
 from tests.comparing import assert_same, rows_of, stated
 
 
+def layers_in_new_session(warehouse: Warehouse) -> dict[str, int]:
+    session = warehouse.spark.newSession()
+    register_views(Warehouse(session, warehouse.root))
+    return dict(session.table("monitoring_layer_counts").collect())
+
+
 def test_build_survives_a_stop_and_serves_the_reports(spark, warehouse, awkward_dir, stop_at):
     stop_at(SNAP_PRODUCTS, after_writing=True)
     with pytest.raises(Stopped):
@@ -45,8 +49,8 @@ def test_daily_job_survives_a_stop(spark, warehouse, awkward_dir, stop_at):
     assert_same(warehouse.read(RAW_RECORDS), records)
     assert_same(warehouse.read(SNAP_PRODUCTS), history)
     assert_same(warehouse.read(NUTRITION_BY_BRAND), stated("daily_catalogue_run", awkward_dir))
-    assert dict(warehouse.read(LAYER_COUNTS).collect())["RAW"] == read_raw(spark, awkward_dir).count() + records.count()
-    assert not warehouse.read(DUPLICATE_REPORT).isEmpty()
+    assert layers_in_new_session(warehouse)["RAW"] == read_raw(spark, awkward_dir).count() + records.count()
+    assert not spark.table("monitoring_duplicate_check_report").isEmpty()
 
 
 def test_build_refuses_a_raw_table_of_the_wrong_shape(spark, warehouse, tmp_path):
@@ -73,6 +77,61 @@ def test_two_days_from_the_command_line(spark, warehouse, tmp_path):
     assert rows_of(spark.read.parquet(out)) == [("Fig jam", at(2), True), ("Jam", at(1), False)]
 
 
+def test_commands_take_turns_on_one_warehouse(spark, warehouse, tmp_path, caplog):
+    def run(*arguments: str) -> int:
+        return main([*arguments, "--warehouse", warehouse.root])
+
+    def names() -> dict[str, str]:
+        return dict(warehouse.read(STG_PRODUCTS).select("id", "product_name").collect())
+
+    old = sightings({"id": "1", "product_name": "Old", "loaded_at": at(99)}, {"id": "4", "product_name": "Oil"})
+    pages = [fetch(1, {"id": "1", "product_name": "New"}, {"id": "2", "product_name": "Tea"})]
+    data = write_tables(tmp_path / "data", products_raw=old, api_pages=pages)
+    assert run("test") == 1 and "stg_products is missing" in caplog.text
+    assert run("daily", "--data", data, "--run-time", "2025-03-02") == run("test") == 0
+    assert run("build", "--data", data, "--run-time", "2025-03-03") == run("follow", "products", "--data", data) == 0
+    assert names() == {"1": "New", "2": "Tea", "4": "Oil"}
+
+    (tmp_path / "csv").mkdir()
+    records = [["2", "", "Chai"], ["3", "", "Fig", *[""] * 5, "1,5"]]
+    (tmp_path / "csv" / "product_part_1.csv").write_text(csv_text(records))
+    assert run("load", str(tmp_path / "csv")) == run("replay-quarantine") == 0
+    assert list(map(layers_in_new_session(warehouse).get, ["RAW", "GOLD - Fact"])) == [6, 3]
+    assert run("build", "--run-time", "2025-03-02") == run("daily", "--data", data, "--run-time", "2025-03-02") == 2
+    assert run("build", "--run-time", "2025-03-04") == 0
+    assert list(map(layers_in_new_session(warehouse).get, ["RAW", "GOLD - Fact"])) == [6, 4]
+    assert rows_of(warehouse.read(DIM_PRODUCT).select("product_id", "product_name", "valid_from", "valid_to")) == [
+        ("1", "New", at(1), None),
+        ("2", "Chai", at(3), None),
+        ("2", "Tea", at(1), at(3)),
+        ("3", "Fig", at(3), None),
+        ("4", "Oil", at(1), None),
+    ]
+
+    assert "dim_product.product_sk failed the test unique 1 times" in caplog.text
+    files = sorted((tmp_path / "warehouse").rglob("*"))
+    assert run("test") == 1 and "dim_product.product_sk failed the test unique with 1 values" in caplog.text
+    assert sorted((tmp_path / "warehouse").rglob("*")) == files
+
+
+def test_retired_product_leaves_gold_and_can_come_back(spark, warehouse, tmp_path):
+    def build(day: int, *listed: str) -> None:
+        crawls = [{"crawl_id": 1, "sweep_at": at(day), "page_count": 1, "finished_at": at(day)}]
+        pages = [{"listing_id": 1, "crawl_id": 1, "page_no": 1, "product_ids": listed}]
+        data = write_tables(tmp_path / "data", products_raw=sightings({}, {}), sweep_crawls=crawls, sweep_pages=pages)
+        run_build(spark, data, warehouse.root, at(day), retire_missing=True)
+
+    build(1, "p1", "p2")
+    build(2, " p1 ")
+    assert layers_in_new_session(warehouse)["GOLD - Fact"] == 1
+    build(3, "p1", "p2")
+    assert rows_of(warehouse.read(SNAP_PRODUCTS).select("id", "valid_from", "valid_to")) == [
+        ("p1", at(1), None),
+        ("p2", at(1), at(2)),
+        ("p2", at(3), None),
+    ]
+
+
 def test_queries_are_listed_and_shown(spark, awkward_dir, capsys):
     assert main(["list"]) == main(["query", "load_file_audit", "--data", awkward_dir]) == 0
     printed = capsys.readouterr().out

@@ -65,3 +65,7 @@ def test_reports_come_sorted_with_nulls_last(spark, sample_dir, name, column, de
     values = [row[column] for row in QUERIES[name](spark, sample_dir).collect()]
     known = sorted((value for value in values if value is not None), reverse=descending)
     assert values == known + [None] * (len(values) - len(known))
+
+
+def test_landed_text_is_scanned_once(spark, sample_dir, plan_of):
+    assert len(re.findall("ReadSchema:.*file_text", plan_of(QUERIES["load_file_audit"](spark, sample_dir)))) == 1

@@ -8,15 +8,18 @@ from pyspark.errors import StreamingQueryException
 
 from larder.ingest.loading import LOADED_FILES, load_folder
 from larder.plans.streams import STREAMS, load_arrivals, run_stream
+from larder.session import overridden
 from larder.sources.inputs import read_input
-from larder.sources.layout import SNAP_MEMBERS
-from larder.streaming.brands import CONTRIBUTIONS
+from larder.sources.layout import SNAP_MEMBERS, STG_PRODUCTS
+from larder.sources.schemas import BRAND
+from larder.sources.table import Table
+from larder.streaming.brands import CONTRIBUTIONS, SUBTOTALS
 from larder.streaming.crawls import CRAWL_HEALTH, CRAWL_SLOTS
 from larder.streaming.monitors import KEY_COUNTS, UNKNOWN_MEMBERS
-from larder.streaming.products import COUNTED_PRODUCTS, CRAWL_TIME_HISTORY
+from larder.streaming.products import CRAWL_TIME_HISTORY, OBSERVATIONS
 from larder.streaming.runner import STATE_SETTINGS
 from tests.awkward import awkward_tables
-from tests.building import START, at, csv_text, fetch, sightings, write_rows
+from tests.building import START, at, csv_text, fetch, frame, sightings, write_rows, write_tables
 from tests.comparing import assert_same, rows_of, stated
 
 
@@ -31,7 +34,7 @@ def deliver(folder: Path, table: str, rows: list[dict]) -> str:
     ("stream", "statement", "stopped_table", "after_writing"),
     [
         ("files", "stream_bronze_load", LOADED_FILES, False),
-        ("products", "stream_staged_products", COUNTED_PRODUCTS, True),
+        ("products", "stream_staged_products", STG_PRODUCTS, True),
         ("versions", "stream_product_history", CRAWL_TIME_HISTORY, True),
         ("brand_nutrition", "stream_brand_nutrition", CONTRIBUTIONS, False),
         ("unknown_members", "stream_new_members", UNKNOWN_MEMBERS, True),
@@ -103,3 +106,47 @@ def test_late_fetch_joins_two_sessions(warehouse, tmp_path):
     assert run_stream(warehouse, "crawl_sessions", deliver(tmp_path, "api_pages", [first, last])).count() == 2
     sessions = run_stream(warehouse, "crawl_sessions", deliver(tmp_path, "api_pages", [late, first]))
     assert rows_of(sessions) == [(1, at(minutes=30), at(minutes=90), 3, 0, 1, 3)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_unknown_members_follow_a_history_that_changes(spark, warehouse, tmp_path, broadcast_limit):
+    def run(valid_to, *rows: dict) -> list[tuple]:
+        warehouse.replace(SNAP_MEMBERS[BRAND], frame(spark, BRAND.history, [("k", START, START, valid_to)]))
+        return rows_of(run_stream(warehouse, "unknown_members", deliver(tmp_path, "products_raw", list(rows))))
+
+    first, second = sightings({"brands": "k"}, {"brands": "k"})
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert run(None, first) == []
+        assert run(at(1), second) == [("brand", "k", START, "p1", 2)]
+        assert run(None) == []
+
+
+@pytest.mark.parametrize(
+    ("stream", "statement", "tables"),
+    [
+        ("versions", "stream_product_history", [OBSERVATIONS, CRAWL_TIME_HISTORY]),
+        ("brand_nutrition", "stream_brand_nutrition", [CONTRIBUTIONS, SUBTOTALS]),
+    ],
+)
+def test_small_late_batch_opens_few_stored_files(warehouse, tmp_path, monkeypatch, stream, statement, tables):
+    def seen(product: int, day: float) -> dict:
+        return {"id": str(product), "product_name": f"Jam {day}", "brands": f"b{product}", "crawled_at": at(day)}
+
+    *earlier, late = sightings(*(seen(product, day) for day in range(30) for product in range(40)), seen(7, 27.5))
+    for batch in [earlier[:-4], earlier[-4:-2], earlier[-2:]]:
+        deliver(tmp_path, "products_raw", batch)
+    run_stream(warehouse, stream, str(tmp_path), files_per_batch=1)
+
+    opened, read = [], Table.read
+
+    def watched(table: Table, *wanted):
+        opened.append((table.spec, read(table, *wanted).inputFiles()))
+        return read(table, *wanted)
+
+    monkeypatch.setattr(Table, "read", watched)
+    result = run_stream(warehouse, stream, deliver(tmp_path, "products_raw", [late | {"energy_100g": 5.0}]))
+    *during_batch, _ = opened
+    assert {spec for spec, _ in during_batch} == set(tables)
+    assert all(len(files) < len(read(warehouse.table(spec)).inputFiles()) / 3 for spec, files in during_batch)
+    whole = write_tables(tmp_path / "whole", products_raw=[*earlier, late | {"energy_100g": 5.0}])
+    assert_same(result, stated(statement, whole))
