@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.rows import union_all
-from larder.operators.skew import lookup
+from larder.operators.skew import lookup, pair_join
 from larder.scratch import materialize
 
 EDGES_PER_TASK = 200_000
@@ -90,7 +90,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         known = union_all(found)
         heads = longest.select("source", F.col("target").alias("via"))
         tails = known.select(F.col("source").alias("via"), "target", (F.col("distance") + reach).alias("distance"))
-        paths = heads.join(tails, "via").where(F.col("source") != F.col("target"))
+        paths = pair_join(heads, tails, ["via"]).where(F.col("source") != F.col("target"))
         shortest = paths.groupBy("source", "target").agg(F.min("distance").alias("distance"))
         found.append(materialize(shortest.join(known, ["source", "target"], "left_anti")))
         reach *= 2

@@ -5,6 +5,9 @@ signatures. Two similar sets can each lack only a few of the other's elements. W
 order, their first shared ones therefore stand near the front of both. Every set announces each way of
 choosing a few elements near its front, and only sets that announce the same choice are compared. Several
 rare elements together are far more selective than the single one of the classic filter.
+
+Large sets would have too many choices. Their elements are dealt into more slices than two similar sets can have
+differences, so some slice is the same in both, and a signature is the whole content of a slice.
 """
 
 from fractions import Fraction
@@ -12,9 +15,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.skew import pair_join
+
 # Elements per signature, by the greatest set size that uses it. The choices multiply with the size,
-# so larger sets take shorter signatures, down to one element.
+# so larger sets take shorter signatures, and the largest are sliced instead.
 SIGNATURE_LENGTHS = {12: 4, 30: 3, 100: 2}
+MIN_SLICED_SIZE = max(SIGNATURE_LENGTHS) + 1
+
+# Numbers of slices are powers of this, so that sets of nearly the same size are sliced alike.
+SLICE_GROWTH = 1.25
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -26,16 +35,28 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size, size_a, size_b = F.size("codes"), F.col("size_a"), F.col("size_b")
     overlap_share = threshold / (1 + threshold)
 
-    # The smaller set of a pair decides the signature length, and can lack fewer elements than the larger.
-    as_smaller = _signatures(sets, F.array(_length(size)), size - _at_least(2 * overlap_share, size), "a")
+    # The smaller set of a pair decides the kind of signature, and can lack fewer elements than the larger.
+    # The larger announces itself in every kind that a partner may use.
     least_partner = _at_least(threshold, size)
-    lengths = F.array_distinct(F.array(_length(least_partner), _length(size)))
-    as_larger = _signatures(sets, lengths, size - least_partner, "b")
+    is_sliced, own_tier = size >= MIN_SLICED_SIZE, _slice_tier(size, threshold)
+    own_length, own_slack = _length(size, threshold), size - _at_least(2 * overlap_share, size)
+    partner_sizes = F.sequence(least_partner, F.least(size, F.lit(MIN_SLICED_SIZE - 1)))
+    lengths = F.array_distinct(F.transform(partner_sizes, lambda partner: _length(partner, threshold)))
+    tiers = F.sequence(_slice_tier(F.greatest(least_partner, F.lit(MIN_SLICED_SIZE)), threshold), own_tier)
+    as_smaller = _announcements(
+        _choices(sets.where(~is_sliced), F.array(own_length), own_slack),
+        _slices(sets.where(is_sliced), F.array(own_tier), _most_differences(size, threshold) + 1),
+        "a",
+    )
+    as_larger = _announcements(
+        _choices(sets.where(least_partner < MIN_SLICED_SIZE), lengths, size - least_partner),
+        _slices(sets.where(is_sliced), tiers, F.col("slice_count")),
+        "b",
+    )
 
-    # The hint keeps Spark from broadcasting signatures, whose number it takes to be that of the sets.
     needed = _at_least(overlap_share, size_a + size_b)
     candidates = (
-        as_smaller.join(as_larger.hint("merge"), "signature")
+        pair_join(as_smaller, as_larger, ["signature"])
         .where(F.struct(size_a, "set_a") < F.struct(size_b, "set_b"))
         .where((size_a - F.col("skipped_a") >= needed) & (size_b - F.col("skipped_b") >= needed))
         .select("set_a", "set_b", "size_a", "size_b")
@@ -58,12 +79,37 @@ def _at_least(share: Fraction, count: Column) -> Column:
     return F.ceil(count * share.numerator / share.denominator).cast("int")
 
 
-def _length(size: Column) -> Column:
+def _length(size: Column, threshold: Fraction) -> Column:
+    """The signature length of a set, which is no more than it must share with a similar one of its own size."""
     by_size = [F.when(size <= greatest, length) for greatest, length in SIGNATURE_LENGTHS.items()]
-    return F.coalesce(*by_size, F.lit(1))
+    return F.least(F.coalesce(*by_size), _at_least(2 * threshold / (1 + threshold), size))
+
+
+def _most_differences(size: Column, threshold: Fraction) -> Column:
+    """How many elements can be in only one of a set and a similar one that is no smaller."""
+    return _at_least((1 - threshold) / threshold, size)
+
 
+def _slice_tier(size: Column, threshold: Fraction) -> Column:
+    """The power of ``SLICE_GROWTH`` that gives a set some slices to spare."""
+    return F.ceil(F.log(SLICE_GROWTH, _most_differences(size, threshold) + 1)) + 1
 
-def _signatures(sets: DataFrame, lengths: Column, slack: Column, side: str) -> DataFrame:
+
+def _slices(sets: DataFrame, tiers: Column, count: Column) -> DataFrame:
+    """For each tier, a hash of the block and of each of the ``count`` fullest slices."""
+    rows = sets.withColumn("tier", F.explode(tiers))
+    rows = rows.withColumn("slice_count", F.ceil(F.pow(F.lit(SLICE_GROWTH), "tier")).cast("int"))
+
+    def content(number: Column) -> Column:
+        codes = F.filter("codes", lambda code: F.pmod(F.hash(code), F.col("slice_count")) == number)
+        return F.struct(F.size(codes), F.xxhash64("block", "tier", number, codes).alias("signature"))
+
+    fullest_first = F.sort_array(F.transform(F.sequence(F.lit(0), F.col("slice_count") - 1), content), asc=False)
+    signature = F.explode(F.slice(fullest_first, 1, count)["signature"])
+    return rows.withColumn("signature", signature).withColumn("skipped", F.lit(0))
+
+
+def _choices(sets: DataFrame, lengths: Column, slack: Column) -> DataFrame:
     """A hash of the block and of every choice of ``length`` elements that skips at most ``slack`` others."""
     rows = sets.select(
         "set_no",
@@ -78,9 +124,10 @@ def _signatures(sets: DataFrame, lengths: Column, slack: Column, side: str) -> D
         choices = F.sequence("skipped", F.when(goes_on, F.col("slack")).otherwise(F.col("skipped")))
         element = F.when(goes_on, F.get("codes", F.col("skipped") + taken))
         rows = rows.withColumn("skipped", F.explode(choices)).withColumn("signature", F.xxhash64("signature", element))
-    return rows.select(
-        "signature",
-        F.col("set_no").alias(f"set_{side}"),
-        F.size("codes").alias(f"size_{side}"),
-        F.col("skipped").alias(f"skipped_{side}"),
-    )
+    return rows
+
+
+def _announcements(choices: DataFrame, slices: DataFrame, side: str) -> DataFrame:
+    columns = ["signature", "set_no", F.size("codes"), "skipped"]
+    both = choices.select(columns).union(slices.select(columns))
+    return both.toDF("signature", f"set_{side}", f"size_{side}", f"skipped_{side}")

@@ -40,15 +40,26 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None
 
     Keys are recognised by their hash. A collision treats an ordinary key as hot, which is harmless.
     """
-    limit, tasks = limit or hot_key_rows(rows.sparkSession), parallelism(rows.sparkSession)
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys) or '0'})"
-    sizes = rows.groupBy(F.expr(key_hash).alias("hash")).agg(F.count("*").alias("rows"))
-    hottest = sizes.where(F.col("rows") > limit).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
+    limit = limit or hot_key_rows(rows.sparkSession)
+    hottest = _key_sizes(rows, keys, "rows").where(F.col("rows") > limit).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
+    return _hot_keys(hottest, keys, limit, parallelism(rows.sparkSession))
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys) or '0'})"
+
+
+def _key_sizes(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return rows.groupBy(F.expr(_key_hash(keys)).alias("hash")).agg(F.count("*").alias(name))
+
+
+def _hot_keys(hottest: list[Row], keys: Sequence[str], limit: int, tasks: int) -> HotKeys | None:
+    """From the ``hash`` and ``rows`` of the hot keys, largest first."""
     if not hottest:
         return None
 
     def among(chosen: Iterable[Row]) -> Column:
-        return F.expr(f"{key_hash} IN ({', '.join(f'{key.hash}L' for key in chosen)})")
+        return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{key.hash}L' for key in chosen)})")
 
     def pieces_for(row_count: int) -> int:
         return PIECES_PER_TASK * min(tasks, 2 ** math.ceil(math.log2(row_count / limit)))
@@ -78,6 +89,27 @@ def salted_join(
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, spread by the size of each key's output.
+
+    Adaptive execution goes by input bytes and so overlooks such keys. Here the larger side of a hot key is cut
+    into pieces and the smaller copied to each. Both frames are read twice; the keys must have the same types.
+    """
+    spark, limit = left.sparkSession, hot_key_rows(left.sparkSession)
+    sizes = _key_sizes(left, keys, "left").join(_key_sizes(right, keys, "right").hint("merge"), "hash")
+    outputs = sizes.withColumn("rows", F.col("left").cast("double") * F.col("right"))
+    hottest = outputs.where(F.col("rows") > limit).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
+    sides, salts = [left, right], []
+    for cut in (0, 1):
+        if hot := _hot_keys([key for key in hottest if (key.right > key.left) == cut], keys, limit, parallelism(spark)):
+            salts.append(f"_salt_{cut}")
+            sides[cut] = sides[cut].withColumn(salts[-1], F.pmod(F.hash(*sides[cut].columns), hot.key_pieces))
+            sides[1 - cut] = sides[1 - cut].withColumn(salts[-1], F.explode(F.sequence(F.lit(0), hot.key_pieces - 1)))
+    # A stated number of tasks keeps adaptive execution from putting the small pieces back together.
+    left, right = (side.repartition(parallelism(spark), *keys, *salts) if salts else side for side in sides)
+    return left.join(right.hint("merge"), [*keys, *salts]).drop(*salts)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:

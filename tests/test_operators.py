@@ -8,12 +8,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from larder.operators import graph, similarity
 from larder.operators.graph import connected_components, shortest_paths
-from larder.operators.numbering import number_rows, offsets_by_digest
+from larder.operators.numbering import number_rows, offsets_by_digest, offsets_in_order
 from larder.operators.ordered import Scan, scan_groups
 from larder.operators.quantiles import values_at
 from larder.operators.similarity import similar_sets
-from larder.operators.skew import find_hot_keys, fits_broadcast, lookup
+from larder.operators.skew import HOT_KEY_SETTING, find_hot_keys, fits_broadcast, lookup, pair_join
 from larder.operators.together import distinct_lists, listed_together
 from larder.scratch import materialize
 from larder.session import overridden
@@ -35,6 +36,21 @@ def skewed(spark, skewed_rows):
     return frame(spark, "key string, place long, value long", skewed_rows)
 
 
+@pytest.fixture
+def pairs_by_task(monkeypatch) -> list[Counter]:
+    """For each many-to-many join of the graph and similarity operators, the rows that each task makes."""
+    made = []
+
+    def watched(*arguments):
+        joined = pair_join(*arguments)
+        made.append(Counter(dict(joined.groupBy(F.spark_partition_id()).count().collect())))
+        return joined
+
+    monkeypatch.setattr(graph, "pair_join", watched)
+    monkeypatch.setattr(similarity, "pair_join", watched)
+    return made
+
+
 @huge
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scan_sees_across_slices(skewed, skewed_rows, keys):
@@ -65,6 +81,16 @@ def test_hot_key_reaches_every_task(spark, skewed):
     assert find_hot_keys(skewed, ["place"]) is None
 
 
+def test_pair_join_spreads_whichever_side_of_a_key_is_larger(spark):
+    left = frame(spark, "key string, one long", list(zip("a" * 30 + "b" * 2 + "cd", range(99))))
+    right = frame(spark, "key string, other long", list(zip("a" * 2 + "b" * 30 + "ce", range(99))))
+    with overridden(spark, {HOT_KEY_SETTING: "40"}):
+        joined = pair_join(left, right, ["key"])
+        assert_same(joined, left.join(right, "key"))
+        tasks = set(joined.select("key", F.spark_partition_id()).collect())
+    assert Counter(key for key, _ in tasks) == {"a": 2, "b": 2, "c": 1}
+
+
 def test_only_hot_keys_are_split_and_the_hottest_most(spark):
     rows = frame(spark, "key string", list(zip("a" * 40 + "b" * 11 + "c" * 10)))
     with overridden(spark, {"spark.sql.shuffle.partitions": "4"}):
@@ -100,6 +126,12 @@ def test_offsets_sum_the_weights_of_smaller_digests(skewed):
     assert [row.offset for row in placed] == list(accumulate((row.place for row in placed[:-1]), initial=0))
 
 
+@huge
+def test_offsets_sum_the_weights_of_earlier_rows(skewed):
+    placed = offsets_in_order(skewed, ["place"], F.col("place"), "offset").collect()
+    assert {row.place: row.offset for row in placed} == {place: sum(range(place)) for place in range(150)}
+
+
 @huge
 def test_pairs_of_short_and_striped_lists(spark):
     lists = [[], [1], [2, 1], [1, 2], [3, 1, 2], list(range(400))]
@@ -130,10 +162,10 @@ def test_shortest_paths_on_a_long_cycle_with_a_shortcut(spark):
     assert sorted(found.collect()) == [(s, t, distance(s, t)) for s in range(size) for t in range(size) if s != t]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1, 3)])
 def test_similar_sets_misses_no_pair_at_any_size(spark, threshold):
     random, sets = Random(7), set()
-    for size in [1, 2, 3, 4, 5, 6, 9, 11, 12, 13, 15, 28, 31, 36, 95, 110]:
+    for size in [1, 2, 3, 4, 5, 6, 9, 11, 12, 13, 15, 28, 31, 36, 95, 110, 170]:
         base = random.sample(range(500), size)
         for _ in range(14):
             kept = random.sample(base, size - random.randint(0, size // 5))
@@ -148,3 +180,22 @@ def test_similar_sets_misses_no_pair_at_any_size(spark, threshold):
     ]
     assert len(expected) > 100
     assert sorted((row.block, sorted([row.codes_a, row.codes_b]), row.shared) for row in found) == sorted(expected)
+
+
+@huge
+def test_paths_through_a_hub_are_made_by_every_task(spark, pairs_by_task):
+    edges = [*((parent, 0) for parent in range(1, 41)), *((0, child) for child in range(41, 81))]
+    found = shortest_paths(frame(spark, "source long, target long", edges))
+    through = [(parent, child, 2) for parent in range(1, 41) for child in range(41, 81)]
+    assert sorted(found.collect()) == sorted([*((*edge, 1) for edge in edges), *through])
+    assert len(pairs_by_task[0]) == 2
+
+
+@huge
+def test_long_sets_meet_few_strangers_and_crowded_signatures_spread(spark, pairs_by_task):
+    random = Random(8)
+    sets = [sorted(random.sample(range(300), 130)) for _ in range(200)]
+    sets += [[*sets[0], extra] for extra in range(300, 305)]
+    rows = frame(spark, "set_no long, block string, codes array<long>", [(n, "x", s) for n, s in enumerate(sets)])
+    assert sorted(row.shared for row in similar_sets(rows, Fraction(4, 5)).collect()) == [130] * 15
+    assert len(pairs_by_task[0]) == 2 and pairs_by_task[0].total() < len(sets) ** 2
