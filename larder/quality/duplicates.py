@@ -4,13 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.functions.cleaning import cleaned
 from larder.gold.dimensions import product_dimension
 from larder.history.snapshots import merge_products, read_history
 from larder.operators.rows import stacked, union_all
-from larder.operators.skew import lookup
-from larder.operators.snapshot import is_open
-from larder.quality.column_tests import unique
 from larder.scratch import materialize
 from larder.silver.products import read_raw, stage
 from larder.sources.schemas import LONG, TEXT, TRACKED_COLUMNS, column
@@ -64,11 +60,7 @@ def duplicate_report(raw: DataFrame, products: DataFrame, dim_product: DataFrame
 
 def duplicate_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids, codes and current product keys that occur more than once in their layer, worst first."""
-    raw, current = read_raw(spark, data_dir), read_history(spark, data_dir).where(is_open())
-
-    # A snapshot never adds a second current row, so only the ids that have several already need merging.
-    doubled = materialize(unique(current, "id").select("id"))
-    versions = lookup(current, doubled, ["id"], spread_by=["version_id"], how="left_semi")
-    sightings = lookup(raw.withColumn("id", cleaned("id")), doubled, ["id"], spread_by=["load_seq"], how="left_semi")
-    merged = merge_products(versions, materialize(stage(sightings).select("id", *TRACKED_COLUMNS)), TRIAL_RUN_TIME)
-    return publish_view(DUPLICATE_REPORT, duplicate_report(raw, stage(raw), product_dimension(merged.history)))
+    raw = read_raw(spark, data_dir)
+    products = materialize(stage(raw).select("id", *TRACKED_COLUMNS))
+    merged = merge_products(read_history(spark, data_dir), products, TRIAL_RUN_TIME)
+    return publish_view(DUPLICATE_REPORT, duplicate_report(raw, products, product_dimension(merged.history)))

@@ -16,10 +16,8 @@ DIGEST_BYTES = 32
 # A key is heavy if at least one row in this many holds it.
 HEAVY_ONE_IN = 200
 
-# A sketch of this size errs by under 0.00022 of the values it sees. With at most MAX_VALUES_PER_ROW
-# values per row, that is well under half of what makes a key heavy.
-SKETCH_ITEMS = 10_000
-MAX_VALUES_PER_ROW = 8
+# Keys are first counted in this many hash cells, which bounds what a task sends and what is collected.
+SKETCH_CELLS = 1 << 16
 
 
 def profile_columns(raw: DataFrame) -> DataFrame:
@@ -64,24 +62,18 @@ def profile_columns(raw: DataFrame) -> DataFrame:
 def heavy_keys(raw: DataFrame) -> DataFrame:
     """The cleaned ids, codes and brands on about one row in ``HEAVY_ONE_IN`` or more.
 
-    Every task sends one frequent-items sketch per key type, whatever the number of keys. If brand lists
-    are so long that the sketch could not keep its error bound, the keys are counted exactly instead.
+    A heavy key makes its hash cell heavy, so a second pass need count only the keys of heavy cells. No key is
+    missed and the counts are exact, however long the brand lists are.
     """
-    total_rows, most_brands = raw.agg(F.count("*"), F.sum(F.regexp_count("brands", F.lit(",")) + 1)).first()
+    total_rows = raw.count()
+    is_heavy = F.col("count") >= math.ceil(total_rows / HEAVY_ONE_IN)
     lists = {"id": F.array(cleaned("id")), "code": F.array(cleaned("code")), "brand": members(cleaned("brands"))}
     by_type = raw.select(stacked("key_type", {key_type: {"values": values} for key_type, values in lists.items()}))
-    keys = by_type.select("key_type", F.explode("values").alias("item"))
-    if (most_brands or 0) <= MAX_VALUES_PER_ROW * total_rows:
-        top = F.expr(f"approx_top_k(item, {2 * HEAVY_ONE_IN * MAX_VALUES_PER_ROW}, {SKETCH_ITEMS})")
-        counts = keys.groupBy("key_type").agg(top.alias("top")).select("key_type", F.inline("top"))
-    else:
-        counts = keys.groupBy("key_type", "item").count()
-    return counts.where(F.col("count") >= math.ceil(total_rows / HEAVY_ONE_IN)).select(
-        "key_type",
-        F.col("item").alias("key_value"),
-        F.col("count").alias("approx_rows"),
-        F.lit(total_rows).cast("long").alias("total_rows"),
-    )
+    keys = by_type.select("key_type", F.explode("values").alias("key_value"))
+    celled = keys.withColumn("cell", F.pmod(F.hash(*keys.columns), F.lit(SKETCH_CELLS)))
+    heavy_cells = F.broadcast(celled.groupBy("cell").count().where(is_heavy))
+    counts = celled.join(heavy_cells, "cell", "left_semi").groupBy(*keys.columns).count().where(is_heavy)
+    return counts.withColumnRenamed("count", "approx_rows").withColumn("total_rows", F.lit(total_rows).cast("long"))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from larder.quality.profile import MAX_VALUES_PER_ROW, approx_heavy_keys, heavy_keys
+from larder.quality.profile import approx_heavy_keys, heavy_keys
 from larder.reports.categories import QUANTILES, approx_nutrition_quantiles
 from larder.reports.countries import approx_distinct_products, products_by_period, store_daily_sketches
 from larder.silver.products import read_cleaned
@@ -73,10 +73,10 @@ def test_heavy_keys(spark, data_dir):
     assert {key for key, rows in exact.items() if rows >= 0.005 * total} <= {row[:2] for row in found}
     for row in found:
         assert row.total_rows == total
-        assert abs(row.approx_rows - exact[row[:2]]) <= 0.0025 * total <= exact[row[:2]]
+        assert row.approx_rows == exact[row[:2]] >= 0.005 * total
 
 
 def test_very_long_brand_lists_lose_no_heavy_key(spark):
-    count = 1000 * MAX_VALUES_PER_ROW
+    count = 8000
     found = heavy_keys(raw_frame(spark, {"brands": ",".join(map(str, range(count)))}))
     assert found.where(F.col("key_type") == "brand").count() == count
