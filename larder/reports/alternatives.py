@@ -1,7 +1,8 @@
 """A better-graded product on the same shelf, for each poorly graded one.
 
 A shelf is a narrowest category in one country. Its products are lined up by energy, so the closest
-alternative is a neighbour in that line and no product is compared with all the others.
+alternative is a neighbour in that line and no product is compared with all the others. Only where
+rounding makes the next neighbour just as close, as beside an absurdly large energy, is the rest of the shelf searched.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from larder.functions.lists import items
 from larder.functions.numbers import is_finite
 from larder.operators.ordered import Scan, scan_groups
 from larder.operators.rows import once
+from larder.operators.skew import lookup, pair_join
 from larder.scratch import materialize
 from larder.silver.members import per_member
 from larder.silver.products import read_staged
@@ -34,28 +36,57 @@ def closest_better(products: DataFrame) -> DataFrame:
     best = F.min(F.struct(grade, "id", energy)).alias("offer")
     offers = shelved.where(grade < max(POOR_GRADES)).groupBy(*SHELF, energy).agg(best)
     line = offers.unionByName(shelved.where(grade.isin(*POOR_GRADES)), allowMissingColumns=True)
-    better_than = {poor: F.when(offer["nutriscore_grade"] < poor, offer) for poor in POOR_GRADES}
-    neighbours = Scan(
-        previous={f"below_{poor}": better for poor, better in better_than.items()},
-        following={f"above_{poor}": better for poor, better in better_than.items()},
-        keep=offer.isNull(),
-    )
+    is_better = {poor: offer["nutriscore_grade"] < poor for poor in POOR_GRADES}
+
+    # The first scan tells each offer the energy of the next one out, and the second hands both to the products.
+    def energies(side: str) -> dict[str, Column]:
+        return {f"{side}_{poor}": F.when(better, energy) for poor, better in is_better.items()}
+
+    def neighbours(side: str) -> dict[str, Column]:
+        return {
+            f"{side}_{poor}": F.when(better, F.struct(offer, F.col(f"{side}_{poor}").alias("beyond")))
+            for poor, better in is_better.items()
+        }
+
+    def neighbour(side: str) -> Column:
+        return F.coalesce(*[F.when(grade == poor, F.col(f"{side}_{poor}")) for poor in POOR_GRADES])
 
-    def nearest(side: str) -> Column:
-        other = F.coalesce(*[F.when(grade == poor, F.col(f"{side}_{poor}")) for poor in POOR_GRADES])
-        return F.when(other.isNotNull(), F.struct(F.abs(other["energy_100g"] - energy), other.alias("offer")))
+    def ranked(other: Column) -> Column:
+        return F.when(other.isNotNull(), F.struct(_gap(other).alias("gap"), other.alias("offer")))
 
-    chosen = F.least(nearest("below"), nearest("above"))["offer"]
-    return scan_groups(line, SHELF, ["energy_100g", "id"], neighbours, sized_like=shelved).select(
+    below, above = neighbour("below"), neighbour("above")
+    nearest = F.least(ranked(below["offer"]), ranked(above["offer"]))
+    is_tied = nearest["gap"] == F.least(F.abs(below["beyond"] - energy), F.abs(above["beyond"] - energy))
+    outward = Scan(energies("below"), energies("above"))
+    inward = Scan(neighbours("below"), neighbours("above"), keep=offer.isNull())
+    scanned = scan_groups(line, SHELF, ["energy_100g", "id"], outward, inward, sized_like=shelved)
+    choices = [nearest["offer"].alias("chosen"), F.when(is_tied, nearest["gap"]).alias("tied_gap")]
+    return _with_ties_settled(materialize(scanned.select("id", *SHELF, grade, energy, *choices)), offers).select(
         F.col("id").alias("product_id"),
         *SHELF,
         grade,
-        chosen["id"].alias("alternative_id"),
-        chosen["nutriscore_grade"].alias("alternative_grade"),
-        chosen["energy_100g"].alias("alternative_energy"),
+        F.col("chosen.id").alias("alternative_id"),
+        F.col("chosen.nutriscore_grade").alias("alternative_grade"),
+        F.col("chosen.energy_100g").alias("alternative_energy"),
     )
 
 
+def _gap(offer: Column) -> Column:
+    return F.abs(offer["energy_100g"] - F.col("energy_100g"))
+
+
+def _with_ties_settled(choices: DataFrame, offers: DataFrame) -> DataFrame:
+    """Give each product with a ``tied_gap`` the best of all the better offers on its shelf at that gap."""
+    place, offer = [*SHELF, "nutriscore_grade", "energy_100g"], F.col("offer")
+    tied = choices.select(*place, "tied_gap").dropna().distinct()
+    if tied.isEmpty():
+        return choices
+    is_rival = (offer["nutriscore_grade"] < F.col("nutriscore_grade")) & (_gap(offer) == F.col("tied_gap"))
+    rivals = pair_join(tied, offers.select(*SHELF, offer), SHELF).where(is_rival)
+    best = materialize(rivals.groupBy(place).agg(F.min(offer).alias("best")))
+    return lookup(choices, best, place, spread_by=["id"]).withColumn("chosen", F.coalesce("best", "chosen"))
+
+
 def healthier_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """A swap for each product graded D or E: better grade, same shelf, closest energy."""
     return closest_better(read_staged(spark, data_dir))
