@@ -12,8 +12,9 @@ from larder.silver.products import read_staged
 
 _SEPARATORS = ",;()[]{} "
 
-# A comma between digits that lead to a percent sign is a decimal comma, not a separator.
-_TEXT = r"(?:[^,;()\[\]{}]++|(?<=\d),(?=\d++\h?%))*+"
+# A comma between digits that lead to a percent sign or a unit is a decimal comma, not a separator.
+_UNIT = r"(?:[kmµ]?g|[cm]?l)\b"
+_TEXT = rf"(?:[^,;()\[\]{{}}]++|(?<=\d),(?=\d++\h?(?:%|{_UNIT})))*+"
 
 # A piece ends in closing or in opening brackets, never in both, so that ") (" starts a new list.
 _CLOSING = r"[)\]}][)\]},; ]*+"
@@ -21,13 +22,26 @@ _OPENING = r"[(\[{,; ]*+"
 _PIECE = rf"(?!\z){_TEXT}[,; ]*+(?:{_CLOSING}|{_OPENING})"
 
 _PERCENT_NUMBER = r"\d(?<!\w\d)\d*+(?:[.,]\d++)?+(?=\h?%)"
-_PERCENTAGE = rf"{_PERCENT_NUMBER}\h?%"
+_AMOUNT = rf"\d(?<!\w\d)\d*+(?:[.,]\d++)?+\h?(?:%|{_UNIT})"
 _ALLERGEN_MARK = r"_(?=[^_]*\pL)[^_]*+_"
-_ANY_MARK = r'[%_*"()\[\]{}\xa0]'
+_TRACE_NOTICE = r"\A(?:may (?:also )?contain(?: traces of)?|contains traces of|traces of)\b"
+_ANY_MARK = rf'[%_*"()\[\]{{}}\xa0\d]|{_TRACE_NOTICE}'
 
 # An E number, or any letter and number after the word "additive".
 _ADDITIVE_CODE = r"(?:(?<=\badditive )[a-z]|\be) ?-?\d{3,4}[a-z]?\b"
 
+# Other ways of parting and nesting, each with its spelling in commas and brackets. They apply in this order.
+_REWRITES = {
+    # The heading of the label, and the colon after a warning of traces, part nothing.
+    r"\Aingredients ?:|(?<=may contain|traces of) ?:": "",
+    # The end of a sentence, unless the stop shortens a word.
+    r"\.(?<!\b(?:approx|ca|e\.g|incl|max|min|no|st|vit)\.) (?=[\pL_])": "; ",
+    # A class such as "emulsifier:" holds the next ingredient and any additive codes that follow it.
+    rf": ?(?=[\pL_])({_TEXT}(?:\([^()]*+\))?+(?:, ?{_ADDITIVE_CODE})*+)": " ($1)",
+    # An additive code ends its ingredient if another comes before the next separator.
+    rf"({_ADDITIVE_CODE})(?: ?[&+/]| and\b)?+(?=[^,;()\[\]{{}}]*?{_ADDITIVE_CODE})": "$1,",
+}
+
 
 def ingredient_tree(products: DataFrame) -> DataFrame:
     """One row per ingredient on the cleaned label of each product.
@@ -35,7 +49,8 @@ def ingredient_tree(products: DataFrame) -> DataFrame:
     ``position`` counts a product's ingredients from 1 in reading order, ``parent_position`` points to the
     compound ingredient that holds it (null at the top, where ``depth`` is 0), and ``sibling_rank`` is its
     place in that compound. ``percent`` is the share stated beside it or in brackets after it. Brackets that
-    never close last to the end of the label, and those that close nothing are ignored.
+    never close last to the end of the label, and those that close nothing are ignored. ``is_trace`` marks
+    what follows a warning such as "may contain".
     """
     in_order = Window.partitionBy("product_id").orderBy("piece_no")
     pieces = _with_levels(_pieces(products), in_order)
@@ -44,7 +59,8 @@ def ingredient_tree(products: DataFrame) -> DataFrame:
 
     # A piece is also entered on the levels of the lists that it opens, or that a nameless piece after it may.
     deepest = F.greatest(level, "next_level", F.when(~F.lead(is_named).over(in_order) & is_named, level + 1))
-    numbered = pieces.withColumns({"position": position, "deepest": deepest})
+    is_trace = F.max("warns").over(in_order)
+    numbered = pieces.withColumns({"position": position, "deepest": deepest, "is_trace": is_trace})
     on_levels = numbered.withColumn("list_level", F.explode(F.sequence(level, "deepest")))
     starts_list = F.col("list_level") > level
     in_list = Window.partitionBy("product_id", "list_level").orderBy("piece_no")
@@ -71,17 +87,21 @@ def ingredient_tree(products: DataFrame) -> DataFrame:
         "percent",
         F.upper(F.translate(code, " -", "")).alias("additive_code"),
         "is_allergen",
+        "is_trace",
     )
 
 
 def _pieces(products: DataFrame) -> DataFrame:
     """The pieces of each label with what they say, and the brackets that open (+) or close (-) after each."""
-    label = F.btrim("ingredients_text", F.lit(_SEPARATORS))
+    label = F.col("ingredients_text")
+    for pattern, spelling in _REWRITES.items():
+        label = F.regexp_replace(label, pattern, spelling)
+    label = F.btrim(label, F.lit(_SEPARATORS))
     cut = F.posexplode(F.regexp_extract_all(label, F.lit(_PIECE), 0)).alias("piece_no", "piece")
     piece = F.col("piece")
     # Most pieces are a bare name, and skip the patterns for percentages, marks and brackets.
     is_marked = F.col("is_marked")
-    unmarked = F.regexp_replace(F.regexp_replace(piece, rf'{_PERCENTAGE}|[_*"]', ""), r"\h+", " ")
+    unmarked = F.regexp_replace(F.regexp_replace(piece, rf'{_AMOUNT}|{_TRACE_NOTICE}|[_*"]', ""), r"\h+", " ")
     name = F.btrim(F.when(is_marked, unmarked).otherwise(piece), F.lit(_SEPARATORS + ".:"))
     share = F.when(is_marked, F.replace(F.regexp_substr(piece, F.lit(_PERCENT_NUMBER)), F.lit(","), F.lit(".")))
     step = F.when(is_marked, _brackets(piece, r"(\[{") - _brackets(piece, r")\]}")).otherwise(0)
@@ -89,7 +109,8 @@ def _pieces(products: DataFrame) -> DataFrame:
     return pieces.select(
         "product_id",
         "piece_no",
-        F.when(piece.rlike(r"\pL"), name).alias("ingredient"),
+        F.regexp_substr(name, F.lit(r"(?s)\A\PL*+\pL.*")).alias("ingredient"),
+        (is_marked & piece.rlike(_TRACE_NOTICE)).alias("warns"),
         share.cast("double").alias("percent"),
         (is_marked & piece.rlike(_ALLERGEN_MARK)).alias("is_allergen"),
         step.alias("step"),

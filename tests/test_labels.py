@@ -15,7 +15,7 @@ def parse(spark, *labels):
 
 def test_nesting_percentages_additives_and_allergens(spark):
     label = 'Filling 30% (sugar, _Milk_ powder (4,5%), cream [_milk_; E 407]) ,\n"Sea salt"*, additive Z492 (0.5 %).'
-    assert [row[1:] for row in parse(spark, label)] == [
+    assert [row[1:-1] for row in parse(spark, label) if not row.is_trace] == [
         (1, None, 0, 1, "filling", None, 30.0, None, False),
         (2, 1, 1, 1, "sugar", "filling", None, None, False),
         (3, 1, 1, 2, "milk powder", "filling", 4.5, None, True),
@@ -27,6 +27,25 @@ def test_nesting_percentages_additives_and_allergens(spark):
     ]
 
 
+def test_sentences_traces_classes_amounts_and_runs_of_additives(spark):
+    labels = [
+        "Ingredients: salt, vit. C. May contain: _nuts_, _soy_.",
+        "emulsifiers: soy lecithin (E322), E471, water",
+        "cocoa 1,5 g, sugar: 3%",
+        "colour (E100 and E160a), acid E330/E331",
+    ]
+    nodes = parse(spark, *labels)
+    assert [(row.ingredient, row.parent_ingredient, row.additive_code) for row in nodes] == [
+        *[("salt", None, None), ("vit. c", None, None), ("nuts", None, None), ("soy", None, None)],
+        *[("emulsifiers", None, None), ("soy lecithin", "emulsifiers", None), ("e322", "soy lecithin", "E322")],
+        *[("e471", "emulsifiers", "E471"), ("water", None, None), ("cocoa", None, None), ("sugar", None, None)],
+        *[("colour", None, None), ("e100", "colour", "E100"), ("e160a", "colour", "E160A")],
+        *[("acid e330", None, "E330"), ("e331", None, "E331")],
+    ]
+    assert [row.ingredient for row in nodes if row.is_trace] == ["nuts", "soy"]
+    assert [row.ingredient for row in nodes if row.is_allergen] == ["nuts", "soy"]
+
+
 def test_odd_brackets_and_empty_labels(spark):
     # Deliberately damaged labels, made up for the test.
     labels = [None, " , 5%.", "a), b (c", "a (9%) (b), c (d) 7%", "(a, b), c", "a) (b)", "a (b (c)) (d)", "a, (b)"]
