@@ -2,9 +2,11 @@
 
 import pytest
 
+from larder.cli import main
+from larder.ingest.raw_table import attach_raw_table
 from larder.matching.countries import country_aliases, dim_country_harmonized, harmonize_countries, harmonized_members
 from larder.silver.products import read_raw
-from tests.building import raw_frame
+from tests.building import raw_frame, sightings, write_tables
 from tests.comparing import rows_of
 
 LISTS = [
@@ -42,20 +44,55 @@ def test_spellings_tags_and_abbreviations_fall_together(raw):
         "Malta": ("Malta", "name"),
         "MA": ("MA", "ambiguous"),
         "DE": ("Germany", "override"),
-        "日本": ("日本", "name"),
+        "日本": ("日本", "unresolved"),
         "?": (None, "unreadable"),
     }
 
 
+def test_iso_codes_beat_first_letters_and_typos_are_merged(spark):
+    common = [{"countries": "Germany, Spain, Switzerland, United States, Gambia"}] * 10
+    others = {"countries": "Denmark, Estonia, China, Zambia, Austria, DE, ES, CH, USA, AU, Germny, Nowhere"}
+    aliases = country_aliases(raw_frame(spark, *common, others)).where("match_type != 'name'")
+    assert rows_of(aliases.select("spelling", "country_name", "match_type")) == [
+        ("AU", "AU", "ambiguous"),
+        ("CH", "Switzerland", "abbreviation"),
+        ("DE", "Germany", "abbreviation"),
+        ("ES", "Spain", "abbreviation"),
+        ("Germny", "Germany", "typo"),
+        ("Nowhere", "Nowhere", "unresolved"),
+        ("USA", "United States", "abbreviation"),
+    ]
+
+
+def test_a_register_is_taken_from_the_command_line(spark, warehouse, tmp_path):
+    # Apart from Germany, the countries and their codes are made up for the test.
+    register = {"Germany": ["Deutschland", None], "Nordmârk": ["n.m.", "XX"], "Sudmarke": [" DE", "XX"], "Ostia": None}
+    data = write_tables(
+        tmp_path / "data",
+        products_raw=sightings({"countries": "Germany, Nordmark, Sudmark, de:Deutschland, NM, DE, XX"}),
+        country_register=[{"country_name": name, "abbreviations": aliases} for name, aliases in register.items()],
+    )
+    attach_raw_table(warehouse, data)
+    options = ["--register", f"{data}/country_register.parquet", "--out", str(tmp_path / "out")]
+    assert main(["countries", "--warehouse", warehouse.root, *options]) == 0
+    merged = spark.read.parquet(options[-1]).where("match_type != 'name'")
+    assert rows_of(merged.select("spelling", "country_name", "match_type")) == [
+        ("DE", "Sudmark", "abbreviation"),
+        ("NM", "Nordmark", "abbreviation"),
+        ("XX", "XX", "ambiguous"),
+        ("de:Deutschland", "Germany", "alias"),
+    ]
+
+
 def test_accents_tell_abbreviations_apart(spark):
-    aliases = country_aliases(raw_frame(spark, {"countries": "Réunion, Redland, RÉ, RE"}))
+    aliases = country_aliases(raw_frame(spark, {"countries": "Rémark, Redland, RÉ, RE"}))
     merged = aliases.where("match_type = 'abbreviation'").select("spelling", "country_name")
-    assert rows_of(merged) == [("RE", "Redland"), ("RÉ", "Réunion")]
+    assert rows_of(merged) == [("RE", "Redland"), ("RÉ", "Rémark")]
 
 
 def test_product_counts_once_in_a_merged_country(raw):
     members = harmonized_members(raw, country_aliases(raw)).where("country_code = 'FRANCE'")
-    assert rows_of(members.drop("country_sk")) == [("FRANCE", "France", 6, 5, 4)]
+    assert rows_of(members.drop("country_sk")) == [("FRANCE", "France", 6, 5, 4, True)]
 
 
 def test_sample_spellings_all_get_one_member(spark, sample_dir):
