@@ -18,24 +18,38 @@ class Split(NamedTuple):
 Tree = Split | bool
 
 
-def fit_tree(values: np.ndarray, labels: np.ndarray, features: Sequence[str], max_depth: int, min_leaf: int) -> Tree:
-    """Split greedily by Gini impurity. Ties go to the first feature, and a tied or empty leaf says yes."""
-    majority, count = bool(2 * labels.sum() >= len(labels)), len(labels)
-    if max_depth == 0 or count < 2 * min_leaf or (labels == majority).all():
-        return majority
+def fit_tree(values: np.ndarray, labels: np.ndarray, features: Sequence[str], max_depth: int, leaf_cost: int) -> Tree:
+    """Split greedily by Gini impurity, and keep only the branches that save over ``leaf_cost`` mistakes per leaf.
+
+    Ties go to the first feature, and a tied or empty leaf says yes.
+    """
+
+    def grow(rows: np.ndarray, depth: int) -> tuple[Tree, int]:
+        yes = int(labels[rows].sum())
+        leaf, mistakes = 2 * yes >= len(rows), min(yes, len(rows) - yes)
+        if depth < max_depth and mistakes > leaf_cost and (cut := _purest_cut(values[rows], labels[rows])):
+            column, threshold = cut
+            is_low = values[rows, column] <= threshold
+            (low, low_cost), (high, high_cost) = grow(rows[is_low], depth + 1), grow(rows[~is_low], depth + 1)
+            if low_cost + high_cost < mistakes + leaf_cost:
+                return Split(features[column], threshold, low, high), low_cost + high_cost
+        return leaf, mistakes + leaf_cost
+
+    return grow(np.arange(len(labels)), 0)[0]
+
+
+def _purest_cut(values: np.ndarray, labels: np.ndarray) -> tuple[int, float] | None:
+    """The column and threshold that leave the least impurity; None if all rows are alike."""
     order = np.argsort(values, axis=0).T
     ordered = np.take_along_axis(values.T, order, axis=1)
-    low_yes, low_rows = np.cumsum(labels[order], axis=1)[:, :-1], np.arange(1, count)
-    high_yes, high_rows = labels.sum() - low_yes, count - low_rows
+    low_yes, low_rows = np.cumsum(labels[order], axis=1)[:, :-1], np.arange(1, len(labels))
+    high_yes, high_rows = labels.sum() - low_yes, len(labels) - low_rows
     impurity = low_yes * (low_rows - low_yes) / low_rows + high_yes * (high_rows - high_yes) / high_rows
-    allowed = (ordered[:, :-1] < ordered[:, 1:]) & (np.minimum(low_rows, high_rows) >= min_leaf)
-    if not allowed.any():
-        return majority
-    column, cut = np.unravel_index(np.where(allowed, impurity, np.inf).argmin(), impurity.shape)
-    threshold = float(ordered[column, cut : cut + 2].mean())
-    is_low = values[:, column] <= threshold
-    low, high = (fit_tree(values[side], labels[side], features, max_depth - 1, min_leaf) for side in (is_low, ~is_low))
-    return low if low == high else Split(features[column], threshold, low, high)
+    parts_rows = ordered[:, :-1] < ordered[:, 1:]
+    if not parts_rows.any():
+        return None
+    column, cut = np.unravel_index(np.where(parts_rows, impurity, np.inf).argmin(), impurity.shape)
+    return column, float(ordered[column, cut : cut + 2].mean())
 
 
 def decision_sql(tree: Tree, row: str) -> str:

@@ -4,12 +4,13 @@ The pages are put together from the usual parts of a site, in semantic HTML, in
 in boxes with no hints at all. Only their shape matters, so every word is a placeholder.
 """
 
+from collections.abc import Callable
 from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-PAGE_COUNT = 300
+PAGE_COUNT = 450
 
 # For each part of a page: its element in semantic HTML, and its class name where boxes are used.
 PART_MARKUP = {
@@ -40,13 +41,14 @@ class _Page:
     def __init__(self, random: Random, style: str):
         self._random, self._style = random, style
         self.lines: list[str] = []
-        before = self._some(self._masthead, self._menu, self._notice, self._advert, self._sidebar)
-        middle = self._article() + self._some(self._comments, self._advert, self._signup)
-        after = self._some(self._sidebar, self._menu, self._notice, self._footer)
+        clutter = random.choice([0.1, 0.5, 0.8])
+        before = self._some(clutter, self._masthead, self._menu, self._notice, self._advert, self._sidebar)
+        middle = self._article() + self._some(clutter, self._comments, self._advert, self._signup)
+        after = self._some(clutter, self._sidebar, self._menu, self._notice, self._footer)
         self.html = f"<html><body>{before}{self._random.choice([middle, self._part('main', middle)])}{after}</body>"
 
     def _article(self) -> str:
-        title = f"<h1>{self._line(2, 12)}</h1>" if self._random.random() < 0.85 else ""
+        title = self._heading("h1") if self._random.random() < 0.85 else ""
         if title and self._style != "bare" and self._random.random() < 0.3:
             title = self._part("headline", f"{title}<div>{self._filler(2, 8)}</div>")
         weights = {self._paragraph: 10, self._short_paragraph: 3, self._linking_paragraph: 2, self._subheading: 2}
@@ -60,7 +62,7 @@ class _Page:
             pieces = [piece.replace("<p>", "<div>").replace("</p>", "</div>") for piece in pieces]
         if self._style == "bare":
             return self._part("article", "".join(pieces))
-        pieces.append(self._some(self._comments, self._footer, self._menu, chance=0.2))
+        pieces.append(self._some(0.2, self._comments, self._footer, self._menu))
         cut = self._random.choice([0, 0, 0, 1, len(pieces) // 2])
         name = self._random.choice(["article", "article", "main"])
         return self._part(name, "".join(pieces[:cut])) + self._part(name, "".join(pieces[cut:]))
@@ -77,7 +79,11 @@ class _Page:
         return f"<p><a href=/>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}</p>"
 
     def _subheading(self) -> str:
-        return f"<h2>{self._line(1, 8)}</h2>{self._paragraph()}"
+        return self._heading("h2") + self._paragraph()
+
+    def _heading(self, tag: str) -> str:
+        text = self._line(1, 12)
+        return f"<{tag}><a href=/>{text}</a></{tag}>" if self._random.random() < 0.2 else f"<{tag}>{text}</{tag}>"
 
     def _list(self) -> str:
         return f"<ul>{''.join(f'<li>{self._line(1, 15)}' for _ in range(self._random.randint(2, 5)))}</ul>"
@@ -125,7 +131,7 @@ class _Page:
             return f'<div class="{class_name}">{content}</div>'
         return f"<{element}>{content}</{element.split()[0]}>"
 
-    def _some(self, *parts, chance: float = 0.6) -> str:
+    def _some(self, chance: float, *parts: Callable[[], str]) -> str:
         return "".join(make() for make in parts if self._random.random() < chance)
 
     def _line(self, fewest: int, most: int) -> str:

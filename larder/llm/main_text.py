@@ -12,7 +12,7 @@ from larder.llm.tasks import Columns, spread, whole_text, with_results
 FEATURES = Block._fields[1:]
 MAX_TRAINING_BLOCKS = 100_000
 MAX_DEPTH = 8
-MIN_LEAF_BLOCKS = 8
+LEAF_COST = 6
 
 _BLOCKS = pa.schema({"blocks": pa.list_(pa.struct({"text": pa.string(), **dict.fromkeys(FEATURES, pa.float64())}))})
 
@@ -41,7 +41,7 @@ def train_block_tree(labelled: DataFrame, max_blocks: int = MAX_TRAINING_BLOCKS)
     drawn = blocks.select(*FEATURES, "label", F.xxhash64("text", *FEATURES).alias("draw"))
     table = drawn.orderBy("draw", "label").limit(max_blocks).toArrow()
     values = np.column_stack([table[name].to_numpy() for name in FEATURES])
-    return fit_tree(values, table["label"].to_numpy(), FEATURES, MAX_DEPTH, MIN_LEAF_BLOCKS)
+    return fit_tree(values, table["label"].to_numpy(), FEATURES, MAX_DEPTH, LEAF_COST)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:

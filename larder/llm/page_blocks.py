@@ -71,7 +71,8 @@ class Block(NamedTuple):
 class _Element:
     """An element, with what it passes on to its children. It holds the blocks from ``first`` up to ``end``.
 
-    ``container`` is the nearest box around it, and ``content`` the element that set its content level.
+    ``container`` is the nearest box around it, and ``content`` the element that set its content level. Boxes
+    marked alike under one parent are parts of one text and share the first, the parent's ``marked_child``.
     """
 
     tag: str = ""
@@ -84,6 +85,7 @@ class _Element:
     content_level: int = 0
     container: "_Element | None" = None
     content: "_Element | None" = None
+    marked_child: "_Element | None" = None
 
 
 class _Text(NamedTuple):
@@ -110,7 +112,7 @@ def flatten(html: str) -> list[Block]:
         by_container[container] += words
         by_level[text.element.content_level] += words
     largest = max(by_container, key=by_container.get)
-    titled = [box for text, box, words in zip(texts, containers, plain) if words and text.element.block_tag == "h1"]
+    titled = [box for text, box in zip(texts, containers) if text.element.block_tag == "h1"]
     title = max(titled, key=by_container.get, default=nowhere)
     marked_higher = [sum(by_level[level + 1 :]) / max(sum(by_level), 1) for level in range(ARTICLE + 1)]
 
@@ -134,14 +136,14 @@ def flatten(html: str) -> list[Block]:
 
 
 def _furniture_levels(texts: list[_Text], marked: list[tuple[_Element, int]]) -> list[int]:
-    """Each block's mark. A form or box with the title and most of the words wraps the page, whatever its name."""
+    """Each block's mark. A form or box that holds all blocks, or the title and most words, only wraps the page."""
     words = list(accumulate((text.words * (1 - text.link_density) for text in texts), initial=0))
     titles = list(accumulate((text.element.block_tag == "h1" for text in texts), initial=0))
     changes = {level: [0] * (len(texts) + 1) for level in (ARTICLE_HEADER, FURNITURE)}
     for element, level in marked:
         first, end = element.first, element.end
-        holds_page = titles[end] > titles[first] and 2 * (words[end] - words[first]) > words[-1]
-        if not holds_page or element.tag in ("aside", "footer", "header", "nav"):
+        holds_most = titles[end] > titles[first] and 2 * (words[end] - words[first]) > words[-1]
+        if not (holds_most or end - first == len(texts) > 1) or element.tag in ("aside", "footer", "header", "nav"):
             changes[level][first] += 1
             changes[level][end] -= 1
     depths = zip(accumulate(changes[FURNITURE]), accumulate(changes[ARTICLE_HEADER]))
@@ -156,6 +158,16 @@ def _container(element: _Element) -> _Element:
     return box
 
 
+def _content_of(element: _Element, parent: _Element) -> _Element | None:
+    if element.content_level == parent.content_level:
+        return parent.content
+    if element.tag not in ("div", "section"):
+        return element
+    if not parent.marked_child or parent.marked_child.content_level != element.content_level:
+        parent.marked_child = element
+    return parent.marked_child
+
+
 @lru_cache(maxsize=4096)
 def _marks(tag: str, names: str, inherited_level: int) -> tuple[int, int]:
     """An element's furniture level and content level, from its tag and its role, id and class names."""
@@ -218,7 +230,7 @@ class _Reader:
             content_level=content_level,
             container=parent if parent.tag in CONTAINER_TAGS or not parent.container else parent.container,
         )
-        element.content = element if content_level > parent.content_level else parent.content
+        element.content = _content_of(element, parent)
         self._open.append(element)
         self._open_tags[tag] += 1
         if furniture:

@@ -44,6 +44,10 @@ LAYOUTS = {
     "unread parts": f"<title>{NOTICE}</title><style>p {{}}</style><article>{BODY}<script>a = '</p><p>b';</script>"
     f"<!-- <p>{NOTICE}</p> --><p hidden>{NOTICE}</p><div style='display: none'><p>{NOTICE}</p></div>"
     f"<noscript>{NOTICE}</noscript><button>Share</button><span class='sponsored'>{NOTICE}</span></article>",
+    "linked title": f"<nav>{LINKS}</nav><article>{BODY.replace(TITLE, f'<a href=/>{TITLE}</a>')}</article>{NOTICE}",
+    "form without a title": f"<form><div>{LINKS}</div><div>{BODY.replace('h1', 'h3')}</div></form>",
+    "body in two boxes": "<div class='story-text'>"
+    + BODY.replace("<ul>", f"</div><div class='promo'><p>{COMMENT}</p></div><div class='story-text'><ul>"),
     "only the article": BODY,
 }
 
