@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
 CONTEXT_STEP = 0.2
 DOUBTING_WORDS = frozenset("barcode build ean gtin invoice isbn lot order release serial sku tracking version".split())
+CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard payment tarjeta visa"
+PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 
 _WORD = re.compile(r"[^\W\d_]+")
 _SPANS = pa.schema({"spans": pa.list_(pa.struct({**SPAN_FIELDS, "score": pa.float64()}))})
@@ -37,7 +40,8 @@ class Recognizer:
     """One kind of personal data.
 
     ``hint`` is a cheap RE2 pattern that every text with a match contains. ``confirm`` returns how many
-    characters of a match are valid, 0 to drop it. ``score`` holds before the context is read.
+    characters of a match are valid, 0 to drop it. ``score`` holds before the context is read. The spans of a
+    fallback count only where no earlier recognizer's span covers them.
     """
 
     kind: str
@@ -46,6 +50,7 @@ class Recognizer:
     confirm: Callable[[str], int]
     score: float
     supporting_words: str
+    is_fallback: bool = False
 
 
 def passes_luhn(digits: str) -> bool:
@@ -125,7 +130,7 @@ BASE_RECOGNIZERS = (
         pattern="[0-9]++(?:[ -][0-9]++)*+",
         confirm=_confirm_card,
         score=0.75,
-        supporting_words="amex card carte credit debit karte kreditkarte mastercard payment tarjeta visa",
+        supporting_words=CARD_WORDS,
     ),
     Recognizer(
         kind="phone",
@@ -133,11 +138,12 @@ BASE_RECOGNIZERS = (
         pattern=r"\+[0-9][ ().0-9-]+[0-9]",
         confirm=_confirm_phone,
         score=0.7,
-        supporting_words="call cell fax mobile phone tel telefon telephone teléfono téléphone",
+        supporting_words=PHONE_WORDS,
     ),
 )
 
-# A local phone number has no checksum, so it starts below MIN_SCORE and needs a supporting word.
+# A local phone number has no checksum, so it starts below MIN_SCORE and needs a supporting word. The fallbacks
+# find the cards and phone numbers that the base patterns run together with a neighbouring number and then drop.
 FURTHER_RECOGNIZERS = (
     Recognizer(
         kind="iban",
@@ -169,7 +175,25 @@ FURTHER_RECOGNIZERS = (
         pattern=r"(?<![\w+.(-]|[0-9)] )(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}+(?!\w)",
         confirm=_confirm_phone,
         score=0.35,
-        supporting_words="call cell fax mobile phone tel telefon telephone teléfono téléphone",
+        supporting_words=PHONE_WORDS,
+    ),
+    Recognizer(
+        kind="adjoining_card",
+        hint="[0-9](?:[ -]?[0-9]){12}",
+        pattern=r"(?<![\w.])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?!\w)",
+        confirm=_confirm_card,
+        score=0.6,
+        supporting_words=CARD_WORDS,
+        is_fallback=True,
+    ),
+    Recognizer(
+        kind="adjoining_phone",
+        hint=r"\+[0-9]",
+        pattern=r"\+(?:[0-9]{9,15}|[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-][0-9]{4})(?![0-9])",
+        confirm=_confirm_phone,
+        score=0.6,
+        supporting_words=PHONE_WORDS,
+        is_fallback=True,
     ),
 )
 RECOGNIZERS = BASE_RECOGNIZERS + FURTHER_RECOGNIZERS
@@ -209,8 +233,9 @@ def _find(texts: pa.Array, recognizers: Sequence[Recognizer], min_score: float)
     suspect_texts = texts.take(pa.array(suspects, pa.int64()))
     for recognizer in recognizers:
         for row in rows_matching(suspect_texts, recognizer.hint):
-            spans = _confirmed_spans(suspect_texts[row].as_py(), recognizer)
-            found[suspects[row]] += [span for span in spans if span.score >= min_score]
+            text, earlier = suspect_texts[row].as_py(), found[suspects[row]]
+            spans = [span for span in _confirmed_spans(text, recognizer) if span.score >= min_score]
+            earlier += _uncovered(spans, earlier, len(text)) if recognizer.is_fallback else spans
     return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 
@@ -225,6 +250,13 @@ def _confirmed_spans(text: str, recognizer: Recognizer) -> Iterator[Span]:
             yield Span(recognizer.kind, start, end, min(1.0, round(recognizer.score + steps * CONTEXT_STEP, 2)))
 
 
+def _uncovered(spans: list[Span], others: list[Span], length: int) -> list[Span]:
+    is_covered = np.zeros(length, bool)
+    for other in others:
+        is_covered[other.start : other.end] = True
+    return [span for span in spans if not is_covered[span.start : span.end].all()]
+
+
 def _masked(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for span in spans:

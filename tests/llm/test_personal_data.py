@@ -79,6 +79,15 @@ def test_further_kinds_need_their_validators(spark):
     ]
 
 
+def test_numbers_that_stand_side_by_side_are_all_found(spark):
+    (spans,) = found_in(spark, ["+1 (202) 555-0142 198.51.100.7 4111111111111111"])
+    assert [span[:2] for span in spans] == [
+        ("adjoining_phone", "+1 (202) 555-0142"),
+        ("ip", "198.51.100.7"),
+        ("adjoining_card", "4111111111111111"),
+    ]
+
+
 def test_long_runs_take_linear_time(spark):
     texts = [run * 300_000 + " @ and ann@example.org at 10.0.0.1" for run in ["a", "1", "1 ", "a@", "+1("]]
     assert all([span[1] for span in spans] == ["ann@example.org", "10.0.0.1"] for spans in found_in(spark, texts))
