@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from larder.operators.skew import estimated_bytes
-from larder.scratch import new_folder
+from larder.scratch import shared_folder
 from larder.session import parallelism
 from larder.sources.folders import Folder
 
@@ -113,5 +113,7 @@ def _send_library(context: SparkContext) -> None:
             elif name.endswith(".py"):
                 files.writestr(name, entry.read_bytes())
     spark = SparkSession.active()
-    folder = Folder(spark, new_folder(spark, "library"))
-    context.addPyFile(folder.write(f"larder-{uuid.uuid4().hex}.zip", archive.getvalue()))
+    # Executors that join later fetch the file too, so it must last as long as the application.
+    unique = f"larder-library-{uuid.uuid4().hex}"
+    folder = Folder(spark, Folder(spark, shared_folder(spark)).make_temporary(unique))
+    context.addPyFile(folder.write(f"{unique}.zip", archive.getvalue()))

@@ -17,7 +17,6 @@ index, so lost executors and speculation can leave unused files but no wrong one
 """
 
 import hashlib
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -50,6 +49,8 @@ SAMPLE_CHARS = 2000
 
 SEGMENTS_PER_CALL = 2000
 
+_TaskFolder = tuple[fs.FileSystem, str]
+
 _INDEX = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -80,6 +81,7 @@ class TokenStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = Folder(spark, path).uri()
+        self._shards = Folder(spark, f"{self.path}/shards")
 
     def write(
         self, docs: DataFrame, end_id: int, tokenizer_path: str | None = None, sample_documents: int = SAMPLE_DOCUMENTS
@@ -98,7 +100,8 @@ class TokenStore:
         dictionary = _train_dictionary(texts, serializer, sample_documents)
         manifest = Manifest(dictionary, hashlib.sha256(dictionary).hexdigest(), id_bytes, file.sha256)
 
-        shards = f"{self.path}/shards"
+        shards = self._shards.for_tasks()
+        self._shards.create()
         ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         index = map_batches(ordered, lambda batches: _write_shard(batches, shards, serializer, manifest), _INDEX)
         index.write.parquet(f"{self.path}/index")
@@ -117,7 +120,7 @@ class TokenStore:
 
         With ``doc_ids``, only those documents' frames are fetched from the shards.
         """
-        manifest, shards, index = self.manifest(), f"{self.path}/shards", self._table("index")
+        manifest, shards, index = self.manifest(), self._shards.for_tasks(), self._table("index")
         if doc_ids is not None:
             index = index.where(F.col("doc_id").isin(list(doc_ids)))
         shard_starts = self._table("shard_starts")
@@ -174,15 +177,14 @@ def _train_dictionary(texts: DataFrame, serializer: _Serializer, sample_document
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, serializer: _Serializer, manifest: Manifest
+    batches: Iterator[pa.RecordBatch], folder: _TaskFolder, serializer: _Serializer, manifest: Manifest
 ) -> Iterator[Columns]:
     if (first := next(batches, None)) is None:
         return
     dictionary = zstandard.ZstdCompressionDict(manifest.dictionary)
     compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary, write_checksum=True, write_dict_id=False)
     name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin"
-    files, path = _open_folder(folder)
-    files.create_dir(path)
+    files, path = folder
     with files.open_output_stream(f"{path}/{name}") as shard:
         offset, ids_before = shard.write(manifest.shard_header), 0
         for batch in chain([first], batches):
@@ -195,9 +197,9 @@ def _write_shard(
             offset, ids_before = offsets[-1], starts[-1]
 
 
-def _read_frames(batches: Iterator[pa.RecordBatch], folder: str, manifest: Manifest) -> Iterator[Columns]:
+def _read_frames(batches: Iterator[pa.RecordBatch], folder: _TaskFolder, manifest: Manifest) -> Iterator[Columns]:
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(manifest.dictionary))
-    files, path = _open_folder(folder)
+    files, path = folder
     header = manifest.shard_header
     for entries in (batch[rows] for batch in batches for rows in runs(batch["shard"].to_numpy(zero_copy_only=False))):
         name = entries["shard"][0].as_py()
@@ -218,10 +220,3 @@ def _fetch(shard: pa.NativeFile, offsets: np.ndarray, lengths: np.ndarray) -> It
     for rows in runs(skipped):
         stretch = pa.BufferReader(shard.read_at(lengths[rows].sum(), offsets[rows.start]))
         yield from map(stretch.read, lengths[rows].tolist())
-
-
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for a folder as Hadoop spells it."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", uri)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

@@ -14,6 +14,8 @@ from larder.session import overridden
 
 @pytest.fixture(scope="session")
 def tokenizer_file() -> Path:
+    if FOLDER_VARIABLE not in os.environ:
+        pytest.skip(f"{FOLDER_VARIABLE} does not name the folder of the tokenizer files")
     return Path(os.environ[FOLDER_VARIABLE], DEFAULT_FILE)
 
 
