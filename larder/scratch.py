@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from larder.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -24,8 +29,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a fresh folder inside the shared one. It lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"larder-{purpose}-{uuid.uuid4().hex}")
+    """Make a fresh folder inside the shared one. It lasts until the application or a ``short_lived`` block ends."""
+    return Folder(spark, shared_folder(spark)).make_temporary(f"larder-{purpose}-{uuid.uuid4().hex}", _CLEANUP.get())
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the folders that this thread makes within a ``with`` block at its end, so that no loop piles them up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

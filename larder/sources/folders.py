@@ -1,6 +1,7 @@
 """Folders on any file system that Spark is configured for."""
 
 import re
+from contextlib import ExitStack
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -58,12 +59,15 @@ class Folder:
             stream.close()
         return self._files.makeQualified(self._child(name)).toString()
 
-    def make_temporary(self, name: str) -> str:
-        """Make a subfolder that goes when the application ends, and return its path. It must be new."""
+    def make_temporary(self, name: str, cleanup: ExitStack | None = None) -> str:
+        """Make a new subfolder that goes when ``cleanup`` closes or the application ends, and return its path."""
         child = self._child(name)
         if self.contains(name) or not self._files.mkdirs(child):
             raise OSError(f"Cannot make a new folder {name} in {self.uri()}")
         self._files.deleteOnExit(child)
+        if cleanup:
+            cleanup.callback(self._files.cancelDeleteOnExit, child)
+            cleanup.callback(self._files.delete, child, True)
         return child.toString()
 
     def _child(self, name: str):

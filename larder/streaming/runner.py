@@ -10,6 +10,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from larder.scratch import short_lived
 from larder.session import overridden, parallelism
 from larder.sources.table import Table
 from larder.sources.warehouse import Warehouse
@@ -30,12 +31,17 @@ def drain(warehouse: Warehouse, name: str, rows: DataFrame, handle: Callable[[Da
     """Pass each batch of new or changed ``rows`` to ``handle``, with its number from 1, and then stop.
 
     Progress and state are kept in the warehouse under ``name``. A batch that was cut short comes again
-    under the same number, so ``handle`` must be safe to repeat.
+    under the same number, so ``handle`` must be safe to repeat. Its scratch copies go when it returns.
     """
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        with short_lived():
+            handle(batch, batch_id + 1)
+
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
-        .foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
+        .foreachBatch(take_in)
         .trigger(availableNow=True)
     )
     spark = warehouse.spark

@@ -79,6 +79,14 @@ def test_scratch_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     assert stored.count() == 5 and all(str(tmp_path) in path for path in stored.inputFiles())
 
 
+def test_short_lived_copies_go_and_others_stay(spark):
+    before = scratch.materialize(spark.range(1))
+    with scratch.short_lived():
+        within = scratch.materialize(spark.range(1))
+    after = scratch.materialize(spark.range(1))
+    assert [Folder(spark, rows.inputFiles()[0]).exists() for rows in (before, within, after)] == [True, False, True]
+
+
 def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
