@@ -40,11 +40,13 @@ def labelled_pages(spark: SparkSession, count: int = PAGE_COUNT, seed: int = 0)
 class _Page:
     def __init__(self, random: Random, style: str):
         self._random, self._style = random, style
+        # Comments are as long as paragraphs, so that length alone cannot be learned as the difference.
+        self._longest_prose = random.choice([40, 120, 400])
         self.lines: list[str] = []
         clutter = random.choice([0.1, 0.5, 0.8])
         before = self._some(clutter, self._masthead, self._menu, self._notice, self._advert, self._sidebar)
         middle = self._article() + self._some(clutter, self._comments, self._advert, self._signup)
-        after = self._some(clutter, self._sidebar, self._menu, self._notice, self._footer)
+        after = self._some(clutter, self._teaser, self._sidebar, self._menu, self._notice, self._footer)
         self.html = f"<html><body>{before}{self._random.choice([middle, self._part('main', middle)])}{after}</body>"
 
     def _article(self) -> str:
@@ -60,15 +62,16 @@ class _Page:
         pieces = [title, *(f"<div>{piece}</div>" if self._random.random() < boxed else piece for piece in pieces)]
         if self._random.random() < 0.2:
             pieces = [piece.replace("<p>", "<div>").replace("</p>", "</div>") for piece in pieces]
+        pieces.append(self._some(0.3, self._further_reading))
         if self._style == "bare":
-            return self._part("article", "".join(pieces))
+            return self._part("article", "".join(pieces) + self._some(0.4, self._comments))
         pieces.append(self._some(0.2, self._comments, self._footer, self._menu))
         cut = self._random.choice([0, 0, 0, 1, len(pieces) // 2])
         name = self._random.choice(["article", "article", "main"])
         return self._part(name, "".join(pieces[:cut])) + self._part(name, "".join(pieces[cut:]))
 
     def _paragraph(self) -> str:
-        return f"<p>{self._line(10, 120)}</p>"
+        return f"<p>{self._line(10, self._longest_prose)}</p>"
 
     def _short_paragraph(self) -> str:
         return f"<p>{self._line(1, 9)}</p>"
@@ -94,6 +97,12 @@ class _Page:
     def _menu(self) -> str:
         return self._part("menu", self._links(3), unmarked=0.3)
 
+    def _further_reading(self) -> str:
+        return f"<h3>{self._filler(1, 4)}</h3>{self._links(10)}<br>"
+
+    def _teaser(self) -> str:
+        return f"<article><h3><a href=/>{self._filler(2, 8)}</a></h3><p>{self._filler(5, 25)}</p></article>"
+
     def _notice(self) -> str:
         text = f"{self._filler(6, 40)} {self._random.choice(['', '<a href=/>other</a>'])}"
         return self._part("notice", self._random.choice([text, f"<p>{text}</p>"]), unmarked=0.3)
@@ -111,7 +120,7 @@ class _Page:
 
     def _comments(self) -> str:
         comments = [
-            f"<div><div><a href=/>other</a> {self._filler(1, 4)}</div><p>{self._filler(3, 70)}</p></div>"
+            f"<div><div><a href=/>other</a> {self._filler(1, 4)}</div><p>{self._filler(3, self._longest_prose)}</p></div>"
             for _ in range(self._random.randint(1, 4))
         ]
         return self._part("comments", f"<h3>{self._filler(1, 3)}</h3>{''.join(comments)}")

@@ -107,6 +107,7 @@ def flatten(html: str) -> list[Block]:
     plain = [0 if level == FURNITURE else text.words * (1 - text.link_density) for text, level in zip(texts, furniture)]
     nowhere = _Element()
     containers = [nowhere if level == FURNITURE else _container(text.element) for text, level in zip(texts, furniture)]
+    _cut_loose_runs(texts, containers)
     by_container, by_level = Counter(), [0.0] * (ARTICLE + 1)
     for text, container, words in zip(texts, containers, plain):
         by_container[container] += words
@@ -158,6 +159,17 @@ def _container(element: _Element) -> _Element:
     return box
 
 
+def _cut_loose_runs(texts: list[_Text], containers: list[_Element]) -> None:
+    """An unmarked box around the whole page tells nothing, so it is cut at menus and titles into containers."""
+    stretch = _Element()
+    for at, (text, box) in enumerate(zip(texts, containers)):
+        if text.link_density == 1 and text.element.block_tag not in HEADING_TAGS | PROSE_TAGS:
+            stretch = _Element(first=at + 1)
+        elif box.end - box.first == len(texts) and not box.content_level:
+            stretch = _Element(first=at) if text.element.block_tag == "h1" else stretch
+            containers[at], stretch.end = stretch, at + 1
+
+
 def _content_of(element: _Element, parent: _Element) -> _Element | None:
     if element.content_level == parent.content_level:
         return parent.content
@@ -176,7 +188,8 @@ def _marks(tag: str, names: str, inherited_level: int) -> tuple[int, int]:
         return 0, 0
     if tag in FURNITURE_TAGS or (words & FURNITURE_WORDS and tag != "main"):
         return FURNITURE, inherited_level
-    level = max(inherited_level, ARTICLE if words & ARTICLE_WORDS else MAIN if words & MAIN_WORDS else 0)
+    own_level = ARTICLE if words & ARTICLE_WORDS else MAIN if words & MAIN_WORDS else 0
+    level = max(inherited_level, own_level) if tag in CONTAINER_TAGS else inherited_level
     if words & HEADER_WORDS:
         return ARTICLE_HEADER if inherited_level or level == ARTICLE else FURNITURE, level
     return 0, level

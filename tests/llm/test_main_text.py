@@ -36,6 +36,11 @@ LAYOUTS = {
     "roles": f"<div role='banner'>{NOTICE}</div><div role='main'>{BODY}</div><div role='contentinfo'>{COMMENT}</div>",
     "no hints": f"<div><ul>{LINKS}</ul></div><div>{NOTICE}</div><div>{BODY}</div><div><div><a href='/u'>Ann</a></div>"
     f"<p>{COMMENT}</p></div><div>All rights reserved.</div>",
+    "flat": f"<p>Fresh daily</p><ul>{LINKS}</ul><p>{NOTICE}</p>{BODY}<ul>{LINKS}</ul><p>All rights reserved.</p>",
+    "further reading": f"<article>{BODY}<h3>Read on</h3><ul>{LINKS}</ul></article>",
+    "teaser marked as an article": f"<main>{BODY}</main><article><h3><a href=/>Buns</a></h3><p>Also good.</article>",
+    "only the title marked": f"<main>{BODY.replace('<h1>', '<h1 class=post-title>')}</main>",
+    "long comments": f"<article>{BODY}</article><div id='comments'>{f'<p>{COMMENT * 20}</p>' * 5}</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>All rights reserved.</table>",
     "page in a form": f"<form><nav>{LINKS}</nav><article>{BODY}<form><label>Mail</label></form></article></form>",
     "misleading wrapper": f"<div class='sidebar-layout'><article>{BODY}</article><aside>{NOTICE}</aside></div>",
