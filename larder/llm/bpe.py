@@ -2,7 +2,8 @@
 
 Two facts replace the usual merge loop. The encoding of a text less its last token is the encoding of the rest,
 and a token sequence is an encoding exactly if each neighbouring pair is compatible: encoded alone, it stays that
-pair. So every prefix has one last token, found among the tokens that end there, and time is linear in the text.
+pair. So every prefix has one last token. An Aho-Corasick automaton lists the tokens that are suffixes of the prefix,
+the one that is compatible with the last token before it is stored, and time is linear in the text.
 """
 
 import json
