@@ -3,8 +3,7 @@
 1. Documents with equal sets are counted once.
 2. The forest's candidate links chain sets into neighbourhoods. Most sets are in none and are done.
 3. Within a neighbourhood the result is exact, also for pairs that the forest did not propose. A small one is
-   compared in one piece. A large one is dealt into blocks twice over, which joins up its main group in linear work;
-   only the sets left outside that group are then compared with every block.
+   compared in one piece, and a large one in blocks, as ``crowds`` describes.
 """
 
 from collections.abc import Iterator
@@ -12,16 +11,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import runs
+from larder.llm.crowds import dealt_into_blocks, strays_with_every_block, without_loners
 from larder.llm.forest import SIGNATURE_FIELDS, forest_links, signatures
 from larder.llm.links import spanning_links, with_class_ids
 from larder.llm.shingles import set_digest, shingle_sets, similar_pairs
 from larder.llm.tasks import Columns, map_cells, spread, whole_text, with_results
 from larder.operators.graph import connected_components
-from larder.operators.rows import top_per_key
+from larder.operators.rows import top_per_key, union_all
 from larder.operators.skew import lookup
 from larder.scratch import materialize
 
@@ -51,21 +51,11 @@ def near_duplicate_groups(
         sets = list(shingle_sets(texts, shingle_words))
         return list(map(len, sets)), [set_digest(each) if len(each) else None for each in sets], *signatures(sets)
 
-    def confirmed(placed: DataFrame) -> DataFrame:
-        cells = placed.select(F.xxhash64("neighbourhood", "block").alias("cell"), "text")
-        return map_cells(cells, lambda batch: _confirmed_links(batch, shingle_words, threshold), _LINKS)
-
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where(F.col("doc_id").isNotNull())
     sketches = materialize(with_results(spread(texts), F.col("text"), sketch, _SKETCHES).drop("text"))
     distinct = materialize(top_per_key(sketches.dropna(subset="digest"), ["digest"], ["doc_id"], 1, "rank"))
     members = _neighbourhoods(distinct, texts, float(threshold), block_slots)
-
-    components = connected_components(confirmed(_dealt_into_blocks(members)))
-    crowded = members.where(F.col("blocks") > 1)
-    if not crowded.isEmpty():
-        further = confirmed(_strays_with_every_block(crowded, components, block_slots))
-        components = connected_components(components.toDF("source", "target").unionByName(further))
-
+    components = _exact_components(members, shingle_words, threshold, block_slots)
     grouped = with_class_ids(sketches.select("doc_id", "n_shingles", "digest"), "digest", components, "component_id")
     return grouped.drop("digest").withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
@@ -88,41 +78,27 @@ def _neighbourhoods(distinct: DataFrame, texts: DataFrame, threshold: float, blo
     """The sets that have candidates, stored with their text, ``neighbourhood`` and its number of ``blocks``."""
     chained = connected_components(forest_links(distinct, threshold)).toDF("doc_id", "neighbourhood")
     slots = (1 + F.col("n_shingles") / SHINGLES_PER_SLOT).alias("slots")
-    members = materialize(chained.join(distinct.select("doc_id", "digest", slots), "doc_id"))
+    members = materialize(chained.join(distinct.select("doc_id", "digest", "n_shingles", slots), "doc_id"))
     sizes = members.groupBy("neighbourhood").agg(F.ceil(F.sum("slots") / block_slots).alias("blocks"))
     sized = lookup(members, materialize(sizes.where(F.col("blocks") > 1)), ["neighbourhood"], spread_by=["doc_id"])
     return materialize(texts.join(sized.fillna({"blocks": 1}), "doc_id"))
 
 
-def _block_among(count: str, deal: int) -> Column:
-    return F.pmod(F.xxhash64("digest", F.lit(deal)), F.col(count))
+def _exact_components(members: DataFrame, shingle_words: int, threshold: Fraction, block_slots: int) -> DataFrame:
+    """The digest of each linked set as ``node``, and its ``component`` under all links within its neighbourhood."""
 
+    def confirmed(*placed: DataFrame) -> DataFrame:
+        cell = F.xxhash64("neighbourhood", "block").alias("cell")
+        cells = union_all(rows.select(cell, "text") for rows in placed)
+        return map_cells(cells, lambda batch: _confirmed_links(batch, shingle_words, threshold), _LINKS)
 
-def _dealt_into_blocks(members: DataFrame) -> DataFrame:
-    """The blocks of the second deal overlap those of the first, so groups found in different blocks join up."""
-    both_deals = F.array(_block_among("blocks", 0), F.col("blocks") + _block_among("blocks", 1))
-    return members.withColumn("block", F.explode(F.when(F.col("blocks") > 1, both_deals).otherwise(F.array(F.lit(0)))))
-
-
-def _strays_with_every_block(members: DataFrame, components: DataFrame, block_slots: int) -> DataFrame:
-    """Blocks in which each set outside its neighbourhood's largest group meets every set of the neighbourhood."""
-    ends = members.select("doc_id", "digest", "neighbourhood", "slots")
-    grouped = ends.join(components.toDF("digest", "group"), "digest", "left")
-    grouped = materialize(grouped.withColumn("group", F.coalesce("group", "digest")))
-    groups = grouped.groupBy("neighbourhood", "group").agg(F.sum("slots").alias("slots"))
-    split = groups.groupBy("neighbourhood").agg(
-        F.max_by("group", "slots").alias("main"),
-        F.ceil((F.sum("slots") - F.max("slots")) / block_slots).alias("stray_blocks"),
-    )
-    split = materialize(split.where(F.col("stray_blocks") > 0))
-    roles = lookup(grouped, split, ["neighbourhood"], spread_by=["doc_id"], how="inner")
-    roles = roles.select("digest", "stray_blocks", (F.col("group") != F.col("main")).alias("is_stray"))
-
-    # In a grid of stray blocks by blocks, every set fills a column and a stray also fills a row.
-    blocks, row_start = F.col("blocks"), _block_among("stray_blocks", 2) * F.col("blocks")
-    column = F.sequence(_block_among("blocks", 0), F.col("stray_blocks") * blocks - 1, blocks)
-    row = F.when(F.col("is_stray"), F.sequence(row_start, row_start + blocks - 1)).otherwise(F.array())
-    return members.join(roles, "digest").withColumn("block", F.explode(F.array_union(column, row)))
+    whole, crowded = members.where("blocks = 1").withColumn("block", F.lit(0)), members.where("blocks > 1")
+    if crowded.isEmpty():
+        return connected_components(confirmed(whole))
+    crowded = without_loners(crowded, shingle_words, threshold)
+    so_far = connected_components(confirmed(whole, dealt_into_blocks(crowded)))
+    further = confirmed(strays_with_every_block(crowded, so_far, block_slots))
+    return connected_components(so_far.toDF("source", "target").unionByName(further))
 
 
 def _confirmed_links(batch: pa.RecordBatch, shingle_words: int, threshold: Fraction) -> Iterator[Columns]:

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from larder.llm import crowds, near_duplicates
 from larder.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from larder.llm.queries import near_duplicate_documents
 from tests.llm.brute_force import near_copy_groups, shingles_of
@@ -49,6 +50,24 @@ def test_crowded_regions(spark, as_if_huge, block_slots):
     assert_exact(found, dict(enumerate(texts)), 5)
 
 
+def test_usual_crowds_leave_no_strays_to_compare_with_everyone(spark, tiny_batches, monkeypatch):
+    compared = []
+
+    def watched(*arguments):
+        compared.append(crowds.strays_with_every_block(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(near_duplicates, "strays_with_every_block", watched)
+    monkeypatch.setattr(crowds, "SHINGLES_PER_CELL", 10_000)
+    random = Random(2)
+    original, passage = random_words(random, 200), random_words(random, 200)
+    texts = [" ".join(original), *(edited(random, original, random.randint(3, 6)) for _ in range(150))]
+    texts += [" ".join(passage + random_words(random, random.randint(27, 35))) for _ in range(150)]
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), block_slots=25)
+    assert_exact(found, dict(enumerate(texts)), 5)
+    assert [rows.count() for rows in compared] == [0]
+
+
 def test_repeated_rows_and_ids(spark):
     rows = [(1, "one two"), (1, "one two"), (2, "ONE two"), (2, "ONE two"), (3, "x"), (3, "y"), (4, "y"), (None, "z")]
     docs = with_clashing_columns(documents(spark, [*rows, (5, None), (6, None)]))
