@@ -120,7 +120,8 @@ class _Page:
 
     def _comments(self) -> str:
         comments = [
-            f"<div><div><a href=/>other</a> {self._filler(1, 4)}</div><p>{self._filler(3, self._longest_prose)}</p></div>"
+            f"<div><div><a href=/>other</a> {self._filler(1, 4)}</div>"
+            f"<p>{self._filler(3, self._longest_prose)}</p></div>"
             for _ in range(self._random.randint(1, 4))
         ]
         return self._part("comments", f"<h3>{self._filler(1, 3)}</h3>{''.join(comments)}")
