@@ -6,13 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.gold.dimensions import member_dimension, product_dimension
-from larder.history.snapshots import read_history
 from larder.operators.rows import union_all
 from larder.quality.column_tests import COLUMN_TESTS, TEST_KEY, ColumnTest
 from larder.scratch import materialize
-from larder.sources.inputs import read_input
-from larder.sources.layout import DIM_MEMBERS, DIM_PRODUCT
 from larder.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -53,12 +49,3 @@ def _offences(warehouse: Warehouse, test: ColumnTest) -> DataFrame:
         F.col(test.column).cast("string").alias("bad_value"),
         F.col("count").alias("row_count"),
     )
-
-
-def test_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every offending value and absent table in a warehouse that holds just the stored histories as dimensions."""
-    warehouse, dimensions = Warehouse.for_trial(spark), {DIM_PRODUCT: product_dimension(read_history(spark, data_dir))}
-    for kind, spec in DIM_MEMBERS.items():
-        dimensions[spec] = member_dimension(read_input(spark, data_dir, kind.history_name), kind)
-    warehouse.replace_all(dimensions)
-    return inspect_warehouse(spark, warehouse.root).findings

@@ -29,7 +29,6 @@ from larder.plans.daily import daily_catalogue_run
 from larder.plans.steps import live_monitors, load_then_build
 from larder.quality.cleaning_audit import accent_map_parity, cleaning_impact, dropped_characters, staging_row_outcomes
 from larder.quality.duplicates import duplicate_check_report
-from larder.quality.inspection import test_stored_warehouse
 from larder.quality.layers import layer_counts
 from larder.quality.loads import catalogue_growth, late_rows_report, load_quality_by_day
 from larder.quality.plausibility import barcode_validation, impossible_nutrition
@@ -111,7 +110,6 @@ BY_AREA = {
         duplicate_check_report,
         layer_counts,
         relationship_tests,
-        test_stored_warehouse,
         staging_row_outcomes,
         cleaning_impact,
         accent_map_parity,

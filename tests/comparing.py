@@ -13,10 +13,15 @@ from larder.statements import statement
 
 def stated(name: str, data_dir: str) -> pa.Table:
     """What the named SQL statement returns for a data folder."""
+    return run_sql(statement(name), data_dir)
+
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """The result of SQL over the input tables of a data folder."""
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return pa.table(connection.sql(statement(name)))
+        return pa.table(connection.sql(sql))
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

@@ -10,6 +10,7 @@ from larder.history.repair import find_faults, repair_history
 from larder.history.snapshots import read_history, snapshot_members, snapshot_products
 from larder.operators.snapshot import RepeatedKeyError
 from larder.quality.column_tests import all_passed, record_tests
+from larder.quality.inspection import inspect_warehouse
 from larder.silver.products import read_raw, read_staged, stage
 from larder.silver.upsert import upsert_files
 from larder.sources.inputs import read_input
@@ -81,3 +82,8 @@ def test_null_keys_and_faulty_ids_are_reported(spark, warehouse):
     results = record_tests(warehouse, [FACT_NUTRITION], START)
     assert rows_of(results.select("test_name", "failures")) == [("not_null", 2), ("unique", 3)]
     assert not all_passed(results)
+
+    inspection = inspect_warehouse(spark, warehouse.root)
+    assert not inspection.passed and inspection.findings.where("status = 'missing'").count() == 11
+    offences = inspection.findings.where("status = 'fail'").select("bad_value", "row_count")
+    assert dict(offences.collect()) == {None: 2, "-1": 2, "64": 3, str(2**40): 2}
