@@ -48,9 +48,9 @@ def plan_mix(
     """Decide how often each document enters a mix of ``passes`` times the words of all texts.
 
     ``sources`` is an array of the sources that a row belongs to; null is a source like any other, and one without a
-    weight gets nothing. The result has ``doc_id``, ``pattern``, ``size`` in words, ``copies`` (``max_repeats`` at
-    most) and ``shares``: per source of the document its size, its target and the copies taken for it. Documents are
-    taken whole, so a source of one pattern misses its target by at most half a document.
+    weight gets nothing. The result has ``doc_id``, ``pattern``, ``seed``, ``size`` in words, ``copies``
+    (``max_repeats`` at most) and ``shares``: per source of the document its size, its target and the copies taken
+    for it. Documents are taken whole, so a source of one pattern misses its target by at most half a document.
 
     A null or wordless text, or a row without sources, is never taken. Rows that share id and pattern are drawn
     together as one document, and other columns are ignored. The same seed gives the same mix however the rows are
@@ -64,7 +64,7 @@ def plan_mix(
         raise ValueError(f"The sources overlap in more than {max_patterns} ways.")
     plan = docs.sparkSession.createDataFrame(_stretches(totals, weights, passes, max_repeats))
 
-    drawn = sized.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+    drawn = sized.withColumn("draw", _draw(F.lit(seed)))
     lined_up = offsets_in_order(drawn, ["pattern", "draw", "doc_id"], F.col("size"), "offset")
 
     def copies_before(place: Column) -> Column:
@@ -79,6 +79,7 @@ def plan_mix(
     return lined_up.join(F.broadcast(plan), "pattern").select(
         "doc_id",
         "pattern",
+        F.lit(seed).alias("seed"),
         "size",
         copies_before(F.coalesce(F.array_max("stretches.to"), F.lit(0))).alias("copies"),
         F.transform("stretches", share).alias("shares"),
@@ -86,11 +87,21 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, sources: Column, plan: DataFrame) -> DataFrame:
-    """Each row of ``docs``, unchanged, as many times as the plan made for the same ``sources`` takes it."""
-    key = F.struct("doc_id", "pattern").alias("key")
-    taken = materialize(plan.where(F.col("copies") > 0).select(key, F.col("copies").cast("int")))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _pattern(sources)).select("row", key)
-    return rows.join(taken, "key").select(F.inline(F.array_repeat("row", "copies")))
+    """Each row of ``docs``, unchanged, as many times as the plan made for the same ``sources`` takes it.
+
+    A pattern's documents get one more copy up to some point of the seeded order. So the plan shrinks to that
+    point for each pattern, and no text is shuffled.
+    """
+    place = F.struct(_draw(F.col("seed")).alias("draw"), "doc_id")
+    patterns = plan.where(F.col("size") > 0).groupBy("pattern", "seed")
+    cutoffs = patterns.agg(F.max(F.struct("copies", place.alias("place"))).alias("last"))
+    copies = F.col("last.copies").cast("int") - (place > F.col("last.place")).cast("int")
+    rows = docs.where(whole_text().rlike(WORD)).select(F.struct("*").alias("row"), "doc_id", _pattern(sources))
+    return rows.join(F.broadcast(cutoffs), "pattern").select(F.inline(F.array_repeat("row", copies)))
+
+
+def _draw(seed: Column) -> Column:
+    return F.xxhash64("doc_id", seed)
 
 
 def _pattern(sources: Column) -> Column:

@@ -67,6 +67,15 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark):
     assert copies(docs.repartition(5), 1) == copies(docs, 1) != copies(docs, 2)
 
 
+@pytest.mark.parametrize("passes", [0, 0.4, 1, 1.3])
+def test_applying_a_mix_gives_the_planned_copies(spark, passes):
+    random = Random(1)
+    docs = documents(spark, [(at, "word " * random.randrange(9), None, random.choice("abc")) for at in range(200)])
+    plan = plan_mix(docs, F.array("source"), {"a": 2, "b": 1}, passes, max_repeats=3, seed=7)
+    found = Counter(row.doc_id for row in apply_mix(docs, F.array("source"), plan).collect())
+    assert found == Counter(column_by_id(plan, "copies"))
+
+
 def test_odd_rows(spark, as_if_huge):
     texts = [*ODD_TEXTS, "word " * 100_000]
     sources = [None, "é", '"'] * 3 + ["books"]
