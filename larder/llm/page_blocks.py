@@ -38,6 +38,9 @@ HEADER_WORDS = frozenset("head header".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
 MAIN_WORDS = frozenset("content main".split())
 
+MAX_BYLINE_WORDS = 8
+MAX_COMMENT_BLOCKS = 3
+
 ARTICLE_HEADER, FURNITURE = 1, 2
 MAIN, ARTICLE = 1, 2
 
@@ -110,7 +113,7 @@ def flatten(html: str) -> list[Block]:
     _cut_loose_runs(texts, containers)
     by_container, by_level = Counter(), [0.0] * (ARTICLE + 1)
     for text, container, words in zip(texts, containers, plain):
-        by_container[container] += words
+        by_container[container] += 0 if _is_signed(container, texts) else words
         by_level[text.element.content_level] += words
     largest = max(by_container, key=by_container.get)
     titled = [box for text, box in zip(texts, containers) if text.element.block_tag == "h1"]
@@ -159,6 +162,13 @@ def _container(element: _Element) -> _Element:
     return box
 
 
+def _is_signed(box: _Element, texts: list[_Text]) -> bool:
+    """Whether an unmarked box opens like a reader's comment, with a few words around a link, and so has no weight."""
+    opening = texts[box.first]
+    is_byline = opening.words <= MAX_BYLINE_WORDS and opening.link_density > 0 and opening.element.block_tag == "div"
+    return is_byline and not box.content_level and box.end - box.first <= MAX_COMMENT_BLOCKS < len(texts)
+
+
 def _cut_loose_runs(texts: list[_Text], containers: list[_Element]) -> None:
     """An unmarked box around the whole page tells nothing, so it is cut at menus and titles into containers."""
     stretch = _Element()
