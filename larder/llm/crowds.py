@@ -59,8 +59,8 @@ def dealt_into_blocks(members: DataFrame) -> DataFrame:
     return members.withColumn("block", F.explode(both_deals)).unionByName(everywhere)
 
 
-def strays_with_every_block(members: DataFrame, components: DataFrame, block_slots: int) -> DataFrame:
-    """Blocks in which each set outside its neighbourhood's largest group meets every set of the neighbourhood."""
+def strays_with_every_block(members: DataFrame, components: DataFrame, block_slots: int) -> DataFrame | None:
+    """Blocks in which each set outside its neighbourhood's largest group meets all the others; None without such."""
     ends = members.select("doc_id", "digest", "neighbourhood", "slots")
     grouped = ends.join(components.toDF("digest", "group"), "digest", "left")
     grouped = materialize(grouped.withColumn("group", F.coalesce("group", "digest")))
@@ -70,6 +70,8 @@ def strays_with_every_block(members: DataFrame, components: DataFrame, block_slo
         F.ceil((F.sum("slots") - F.max("slots")) / block_slots).alias("stray_blocks"),
     )
     split = materialize(split.where(F.col("stray_blocks") > 0))
+    if split.isEmpty():
+        return None
     roles = lookup(grouped, split, ["neighbourhood"], spread_by=["doc_id"], how="inner")
     roles = roles.select("digest", "stray_blocks", (F.col("group") != F.col("main")).alias("is_stray"))
 

@@ -97,8 +97,10 @@ def _exact_components(members: DataFrame, shingle_words: int, threshold: Fractio
         return connected_components(confirmed(whole))
     crowded = without_loners(crowded, shingle_words, threshold)
     so_far = connected_components(confirmed(whole, dealt_into_blocks(crowded)))
-    further = confirmed(strays_with_every_block(crowded, so_far, block_slots))
-    return connected_components(so_far.toDF("source", "target").unionByName(further))
+    further = strays_with_every_block(crowded, so_far, block_slots)
+    if further is None:
+        return so_far
+    return connected_components(so_far.toDF("source", "target").unionByName(confirmed(further)))
 
 
 def _confirmed_links(batch: pa.RecordBatch, shingle_words: int, threshold: Fraction) -> Iterator[Columns]:

@@ -65,7 +65,7 @@ def test_usual_crowds_leave_no_strays_to_compare_with_everyone(spark, tiny_batch
     texts += [" ".join(passage + random_words(random, random.randint(27, 35))) for _ in range(150)]
     found = near_duplicate_groups(documents(spark, enumerate(texts)), block_slots=25)
     assert_exact(found, dict(enumerate(texts)), 5)
-    assert [rows.count() for rows in compared] == [0]
+    assert compared == [None]
 
 
 def test_repeated_rows_and_ids(spark):
