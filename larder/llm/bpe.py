@@ -9,7 +9,7 @@ the one that is compatible with the last token before it is stored, and time is
 import json
 import math
 import struct
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import ahocorasick
 import numpy as np
@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import bytes_of, cut_bytes
+from larder.llm.arrays import bytes_of, cut_bytes, slices, text_slices
 from larder.llm.segments import PACKED_ID, SegmentEncoder, TokenizerFile
 from larder.llm.tasks import Columns, spread, whole_text, with_results
 
@@ -27,7 +27,10 @@ from larder.llm.tasks import Columns, spread, whole_text, with_results
 SPLIT_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 
-MAX_REMEMBERED_PAIRS = 1 << 17
+# These three bound the memory of a worker.
+REMEMBERED_SEGMENTS = 200_000
+REMEMBERED_PAIRS = 1 << 16
+BYTES_PER_STEP = 1 << 20
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -81,7 +84,7 @@ class Codec:
             if all(part in self._origins for part in parts) and self._is_compatible(*parts):
                 self._origins[ids[left + right]] = (rank, *parts)
             self._ranks[parts] = rank
-        self._compatible = lru_cache(MAX_REMEMBERED_PAIRS)(self._is_compatible)
+        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._is_compatible)
 
         self._lengths = {number: len(spellings[number]) for number in self._origins}
         self._suffixes = ahocorasick.Automaton()
@@ -92,7 +95,7 @@ class Codec:
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
         self._around_added = regex.compile(f"({longest_first or '(?!)'})")
-        self._segments = SegmentEncoder(lambda segments: map(self._packed_ids, segments), list(self._added))
+        self._segments = SegmentEncoder(partial(map, self._packed_ids), list(self._added), REMEMBERED_SEGMENTS)
 
         contents = {number: text.encode("latin-1") for number, text in spellings.items()}
         contents |= {number: text.encode() for text, number in self._added.items()}
@@ -100,10 +103,15 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        return self._segments.encode(texts)
+        steps = [self._segments.encode(texts[rows]) for rows in text_slices(texts, len(texts), BYTES_PER_STEP)]
+        return pa.chunked_array(steps, pa.large_binary()).combine_chunks()
 
     def decode(self, id_lists: pa.Array) -> list[str]:
         """The text of each list of ids."""
+        steps = slices(pc.list_value_length(id_lists).to_numpy(), len(id_lists), BYTES_PER_STEP // PACKED_ID.itemsize)
+        return [text for rows in steps for text in self._texts(id_lists[rows])]
+
+    def _texts(self, id_lists: pa.Array) -> list[str]:
         unknown = len(self._contents) - 1
         ids = id_lists.flatten().fill_null(unknown).to_numpy()
         data, offsets = bytes_of(self._contents.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))

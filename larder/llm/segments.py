@@ -10,7 +10,6 @@ import os
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +26,6 @@ MAX_FILE_BYTES = 64 << 20
 # Packed ids are little-endian unsigned 32-bit integers, end to end.
 PACKED_ID = np.dtype("<u4")
 
-MAX_REMEMBERED_SEGMENTS = 600_000
 MAX_REMEMBERED_BYTES = 32
 
 # Outside ASCII, the UTF-8 form of every white space character starts with one of these bytes.
@@ -60,9 +58,15 @@ class TokenizerFile:
 
 
 class SegmentEncoder:
-    """Turns texts into packed ids, asking ``encode_segments`` only for the segments that it does not remember."""
+    """Turns texts into packed ids, asking ``encode_segments`` only for the segments that it does not remember.
 
-    def __init__(self, encode_segments: Callable[[list[str]], Iterable[bytes]], added_tokens: Sequence[str]):
+    It remembers about ``capacity`` segments, at some 150 bytes each.
+    """
+
+    def __init__(
+        self, encode_segments: Callable[[list[str]], Iterable[bytes]], added_tokens: Sequence[str], capacity: int
+    ):
+        self._capacity = capacity
         self._encode_segments = encode_segments
         self._added_tokens = [re.compile(re.escape(token.encode())) for token in added_tokens]
         self._remembered: dict[bytes, bytes] = {}
@@ -91,9 +95,10 @@ class SegmentEncoder:
         return np.flatnonzero(is_cut)
 
     def _packed_ids(self, segments: Sequence[bytes]) -> list[bytes]:
-        if len(self._remembered) > MAX_REMEMBERED_SEGMENTS:
-            # Common words turn up early, so the older entries are the ones to keep.
-            self._remembered = dict(islice(self._remembered.items(), MAX_REMEMBERED_SEGMENTS * 2 // 3))
+        if len(self._remembered) > self._capacity:
+            # Common words turn up early, so the newest entries are the ones to drop.
+            for _ in range(len(self._remembered) - self._capacity * 2 // 3):
+                self._remembered.popitem()
         packed = list(map(self._remembered.get, segments))
         missing = [position for position, ids in enumerate(packed) if ids is None]
         for position, ids in zip(missing, self._encode_segments([segments[at].decode() for at in missing])):

@@ -48,6 +48,7 @@ SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 2000
 
 SEGMENTS_PER_CALL = 2000
+REMEMBERED_SEGMENTS = 600_000
 
 _TaskFolder = tuple[fs.FileSystem, str]
 
@@ -160,7 +161,8 @@ def _library_encoder(file: TokenizerFile) -> SegmentEncoder:
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
             yield from cut_bytes(np.array(encoding.ids, PACKED_ID), bounds * PACKED_ID.itemsize).to_pylist()
 
-    return SegmentEncoder(encode_segments, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
+    added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return SegmentEncoder(encode_segments, added_tokens, REMEMBERED_SEGMENTS)
 
 
 def _train_dictionary(texts: DataFrame, serializer: _Serializer, sample_documents: int) -> bytes:

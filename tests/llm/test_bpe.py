@@ -11,7 +11,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from larder.llm import segments
 from larder.llm.bpe import Codec, decode_ids, encode_texts
 from larder.llm.queries import document_tokens
 from tests.llm.documents import ODD_TEXTS, column_by_id, documents, random_words, sample_rows, with_clashing_columns
@@ -40,7 +39,7 @@ def test_any_texts_are_encoded_as_by_the_library(codec, library, texts):
 
 
 def test_runs_of_vocabulary_tokens(codec, library, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_REMEMBERED_SEGMENTS", 100)
+    monkeypatch.setattr(codec._segments, "_capacity", 100)
     random = Random(0)
     for _ in range(3):
         texts = [library.decode(random.sample(range(50_256), 4)).replace(" ", "") for _ in range(2000)]
