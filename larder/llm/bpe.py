@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from larder.llm.arrays import bytes_of, cut_bytes, slices, text_slices
 from larder.llm.segments import PACKED_ID, SegmentEncoder, TokenizerFile
@@ -27,6 +29,8 @@ from larder.llm.tasks import Columns, spread, whole_text, with_results
 SPLIT_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 
+_LIBRARY_SPLIT = Split(Regex(SPLIT_PATTERN.pattern), "isolated")
+
 # These three bound the memory of a worker.
 REMEMBERED_SEGMENTS = 200_000
 REMEMBERED_PAIRS = 1 << 16
@@ -124,7 +128,7 @@ class Codec:
             if part in self._added:
                 ids.append(self._added[part])
             else:
-                for word in SPLIT_PATTERN.findall(part):
+                for word in _words(part):
                     ids += self._word_ids(word.encode().decode("latin-1"))
         return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -158,6 +162,13 @@ class Codec:
         return False
 
 
+def _words(text: str) -> list[str]:
+    """Beyond ASCII, what is a letter depends on the version of Unicode, and that of the tokenizers library counts."""
+    if text.isascii():
+        return SPLIT_PATTERN.findall(text)
+    return [word for word, _ in _LIBRARY_SPLIT.pre_tokenize_str(text)]
+
+
 @lru_cache(maxsize=1)
 def _codec(file: TokenizerFile) -> Codec:
     return Codec(json.loads(file.text.value))

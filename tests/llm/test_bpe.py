@@ -3,6 +3,7 @@
 import hashlib
 import json
 import struct
+import unicodedata
 from random import Random
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tests.llm.documents import ODD_TEXTS, column_by_id, documents, random_words
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.<|aSé1٣日🙂", "'s", "'ll", "the", "aaa", "000", "--", "<|endoftext|>"]
 TEXTS = st.one_of(
     st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join),
-    st.text(st.characters(exclude_categories=["Cs", "Cn"])),
+    st.text(st.characters(exclude_categories=["Cs"])),
 )
 
 
@@ -38,6 +39,12 @@ def test_any_texts_are_encoded_as_by_the_library(codec, library, texts):
     assert codec.encode(pa.array(texts, pa.string())).to_pylist() == [packed_ids(library, text) for text in texts]
 
 
+def test_characters_on_which_versions_of_unicode_differ(codec, library):
+    newest = [chr(point) for point in range(0x34000) if unicodedata.category(chr(point)) == "Cn"]
+    texts = [f"it{character}'s" for character in newest]
+    assert codec.encode(pa.array(texts)).to_pylist() == [packed_ids(library, text) for text in texts]
+
+
 def test_runs_of_vocabulary_tokens(codec, library, monkeypatch):
     monkeypatch.setattr(codec._segments, "_capacity", 100)
     random = Random(0)
