@@ -10,7 +10,7 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-PAGE_COUNT = 450
+PAGE_COUNT = 750
 
 # For each part of a page: its element in semantic HTML, and its class name where boxes are used.
 PART_MARKUP = {
@@ -42,19 +42,22 @@ class _Page:
         self._random, self._style = random, style
         # Comments are as long as paragraphs, so that length alone cannot be learned as the difference.
         self._longest_prose = random.choice([40, 120, 400])
+        self._has_title = random.random() < 0.85
         self.lines: list[str] = []
         clutter = random.choice([0.1, 0.5, 0.8])
         before = self._some(clutter, self._masthead, self._menu, self._notice, self._advert, self._sidebar)
         middle = self._article() + self._some(clutter, self._comments, self._advert, self._signup)
-        after = self._some(clutter, self._teaser, self._sidebar, self._menu, self._notice, self._footer)
+        after = self._some(clutter, self._thread, self._teaser, self._sidebar, self._menu, self._notice, self._footer)
         self.html = f"<html><body>{before}{self._random.choice([middle, self._part('main', middle)])}{after}</body>"
 
     def _article(self) -> str:
-        title = self._heading("h1") if self._random.random() < 0.85 else ""
+        title = self._heading("h1") if self._has_title else ""
         if title and self._style != "bare" and self._random.random() < 0.3:
             title = self._part("headline", f"{title}<div>{self._filler(2, 8)}</div>")
+        elif title and self._style != "bare":
+            title += self._some(0.15, self._menu, self._advert)
         weights = {self._paragraph: 10, self._short_paragraph: 3, self._linking_paragraph: 2, self._subheading: 2}
-        weights |= {self._list: 1, self._menu if self._style == "bare" else self._advert: 1}
+        weights |= {self._list: 1, self._section: 1, self._menu if self._style == "bare" else self._advert: 1}
         chosen = self._random.choices(list(weights), weights.values(), k=self._random.choice([0, 1, 3, 6, 10, 16]))
         opening = self._paragraph if self._style == "bare" or chosen else self._short_paragraph
         pieces = [make() for make in [opening, *chosen]]
@@ -63,13 +66,20 @@ class _Page:
         if self._random.random() < 0.2:
             pieces = [piece.replace("<p>", "<div>").replace("</p>", "</div>") for piece in pieces]
         pieces.append(self._some(0.3, self._further_reading))
+        if self._random.random() < 0.15:
+            return self._title_apart(pieces)
         if self._style == "bare":
             return self._part("article", "".join(pieces) + self._some(0.4, self._comments))
         pieces.append(self._some(0.2, self._comments, self._footer, self._menu))
-        cut = self._random.choice([0, 0, 0, 1, len(pieces) // 2])
+        cut = self._random.choice([0, 0, 1, len(pieces) // 2]) if self._style == "classes" else 0
         name = self._random.choice(["article", "article", "main"])
         return self._part(name, "".join(pieces[:cut])) + self._part(name, "".join(pieces[cut:]))
 
+    def _title_apart(self, pieces: list[str]) -> str:
+        """The title stands before the box of the text, and both may share an outer one."""
+        both = pieces[0] + self._part("article", "".join(pieces[1:]))
+        return self._random.choice([both, f"<div>{both}</div>"])
+
     def _paragraph(self) -> str:
         return f"<p>{self._line(10, self._longest_prose)}</p>"
 
@@ -82,7 +92,10 @@ class _Page:
         return f"<p><a href=/>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}</p>"
 
     def _subheading(self) -> str:
-        return self._heading("h2") + self._paragraph()
+        return self._heading("h2") + self._random.choice([self._paragraph, self._linking_paragraph])()
+
+    def _section(self) -> str:
+        return f"<div>{self._subheading()}{self._some(0.5, self._paragraph, self._list)}</div>"
 
     def _heading(self, tag: str) -> str:
         text = self._line(1, 12)
@@ -92,7 +105,8 @@ class _Page:
         return f"<ul>{''.join(f'<li>{self._line(1, 15)}' for _ in range(self._random.randint(2, 5)))}</ul>"
 
     def _masthead(self) -> str:
-        return self._part("masthead", f"<div><a href=/>{self._filler(1, 3)}</a></div><p>{self._filler(2, 10)}</p>")
+        logo = self._random.choice(["<div><a href=/>{}</a></div>", "<h1><a href=/>{}</a></h1>", "<h1>{}</h1>"])
+        return self._part("masthead", f"{logo.format(self._filler(1, 3))}<p>{self._filler(2, 10)}</p>")
 
     def _menu(self) -> str:
         return self._part("menu", self._links(3), unmarked=0.3)
@@ -101,7 +115,7 @@ class _Page:
         return f"<h3>{self._filler(1, 4)}</h3>{self._links(10)}<br>"
 
     def _teaser(self) -> str:
-        return f"<article><h3><a href=/>{self._filler(2, 8)}</a></h3><p>{self._filler(5, 25)}</p></article>"
+        return f"<article><h3><a href=/>{self._filler(2, 8)}</a></h3><p>{self._filler(5, 60)}</p></article>"
 
     def _notice(self) -> str:
         text = f"{self._filler(6, 40)} {self._random.choice(['', '<a href=/>other</a>'])}"
@@ -126,6 +140,13 @@ class _Page:
         ]
         return self._part("comments", f"<h3>{self._filler(1, 3)}</h3>{''.join(comments)}")
 
+    def _thread(self) -> str:
+        """Comments that only their place gives away: after the titled article and outside the main part."""
+        forms = ["<article><p>{1}</p></article>", "<li><cite>{0}</cite><p>{1}</p></li>", "<p>{1}</p>"]
+        form, count = self._random.choice(forms), self._random.randint(1, 4)
+        comments = [form.format(self._filler(1, 3), self._filler(3, self._longest_prose)) for _ in range(count)]
+        return f"<div><h3>{self._filler(1, 3)}</h3>{''.join(comments)}</div>" if self._has_title else ""
+
     def _footer(self) -> str:
         return self._part("footer", f"{self._random.choice(['', self._links(2)])}<p>{self._filler(3, 25)}</p>")
 

@@ -12,7 +12,7 @@ from larder.llm.tasks import Columns, spread, whole_text, with_results
 FEATURES = Block._fields[1:]
 MAX_TRAINING_BLOCKS = 100_000
 MAX_DEPTH = 8
-LEAF_COST = 6
+LEAF_COST = 10
 
 _BLOCKS = pa.schema({"blocks": pa.list_(pa.struct({"text": pa.string(), **dict.fromkeys(FEATURES, pa.float64())}))})
 

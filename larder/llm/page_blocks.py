@@ -1,13 +1,22 @@
 """Flattening a web page into blocks of text, each described by shallow features of itself and its neighbours."""
 
-import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
 from larder.llm.markup import tokens
+from larder.llm.page_hints import (
+    ARTICLE,
+    ARTICLE_HEADER,
+    CLOSING_HEADING,
+    CONTAINER_TAGS,
+    FURNITURE,
+    LANDMARK_TAGS,
+    is_hidden,
+    marks,
+)
 
 # Kinds of HTML elements. Every element that is not inline ends a block.
 INLINE_TAGS = frozenset(
@@ -21,33 +30,12 @@ UNREAD_TAGS = frozenset(
 )
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = frozenset("blockquote p pre".split())
-CONTAINER_TAGS = frozenset("article aside center div footer form main nav section td".split())
 ENDED_BY_SIBLING = {"a": "a", "li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 
-# Tags, roles and words of class names by which pages mark what surrounds an article, and the article itself.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb "
-    "breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disclaimer discussion disqus foot footer gdpr legal login masthead menu menubar modal nav navbar navigation "
-    "newsletter notice notification pager pagination paywall popup promo rail recommended related replies reply "
-    "respond responses search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar "
-    "topbar trending widget".split()
-)
-HEADER_WORDS = frozenset("head header".split())
-ARTICLE_WORDS = frozenset("article entry post story".split())
-MAIN_WORDS = frozenset("content main".split())
-
 MAX_BYLINE_WORDS = 8
 MAX_COMMENT_BLOCKS = 3
-
-ARTICLE_HEADER, FURNITURE = 1, 2
-MAIN, ARTICLE = 1, 2
-
-# Class names such as "has-sidebar" or "tag-social" describe a state or topic, not the element.
-_STATE_CLASS = re.compile(r"(?<![a-z])(?:category|has|is|no|tag|with|without)[-_]\S*")
-_CLASS_WORD = re.compile("[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+MAX_LABEL_WORDS = 2
+MAX_TAGLINE_WORDS = 15
 
 
 class Block(NamedTuple):
@@ -60,13 +48,14 @@ class Block(NamedTuple):
     previous_link_density: float
     next_words: float
     next_link_density: float
+    is_title: float
     is_heading: float
     is_prose: float
     furniture_level: float
     content_level: float
     share_marked_higher: float
     container_share: float
-    in_largest_container: float
+    next_container_share: float
     in_title_container: float
 
 
@@ -75,7 +64,8 @@ class _Element:
     """An element, with what it passes on to its children. It holds the blocks from ``first`` up to ``end``.
 
     ``container`` is the nearest box around it, and ``content`` the element that set its content level. Boxes
-    marked alike under one parent are parts of one text and share the first, the parent's ``marked_child``.
+    marked alike under one parent are parts of one text and share the first, the parent's ``marked_child``, which
+    then spans them all. ``furniture_depth`` counts the furniture among the element and its ancestors.
     """
 
     tag: str = ""
@@ -85,6 +75,8 @@ class _Element:
     is_inline: bool = False
     is_unread: bool = False
     is_link: bool = False
+    has_end_tag: bool = False
+    furniture_depth: int = 0
     content_level: int = 0
     container: "_Element | None" = None
     content: "_Element | None" = None
@@ -106,18 +98,12 @@ def flatten(html: str) -> list[Block]:
     if not texts:
         return []
 
-    furniture = _furniture_levels(texts, reader.marked)
+    furniture = _furniture_levels(texts, [*reader.marked, *_closing_sections(texts)], reader.articles)
     plain = [0 if level == FURNITURE else text.words * (1 - text.link_density) for text, level in zip(texts, furniture)]
-    nowhere = _Element()
-    containers = [nowhere if level == FURNITURE else _container(text.element) for text, level in zip(texts, furniture)]
-    _cut_loose_runs(texts, containers)
-    by_container, by_level = Counter(), [0.0] * (ARTICLE + 1)
-    for text, container, words in zip(texts, containers, plain):
-        by_container[container] += 0 if _is_signed(container, texts) else words
-        by_level[text.element.content_level] += words
-    largest = max(by_container, key=by_container.get)
-    titled = [box for text, box in zip(texts, containers) if text.element.block_tag == "h1"]
-    title = max(titled, key=by_container.get, default=nowhere)
+    shares, title = _container_shares(texts, furniture, plain)
+    by_level = [0.0] * (ARTICLE + 1)
+    for text, words, share in zip(texts, plain, shares):
+        by_level[text.element.content_level] += words if share else 0
     marked_higher = [sum(by_level[level + 1 :]) / max(sum(by_level), 1) for level in range(ARTICLE + 1)]
 
     edge = _Text("", 0, 0, None)
@@ -126,34 +112,88 @@ def flatten(html: str) -> list[Block]:
             *text[:3],
             *before[1:3],
             *after[1:3],
-            is_heading=text.element.block_tag in HEADING_TAGS,
+            is_title=text.element.block_tag == "h1" and title.first <= at < title.end,
+            is_heading=_is_heading(text),
             is_prose=text.element.block_tag in PROSE_TAGS,
             furniture_level=furniture[at],
             content_level=text.element.content_level,
             share_marked_higher=marked_higher[text.element.content_level],
-            container_share=by_container[containers[at]] / max(by_container[largest], 1),
-            in_largest_container=furniture[at] < FURNITURE and largest.first <= at < largest.end,
-            in_title_container=furniture[at] < FURNITURE and title.first <= at < title.end,
+            container_share=shares[at],
+            next_container_share=sum(shares[at + 1 : at + 2]),
+            in_title_container=title.first <= at < title.end,
         )
         for at, (before, text, after) in enumerate(zip([edge, *texts], texts, [*texts[1:], edge]))
     ]
 
 
-def _furniture_levels(texts: list[_Text], marked: list[tuple[_Element, int]]) -> list[int]:
-    """Each block's mark. A form or box that holds all blocks, or the title and most words, only wraps the page."""
+def _furniture_levels(texts: list[_Text], marked: list[tuple[_Element, int]], articles: list[_Element]) -> list[int]:
+    """Each block's mark. Only a landmark with its end tag is believed whatever it holds.
+
+    Other furniture around the page's leading article is misnamed or was left open, and ends where that begins.
+    A form or box that holds all blocks, or the title and most words, only wraps the page.
+    """
     words = list(accumulate((text.words * (1 - text.link_density) for text in texts), initial=0))
     titles = list(accumulate((text.element.block_tag == "h1" for text in texts), initial=0))
+    leading = [each for each in articles if each.tag == "main" or titles[each.end] > titles[each.first]]
+    lead = min(leading, key=lambda each: each.furniture_depth, default=_Element())
     changes = {level: [0] * (len(texts) + 1) for level in (ARTICLE_HEADER, FURNITURE)}
     for element, level in marked:
-        first, end = element.first, element.end
+        first, end, is_landmark = element.first, element.end, element.tag in LANDMARK_TAGS
+        holds_lead = 0 < element.furniture_depth <= lead.furniture_depth and first <= lead.first < lead.end <= end
         holds_most = titles[end] > titles[first] and 2 * (words[end] - words[first]) > words[-1]
-        if not (holds_most or end - first == len(texts) > 1) or element.tag in ("aside", "footer", "header", "nav"):
-            changes[level][first] += 1
-            changes[level][end] -= 1
+        if holds_lead and not (is_landmark and element.has_end_tag):
+            end = lead.first
+        elif not is_landmark and (holds_most or end - first == len(texts) > 1):
+            continue
+        changes[level][first] += 1
+        changes[level][end] -= 1
     depths = zip(accumulate(changes[FURNITURE]), accumulate(changes[ARTICLE_HEADER]))
     return [FURNITURE if in_furniture else ARTICLE_HEADER if in_header else 0 for in_furniture, in_header in depths]
 
 
+def _closing_sections(texts: list[_Text]) -> Iterator[tuple[_Element, int]]:
+    """The last sections of boxes, marked as asides, whose headings announce comments or other pages."""
+    continued = set()
+    for at, text in reversed(list(enumerate(texts))):
+        tag, box = text.element.block_tag, text.element.container
+        if tag in HEADING_TAGS and tag != "h1" and (box, tag) not in continued:
+            if CLOSING_HEADING.fullmatch(text.text):
+                yield _Element("aside", at, box.end, has_end_tag=True), FURNITURE
+            else:
+                continued.add((box, tag))
+
+
+def _container_shares(texts: list[_Text], furniture: list[int], plain: list[float]) -> tuple[list[float], _Element]:
+    """The plain words of each block's container against those of the largest one, and the title's container.
+
+    Furniture, signed boxes and boxes that stand apart from the title's text have no share. Any other box within
+    the largest or the title's container counts as part of it.
+    """
+    nowhere = _Element()
+    containers = [nowhere if level == FURNITURE else _container(text.element) for text, level in zip(texts, furniture)]
+    _cut_loose_runs(texts, containers)
+    sizes: Counter[_Element] = Counter()
+    for box, words in zip(containers, plain):
+        if box is not nowhere and not _is_signed(box, texts):
+            sizes[box] += words
+    titled = [box for text, box in zip(texts, containers) if text.element.block_tag == "h1" and sizes[box]]
+    title = max(titled, key=sizes.get, default=nowhere)
+    under_title = range(title.first, title.end)
+    body_words = sum(plain[at] for at in under_title if not (furniture[at] or _is_heading(texts[at])))
+    has_body = body_words > (0 if title.content_level else MAX_TAGLINE_WORDS)
+    body = title if has_body else next((box for box in containers[title.end :] if sizes[box]), nowhere)
+    if has_body or (titled and body.content_level):
+        sizes = Counter({box: size for box, size in sizes.items() if box is title or not _is_apart(box, body, texts)})
+    largest = max(sizes, key=sizes.get, default=nowhere)
+    title_size = sum(plain[at] for at in under_title if containers[at] in sizes)
+
+    def share(at: int, box: _Element) -> float:
+        size = max(sizes[box], title_size * (at in under_title), sizes[largest] * (largest.first <= at < largest.end))
+        return min(1, size / max(sizes[largest], 1)) if box in sizes else 0
+
+    return [share(at, box) for at, box in enumerate(containers)], title
+
+
 def _container(element: _Element) -> _Element:
     """The marked content that an element is part of, or else the nearest box that holds other blocks too."""
     box = element.content or element
@@ -162,6 +202,18 @@ def _container(element: _Element) -> _Element:
     return box
 
 
+def _is_heading(text: _Text) -> bool:
+    return text.element.block_tag in HEADING_TAGS
+
+
+def _is_apart(box: _Element, body: _Element, texts: list[_Text]) -> bool:
+    """Whether a box is a text of its own beside the ``body`` under the title, however long it is."""
+    if body.tag in ("article", "main") and not box.content_level:
+        return True
+    starts_anew = box.tag == "article" or _is_heading(texts[box.first])
+    return starts_anew and box.first >= body.end and box.content_level <= body.content_level
+
+
 def _is_signed(box: _Element, texts: list[_Text]) -> bool:
     """Whether an unmarked box opens like a reader's comment, with a few words around a link, and so has no weight."""
     opening = texts[box.first]
@@ -170,13 +222,13 @@ def _is_signed(box: _Element, texts: list[_Text]) -> bool:
 
 
 def _cut_loose_runs(texts: list[_Text], containers: list[_Element]) -> None:
-    """An unmarked box around the whole page tells nothing, so it is cut at menus and titles into containers."""
+    """An unmarked box around the whole page tells nothing, so it is cut at menus, copyright lines and titles."""
     stretch = _Element()
     for at, (text, box) in enumerate(zip(texts, containers)):
         if text.link_density == 1 and text.element.block_tag not in HEADING_TAGS | PROSE_TAGS:
             stretch = _Element(first=at + 1)
         elif box.end - box.first == len(texts) and not box.content_level:
-            stretch = _Element(first=at) if text.element.block_tag == "h1" else stretch
+            stretch = _Element(first=at) if text.element.block_tag == "h1" or text.text[0] == "©" else stretch
             containers[at], stretch.end = stretch, at + 1
 
 
@@ -190,27 +242,13 @@ def _content_of(element: _Element, parent: _Element) -> _Element | None:
     return parent.marked_child
 
 
-@lru_cache(maxsize=4096)
-def _marks(tag: str, names: str, inherited_level: int) -> tuple[int, int]:
-    """An element's furniture level and content level, from its tag and its role, id and class names."""
-    words = {tag, *map(str.lower, _CLASS_WORD.findall(_STATE_CLASS.sub("", names)))}
-    if tag in ("html", "head", "body"):
-        return 0, 0
-    if tag in FURNITURE_TAGS or (words & FURNITURE_WORDS and tag != "main"):
-        return FURNITURE, inherited_level
-    own_level = ARTICLE if words & ARTICLE_WORDS else MAIN if words & MAIN_WORDS else 0
-    level = max(inherited_level, own_level) if tag in CONTAINER_TAGS else inherited_level
-    if words & HEADER_WORDS:
-        return ARTICLE_HEADER if inherited_level or level == ARTICLE else FURNITURE, level
-    return 0, level
-
-
 class _Reader:
     """Collects blocks in one pass. Stray end tags are ignored, and an element left open ends with its parent."""
 
     def __init__(self):
         self.texts: list[_Text] = []
         self.marked: list[tuple[_Element, int]] = []
+        self.articles: list[_Element] = []
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -236,20 +274,15 @@ class _Reader:
             return
         self._end_implied(tag, is_inline)
         parent = self._open[-1]
-        naming = ["role", "itemprop", "class"] if tag in HEADING_TAGS else ["role", "itemprop", "class", "id"]
-        names = " ".join(filter(None, map(attributes.get, naming)))
-        furniture, content_level = _marks(tag, names, parent.content_level)
-        # Within a sentence or a listing, a class name is only styling.
-        if is_inline and (tag == "a" or self._owner or parent.block_tag == "pre"):
-            furniture = 0
-        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        furniture, content_level = self._marks(tag, attributes, is_inline)
         element = _Element(
             tag=tag,
             first=len(self.texts),
             block_tag=parent.block_tag if tag in INLINE_TAGS else tag,
             is_inline=is_inline and not furniture,
-            is_unread=parent.is_unread or tag in UNREAD_TAGS or is_hidden,
+            is_unread=parent.is_unread or tag in UNREAD_TAGS or is_hidden(attributes),
             is_link=parent.is_link or (tag == "a" and "href" in attributes),
+            furniture_depth=parent.furniture_depth + (furniture == FURNITURE),
             content_level=content_level,
             container=parent if parent.tag in CONTAINER_TAGS or not parent.container else parent.container,
         )
@@ -258,13 +291,31 @@ class _Reader:
         self._open_tags[tag] += 1
         if furniture:
             self.marked.append((element, furniture))
+        if tag in ("article", "main"):
+            self.articles.append(element)
+
+    def _marks(self, tag: str, attributes: dict[str, str], is_inline: bool) -> tuple[int, int]:
+        """The furniture and content level of an element that starts here."""
+        parent, naming = self._open[-1], ["role", "itemprop", "class"]
+        # The id of a heading and a long label are made from the text, whose words are no hints.
+        naming += ["id"] * (tag not in HEADING_TAGS)
+        naming += ["aria-label"] * (attributes.get("aria-label", "").count(" ") < MAX_LABEL_WORDS)
+        furniture, content_level = marks(tag, " ".join(filter(None, map(attributes.get, naming))), parent.content_level)
+        # Within a sentence or a listing, a class name is only styling.
+        if is_inline and (tag == "a" or self._owner or parent.block_tag == "pre"):
+            return 0, content_level
+        # An article that follows the text of the article around it is a comment on it.
+        outer = parent.content
+        is_comment = outer and tag == outer.tag == "article" and len(self.texts) > outer.first + 1
+        return FURNITURE if is_comment else furniture, content_level
 
     def _end(self, tag: str) -> None:
         if tag in INLINE_TAGS and self._open[-1].tag not in INLINE_TAGS:
             return
         if self._open_tags[tag]:
-            while self._close_innermost().tag != tag:
+            while (closed := self._close_innermost()).tag != tag:
                 continue
+            closed.has_end_tag = True
         elif tag in ("p", "br"):
             self._end_block()
 
@@ -288,6 +339,8 @@ class _Reader:
         if not element.is_inline and not element.is_unread:
             self._end_block()
         element.end = len(self.texts)
+        if element.content:
+            element.content.end = element.end
         self._open_tags[element.tag] -= 1
         return element
 

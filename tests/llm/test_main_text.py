@@ -54,6 +54,21 @@ LAYOUTS = {
     "body in two boxes": "<div class='story-text'>"
     + BODY.replace("<ul>", f"</div><div class='promo'><p>{COMMENT}</p></div><div class='story-text'><ul>"),
     "only the article": BODY,
+    "menu left open": f"<nav><ul>{LINKS}</ul>{NOTICE}<article>{BODY}</article><footer>{NOTICE}</footer>",
+    "header left open": f"<header><div>{NOTICE}</div><main>{BODY}</main><footer>{NOTICE}</footer>",
+    "state as a class": f"<article class='post comments-open'>{BODY}</article><div id=comments>{COMMENT * 9}</div>",
+    "misleading wrapper without a title": f"<nav>{LINKS}</nav><div class='content-sidebar-wrap'><main>"
+    f"{BODY.replace('h1', 'h2')}</main><aside>{NOTICE}</aside></div>",
+    "joined names": f"<div id=maincontent>{BODY}<div class=adbox>{NOTICE}</div><p id=usercomments>{COMMENT}</div>",
+    "aria marks": f"<main>{BODY}<p aria-hidden=true>{NOTICE}<div aria-label='Reader comments'>{COMMENT}</main>",
+    "articles within the article": f"<article>{BODY}<section><article><p>{COMMENT}</article></section></article>",
+    "longer articles after it": f"<article>{BODY}</article><div><article><p>{COMMENT * 9}</article></div>",
+    "longer notice before it": f"<div>{NOTICE * 9}</div><article>{BODY}</article>",
+    "comments under their heading": f"<div>{BODY}<h3>2 Comments</h3><p>{COMMENT}<p>{COMMENT}</div>",
+    "longer thread without hints": f"<div>{BODY}</div><div><h3>Your say</h3>{f'<p>{COMMENT}</p>' * 9}</div>",
+    "logo as a title": f"<div><h1><a href=/>The Bakery</a></h1>{LINKS}</div><div>{BODY.replace('h1', 'h2')}</div>",
+    "titled teaser in an aside": f"<aside><article><h1>Buns</h1><p>{COMMENT * 9}</article></aside><div>{BODY}</div>",
+    "copyright line": f"<ul>{LINKS}</ul>{BODY}<hr><p>&copy; The Bakery and its many friends</p>",
 }
 
 
@@ -72,6 +87,11 @@ def test_layouts(spark, tree, layout):
     assert main_texts(spark, tree, [LAYOUTS[layout]]) == ["\n".join(LINES)]
 
 
+def test_a_section_about_comments_is_no_thread(spark, tree):
+    page = f"<article>{BODY.replace('<h2>', f'<h2>Comments</h2><p>{COMMENT}</p><h2>')}</article>"
+    assert main_texts(spark, tree, [page]) == ["\n".join([*LINES[:2], "Comments", COMMENT, *LINES[2:]])]
+
+
 def test_text_is_decoded_and_collapsed(spark, tree):
     page = "<article><p> Salt &amp;\n\t pep<b>per</b>&nbsp;&#233; &lt;p&gt; <a href=/>and</a> oil<br>to taste<p><i>Mix"
     assert main_texts(spark, tree, [page]) == ["Salt & pepper é <p> and oil\nto taste\nMix"]
