@@ -2,11 +2,12 @@
 
 Every write goes to a new numbered subfolder and counts only once Spark has marked that folder with
 ``_SUCCESS``. Nothing is overwritten, renamed or deleted, so this holds on object stores too, and
-readers of an earlier state are never disturbed. A table has one writer at a time.
+readers of an earlier state are never disturbed. A folder's name tells which finished write it follows,
+so a reader checks only the newest mark, however many batches there are. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ MAX_PENDING_UPSERTS = 8
 NO_LABEL = "none"
 
 _PARTITION = "part"
-_FOLDER_NAME = re.compile(r"(\d+)-(full|upsert|batch)(\d*)")
+_FOLDER_NAME = re.compile(r"(\d+)-(full|upsert|batch)(\d*)(?:-after(\d+))?")
 _REMOVED = StructField("_removed", FLAG)
 
 
@@ -61,6 +62,7 @@ class _Write:
     number: int
     kind: str
     batch: int
+    follows: int
     folder: str
 
 
@@ -152,8 +154,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, schema: StructType, label: str) -> DataFrame:
-        number = 1 + max((write.number for write in self._attempts()), default=0)
-        folder = f"{self.path}/{number:08d}-{label}"
+        folder = f"{self.path}/{self._next_folder(label)}"
         columns = [F.col(each.name).cast(each.dataType).alias(each.name, metadata=each.metadata) for each in schema]
         rows, partitioning = self._with_defaults(rows).select(columns), self.spec.partitioning
         writer = rows.write
@@ -168,16 +169,30 @@ class Table:
         lacking = {name: F.lit(value) for name, value in self.spec.defaults.items() if name not in rows.columns}
         return rows.withColumns(lacking) if lacking else rows
 
+    def _next_folder(self, label: str) -> str:
+        attempts = self._attempts()
+        name = f"{1 + max((write.number for write in attempts), default=0):08d}-{label}"
+        previous = next(self._finished(attempts), None)
+        return f"{name}-after{previous.number}" if previous else name
+
     def _attempts(self) -> list[_Write]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.children()))
-        return sorted(_Write(int(match[1]), match[2], int(match[3] or 0), match[0]) for match in matches)
+        found = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.children()))
+        return sorted(_Write(int(name[1]), name[2], int(name[3] or 0), int(name[4] or 0), name[0]) for name in found)
+
+    def _finished(self, attempts: list[_Write]) -> Iterator[_Write]:
+        """The finished writes, newest first. One that a finished write follows needs no look at its mark."""
+        vouched_for = None
+        for write in reversed(attempts):
+            if write.number == vouched_for or self._folder.contains(f"{write.folder}/_SUCCESS"):
+                vouched_for = write.follows
+                yield write
 
     def _live_writes(self) -> list[_Write]:
         """The last finished full write and the finished writes after it, each batch only once."""
         live: list[_Write] = []
         batches: set[int] = set()
-        for write in reversed(self._attempts()):
-            if write.batch in batches or not self._folder.contains(f"{write.folder}/_SUCCESS"):
+        for write in self._finished(self._attempts()):
+            if write.batch in batches:
                 continue
             live.append(write)
             if write.kind == "full":

@@ -48,6 +48,29 @@ def test_repeated_batch_supersedes_its_first_attempt(spark, warehouse):
     assert rows_of(table.read_batch(table.last_batch())) == [("a", 3)]
 
 
+def test_a_read_checks_only_the_newest_and_the_failed_batches(spark, warehouse, monkeypatch):
+    table = warehouse.table(STOCK)
+    table.append(stock(spark, ("a", 0)))
+    Folder(spark, f"{table.path}/00000002-batch9-after1").create()
+    for amount in range(1, 4):
+        table.append(stock(spark, ("a", amount)))
+
+    checked, contains = [], Folder.contains
+    monkeypatch.setattr(Folder, "contains", lambda folder, name: checked.append(name) or contains(folder, name))
+    assert rows_of(table.read()) == [("a", amount) for amount in range(4)]
+    assert checked == ["00000005-batch4-after4/_SUCCESS", "00000002-batch9-after1/_SUCCESS"]
+
+
+def test_folders_that_name_no_earlier_write_are_checked_one_by_one(spark, warehouse):
+    table = warehouse.table(STOCK)
+    stock(spark, ("a", 1)).write.parquet(f"{table.path}/00000001-batch1")
+    unmarked = stock(spark, ("b", 2)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{table.path}/00000002-batch2")
+    stock(spark, ("c", 3)).write.parquet(f"{table.path}/00000003-batch3")
+    table.append(stock(spark, ("d", 4)))
+    assert rows_of(table.read()) == [("a", 1), ("c", 3), ("d", 4)]
+
+
 def test_upserts_replace_insert_and_remove(spark, warehouse):
     table = warehouse.table(KEYED_STOCK)
     table.upsert(stock(spark, ("a", 1), ("b", 1), ("c", 1), (None, 1)))
