@@ -4,8 +4,12 @@ Every stage takes a session, the documents that the stage before kept, and the d
 the columns of ``documents`` and no others. An empty input gives an empty output.
 """
 
+import argparse
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from larder.llm.bpe import round_trip
 from larder.llm.language import identify_languages, learn_profiles
@@ -13,9 +17,15 @@ from larder.llm.mixing import apply_mix
 from larder.llm.near_duplicates import drop_near_duplicates
 from larder.llm.personal_data import mask_personal_data
 from larder.llm.queries import read_table, standard_mix, token_checksums
-from larder.scratch import materialize
+from larder.scratch import new_folder, short_lived
+from larder.session import create_session
+from larder.sources.table import Table, TableSpec
 
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+_ORIGIN = {"lang": pa.string(), "source": pa.string()}
+_CHECKSUMS = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+DOCUMENTS = from_arrow_schema(pa.schema({"doc_id": pa.int64(), "text": pa.string(), **_ORIGIN, "n_chars": pa.int64()}))
+TOKENS = from_arrow_schema(pa.schema({"doc_id": pa.int64(), **_ORIGIN, "packed_ids": pa.binary(), **_CHECKSUMS}))
+DOCUMENT_COLUMNS = DOCUMENTS.names
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +70,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder, with Parquet in the shared folder between them."""
+def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """Apply the stages to the ``documents`` of a data folder, and keep each one's result as Parquet in ``out_dir``.
+
+    A stage that has finished there is not run again, so a stopped job goes on where it was, and other documents
+    need another folder. A stage's scratch copies go as soon as its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = Table(spark, f"{out_dir}/{name}", TableSpec("corpus", name, TOKENS if stage is tokenize else DOCUMENTS))
+        if not table.exists():
+            with short_lived():
+                table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``run_into`` a new folder within the shared one, which lasts until the application ends."""
+    return run_into(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training mix.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="folder for the stages' results; name it again to go on after a stop")
+    options = parser.parse_args()
+    run_into(create_session(), options.data, options.out)
