@@ -5,6 +5,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.documents import DOCUMENTS, ODD_TEXTS, documents, random_words, with_clashing_columns
@@ -54,6 +55,25 @@ def test_stages_on_odd_and_no_rows(spark, name, kept):
     assert STAGES[name](spark, documents(spark, []), "").collect() == []
 
 
+def test_a_stopped_run_goes_on_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    started = []
+
+    def shout(spark, docs, sf_dir):
+        started.append("shout")
+        return docs.withColumn("text", F.upper("text"))
+
+    def fail_once(spark, docs, sf_dir):
+        started.append("fail_once")
+        return docs if started.count("fail_once") > 1 else docs.withColumn("text", F.raise_error("task died"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("shout", shout), ("fail_once", fail_once)])
+    documents(spark, [(1, "rye")]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(Exception, match="task died"):
+        corpus_pipeline.run_into(spark, str(tmp_path), str(tmp_path / "out"))
+    rows = corpus_pipeline.run_into(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert [row.text for row in rows] == ["RYE"] and started == ["shout", "fail_once", "fail_once"]
+
+
 def test_without_labels_only_texts_without_a_letter_go(spark):
     found = STAGES["language_id"](spark, documents(spark, enumerate(ODD_TEXTS)), "")
     assert sorted(row.doc_id for row in found.collect()) == [3, 5, 6, 7, 8]
