@@ -163,8 +163,14 @@ class Codec:
 
 
 def _words(text: str) -> list[str]:
-    """Beyond ASCII, what is a letter depends on the version of Unicode, and that of the tokenizers library counts."""
-    if text.isascii():
+    """The matches of the split pattern; most segments are a single one.
+
+    Versions of Unicode differ on whether the newest characters are letters. Python holds those unprintable, and
+    there the tokenizers library decides, at several times the cost.
+    """
+    if text.removeprefix(" ").isalpha():
+        return [text]
+    if text.isascii() or text.isprintable():
         return SPLIT_PATTERN.findall(text)
     return [word for word, _ in _LIBRARY_SPLIT.pre_tokenize_str(text)]
 
