@@ -1,9 +1,9 @@
 """An LSH forest over MinHash signatures, which proposes the sets worth comparing.
 
 Each tree reads eight MinHash values of a set as a path of one-byte labels, and is stored as the sorted order of
-those paths. Similar sets share long prefixes, so they lie side by side in some tree. The depth that counts adapts
-to the region: three labels where sets are sparse, and more where many share a prefix, so the work per set is the
-same everywhere. In sparse regions a pair of similarity 0.8 is missed about once in ten thousand times.
+those paths. Similar sets share long prefixes, so they lie side by side in some tree. The sets that share three
+labels are a region. In a small one all pairs are screened, and a crowded one is handed on whole to an exact search.
+So a pair of similarity 0.8 is missed about once in ten thousand times, however many other sets resemble it.
 """
 
 import math
@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import GOLDEN_RATIO, bytes_of, cut_bytes, mixed
-from larder.llm.links import spanning_links
 from larder.llm.tasks import Columns, map_batches
+from larder.operators.skew import lookup
+from larder.scratch import materialize
 from larder.session import parallelism
 
 PERMUTATIONS = 256
 TREES = 16
 MIN_DEPTH, MAX_DEPTH = 3, 8
 
-# A set's region is the deepest prefix that it shares with this many of the sets after it.
+# A region of more sets than this is crowded.
 REGION_SIZE = 32
 
 # Neighbours are let go if their whole signatures put them this many standard deviations below the threshold.
@@ -52,11 +53,12 @@ def signatures(sets: Sequence[np.ndarray]) -> Columns:
     return pa.LargeListArray.from_arrays(rows * TREES, paths.ravel()), cut_bytes(screens, rows * screens.shape[1])
 
 
-def forest_links(signed: DataFrame, threshold: float) -> DataFrame:
-    """``source`` and ``target`` ids that connect all neighbours in the forest that may reach ``threshold``.
+def search_forest(signed: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The ``source`` and ``target`` ids of candidate links, and the ``doc_id`` of the sets left to an exact search.
 
     ``signed`` is a stored frame of distinct sets, each with a ``doc_id`` and its ``signatures``. The trees are cut
-    into ranges of equal size, so a crowded region spans many tasks; the cuts fall elsewhere in every tree.
+    into ranges of equal size, so a crowded region spans many tasks. All sets of a region that is crowded or touches
+    a cut are left over. Any two sets of a region that may reach ``threshold`` are linked, or both left over.
     """
     count = signed.count() * TREES
     tasks = max(min(parallelism(signed.sparkSession), count // MIN_TASK_ENTRIES), count // MAX_TASK_ENTRIES + 1)
@@ -72,28 +74,44 @@ def forest_links(signed: DataFrame, threshold: float) -> DataFrame:
         tail: list[pa.RecordBatch] = []
         for batch in batches:
             stretch = pa.concat_batches([*tail, batch])
-            yield _region_links(stretch, max_differences)
+            regions = _regions(stretch)
+            if not tail:
+                first_region = regions[0]
+            _, places, sizes = np.unique(regions, return_inverse=True, return_counts=True)
+            unsettled = (sizes[places] > REGION_SIZE) | (regions == first_region)
+            yield _left_over(stretch.filter(unsettled))
+            yield _region_links(stretch, np.flatnonzero(~unsettled), max_differences)
             tail = [stretch.slice(max(0, stretch.num_rows - REGION_SIZE))]
+        if tail:
+            yield _left_over(stretch.filter(regions == regions[-1]))
 
-    return map_batches(forest, neighbours, _LINKS).distinct()
+    found = materialize(map_batches(forest, neighbours, _LINKS).distinct())
+    left_over = materialize(found.where(F.col("target").isNull()).select(F.col("source").alias("doc_id")))
+    links = found.where(F.col("target").isNotNull())
+    # Links between two sets that are left over would only chain up what the exact search can keep apart.
+    for end, other in [("source", "target"), ("target", "source")]:
+        marks = left_over.select(F.col("doc_id").alias(end), F.lit(True).alias(f"{end}_left_over"))
+        links = lookup(links, marks, [end], spread_by=[other])
+    return links.where("source_left_over IS NULL OR target_left_over IS NULL").select("source", "target"), left_over
 
 
-def _region_links(entries: pa.RecordBatch, max_differences: float) -> Columns:
-    trees, paths = entries["tree"].to_numpy(), entries["path"].to_numpy().view(np.uint64)
-    screens = bytes_of(entries["screen"])[0].view(np.uint64).reshape(len(paths), 2, -1)
-    label_limits = np.uint64(1) << np.arange(0, 8 * MAX_DEPTH, 8, dtype=np.uint64)
+def _regions(entries: pa.RecordBatch) -> np.ndarray:
+    prefixes = entries["path"].to_numpy().view(np.uint64) >> 8 * (MAX_DEPTH - MIN_DEPTH)
+    return prefixes.astype(np.int64) * TREES + entries["tree"].to_numpy()
 
-    def common_prefix(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        shared = MAX_DEPTH - np.searchsorted(label_limits, paths[one] ^ paths[other], "right")
-        return np.where(trees[one] == trees[other], shared, 0)
 
-    rows, left, right = np.arange(len(paths)), [], []
-    depths = np.full(len(paths), MIN_DEPTH)
-    depths[:-REGION_SIZE] = np.maximum(common_prefix(rows[:-REGION_SIZE], rows[REGION_SIZE:]), MIN_DEPTH)
-    for gap in range(1, REGION_SIZE + 1):
-        rows = rows[rows + gap < len(paths)]
-        rows = rows[common_prefix(rows, rows + gap) >= depths[rows]]
+def _left_over(entries: pa.RecordBatch) -> Columns:
+    return entries["doc_id"], pa.nulls(entries.num_rows)
+
+
+def _region_links(entries: pa.RecordBatch, rows: np.ndarray, max_differences: float) -> Columns:
+    regions, left, right = _regions(entries), [], []
+    screens = bytes_of(entries["screen"])[0].view(np.uint64).reshape(len(regions), 2, -1)
+    for gap in range(1, REGION_SIZE):
+        rows = rows[rows + gap < len(regions)]
+        rows = rows[regions[rows] == regions[rows + gap]]
         differing = screens[rows] ^ screens[rows + gap]
         left.append(rows[np.bitwise_count(differing[:, 0] | differing[:, 1]).sum(axis=1) <= max_differences])
         right.append(left[-1] + gap)
-    return spanning_links(entries["doc_id"].to_numpy(), np.concatenate(left), np.concatenate(right))
+    ends = entries["doc_id"].to_numpy()[[np.concatenate(left), np.concatenate(right)]]
+    return ends.min(axis=0), ends.max(axis=0)

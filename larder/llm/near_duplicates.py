@@ -1,7 +1,8 @@
 """Near-duplicate documents: an LSH forest proposes, and full shingle sets confirm.
 
 1. Documents with equal sets are counted once.
-2. The forest's candidate links chain sets into neighbourhoods. Most sets are in none and are done.
+2. Candidate links chain sets into neighbourhoods. The forest gives them, and ``rare_shingles`` where the forest is
+   crowded. Most sets are in no neighbourhood and are done.
 3. Within a neighbourhood the result is exact, also for pairs that the forest did not propose. A small one is
    compared in one piece, and a large one in blocks, as ``crowds`` describes.
 """
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import runs
 from larder.llm.crowds import dealt_into_blocks, strays_with_every_block, without_loners
-from larder.llm.forest import SIGNATURE_FIELDS, forest_links, signatures
+from larder.llm.forest import SIGNATURE_FIELDS, search_forest, signatures
 from larder.llm.links import spanning_links, with_class_ids
+from larder.llm.rare_shingles import rare_shingle_links
 from larder.llm.shingles import set_digest, shingle_sets, similar_pairs
 from larder.llm.tasks import Columns, map_cells, spread, whole_text, with_results
 from larder.operators.graph import connected_components
@@ -54,7 +56,9 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where(F.col("doc_id").isNotNull())
     sketches = materialize(with_results(spread(texts), F.col("text"), sketch, _SKETCHES).drop("text"))
     distinct = materialize(top_per_key(sketches.dropna(subset="digest"), ["digest"], ["doc_id"], 1, "rank"))
-    members = _neighbourhoods(distinct, texts, float(threshold), block_slots)
+    proposed, left_over = search_forest(distinct, float(threshold))
+    searched = rare_shingle_links(texts.join(left_over, "doc_id", "left_semi"), shingle_words, threshold)
+    members = _neighbourhoods(proposed.unionByName(searched), distinct, texts, block_slots)
     components = _exact_components(members, shingle_words, threshold, block_slots)
     grouped = with_class_ids(sketches.select("doc_id", "n_shingles", "digest"), "digest", components, "component_id")
     return grouped.drop("digest").withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -74,9 +78,9 @@ def drop_near_duplicates(
     return top_per_key(kept, ["doc_id"], [F.col("row.text").asc_nulls_last()], 1, "rank").select("row.*")
 
 
-def _neighbourhoods(distinct: DataFrame, texts: DataFrame, threshold: float, block_slots: int) -> DataFrame:
+def _neighbourhoods(links: DataFrame, distinct: DataFrame, texts: DataFrame, block_slots: int) -> DataFrame:
     """The sets that have candidates, stored with their text, ``neighbourhood`` and its number of ``blocks``."""
-    chained = connected_components(forest_links(distinct, threshold)).toDF("doc_id", "neighbourhood")
+    chained = connected_components(links).toDF("doc_id", "neighbourhood")
     slots = (1 + F.col("n_shingles") / SHINGLES_PER_SLOT).alias("slots")
     members = materialize(chained.join(distinct.select("doc_id", "digest", "n_shingles", slots), "doc_id"))
     sizes = members.groupBy("neighbourhood").agg(F.ceil(F.sum("slots") / block_slots).alias("blocks"))

@@ -1,12 +1,17 @@
 """Groups of near copies equal those from comparing every pair."""
 
+from fractions import Fraction
+from itertools import combinations
 from random import Random
 
 import pytest
 
-from larder.llm import crowds, near_duplicates
+from larder.llm import crowds, near_duplicates, rare_shingles
 from larder.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from larder.llm.queries import near_duplicate_documents
+from larder.llm.rare_shingles import rare_shingle_links
+from larder.operators.graph import connected_components
+from larder.session import overridden
 from tests.llm.brute_force import near_copy_groups, shingles_of
 from tests.llm.documents import ODD_TEXTS, documents, random_words, sample_rows, with_clashing_columns
 
@@ -68,6 +73,34 @@ def test_usual_crowds_leave_no_strays_to_compare_with_everyone(spark, tiny_batch
     assert compared == [None]
 
 
+def test_near_copies_are_found_among_many_texts_that_share_a_passage(spark):
+    def text(owner: int, own_words: int) -> str:
+        return passage + "".join(f" {owner}-{place}" for place in range(own_words))
+
+    # The passage has 40 shingles. With 28 more, two texts are far apart; with 5 more, exactly at the threshold.
+    passage = " ".join(random_words(Random(3), 44))
+    texts = {key: text(key, 28) for key in range(100_000)}
+    brief, copied = range(7, 100_000, 25_000), range(0, 100_000, 100)
+    texts |= {key: text(key, 5) for key in brief} | {100_000 + key: text(key, 45) for key in copied}
+    found = near_duplicate_groups(documents(spark, texts.items())).where("not kept").select("doc_id", "component_id")
+    assert dict(found.collect()) == dict.fromkeys(brief[1:], brief[0]) | {100_000 + key: key for key in copied}
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
+def test_rare_shingles_connect_every_similar_pair(spark, tiny_batches, monkeypatch, threshold):
+    monkeypatch.setattr(rare_shingles, "SHINGLES_PER_CELL", 200)
+    random, sets = Random(4), []
+    for _ in range(150):
+        words = random_words(random, random.randint(2, 14))
+        sets += [set(random.sample(words, random.randint(1, len(words)))) for _ in range(3)]
+    docs = documents(spark, enumerate(map(" ".join, sets)))
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        groups = dict(connected_components(rare_shingle_links(docs, 1, threshold)).collect())
+    pairs = combinations(enumerate(sets), 2)
+    similar = [(key, mate) for (key, one), (mate, other) in pairs if len(one & other) >= threshold * len(one | other)]
+    assert similar and all(groups[key] == groups[mate] for key, mate in similar)
+
+
 def test_repeated_rows_and_ids(spark):
     rows = [(1, "one two"), (1, "one two"), (2, "ONE two"), (2, "ONE two"), (3, "x"), (3, "y"), (4, "y"), (None, "z")]
     docs = with_clashing_columns(documents(spark, [*rows, (5, None), (6, None)]))
