@@ -43,9 +43,10 @@ MAGIC = b"LRDTOK01"
 COMPRESSION_LEVEL = 3
 DICTIONARY_BYTES = 64 << 10
 
-# The dictionary is trained on the openings of this many documents. It decides the size of the files, never their ids.
-SAMPLE_DOCUMENTS = 1000
-SAMPLE_CHARS = 2000
+# The dictionary is trained on this many pieces from anywhere in any text, at most 8 MB in all. It decides the size of
+# the files, never their ids.
+SAMPLE_PIECES = 1000
+PIECE_CHARS = 2000
 
 SEGMENTS_PER_CALL = 2000
 REMEMBERED_SEGMENTS = 600_000
@@ -85,7 +86,7 @@ class TokenStore:
         self._shards = Folder(spark, f"{self.path}/shards")
 
     def write(
-        self, docs: DataFrame, end_id: int, tokenizer_path: str | None = None, sample_documents: int = SAMPLE_DOCUMENTS
+        self, docs: DataFrame, end_id: int, tokenizer_path: str | None = None, sample_pieces: int = SAMPLE_PIECES
     ) -> None:
         """Encode every whole ``text`` with the tokenizers library, append ``end_id`` and fill the empty folder.
 
@@ -98,7 +99,7 @@ class TokenStore:
         id_bytes = 2 if max(file.id_count - 1, end_id) < 1 << 16 else 4
         serializer = _Serializer(file, end_id, id_bytes)
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        dictionary = _train_dictionary(texts, serializer, sample_documents)
+        dictionary = _train_dictionary(texts, serializer, sample_pieces)
         manifest = Manifest(dictionary, hashlib.sha256(dictionary).hexdigest(), id_bytes, file.sha256)
 
         shards = self._shards.for_tasks()
@@ -165,13 +166,19 @@ def _library_encoder(file: TokenizerFile) -> SegmentEncoder:
     return SegmentEncoder(encode_segments, added_tokens, REMEMBERED_SEGMENTS)
 
 
-def _train_dictionary(texts: DataFrame, serializer: _Serializer, sample_documents: int) -> bytes:
-    """Trained on documents drawn by a hash; if they are too few to train on, their ids are the dictionary."""
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(texts.count(), 1))).alias("draw")
-    drawn = texts.select(draw, "text").where(F.col("draw") < sample_documents)
-    opening, schema = F.substring("text", 1, SAMPLE_CHARS), pa.schema({"ids": pa.binary()})
-    encoded = with_results(drawn, opening, lambda openings: [serializer(openings)], schema).drop("text")
-    samples = [bytes(row.ids) for row in encoded.orderBy("draw", "ids").take(sample_documents)]
+def _train_dictionary(texts: DataFrame, serializer: _Serializer, sample_pieces: int) -> bytes:
+    """Trained on pieces drawn by a hash; if they are too few to train on, their ids are the dictionary.
+
+    The pieces cover every text from end to end, and all have the same chance.
+    """
+    cut = texts.withColumn("pieces", F.greatest(F.ceil(F.length("text") / PIECE_CHARS), F.lit(1)))
+    total = cut.agg(F.sum("pieces")).first()[0] or 1
+    pieces = cut.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    draw = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(total))
+    piece = F.substring("text", F.col("piece") * PIECE_CHARS + 1, PIECE_CHARS)
+    drawn = pieces.where(draw < sample_pieces).select(draw.alias("draw"), piece.alias("text"))
+    encoded = with_results(drawn, F.col("text"), lambda batch: [serializer(batch)], pa.schema({"ids": pa.binary()}))
+    samples = [bytes(row.ids) for row in encoded.drop("text").orderBy("draw", "ids").take(sample_pieces)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8, level=COMPRESSION_LEVEL).as_bytes()
     except zstandard.ZstdError:

@@ -72,6 +72,19 @@ def test_the_files_follow_the_format_and_the_dictionary_pays(store, tmp_path, li
     assert stored < alone / 2
 
 
+def test_the_dictionary_learns_a_passage_that_only_closes_long_texts(spark, tmp_path, library):
+    random = Random(1)
+    closing = random_words(random, 150)
+    rows = [(doc_id, " ".join(random_words(random, random.randint(600, 900)) + closing)) for doc_id in range(400)]
+    store = TokenStore(spark, str(tmp_path))
+    store.write(documents(spark, rows), end_id=2)
+    ids = library.encode(" ".join(closing)).ids
+    packed = struct.pack(f"<{len(ids)}H", *ids)
+    compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(store.manifest().dictionary))
+    assert len(compressor.compress(packed)) < len(packed) / 4
+    assert read(store) == expected(library, rows, 2)
+
+
 def test_a_failed_attempt_is_ignored_and_a_foreign_shard_is_noticed(store, tmp_path, short_rows):
     shard = next((tmp_path / "shards").iterdir())
     shard.with_name("00000000-abandoned.bin").write_bytes(shard.read_bytes()[:100])
