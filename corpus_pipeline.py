@@ -5,6 +5,7 @@ the columns of ``documents`` and no others. An empty input gives an empty output
 """
 
 import argparse
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from larder.llm.personal_data import mask_personal_data
 from larder.llm.queries import read_table, standard_mix, token_checksums
 from larder.scratch import new_folder, short_lived
 from larder.session import create_session
-from larder.sources.table import Table, TableSpec
+from larder.sources.folders import Folder
 
 _ORIGIN = {"lang": pa.string(), "source": pa.string()}
 _CHECKSUMS = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
@@ -74,15 +75,21 @@ def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, and keep each one's result as Parquet in ``out_dir``.
 
     A stage that has finished there is not run again, so a stopped job goes on where it was, and other documents
-    need another folder. A stage's scratch copies go as soon as its result is stored.
+    need another folder. Each try at a stage fills a new folder ``<stage>/attempt=<n>``, so nothing is overwritten,
+    and the one that Spark marks with ``_SUCCESS`` is the result. A stage's scratch copies go as soon as it is stored.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        table = Table(spark, f"{out_dir}/{name}", TableSpec("corpus", name, TOKENS if stage is tokenize else DOCUMENTS))
-        if not table.exists():
+        folder, schema = Folder(spark, f"{out_dir}/{name}"), TOKENS if stage is tokenize else DOCUMENTS
+        attempts = folder.children()
+        result = next((attempt for attempt in attempts if folder.contains(f"{attempt}/_SUCCESS")), None)
+        if result is None:
+            result = next(each for number in count(1) if (each := f"attempt={number}") not in attempts)
             with short_lived():
-                table.replace(stage(spark, docs, sf_dir))
-        docs = table.read()
+                rows = stage(spark, docs, sf_dir).select([F.col(field.name).cast(field.dataType) for field in schema])
+                writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+                writer.parquet(f"{out_dir}/{name}/{result}")
+        docs = spark.read.schema(schema).parquet(f"{out_dir}/{name}/{result}")
     return docs
 
 

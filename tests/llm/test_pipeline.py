@@ -74,6 +74,14 @@ def test_a_stopped_run_goes_on_at_the_stage_that_failed(spark, tmp_path, monkeyp
     assert [row.text for row in rows] == ["RYE"] and started == ["shout", "fail_once", "fail_once"]
 
 
+def test_a_stored_stage_is_read_as_plain_parquet(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("personal_data", STAGES["personal_data"])])
+    documents(spark, [(1, "ask ann@example.org")]).write.parquet(str(tmp_path / "documents.parquet"))
+    returned = corpus_pipeline.run_into(spark, str(tmp_path), str(tmp_path / "out"))
+    stored = spark.read.parquet(str(tmp_path / "out" / "personal_data")).select(DOCUMENTS.names)
+    assert stored.collect() == returned.collect() == [(1, "ask [EMAIL]", None, None, 11)]
+
+
 def test_without_labels_only_texts_without_a_letter_go(spark):
     found = STAGES["language_id"](spark, documents(spark, enumerate(ODD_TEXTS)), "")
     assert sorted(row.doc_id for row in found.collect()) == [3, 5, 6, 7, 8]
